@@ -1,0 +1,16 @@
+"""A catalog of shards that remembers them after the service has trimmed them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shardwake.operators.descriptions import combine_sightings, complete_polls, shard_sightings, with_trim_time
+from shardwake.sinks.tables import Table
+
+
+def update_catalog(pages: DataFrame, destination: str) -> DataFrame:
+    """Merge whole polls into the stored catalog and return it. Their order, and repeats, make no difference."""
+    spark = pages.sparkSession
+    polls = Table(spark, f"{destination}/polls").merge(complete_polls(pages), lambda rows: rows.distinct())
+    catalog = Table(spark, f"{destination}/shards")
+    return catalog.merge(shard_sightings(pages), lambda rows: with_trim_time(combine_sightings(rows), polls))

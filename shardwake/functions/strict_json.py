@@ -85,7 +85,9 @@ def as_json(fragment: Column) -> Column:
 
 
 def _mark_strings(text: Column) -> Column:
+    def replace(source: Column, old: str, new: str) -> Column:
+        return F.replace(source, F.lit(old), F.lit(new))
+
     # Respelling escaped backslashes and quotes first leaves only quotes that open or close a string.
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    respelled = replace(replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
+    return replace(F.when(text.contains("\\"), respelled).otherwise(text), '"', '"' + _MARK)

@@ -20,28 +20,29 @@ from shardwake.operators.records import (
     valid_deliveries,
 )
 from shardwake.plans.progress import retention_decisions
-from shardwake.session import materialize
-from shardwake.sinks.archive import ShardArchive
-from shardwake.sinks.tables import Journal, publish
+from shardwake.session import concurrently, materialize
+from shardwake.sinks.archive import ShardArchive, write_archives
+from shardwake.sinks.tables import Journal, publish, publish_all
 from shardwake.sources.schemas import RECORD_FIELDS
 
 
 def clean_log(deliveries: DataFrame, destination: str) -> DataFrame:
     """Write one row per record, and quarantine the deliveries that are none."""
-    publish(invalid_deliveries(deliveries), f"{destination}/quarantine")
-    return publish(counted_records(deliveries), f"{destination}/records")
+    written = publish_all(destination, records=counted_records(deliveries), quarantine=invalid_deliveries(deliveries))
+    return written["records"]
 
 
 def archive_log(
     deliveries: DataFrame, destination: str, file_formats: Sequence[str] = ("parquet",), buckets: int | None = None
 ) -> dict[str, ShardArchive]:
     """Write every record to one ``ShardArchive`` per format (parquet, json). Writing again replaces the content."""
-    publish(invalid_deliveries(deliveries), f"{destination}/quarantine")
-    records, archives = distinct_records(deliveries), {}
-    for file_format in file_formats:
-        archives[file_format] = ShardArchive(deliveries.sparkSession, f"{destination}/{file_format}", file_format)
-        archives[file_format].write(records, buckets)
-        records = archives[file_format].read()
+    spark = deliveries.sparkSession
+    archives = {name: ShardArchive(spark, f"{destination}/{name}", name) for name in file_formats}
+    concurrently(
+        spark,
+        lambda: write_archives(distinct_records(deliveries), list(archives.values()), buckets),
+        lambda: publish(invalid_deliveries(deliveries), f"{destination}/quarantine"),
+    )
     return archives
 
 
@@ -56,24 +57,25 @@ def load_lines(lines: DataFrame, destination: str) -> DataFrame:
     """Decode archive lines into a table of records, and quarantine those that are not JSON objects."""
     is_object = F.col("is_object")
     decoded = materialize(decode_lines(lines).withColumn("raw_line", F.when(~is_object, F.col("raw_line"))))
-    publish(decoded.where(~is_object).select(lines.columns), f"{destination}/quarantine")
-    return publish(decoded.where(is_object).drop("raw_line", "is_object"), f"{destination}/records")
+    records = decoded.where(is_object).drop("raw_line", "is_object")
+    quarantine = decoded.where(~is_object).select(lines.columns)
+    return publish_all(destination, records=records, quarantine=quarantine)["records"]
 
 
 def backfill_log(deliveries: DataFrame, lines: DataFrame, destination: str) -> DataFrame:
     """Add the archived records that the log lacks to a table that starts as the log; return it with ``found_in``."""
-    target = Journal(deliveries.sparkSession, f"{destination}/records")
-    columns = [*RECORD, *RECORD_FIELDS]
-    target.write(distinct_records(deliveries).select(*columns, "delivery_id", "landed_at"), number=0)
-
+    spark, columns = deliveries.sparkSession, [*RECORD, *RECORD_FIELDS]
+    target = Journal(spark, f"{destination}/records")
+    log = distinct_records(deliveries).select(*columns, "delivery_id", "landed_at")
     reason = F.when(~F.col("is_object"), "malformed").otherwise(record_fault())
-    decoded = decode_lines(lines).withColumn("reason", reason)
-    decoded = materialize(decoded.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line"))))
-    publish(decoded.dropna(subset="reason").select(*lines.columns, "reason"), f"{destination}/quarantine")
+    judged = decode_lines(lines).withColumn("reason", reason)
+    judged = judged.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+    decoded, _ = concurrently(spark, lambda: materialize(judged), lambda: target.write(log, number=0))
 
     usable, stored = valid_deliveries(decoded), target.read()
-    missing = first_per_key(usable, RECORD, "line_id").join(stored, RECORD, "left_anti")
-    target.write(missing.select(columns).to(stored.schema))
+    unusable = decoded.dropna(subset="reason").select(*lines.columns, "reason")
+    missing = first_per_key(usable, RECORD, "line_id").join(stored, RECORD, "left_anti").to(stored.schema)
+    concurrently(spark, lambda: target.write(missing), lambda: publish(unusable, f"{destination}/quarantine"))
 
     in_archive = usable.select(*RECORD, F.lit(True).alias("in_archive")).distinct()
     found_in = F.when(F.col("delivery_id").isNull(), "archive").when(F.col("in_archive"), "both").otherwise("log")
@@ -87,5 +89,5 @@ def apply_retention(
     decisions = materialize(retention_decisions(deliveries, pages, readers, saves))
     dropped = publish(decisions.where(F.col("action") == "drop"), f"{destination}/dropped_shards")
     kept = distinct_records(deliveries.join(dropped, SHARD, "left_anti"))
-    ShardArchive(deliveries.sparkSession, f"{destination}/archive").write(kept)
+    write_archives(kept, [ShardArchive(deliveries.sparkSession, f"{destination}/archive")])
     return decisions

@@ -10,8 +10,8 @@ from shardwake.functions import nested
 from shardwake.functions.typed import Converters
 from shardwake.operators.attributes import typed_items
 from shardwake.operators.records import RECORD
-from shardwake.session import materialize
-from shardwake.sinks.tables import publish
+from shardwake.session import concurrently, materialize
+from shardwake.sinks.tables import publish, publish_all
 
 
 def write_typed_items(
@@ -21,8 +21,9 @@ def write_typed_items(
     problem = F.when(F.col("item").isNull(), "not_an_object").when(F.col("has_mismatch"), "mismatch")
     decoded = typed_items(records, schema, converters).withColumn("problem", problem)
     decoded = materialize(decoded.withColumn("image", F.when(F.col("problem").isNotNull(), F.col("image"))))
-    publish(decoded.dropna(subset="problem").select(*RECORD, "side", "problem", "image"), f"{destination}/problems")
-    return publish(decoded.where(F.col("item").isNotNull()).drop("problem", "image"), f"{destination}/items")
+    items = decoded.where(F.col("item").isNotNull()).drop("problem", "image")
+    problems = decoded.dropna(subset="problem").select(*RECORD, "side", "problem", "image")
+    return publish_all(destination, items=items, problems=problems)["items"]
 
 
 def write_plain_items(records: DataFrame, destination: str) -> DataFrame:
@@ -34,7 +35,10 @@ def write_plain_items(records: DataFrame, destination: str) -> DataFrame:
     image, plain = F.col("new_image"), F.col("plain_json")
     converted = records.where(image.isNotNull()).withColumn("plain_json", nested.plain_json(image))
     converted = materialize(converted.select(*RECORD, plain, F.when(plain.isNull(), image).alias("new_image")))
-    publish(converted.where(plain.isNull()).drop("plain_json"), f"{destination}/quarantine")
     line = F.concat(F.rtrim(F.to_json(F.struct(*RECORD)), F.lit("}")), F.lit(',"item":'), plain, F.lit("}"))
-    publish(converted.where(plain.isNotNull()).select(line.alias("value")), f"{destination}/items", "text")
+    concurrently(
+        records.sparkSession,
+        lambda: publish(converted.where(plain.isNotNull()).select(line.alias("value")), f"{destination}/items", "text"),
+        lambda: publish(converted.where(plain.isNull()).drop("plain_json"), f"{destination}/quarantine"),
+    )
     return converted.drop("new_image")

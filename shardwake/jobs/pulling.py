@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardwake.operators.paging import pulled_records, summarize_pulls
 from shardwake.operators.records import SHARD
+from shardwake.session import concurrently
 from shardwake.sinks.tables import Journal
 from shardwake.sources.schemas import RECORD_FIELDS
 from shardwake.sources.service import StreamService
@@ -22,9 +23,11 @@ def pull_shards(service: StreamService, pulls: DataFrame, destination: str, max_
     spark = pulls.sparkSession
     pages, shards = service.follow(pulls, max_pages), pulls.select("pull_id", *SHARD)
     records = pulled_records(pages.join(shards, "pull_id"))
-    landed = Journal(spark, f"{destination}/records").write(
-        records.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", *RECORD_FIELDS)
-    )
+    records = records.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", *RECORD_FIELDS)
     unfinished = summarize_pulls(shards, pages).where(F.col("outcome") != EXHAUSTED)
-    Journal(spark, f"{destination}/unfinished_pulls").write(unfinished)
+    landed, _ = concurrently(
+        spark,
+        lambda: Journal(spark, f"{destination}/records").write(records),
+        lambda: Journal(spark, f"{destination}/unfinished_pulls").write(unfinished),
+    )
     return landed

@@ -14,11 +14,12 @@ from shardwake.functions.typed import decode_image
 from shardwake.operators import delivery
 from shardwake.operators.descriptions import current_polls, listed_shards
 from shardwake.operators.parsers import Parser, plain_parser
-from shardwake.operators.records import RECORD, invalid_deliveries, shard_positions
+from shardwake.operators.records import RECORD, first_per_key, invalid_deliveries, shard_positions
 from shardwake.plans.checkpoints import LATEST, Checkpoint, is_kind, rejected_readers, single_reader, valid_readers
 from shardwake.plans.cursors import CURSOR, open_cursors, shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD, STREAM, needed_shards
-from shardwake.sinks.tables import publish
+from shardwake.session import concurrently, lookup_side
+from shardwake.sinks.tables import publish, publish_all
 from shardwake.statuses import EXHAUSTED
 
 logger = logging.getLogger(__name__)
@@ -47,8 +48,11 @@ class ReadResult:
 
 def plan_read(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, scope: str = STREAM) -> DataFrame:
     """A cursor for each of the valid ``readers`` and each listed shard that it needs."""
-    tips = None if readers.where(is_kind(LATEST)).isEmpty() else shard_tips(deliveries, readers)
-    return with_floor(needed_shards(readers, listed_shards(pages), scope), tips)
+
+    def tips() -> DataFrame | None:
+        return None if readers.where(is_kind(LATEST)).isEmpty() else lookup_side(shard_tips(deliveries, readers))
+
+    return with_floor(*concurrently(pages.sparkSession, lambda: needed_shards(readers, listed_shards(pages), scope), tips))
 
 
 def read_once(
@@ -66,15 +70,21 @@ def read_once(
     set aside and stop nothing.
     """
     rejected = publish(rejected_readers(readers), f"{destination}/rejected_readers")
-    quarantine = publish(invalid_deliveries(deliveries), f"{destination}/quarantine")
     valid = valid_readers(readers)
-    cursors = plan_read(deliveries, pages, valid, scope).select(*CURSOR, "depth")
-    records = publish(delivery.number_deliveries(delivery.fetch(deliveries, cursors, parser)), f"{destination}/records")
-    positions = publish(shard_positions(records, [*READER_SHARD, "depth"]), f"{destination}/positions")
-    statuses = publish(_final_statuses(valid, pages, positions), f"{destination}/statuses")
-    if n_outdated := statuses.where(F.col("warning").isNotNull()).count():
-        logger.warning("%d checkpoints are older than every listed shard; see %s/statuses", n_outdated, destination)
-    return ReadResult(records, positions, statuses, rejected, quarantine)
+
+    def deliver() -> DataFrame:
+        cursors = plan_read(deliveries, pages, valid, scope).select(*CURSOR, "depth")
+        return publish(delivery.number_deliveries(delivery.fetch(deliveries, cursors, parser)), f"{destination}/records")
+
+    records, quarantine = concurrently(
+        deliveries.sparkSession, deliver, lambda: publish(invalid_deliveries(deliveries), f"{destination}/quarantine")
+    )
+    reports = publish_all(
+        destination, positions=shard_positions(records, READER_SHARD), statuses=_final_statuses(valid, pages, records)
+    )
+    if not reports["statuses"].dropna(subset="warning").isEmpty():
+        logger.warning("some checkpoints are older than every listed shard; see %s/statuses", destination)
+    return ReadResult(records, rejected_readers=rejected, quarantine=quarantine, **reports)
 
 
 def read_stream(
@@ -158,11 +168,11 @@ def read_until_error(deliveries: DataFrame, pages: DataFrame, destination: str,
     )
 
 
-def _final_statuses(readers: DataFrame, pages: DataFrame, positions: DataFrame) -> DataFrame:
-    horizons = listed_shards(pages).groupBy("stream_arn").agg(F.min("start_key").alias("horizon_key"))
-    totals = positions.groupBy("reader_id").agg(
-        F.sum("n_records").alias("n_records"),
-        F.max_by("last_seq_key", F.struct("depth", "shard_id")).alias("last_seq_key"),
+def _final_statuses(readers: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
+    starts = listed_shards(pages).select("stream_arn", F.col("start_key").alias("horizon_key"))
+    horizons = first_per_key(starts, ["stream_arn"], "horizon_key")
+    totals = records.groupBy("reader_id").agg(
+        F.count("*").alias("n_records"), F.max_by("seq_key", "delivery_no").alias("last_seq_key")
     )
     warning = F.when(F.col("checkpoint_key") < F.col("horizon_key"), "the checkpoint is older than every listed shard")
     finished = readers.join(horizons, "stream_arn", "left").join(totals, "reader_id", "left")

@@ -13,7 +13,7 @@ from shardwake.functions.times import moment
 from shardwake.operators import items
 from shardwake.operators.records import change_fault, log_changes, with_required
 from shardwake.plans.checkpoints import NUMBERED_KINDS, valid_readers
-from shardwake.sinks.tables import PartitionedTable, Table, publish
+from shardwake.sinks.tables import PartitionedTable, Table, publish_all
 
 BACKUP_SCHEMA = """
     stream_arn string, period_start timestamp_ntz, item_key string, seq_key string, shard_id string,
@@ -23,14 +23,14 @@ BACKUP_SCHEMA = """
 
 def build_replica(deliveries: DataFrame, destination: str) -> DataFrame:
     """Write the items that exist at the end of the log, and quarantine the deliveries that are no changes."""
-    publish(with_required(deliveries, "reason", change_fault()), f"{destination}/quarantine")
-    return publish(items.current_items(log_changes(deliveries)), f"{destination}/items")
+    unusable = with_required(deliveries, "reason", change_fault())
+    return publish_all(destination, items=items.current_items(log_changes(deliveries)), quarantine=unusable)["items"]
 
 
 def load_replica(copies: DataFrame, destination: str) -> DataFrame:
     """Start a replica from a copy of the tables, and quarantine the rows that name no item."""
-    publish(copies.where(item_key(F.col("key_attrs")).isNull()), f"{destination}/quarantine")
-    return publish(items.replica_base(copies), f"{destination}/items")
+    unusable = copies.where(item_key(F.col("key_attrs")).isNull())
+    return publish_all(destination, items=items.replica_base(copies), quarantine=unusable)["items"]
 
 
 def update_replica(deliveries: DataFrame, destination: str) -> DataFrame:
@@ -42,9 +42,8 @@ def update_replica(deliveries: DataFrame, destination: str) -> DataFrame:
 def restore_at_checkpoints(deliveries: DataFrame, readers: DataFrame, destination: str) -> DataFrame:
     """Write, per valid numbered reader, the table as of its checkpoint, and the checkpoint to go on from."""
     numbered = valid_readers(readers, *NUMBERED_KINDS)
-    restored = publish(items.items_at_checkpoints(log_changes(deliveries), numbered), f"{destination}/items")
-    publish(numbered.drop("started_at"), f"{destination}/restore_points")
-    return restored
+    restored = items.items_at_checkpoints(log_changes(deliveries), numbered)
+    return publish_all(destination, items=restored, restore_points=numbered.drop("started_at"))["items"]
 
 
 def back_up(deliveries: DataFrame, destination: str, periods: Sequence[datetime] = (), hours: int = 6) -> DataFrame:

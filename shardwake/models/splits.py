@@ -6,10 +6,8 @@ logistic regression learns the tipping point from a shard's own traffic, without
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +38,14 @@ def fit_split_model(examples: DataFrame, path: str) -> None:
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").cast("double").alias("label")
     )
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.002, tol=1e-4)]
-    Pipeline(stages=stages).fit(labelled.unionByName(prior)).save(path)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01, predictionCol="split_score")
+    regression.fit(_with_vector(labelled.unionByName(prior))).save(path)
 
 
 def score_splits(examples: DataFrame, path: str) -> DataFrame:
     """Add ``split_score``, the chance of a split according to the model stored at ``path``."""
-    scored = PipelineModel.load(path).transform(examples)
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("split_score"))
+    return GeneralizedLinearRegressionModel.load(path).transform(_with_vector(examples)).drop("features")
+
+
+def _with_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwake.session import BLOCK_ROWS, materialize, materialize_measured, size_limit
+from shardwake.session import BLOCK_ROWS, materialize_for_broadcast, materialize_measured, size_limit
 
 HOPS_PER_PASS = 3
 
@@ -56,22 +56,26 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
     ends at a node without a link, or before it would visit a node again. The result is materialized.
     """
     visited = starts.select("origin", "node", F.lit(0).alias("step"))
-    leaps, stride = links.where(F.col("next").isNotNull()), 1
+    leaps, stride = links.select("node", "next").dropna(), 1
     while True:
-        leaps = materialize(leaps)
+        leaps, is_small = materialize_for_broadcast(leaps)
+        onward = (F.broadcast(leaps) if is_small else leaps).toDF("here", "there")
         frontier = visited
         for _ in range(HOPS_PER_PASS):
-            moved = frontier.join(leaps, "node")
-            frontier = moved.select("origin", F.col("next").alias("node"), (F.col("step") + stride).alias("step"))
+            frontier = _leap(frontier, "node", onward).withColumn("step", F.col("step") + stride)
             visited = visited.unionByName(frontier)
         first_visits = visited.groupBy("origin", "node").agg(F.min("step").alias("step"))
         visited, farthest = materialize_measured(first_visits, F.max("step"))
         stride *= HOPS_PER_PASS + 1
         if farthest < stride - 1:
             return visited
-        onward = leaps.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
         for _ in range(HOPS_PER_PASS):
-            leaps = leaps.join(onward, "next").select("node", F.col("beyond").alias("next"))
+            leaps = _leap(leaps, "next", onward)
+
+
+def _leap(rows: DataFrame, column: str, onward: DataFrame) -> DataFrame:
+    """Move ``column`` on by one leap, dropping the rows that cannot go that far."""
+    return rows.join(onward, F.col(column) == F.col("here")).withColumn(column, F.col("there")).drop("here", "there")
 
 
 def _jump(state: DataFrame) -> DataFrame:

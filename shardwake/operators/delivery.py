@@ -38,9 +38,10 @@ def fetch(deliveries: DataFrame, wanted: DataFrame, parser: Parser = raw_parser)
     candidates = valid_deliveries(deliveries)
     is_owed = F.col("seq_key") > F.col("floor_key")
     if is_small:
-        lowest = wanted.groupBy(SHARD).agg(F.min("floor_key").alias("floor_key"))
-        candidates = candidates.join(F.broadcast(lowest), SHARD).where(is_owed).drop("floor_key")
         wanted = F.broadcast(wanted)
+        floors = wanted.select(*SHARD, "floor_key").toDF("_stream", "_shard", "floor_key")
+        same_shard = (F.col("stream_arn") == F.col("_stream")) & (F.col("shard_id") == F.col("_shard"))
+        candidates = candidates.join(floors, same_shard & is_owed, "left_semi")
     parsed = apply_parser(first_per_key(candidates, RECORD, "delivery_id"), parser)
     return parsed.join(wanted, SHARD).where(is_owed).drop("floor_key")
 

@@ -26,7 +26,7 @@ def complete_polls(pages: DataFrame) -> DataFrame:
 
 def current_polls(pages: DataFrame) -> DataFrame:
     """The time of each stream's newest complete poll."""
-    return _last_pages(pages).groupBy("stream_arn").agg(F.max("observed_at").alias("observed_at"))
+    return last_per_key(_last_pages(pages).select(POLL), ["stream_arn"], "observed_at")
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
@@ -83,10 +83,10 @@ def with_listing_position(shards: DataFrame) -> DataFrame:
     return numbered.withColumn("listing_pos", (F.col("listing_pos") - 1).cast("int"))
 
 
-def newest_entries(pages: DataFrame, **totals: Column) -> DataFrame:
+def newest_entries(pages: DataFrame) -> DataFrame:
     """One row per shard ever named: its first entry in the newest of these polls that names it."""
     newest_then_first = F.struct("observed_at", F.bitwise_not("page_no"), F.bitwise_not("place"))
-    return last_per_key(shard_entries(pages), SHARD, newest_then_first, **totals)
+    return last_per_key(shard_entries(pages), SHARD, newest_then_first)
 
 
 def trimmed_shards(pages: DataFrame) -> DataFrame:
@@ -100,13 +100,11 @@ def trimmed_shards(pages: DataFrame) -> DataFrame:
 
 def shard_sightings(pages: DataFrame) -> DataFrame:
     """Per shard of any complete poll: its newest entry, and when it was first, last and first closed seen."""
-    seen = newest_entries(
-        pages.join(_last_pages(pages).select(POLL), POLL, "left_semi"),
-        first_seen_at=F.min("observed_at"),
-        last_seen_at=F.max("observed_at"),
-        closed_seen_at=F.min(F.when(~F.col("is_open"), F.col("observed_at"))),
-    )
-    return seen.drop("observed_at", *LISTING_ORDER, "is_open")
+    complete = pages.join(_last_pages(pages), POLL, "left_semi")
+    entries = first_per_key(shard_entries(complete), [*POLL, "shard_id"], F.struct(*LISTING_ORDER))
+    at = F.col("observed_at")
+    times = {"first_seen_at": at, "last_seen_at": at, "closed_seen_at": F.when(~F.col("is_open"), at)}
+    return combine_sightings(entries.withColumns(times))
 
 
 def combine_sightings(sightings: DataFrame) -> DataFrame:

@@ -36,17 +36,18 @@ def last_changes(changes: DataFrame, key: list[str] = ITEM) -> DataFrame:
     return last_per_key(changes, key, F.struct(*CHANGE_ORDER), n_changes=F.count("*"))
 
 
-def current_items(changes: DataFrame, key: list[str] = ITEM) -> DataFrame:
+def current_items(changes: DataFrame) -> DataFrame:
     """The items that exist after all changes, each with its ``image``."""
-    live = last_changes(changes, key).where(~is_removal())
-    return live.select(*key, "seq_key", F.col("new_image").alias("image"), "n_changes")
+    return last_changes(changes).where(~is_removal()).select(*ITEM, "seq_key", _image_after(), "n_changes")
 
 
 def items_at_checkpoints(changes: DataFrame, readers: DataFrame) -> DataFrame:
-    """Per valid numbered reader, the items as they stood just before the first change it will be given."""
+    """Per valid numbered reader, the version of each item that was current just before its checkpoint."""
     points = lookup_side(readers.select("reader_id", "stream_arn", checkpoint_floor().alias("floor_key")))
-    earlier = changes.join(points, "stream_arn").where(F.col("seq_key") <= F.col("floor_key"))
-    return current_items(earlier, ["reader_id", "item_key"]).drop("n_changes")
+    point = F.col("floor_key")
+    was_current = (F.col("valid_from_key") <= point) & (F.col("is_current") | (point < F.col("valid_to_key")))
+    restored = item_versions(changes).join(points, "stream_arn").where(was_current)
+    return restored.select("reader_id", "item_key", F.col("valid_from_key").alias("seq_key"), "image")
 
 
 def period_backups(changes: DataFrame, hours: int) -> DataFrame:

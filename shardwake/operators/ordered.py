@@ -52,9 +52,14 @@ def max_before(value: Column) -> Running:
     return Running(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
 
 
+def min_before(value: Column) -> Running:
+    """The lowest value in the earlier rows."""
+    return Running(value, lambda v, w: F.min(v).over(_earlier(w)), lambda v, _: F.min(v), F.least)
+
+
 def min_after(value: Column) -> Running:
     """The lowest value in the later rows."""
-    return Running(value, lambda v, w: F.min(v).over(_earlier(w)), lambda v, _: F.min(v), F.least, backward=True)
+    return replace(min_before(value), backward=True)
 
 
 def previous(*columns: str) -> Running:
@@ -68,14 +73,21 @@ def following(*columns: str) -> Running:
 
 
 def scan(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], *, sample_on: Sequence[str] = (), **wanted: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    *,
+    sample_on: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+    **wanted: Running,
 ) -> DataFrame:
     """Add one column per ``Running`` value, computed within each group along ``order``.
 
-    Rows are sampled by a hash of the ``sample_on`` columns, by default ``order``. Naming columns that
-    come straight from the largest input lets Spark take the sample at the scan, below any join.
+    Two options make the sample cheap. Rows are drawn by a hash of the ``sample_on`` columns, by default
+    ``order``; if those come straight from the largest input, Spark draws at the scan, below any join.
+    ``sample_from`` names rows that are spread like ``rows`` but cost less to compute.
     """
-    slicing = _slice_large_groups(rows, group, order, sample_on or order)
+    slicing = _slice_large_groups(rows if sample_from is None else sample_from, group, order, sample_on or order)
     if slicing is None:
         return rows.withColumns({name: _in_window(r, r.value, group, order) for name, r in wanted.items()})
 
@@ -102,7 +114,14 @@ def number_rows(
 
 
 def scan_at(
-    facts: DataFrame, probes: DataFrame, group: Sequence[str], at: str, *, probe_id: str, **wanted: Running
+    facts: DataFrame,
+    probes: DataFrame,
+    group: Sequence[str],
+    at: str,
+    *,
+    probe_id: str,
+    sample_from: DataFrame | None = None,
+    **wanted: Running,
 ) -> DataFrame:
     """Add to each probe the ``Running`` aggregates of the facts of its group, seen from its place ``at``.
 
@@ -111,7 +130,9 @@ def scan_at(
     aggregated values must be null on probes, as the facts' own columns are.
     """
     together = facts.unionByName(probes, allowMissingColumns=True)
-    scanned = scan(together, group, [at, probe_id], **wanted)
+    if sample_from is not None:
+        sample_from = sample_from.withColumn(probe_id, F.lit(None).cast(probes.schema[probe_id].dataType))
+    scanned = scan(together, group, [at, probe_id], sample_from=sample_from, **wanted)
     return scanned.where(F.col(probe_id).isNotNull()).select(*probes.columns, *wanted)
 
 

@@ -41,8 +41,9 @@ def plain_parser(records: DataFrame) -> DataFrame:
 
 def typed_parser(schema: StructType, converters: typed.Converters | None = None) -> Parser:
     """A parser that adds ``keys`` and ``item_key``, and ``new_item`` and ``old_item`` as structs of ``schema``."""
-    items = {f"{side}_item": typed.decode_image(F.col(f"{side}_image"), schema, converters) for side in ("new", "old")}
-    return lambda records: _with_keys(records).withColumns(items)
+    both = F.transform(F.array("new_image", "old_image"), lambda image: typed.decode_image(image, schema, converters))
+    items = {"new_item": F.col("_items")[0], "old_item": F.col("_items")[1]}
+    return lambda records: _with_keys(records).withColumn("_items", both).withColumns(items).drop("_items")
 
 
 def notice_parser(records: DataFrame) -> DataFrame:

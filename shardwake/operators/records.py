@@ -86,9 +86,12 @@ def distinct_records(deliveries: DataFrame) -> DataFrame:
 
 def counted_records(deliveries: DataFrame) -> DataFrame:
     """``distinct_records`` with the number of distinct deliveries and of rows behind each."""
-    copies = first_per_key(valid_deliveries(deliveries), ["delivery_id"], "delivery_id", n_copies=F.count("*"))
-    records = first_per_key(copies, RECORD, "delivery_id", n_deliveries=F.count("*"), n_rows=F.sum("n_copies"))
-    return records.drop("n_copies")
+    valid = valid_deliveries(deliveries)
+    # One narrow extra row per distinct delivery lets a single shuffle of the wide rows count them too.
+    tallies = valid.select(*RECORD, F.col("delivery_id").alias("_tally")).distinct()
+    rows = valid.unionByName(tallies, allowMissingColumns=True)
+    counts = {"n_deliveries": F.count("_tally"), "n_rows": F.count("delivery_id")}
+    return first_per_key(rows, RECORD, "delivery_id", **counts).drop("_tally")
 
 
 def keyed_records(records: DataFrame) -> DataFrame:

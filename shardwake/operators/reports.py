@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import seq_key
-from shardwake.operators.ordered import previous, scan, sum_before
+from shardwake.operators.ordered import min_before, scan, sum_before
 from shardwake.operators.records import first_per_key
 from shardwake.statuses import BEFORE_START, EXHAUSTED, SHUTTING_DOWN, START, TIMEOUT
 
@@ -41,11 +41,14 @@ def combine_summaries(summaries: DataFrame, key: tuple[str, ...] = ("reader_id",
 
 def split_into_runs(reports: DataFrame) -> DataFrame:
     """One row per run. A run begins with a reader's first report and with every start, successful or not."""
+    starts = F.col("status").isin(START, BEFORE_START).cast("int")
+    this = F.struct(*REPORT_ORDER, starts.alias("starts"))
     distinct = first_per_key(reports, ["status_id"], "status_id")
-    linked = scan(distinct, ["reader_id"], REPORT_ORDER, sample_on=["status_id"], before=previous("status_id"))
-    begins = (F.col("status").isin(START, BEFORE_START) | F.col("before").isNull()).cast("int")
-    counted = scan(linked, ["reader_id"], REPORT_ORDER, sample_on=["status_id"], n_begun=sum_before(begins))
-    in_runs = counted.withColumn("run_no", (F.col("n_begun") + begins).cast("int"))
+    counted = scan(
+        distinct, ["reader_id"], REPORT_ORDER, sample_from=reports, n_starts=sum_before(starts), first=min_before(this)
+    )
+    began_unannounced = 1 - F.least("first", this)["starts"]
+    in_runs = counted.withColumn("run_no", (F.col("n_starts") + starts + began_unannounced).cast("int"))
     status = F.col("latest.status")
     return combine_summaries(report_summaries(in_runs), ("reader_id", "run_no")).select(
         "reader_id",

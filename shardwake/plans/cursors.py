@@ -23,7 +23,8 @@ def shard_tips(deliveries: DataFrame, readers: DataFrame) -> DataFrame:
     starts = readers.where(is_kind(LATEST)).select("reader_id", "stream_arn", F.col("started_at").alias("landed_at"))
     landings = valid_deliveries(deliveries).groupBy(*SHARD, "landed_at").agg(F.max("seq_key").alias("seq_key"))
     probes = deliveries.select(SHARD).distinct().join(starts, "stream_arn")
-    tips = scan_at(landings, probes, SHARD, "landed_at", probe_id="reader_id", tip_key=max_before(F.col("seq_key")))
+    tip = max_before(F.col("seq_key"))
+    tips = scan_at(landings, probes, SHARD, "landed_at", probe_id="reader_id", sample_from=deliveries, tip_key=tip)
     return tips.where(F.col("tip_key").isNotNull()).select(*READER_SHARD, "tip_key")
 
 
@@ -66,6 +67,7 @@ def with_backlog(cursors: DataFrame, records: DataFrame) -> DataFrame:
         SHARD,
         "floor_key",
         probe_id="reader_id",
+        sample_from=facts,
         n_unread=sum_after(F.col("seq_key").isNotNull().cast("int")),
         unread_bytes=sum_after(F.col("size_bytes")),
         oldest_unread_at=min_after(F.col("changed_at")),

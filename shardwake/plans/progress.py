@@ -41,7 +41,7 @@ def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, sa
     valid = valid_readers(readers)
     cursors = with_floor(valid.join(listed_shards(pages), "stream_arn"), shard_tips(deliveries, valid), highest_saved(saves))
     # Shards that the reader does not need stay until the end, because they link the ones it does.
-    cursors = materialize(cursors.select(*CURSOR, "parent_shard_id", "is_open", in_stream_scope().alias("is_needed")))
+    cursors = cursors.select(*CURSOR, "parent_shard_id", "is_open", in_stream_scope().alias("is_needed"))
     backlog = with_backlog(cursors, distinct_records(deliveries)).select(*cursors.columns, "n_unread")
     is_pending = F.col("is_needed") & (F.col("is_open") | (F.col("n_unread") > 0))
     trees = readable(with_depth(backlog, inherit=is_pending.cast("int"), within="reader_id"))
@@ -56,7 +56,7 @@ def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, sa
 def lag_by_reader(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, saves: DataFrame) -> DataFrame:
     """Per valid reader: how much is unread, since when, and how much of it the service has trimmed."""
     cursors = unread_cursors(deliveries, readers, saves).select(CURSOR).join(trimmed_shards(pages), SHARD, "left")
-    totals = with_backlog(materialize(cursors), distinct_records(deliveries)).groupBy("reader_id").agg(
+    totals = with_backlog(cursors, distinct_records(deliveries)).groupBy("reader_id").agg(
         F.sum("n_unread").alias("n_unread"),
         F.count("*").alias("n_shards"),
         F.sum("unread_bytes").alias("unread_bytes"),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwake.session import materialize
 from shardwake.sinks.tables import Table
 from shardwake.sources.schemas import CHANGE_RECORDS
 
 ARCHIVED_RECORDS = f"{CHANGE_RECORDS}, seq_key string"
+LAYOUT = ["bucket", "stream_arn", "shard_id", "seq_key"]
 
 
 class ShardArchive:
@@ -20,24 +24,28 @@ class ShardArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
-        self._table = Table(spark, path, file_format, f"{ARCHIVED_RECORDS}, bucket string", partition_by=["bucket"])
-
-    def write(self, records: DataFrame, buckets: int | None = None) -> None:
-        """Replace the content. ``buckets`` defaults to the session's number of shuffle partitions."""
-        buckets = buckets or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        layout = ["bucket", "stream_arn", "shard_id", "seq_key"]
-        placed = records.withColumn("bucket", _bucket(F.col("stream_arn"), F.col("shard_id"), F.lit(buckets)))
-        self._table.write(placed.repartitionByRange(*layout).sortWithinPartitions(*layout))
+        self.table = Table(spark, path, file_format, f"{ARCHIVED_RECORDS}, bucket string", partition_by=["bucket"])
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self.table.read().drop("bucket")
 
     def read_shard(self, stream_arn: str, shard_id: str) -> DataFrame:
         """One shard's records, from the one folder that can hold them."""
         buckets = F.substring_index("bucket", "-", -1).cast("int")
         in_bucket = F.col("bucket") == _bucket(F.lit(stream_arn), F.lit(shard_id), buckets)
         in_shard = (F.col("stream_arn") == stream_arn) & (F.col("shard_id") == shard_id)
-        return self._table.read().where(in_bucket & in_shard).drop("bucket")
+        return self.table.read().where(in_bucket & in_shard).drop("bucket")
+
+
+def write_archives(records: DataFrame, archives: Sequence[ShardArchive], buckets: int | None = None) -> None:
+    """Make ``records`` the content of each archive. ``buckets`` defaults to the number of shuffle partitions."""
+    buckets = buckets or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = records.withColumn("bucket", _bucket(F.col("stream_arn"), F.col("shard_id"), F.lit(buckets)))
+    arranged = placed.repartitionByRange(*LAYOUT)
+    if len(archives) > 1:
+        arranged = materialize(arranged)
+    for archive in archives:
+        archive.table.write(arranged.sortWithinPartitions(*LAYOUT))
 
 
 def _bucket(stream_arn: Column, shard_id: Column, buckets: Column) -> Column:

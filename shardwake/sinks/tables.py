@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shardwake.session import concurrently
 from shardwake.sinks.files import FORMAT_OPTIONS, find
 
 
@@ -134,5 +136,11 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return Table(rows.sparkSession, path, file_format).write(rows)
 
 
+def publish_all(destination: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``publish`` several tables side by side, each under its name in ``destination``."""
+    steps = [partial(publish, rows, f"{destination}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(next(iter(tables.values())).sparkSession, *steps), strict=True))
+
+
 def _name(number: int) -> str:
     return f"{number:010d}"

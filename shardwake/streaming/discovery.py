@@ -21,6 +21,8 @@ class ShardFollower(StreamJob):
     beginning, the others from where the previous batch left them.
     """
 
+    columns = (*POLL, "page_no", "shards")
+
     def __init__(self, spark: SparkSession, destination: str, log: Callable[[], DataFrame]) -> None:
         super().__init__(spark, destination)
         self.shards = Journal(spark, f"{destination}/shards")

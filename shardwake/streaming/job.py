@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,20 +25,26 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DELIVERY = ("delivery_id", *SHARD, "sequence_number")
+
 
 class StreamJob(ABC):
     """A streaming query that continues where it stopped whenever it is started on the same destination.
 
     Spark may run a batch again after a failure. ``process`` therefore numbers its writes by ``batch_id`` and
-    reads stored state only as it stood before that batch.
+    reads stored state only as it stood before that batch. Spark cannot see which columns ``process`` uses, so a
+    job that needs only some names them in ``columns``.
     """
 
+    columns: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.spark = spark
         self.destination = destination
         self.statuses = StatusLog(spark, f"{destination}/statuses")
         self._running: tuple[StreamingQuery, IdleListener] | None = None
-        self._is_idle = False
+        self._n_batches = 0
+        self._idle_after: int | None = None
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -62,14 +69,15 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        query = self._launch(source, availableNow=True)
-        query.awaitTermination()
-        if not any(progress.numInputRows for progress in query.recentProgress):
+        n_before = self._n_batches
+        self._launch(source, availableNow=True).awaitTermination()
+        if self._n_batches == n_before:
             self._report_idle()
         self.statuses.report(statuses.EXHAUSTED)
 
     def replay(self, table: DataFrame, order: str, n_batches: int = 3) -> None:
         """Backfill from a stored table, which arrives in ``n_batches`` consecutive parts along ``order``."""
+        table = table.select(*self.columns)
         landing = LandingFolder(self.spark, f"{self.destination}/landing", table.schema)
         for part in split_in_order(table, order, n_batches):
             landing.land(part)
@@ -87,7 +95,8 @@ class StreamJob(ABC):
         unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
         self.statuses.report(statuses.START)
         try:
-            writer = self._prepare(source).writeStream.outputMode("update").foreachBatch(self._run_batch)
+            prepared = self._prepare(source.select(*self.columns))
+            writer = prepared.writeStream.outputMode("update").foreachBatch(self._run_batch)
             with settings(self.spark, unset):
                 return writer.trigger(**trigger).start(checkpointLocation=f"{self.destination}/checkpoint")
         except Exception as error:
@@ -107,12 +116,13 @@ class StreamJob(ABC):
                 raise
             finally:
                 rows.unpersist()
-        self._is_idle = False
+        self._n_batches += 1
         self.statuses.report(statuses.READ_IN, batch_id=batch_id, n_rows=n_rows)
 
     def _report_idle(self) -> None:
-        if not self._is_idle:
-            self._is_idle = True
+        """Report a quiet spell, once however long it lasts."""
+        if self._idle_after != self._n_batches:
+            self._idle_after = self._n_batches
             self.statuses.report(statuses.READ_IN, statuses.TIMEOUT)
 
 

@@ -11,12 +11,13 @@ from shardwake.functions.times import floor_hours
 from shardwake.operators.records import INSERT, MODIFY, REMOVE, SHARD, with_seq_key
 from shardwake.operators.reports import combine_summaries, report_summaries
 from shardwake.sinks.tables import KeyedTable
-from shardwake.streaming.job import FirstSeenJob, RecordJob, records_in
+from shardwake.streaming.job import DELIVERY, FirstSeenJob, RecordJob, records_in
 
 
 class ProgressLog(FirstSeenJob):
     """Counts each shard's deliveries per hour of landing, and tracks the position reached."""
 
+    columns = (*DELIVERY, "landed_at")
     row_id = "delivery_id"
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
@@ -50,6 +51,7 @@ class ThroughputMonitor(RecordJob):
     """Keeps ``hours``: each stream's records per hour of change, by kind, with their size and how many landed late."""
 
     KEY = ("stream_arn", "hour_start")
+    columns = (*DELIVERY, "event_name", "size_bytes", "changed_at", "landed_at")
 
     def __init__(self, spark: SparkSession, destination: str, late_after: timedelta = timedelta(minutes=10)) -> None:
         super().__init__(spark, destination)

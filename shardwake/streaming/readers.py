@@ -19,8 +19,9 @@ from shardwake.operators.records import (
 from shardwake.plans.checkpoints import rejected_readers, valid_readers
 from shardwake.plans.cursors import shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD
+from shardwake.session import concurrently
 from shardwake.sinks.tables import Journal, KeyedTable, Table
-from shardwake.streaming.job import RecordJob, StreamJob, records_in
+from shardwake.streaming.job import DELIVERY, RecordJob, StreamJob, records_in
 
 
 class LogCopier(RecordJob):
@@ -33,8 +34,11 @@ class LogCopier(RecordJob):
         self._parser = parser
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(invalid_deliveries(rows), batch_id)
-        self.records.write(apply_parser(records_in(rows), self._parser), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.records.write(apply_parser(records_in(rows), self._parser), batch_id),
+            lambda: self.quarantine.write(invalid_deliveries(rows), batch_id),
+        )
 
 
 class ContinuousReader(RecordJob):
@@ -62,11 +66,14 @@ class ContinuousReader(RecordJob):
         self._parser = parser
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.errors.write(invalid_deliveries(rows), batch_id)
         parsed = apply_parser(records_in(rows), self._parser)
         offered = with_floor(parsed.join(self._readers, "stream_arn"), self._tips)
         owed = offered.where(F.col("seq_key") > F.col("floor_key")).select("reader_id", *parsed.columns)
-        self.positions.upsert(shard_positions(self.records.write(owed, batch_id), READER_SHARD), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.positions.upsert(shard_positions(self.records.write(owed, batch_id), READER_SHARD), batch_id),
+            lambda: self.errors.write(invalid_deliveries(rows), batch_id),
+        )
 
     def _fix(self, name: str, rows: DataFrame) -> DataFrame:
         return Table(self.spark, f"{self.destination}/{name}").write(rows, number=0)
@@ -92,14 +99,19 @@ class AtMostOnceReader(StreamJob):
             # A stored position has no delivery_id, so it sorts first and stands for all earlier batches.
             queue = queue.unionByName(self.positions.read(batch_id - 1), allowMissingColumns=True)
         rises = (F.col("seq_key") > F.coalesce("highest", F.lit(""))).eqNullSafe(True)
-        queue = scan(queue, SHARD, ["delivery_id"], highest=max_before(F.col("seq_key")))
-        queue = scan(queue, SHARD, ["delivery_id"], n_emitted=sum_before(F.coalesce("emit_no", rises.cast("int"))))
+        emits = F.coalesce("emit_no", rises.cast("int"))
+        queue = scan(queue, SHARD, ["delivery_id"], sample_from=rows, highest=max_before(F.col("seq_key")))
+        queue = scan(queue, SHARD, ["delivery_id"], sample_from=rows, n_emitted=sum_before(emits))
         judged = queue.where(F.col("delivery_id").isNotNull())
 
         reason = F.coalesce(record_fault(), F.lit("not_above_position")).alias("reason")
-        self.skipped.write(judged.where(~rises).select("delivery_id", *SHARD, "sequence_number", reason), batch_id)
+        skipped = judged.where(~rises).select(*DELIVERY, reason)
         passed = judged.where(rises).select(*deliveries.columns, (F.col("n_emitted") + 1).alias("emit_no"))
-        self.positions.upsert(self.records.write(passed, batch_id).select(*SHARD, "seq_key", "emit_no"), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.positions.upsert(_last_emitted(self.records.write(passed, batch_id)), batch_id),
+            lambda: self.skipped.write(skipped, batch_id),
+        )
 
 
 class ErrorRouter(StreamJob):
@@ -112,8 +124,12 @@ class ErrorRouter(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         is_ok = F.col("verdict") == OK
-        self.records.write(rows.where(is_ok).drop("raw_line"), batch_id)
-        self.quarantine.write(rows.where(~is_ok).select("line_id", *SHARD, "raw_line", "verdict"), batch_id)
+        rejected = rows.where(~is_ok).select("line_id", *SHARD, "raw_line", "verdict")
+        concurrently(
+            self.spark,
+            lambda: self.records.write(rows.where(is_ok).drop("raw_line"), batch_id),
+            lambda: self.quarantine.write(rejected, batch_id),
+        )
 
     def _select(self, batch: DataFrame) -> DataFrame:
         return judge_lines(batch)

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from shardwake.functions.typed import decode_image
 from shardwake.operators.records import CHANGE_ORDER, ITEM, is_removal, item_changes, last_per_key
+from shardwake.session import concurrently
 from shardwake.sinks.tables import KeyedTable
-from shardwake.streaming.job import RecordJob, records_in
+from shardwake.streaming.job import DELIVERY, RecordJob, records_in
 
 
 class LiveReplica(RecordJob):
@@ -18,6 +19,8 @@ class LiveReplica(RecordJob):
     A deleted item stays as a marker, so that an older change landing late cannot bring it back.
     """
 
+    columns = (*DELIVERY, "event_name", "key_attrs", "new_image", "changed_at")
+
     def __init__(self, spark: SparkSession, destination: str, schema: StructType) -> None:
         super().__init__(spark, destination)
         self.items = KeyedTable(spark, f"{destination}/items", _newest)
@@ -45,7 +48,13 @@ class LiveTotals(LiveReplica):
         self._state = F.struct(*CHANGE_ORDER, "is_deleted", item[group_by].alias("group"), item[amount].alias("amount"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        super().process(rows, batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.items.upsert(rows, batch_id),
+            lambda: self.totals.upsert(self._differences(rows, batch_id), batch_id),
+        )
+
+    def _differences(self, rows: DataFrame, batch_id: int) -> DataFrame:
         states = rows.select(*ITEM, self._state.alias("state"), F.lit(False).alias("is_stored"))
         if batch_id > 0:
             touched = self.items.parts(batch_id - 1).join(rows.select(ITEM), ITEM, "left_semi")
@@ -53,13 +62,12 @@ class LiveTotals(LiveReplica):
         before, after = F.max(F.when(F.col("is_stored"), F.col("state"))), F.max("state")
         moves = states.groupBy(ITEM).agg(F.create_map(F.lit(-1), before, F.lit(1), after).alias("moves"))
         signed = moves.select("stream_arn", F.explode("moves").alias("sign", "state")).where(~F.col("state.is_deleted"))
-        differences = signed.select(
+        return signed.select(
             "stream_arn",
             F.col("state.group").alias(self._group_by),
             F.col("sign").alias("n_items"),
             (F.col("sign") * F.coalesce("state.amount", F.lit(0))).alias("total_amount"),
         )
-        self.totals.upsert(differences, batch_id)
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_items", "total_amount"))

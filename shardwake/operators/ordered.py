@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from operator import add
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class Running:
     """A value that each row takes from the other rows on one side of it.
 
     ``over`` computes it in a window, ``summarize`` reduces a whole slice to one input of ``over``, and
-    ``combine`` joins the result from a row's own slice with that from the other slices.
+    ``combine`` joins the result from a row's own slice with that from the other slices, null if there are none.
     """
 
     value: Column
@@ -39,7 +39,12 @@ class Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)), lambda v, _: F.sum(v), add)
+    return Running(
+        value,
+        over=lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
+        summarize=lambda v, _: F.sum(v),
+        combine=lambda own, others: own + F.coalesce(others, F.lit(0)),
+    )
 
 
 def sum_after(value: Column) -> Running:
@@ -149,10 +154,12 @@ def _slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], sample_on: Sequence[str]
 ) -> tuple[Column, Column] | None:
     """Expressions for "this row's group is cut" and for the row's slice; None if no group needs cutting."""
-    point = F.struct(F.xxhash64(*group).alias("_hash"), *order)
+    # The leading column has a hash of its own, which can be tested at the scan even if the others are derived.
+    hashes = {"_group": F.xxhash64(*group), "_lead": F.xxhash64(group[0])}
+    point = F.struct(*(value.alias(name) for name, value in hashes.items()), *order)
     share = min(SAMPLES_PER_SLICE / size_limit(rows.sparkSession, SLICE_ROWS), 1.0)
-    drawn = rows.where(F.xxhash64(*sample_on) / 2.0**64 + 0.5 <= share).select(point.alias("point"))
-    sample, n_drawn = materialize_measured(drawn, F.count("*"))
+    drawn = rows.where(F.xxhash64(*sample_on) / 2.0**64 + 0.5 <= share)
+    sample, n_drawn = materialize_measured(drawn.select(point.alias("point")), F.count("*"))
     if n_drawn <= SAMPLES_PER_SLICE:
         return None
 
@@ -161,7 +168,7 @@ def _slice_large_groups(
     points = thinned.select("point", F.to_json("point").alias("json")).collect()
     points.sort(key=lambda row: [(value is not None, value) for value in row.point])
     marks = points[::SAMPLES_PER_SLICE]
-    cuts = [mark for before, mark in zip(marks, marks[1:], strict=False) if before.point[0] == mark.point[0]]
+    cuts = [mark for before, mark in pairwise(marks) if before.point["_group"] == mark.point["_group"]]
     if not cuts:
         return None
 
@@ -170,4 +177,5 @@ def _slice_large_groups(
     binary_search = F.aggregate(
         strides, F.lit(0), lambda n, stride: F.when(F.get(cut_list, n + stride - 1) <= point, n + stride).otherwise(n)
     )
-    return F.xxhash64(*group).isin(list({cut.point[0] for cut in cuts})), binary_search
+    in_group, in_lead = (value.isin(list({cut.point[name] for cut in cuts})) for name, value in hashes.items())
+    return in_lead & in_group, binary_search

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardwake.sources.schemas import CHANGE_RECORDS
+
 
 class LandingFolder:
-    """A folder of Parquet files that only grows."""
+    """A folder of Parquet files that only grows. By default its rows are deliveries."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str = CHANGE_RECORDS) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -18,6 +20,10 @@ class LandingFolder:
     def land(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path)
 
+    def read(self) -> DataFrame:
+        """The rows that have landed so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream, older files first."""
         limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}

@@ -19,7 +19,7 @@ from shardwake.operators.records import (
 from shardwake.plans.checkpoints import rejected_readers, valid_readers
 from shardwake.plans.cursors import shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD
-from shardwake.session import concurrently
+from shardwake.session import concurrently, materialize
 from shardwake.sinks.tables import Journal, KeyedTable, Table
 from shardwake.streaming.job import DELIVERY, RecordJob, StreamJob, records_in
 
@@ -93,26 +93,26 @@ class AtMostOnceReader(StreamJob):
         self.positions = KeyedTable(spark, f"{destination}/positions", _last_emitted)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        deliveries = with_seq_key(first_per_key(rows, ["delivery_id"], "delivery_id"))
-        queue = deliveries.withColumn("emit_no", F.lit(None).cast("bigint"))
+        queue = rows.withColumn("emit_no", F.lit(None).cast("bigint"))
         if batch_id > 0:
             # A stored position has no delivery_id, so it sorts first and stands for all earlier batches.
             queue = queue.unionByName(self.positions.read(batch_id - 1), allowMissingColumns=True)
+        queue = materialize(scan(queue, SHARD, ["delivery_id"], sample_from=rows, highest=max_before(F.col("seq_key"))))
         rises = (F.col("seq_key") > F.coalesce("highest", F.lit(""))).eqNullSafe(True)
-        emits = F.coalesce("emit_no", rises.cast("int"))
-        queue = scan(queue, SHARD, ["delivery_id"], sample_from=rows, highest=max_before(F.col("seq_key")))
-        queue = scan(queue, SHARD, ["delivery_id"], sample_from=rows, n_emitted=sum_before(emits))
-        judged = queue.where(F.col("delivery_id").isNotNull())
 
+        emitted = sum_before(F.coalesce("emit_no", F.lit(1)))
+        counted = scan(queue.where(rises), SHARD, ["delivery_id"], sample_from=rows, n_emitted=emitted)
+        passed = counted.dropna(subset="delivery_id").select(*rows.columns, (F.col("n_emitted") + 1).alias("emit_no"))
         reason = F.coalesce(record_fault(), F.lit("not_above_position")).alias("reason")
-        skipped = judged.where(~rises).select(*DELIVERY, reason)
-        passed = judged.where(rises).select(*deliveries.columns, (F.col("n_emitted") + 1).alias("emit_no"))
         concurrently(
             self.spark,
             lambda: self.positions.upsert(_last_emitted(self.records.write(passed, batch_id)), batch_id),
-            lambda: self.skipped.write(skipped, batch_id),
+            lambda: self.skipped.write(queue.where(~rises).select(*DELIVERY, reason), batch_id),
         )
 
+    def _select(self, batch: DataFrame) -> DataFrame:
+        return with_seq_key(first_per_key(batch, ["delivery_id"], "delivery_id"))
+
 
 class ErrorRouter(StreamJob):
     """Decodes archive lines into ``records`` and sends the others to ``quarantine`` with their text and verdict."""

@@ -134,30 +134,25 @@ class ServiceTail(StreamJob):
         return number_deliveries(recipients.join(apply_parser(records, self._parser), RECORD))
 
     def _reports(self, described: DataFrame, outcomes: DataFrame, delivered: DataFrame, poll_no: int) -> DataFrame:
-        """Two statuses per reader: how the refresh went, and how the read did."""
-        refreshes = described.groupBy("stream_arn").agg(F.max("error_text").alias("refresh_error"))
-        reads = outcomes.groupBy("reader_id").agg(
-            F.max(F.coalesce("open_error", "last_error")).alias("read_error"),
+        """Per reader, how the refresh went and how the read did: one report for each shard that failed, else one."""
+        refreshes = described.groupBy("stream_arn").agg(F.max("error_text").alias("error_text"))
+        error = F.coalesce("open_error", "last_error").alias("error_text")
+        failures = outcomes.where("counts").select(*READER_SHARD, error).dropna()
+        shards = outcomes.groupBy("reader_id").agg(
             F.count_if(_stays_pending()).alias("n_pending"),
             F.count_if(F.col("is_pending") & ~_stays_pending()).alias("n_finished"),
         )
         totals = delivered.groupBy("reader_id").agg(
             F.count("*").alias("n_records"), F.max_by("seq_key", "delivery_no").alias("last_seq_key")
         )
-        errors = F.create_map(
-            F.lit(statuses.UPDATE_STREAM_DESCRIPTION if poll_no else statuses.START),
-            F.col("refresh_error"),
-            F.lit(statuses.READ_IN),
-            F.coalesce("read_error", F.when(F.col("n_records").isNull(), statuses.TIMEOUT)),
-        )
-        report = ["reader_id", F.lit(poll_no).alias("poll_no"), F.explode(errors).alias("status", "error_text")]
-        return (
-            self._readers.join(refreshes, "stream_arn", "left")
-            .join(reads, "reader_id", "left")
-            .join(totals, "reader_id", "left")
-            .select(*report, "n_pending", "n_finished", "n_records", "last_seq_key")
-            .fillna(0)
-        )
+        readers = self._readers.select("reader_id", "stream_arn", F.lit(poll_no).alias("poll_no"))
+        states = readers.join(shards, "reader_id", "left").join(totals, "reader_id", "left").fillna(0)
+
+        refresh_status = statuses.UPDATE_STREAM_DESCRIPTION if poll_no else statuses.START
+        refreshed = states.join(refreshes, "stream_arn", "left").withColumn("status", F.lit(refresh_status))
+        error_or_idle = F.coalesce("error_text", F.when(F.col("n_records") == 0, statuses.TIMEOUT))
+        read = states.join(failures, "reader_id", "left").withColumn("error_text", error_or_idle)
+        return read.withColumn("status", F.lit(statuses.READ_IN)).unionByName(refreshed, allowMissingColumns=True)
 
 
 def _as_number(key: str) -> Column:

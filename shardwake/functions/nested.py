@@ -32,7 +32,13 @@ _SURROGATE = re.compile(r"(\\\\|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F])|\\
 _FINGERPRINTS = pa.list_(pa.struct({"attribute": pa.string(), "tag": pa.string(), "fingerprint": pa.binary()}))
 _LEAVES = pa.list_(
     pa.struct(
-        {"path": pa.string(), "depth": pa.int32(), "tag": pa.string(), "value_text": pa.string(), "n_members": pa.int32()}
+        {
+            "path": pa.string(),
+            "depth": pa.int32(),
+            "tag": pa.string(),
+            "value_text": pa.string(),
+            "n_members": pa.int32(),
+        }
     )
 )
 

@@ -21,18 +21,16 @@ def parse_number(text: Column) -> Column:
 
     ``digits`` has no leading or trailing zeros, so equal values give equal structs.
     """
-    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
-    exponent = F.when(text.rlike("[eE]"), F.regexp_extract(text, "[eE](.+)", 1).cast("int")).otherwise(0)
-
-    def build(significant: Column) -> Column:
-        is_zero = significant == ""
-        return F.struct(
-            F.when(is_zero, 0).when(text.startswith("-"), -1).otherwise(1).alias("sign"),
-            F.rtrim(significant, F.lit("0")).alias("digits"),
-            F.when(is_zero, 0).otherwise(F.length(significant) - F.length(fraction) + exponent).alias("point"),
-        )
-
-    return let(F.regexp_replace(text, r"\A[+\-0.]+|\.|[eE].*", ""), build)
+    mantissa = F.substring_index(F.substring_index(text, "e", 1), "E", 1)
+    exponent = F.when(mantissa == text, 0).otherwise(F.substr(text, F.length(mantissa) + 2).cast("int"))
+    n_fraction_digits = F.greatest(F.length(mantissa) - F.length(F.substring_index(mantissa, ".", 1)) - 1, F.lit(0))
+    significant = F.replace(F.ltrim(mantissa, F.lit("+-0.")), F.lit("."))
+    is_zero = significant == ""
+    return F.struct(
+        F.when(is_zero, 0).when(text.startswith("-"), -1).otherwise(1).alias("sign"),
+        F.rtrim(significant, F.lit("0")).alias("digits"),
+        F.when(is_zero, 0).otherwise(F.length(significant) - n_fraction_digits + exponent).alias("point"),
+    )
 
 
 def integer_digits(number: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shardwake.functions import nested
 from shardwake.functions.typed import Converters
-from shardwake.operators.attributes import typed_items
+from shardwake.operators.attributes import typed_items, with_new_image
 from shardwake.operators.records import RECORD
 from shardwake.session import concurrently, materialize
 from shardwake.sinks.tables import publish, publish_all
@@ -33,7 +33,7 @@ def write_plain_items(records: DataFrame, destination: str) -> DataFrame:
     ``plain_json``, null for the quarantined ones.
     """
     image, plain = F.col("new_image"), F.col("plain_json")
-    converted = records.where(image.isNotNull()).withColumn("plain_json", nested.plain_json(image))
+    converted = with_new_image(records).withColumn("plain_json", nested.plain_json(image))
     converted = materialize(converted.select(*RECORD, plain, F.when(plain.isNull(), image).alias("new_image")))
     line = F.concat(F.rtrim(F.to_json(F.struct(*RECORD)), F.lit("}")), F.lit(',"item":'), plain, F.lit("}"))
     concurrently(

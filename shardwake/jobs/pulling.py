@@ -23,7 +23,7 @@ def pull_shards(service: StreamService, pulls: DataFrame, destination: str, max_
     spark = pulls.sparkSession
     pages, shards = service.follow(pulls, max_pages), pulls.select("pull_id", *SHARD)
     records = pulled_records(pages.join(shards, "pull_id"))
-    records = records.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", *RECORD_FIELDS)
+    records = records.select("pull_id", "record_no", *SHARD, "page_no", "fetched_at", "seq_key", *RECORD_FIELDS)
     unfinished = summarize_pulls(shards, pages).where(F.col("outcome") != EXHAUSTED)
     landed, _ = concurrently(
         spark,

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shardwake.functions.typed import decode_image
 from shardwake.operators import delivery
+from shardwake.operators.attributes import with_new_image
 from shardwake.operators.descriptions import current_polls, listed_shards
 from shardwake.operators.parsers import Parser, plain_parser
 from shardwake.operators.records import RECORD, first_per_key, invalid_deliveries, shard_positions
@@ -52,7 +53,10 @@ def plan_read(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, scope
     def tips() -> DataFrame | None:
         return None if readers.where(is_kind(LATEST)).isEmpty() else lookup_side(shard_tips(deliveries, readers))
 
-    return with_floor(*concurrently(pages.sparkSession, lambda: needed_shards(readers, listed_shards(pages), scope), tips))
+    def shards() -> DataFrame:
+        return needed_shards(readers, listed_shards(pages), scope)
+
+    return with_floor(*concurrently(pages.sparkSession, shards, tips))
 
 
 def read_once(
@@ -74,7 +78,8 @@ def read_once(
 
     def deliver() -> DataFrame:
         cursors = plan_read(deliveries, pages, valid, scope).select(*CURSOR, "depth")
-        return publish(delivery.number_deliveries(delivery.fetch(deliveries, cursors, parser)), f"{destination}/records")
+        numbered = delivery.number_deliveries(delivery.fetch(deliveries, cursors, parser))
+        return publish(numbered, f"{destination}/records")
 
     records, quarantine = concurrently(
         deliveries.sparkSession, deliver, lambda: publish(invalid_deliveries(deliveries), f"{destination}/quarantine")
@@ -134,7 +139,7 @@ def read_image_batches(
 
     def new_items(records: DataFrame) -> DataFrame:
         image = F.col("new_image")
-        return records.where(image.isNotNull()).select(*RECORD, image, decode_image(image, schema).alias("item"))
+        return with_new_image(records).select(*RECORD, image, decode_image(image, schema).alias("item"))
 
     publish(rejected_readers(readers), f"{destination}/rejected_readers")
     cursors = plan_read(deliveries, pages, valid_readers(readers)).select(*CURSOR, "depth")

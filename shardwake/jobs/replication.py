@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwake.functions.tagged import item_key
-from shardwake.functions.times import moment
+from shardwake.functions.times import EPOCH, moment
 from shardwake.operators import items
-from shardwake.operators.records import change_fault, log_changes, with_required
+from shardwake.operators.records import change_fault, distinct_records, item_changes, log_changes, with_required
 from shardwake.plans.checkpoints import NUMBERED_KINDS, valid_readers
 from shardwake.sinks.tables import PartitionedTable, Table, publish_all
 
@@ -51,9 +53,15 @@ def back_up(deliveries: DataFrame, destination: str, periods: Sequence[datetime]
 
     Periods that this run does not write keep their earlier content.
     """
-    backups = items.period_backups(log_changes(deliveries), hours)
+    if any((start - EPOCH) % timedelta(hours=hours) for start in periods):
+        raise ValueError(f"periods start every {hours} hours from midnight")
+    records = distinct_records(deliveries)
     if periods:
-        backups = backups.where(F.col("period_start").isin(*map(moment, periods)))
+        # Only the periods' own rows are read whole; the rest of the log just tells which of them came first.
+        landed = F.col("landed_at")
+        spans = ((landed >= moment(start)) & (landed < moment(start + timedelta(hours=hours))) for start in periods)
+        records = distinct_records(deliveries.where(reduce(or_, spans))).join(records, "delivery_id", "left_semi")
+    backups = items.period_backups(item_changes(records), hours)
     period = F.translate(F.col("period_start").cast("string"), " :-", "T")
     _backup_table(deliveries.sparkSession, destination).write(backups.withColumn("period", period))
     return read_backups(deliveries.sparkSession, destination)

@@ -31,31 +31,13 @@ def hourly_counts(records: DataFrame, origin: datetime) -> DataFrame:
 
 def forecast_hours(counts: DataFrame, horizon: int) -> DataFrame:
     """``forecast_records`` per stream for the hours 0 to ``horizon - 1``, from the ``hourly_counts`` before hour 0."""
-    hour = F.col("hour")
-    last_day = F.when(hour >= -DAY, F.col("count")).otherwise(0)
-    streams = counts.where(hour < 0).groupBy("stream_arn").agg(
-        F.coalesce(F.max("aws_region"), F.lit("")).alias("region"),
-        F.max(hour).alias("last_hour"),
-        F.sum(last_day).alias("n"),
-        F.sum(last_day * F.cos(_angle(hour))).alias("cos"),
-        F.sum(last_day * F.sin(_angle(hour))).alias("sin"),
-    )
-    # Weighting by n / (n + REGION_WEIGHT) keeps one huge stream from deciding for its whole region.
-    trust = 1 / (F.col("n") + REGION_WEIGHT)
-    regions = streams.groupBy("region").agg(
-        *(F.try_divide(F.sum(F.col(part) * trust), F.sum(F.col("n") * trust)).alias(f"region_{part}") for part in ("cos", "sin"))
-    )
-
-    def rate(at: Column) -> Column:
-        cos, sin = (2 * (F.col(part) + REGION_WEIGHT * F.col(f"region_{part}")) * trust for part in ("cos", "sin"))
-        return F.col("n") / DAY * F.greatest(1 + cos * F.cos(_angle(at)) + sin * F.sin(_angle(at)), F.lit(0.0))
-
-    silent_hours = F.filter(F.sequence(F.lit(-DAY), F.lit(-1)), lambda at: at > F.col("last_hour"))
-    is_active = F.aggregate(silent_hours, F.lit(0.0), lambda missed, at: missed + rate(at)) < SILENCE_LIMIT
+    silent_hours = F.filter(F.sequence(F.lit(-DAY), F.lit(-1)), lambda hour: hour > F.col("last_hour"))
+    missed = F.aggregate(silent_hours, F.lit(0.0), lambda total, hour: total + _rate(hour))
+    forecast = F.when(missed < SILENCE_LIMIT, _rate(F.col("hour"))).otherwise(0.0)
     return (
-        streams.join(lookup_side(regions.fillna(0.0)), "region")
+        _fit_waves(counts.where(F.col("hour") < 0))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select("stream_arn", "hour", F.when(is_active, rate(hour)).otherwise(0.0).alias("forecast_records"))
+        .select("stream_arn", "hour", forecast.alias("forecast_records"))
     )
 
 
@@ -63,7 +45,8 @@ def backtest(records: DataFrame, origin: datetime, horizon: int) -> DataFrame:
     """The forecast that would have been made at ``origin``, beside the ``actual_records`` of each hour."""
     counts = materialize(hourly_counts(records, origin))
     actual = counts.groupBy("stream_arn", "hour").agg(F.sum("count").alias("count"))
-    return forecast_hours(counts, horizon).join(actual, ["stream_arn", "hour"], "left").select(
+    compared = forecast_hours(counts, horizon).join(actual, ["stream_arn", "hour"], "left")
+    return compared.select(
         "stream_arn",
         (moment(origin) + F.make_dt_interval(hours="hour")).alias("hour_start"),
         F.coalesce("count", F.lit(0)).alias("actual_records"),
@@ -71,5 +54,31 @@ def backtest(records: DataFrame, origin: datetime, horizon: int) -> DataFrame:
     )
 
 
+def _fit_waves(past: DataFrame) -> DataFrame:
+    """Per stream: its ``last_hour``, its ``n`` records of the last day, and its wave's ``cos`` and ``sin`` parts."""
+    hour = F.col("hour")
+    last_day = F.when(hour >= -DAY, F.col("count")).otherwise(0)
+    streams = past.groupBy("stream_arn").agg(
+        F.coalesce(F.max("aws_region"), F.lit("")).alias("region"),
+        F.max(hour).alias("last_hour"),
+        F.sum(last_day).alias("n"),
+        F.sum(2 * last_day * F.cos(_angle(hour))).alias("cos"),
+        F.sum(2 * last_day * F.sin(_angle(hour))).alias("sin"),
+    )
+    # Dividing by this keeps one huge stream from deciding for its whole region.
+    weight = F.col("n") + REGION_WEIGHT
+    regions = streams.groupBy("region").agg(
+        F.try_divide(F.sum(F.col("cos") / weight), F.sum(F.col("n") / weight)).alias("region_cos"),
+        F.try_divide(F.sum(F.col("sin") / weight), F.sum(F.col("n") / weight)).alias("region_sin"),
+    )
+    blended = {part: (F.col(part) + REGION_WEIGHT * F.col(f"region_{part}")) / weight for part in ("cos", "sin")}
+    return streams.join(lookup_side(regions.fillna(0.0)), "region").withColumns(blended)
+
+
+def _rate(hour: Column) -> Column:
+    wave = F.col("cos") * F.cos(_angle(hour)) + F.col("sin") * F.sin(_angle(hour))
+    return F.col("n") / DAY * F.greatest(1 + wave, F.lit(0.0))
+
+
 def _angle(hour: Column) -> Column:
     return hour * (2 * math.pi / DAY)

@@ -24,11 +24,18 @@ def split_examples(records: DataFrame, pages: DataFrame) -> DataFrame:
     Both are null for a shard without children.
     """
     entries = shard_entries(pages.join(complete_polls(pages), POLL, "left_semi"))
-    links = entries.select("stream_arn", F.col("parent_shard_id").alias("shard_id"), F.col("shard_id").alias("child"), "observed_at")
-    outcomes = links.groupBy(SHARD).agg((F.min("child") < F.max("child")).alias("did_split"), F.min("observed_at").alias("known_at"))
+    links = entries.withColumnsRenamed({"shard_id": "child_id", "parent_shard_id": "shard_id"})
+    outcomes = links.groupBy(SHARD).agg(
+        (F.min("child_id") < F.max("child_id")).alias("did_split"),
+        F.min("observed_at").alias("known_at"),
+    )
     hours = seconds_between(F.min("changed_at"), F.max("changed_at")).cast("double") / 3600
-    traffic = records.groupBy(SHARD).agg(F.log1p(F.count("*")).alias("log_records"), F.log1p(hours).alias("log_hours"))
-    return entries.select(SHARD).distinct().join(outcomes, SHARD, "left").join(traffic, SHARD, "left").fillna(0.0, FEATURES)
+    traffic = records.groupBy(SHARD).agg(
+        F.log1p(F.count("*")).alias("log_records"),
+        F.log1p(hours).alias("log_hours"),
+    )
+    shards = entries.select(SHARD).distinct()
+    return shards.join(outcomes, SHARD, "left").join(traffic, SHARD, "left").fillna(0.0, FEATURES)
 
 
 def fit_split_model(examples: DataFrame, path: str) -> None:

@@ -20,8 +20,13 @@ def images(records: DataFrame, sides: tuple[str, ...]) -> DataFrame:
     return records.select(*RECORD, F.inline(F.array(*each))).where(F.col("image").isNotNull())
 
 
+def with_new_image(records: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The records that have a new image. With ``keep_empty`` the others, such as deletions, stay and get ``{}``."""
+    return records.fillna({"new_image": "{}"}) if keep_empty else records.where(F.col("new_image").isNotNull())
+
+
 def typed_items(records: DataFrame, schema: StructType, converters: typed.Converters | None = None) -> DataFrame:
-    """Every new and old image with its ``item`` under ``schema``, null if it is no JSON object, and ``has_mismatch``."""
+    """Every new and old image with its ``item`` under ``schema`` (null if it is no object) and ``has_mismatch``."""
     values = F.col("_values")
     return (
         images(records, ("new", "old"))
@@ -35,7 +40,8 @@ def typed_items(records: DataFrame, schema: StructType, converters: typed.Conver
 def attributes(records: DataFrame, sides: tuple[str, ...] = ("new",), tags: tuple[str, ...] = ()) -> DataFrame:
     """One row per top-level ``attribute``, good or bad, with its ``tag`` and ``payload``; only of ``tags`` if given."""
     entries = F.explode(tagged.image_values(F.col("image"))).alias("name", "value")
-    found = images(records, sides).select(*RECORD, "side", entries).select(
+    members = images(records, sides).select(*RECORD, "side", entries)
+    found = members.select(
         *RECORD,
         "side",
         strict_json.unmarked(F.col("name")).alias("attribute"),
@@ -80,14 +86,16 @@ def number_attributes(records: DataFrame) -> DataFrame:
 
 def binary_attributes(records: DataFrame) -> DataFrame:
     """The binary attributes of keys and both images as ``bytes``, null where the payload is not base64."""
-    content = F.unbase64(tagged.good_text("B", F.col("payload")))
-    return attributes(records, tuple(IMAGE_COLUMNS), ("B",)).select(*RECORD, "side", "attribute", content.alias("bytes"))
+    content = F.unbase64(tagged.good_text("B", F.col("payload"))).alias("bytes")
+    return attributes(records, tuple(IMAGE_COLUMNS), ("B",)).select(*RECORD, "side", "attribute", content)
 
 
 def set_attributes(records: DataFrame) -> DataFrame:
     """The distinct members of the good sets of new images, numbered in order; an empty set gives number 0."""
-    members = F.coalesce(*(F.when(F.col("tag") == tag, tagged.set_members(tag, F.col("payload"))) for tag in tagged.SET_TAGS))
-    exploded = _good_attributes(records, tuple(tagged.SET_TAGS)).select("*", F.posexplode_outer(members).alias("place", "member"))
+    tag, payload = F.col("tag"), F.col("payload")
+    members = F.coalesce(*(F.when(tag == name, tagged.set_members(name, payload)) for name in tagged.SET_TAGS))
+    sets = _good_attributes(records, tuple(tagged.SET_TAGS))
+    exploded = sets.select("*", F.posexplode_outer(members).alias("place", "member"))
     member_no = F.coalesce(F.col("place") + 1, F.lit(0))
     return exploded.select(*RECORD, "attribute", member_no.alias("member_no"), "tag", "member")
 
@@ -107,13 +115,14 @@ def convert_attributes(records: DataFrame, tags: tuple[str, ...], converters: ty
     tag, payload = F.col("tag"), F.col("payload")
     custom = F.lit(None)
     for name, convert in converters.items():
-        custom = F.when(tag == name, convert(F.when(tag == name, tagged.payload_text(payload))).cast("string")).otherwise(custom)
+        # A UDF sees every row, whatever ``when`` surrounds it, so its input is masked as well.
+        converted = convert(F.when(tag == name, tagged.payload_text(payload)))
+        custom = F.when(tag == name, converted.cast("string")).otherwise(custom)
     default = F.coalesce(*(F.when(tag == name, _default_text(name, payload)) for name in tags))
     outcome = F.when(F.col("custom").isNotNull(), "unpacked").when(tag.isin(*converters), "opaque").otherwise("default")
-    return (
-        _good_attributes(records, tags)
-        .withColumn("custom", custom)
-        .select(*RECORD, "attribute", "tag", F.coalesce("custom", default).alias("value_text"), outcome.alias("outcome"))
+    tried = _good_attributes(records, tags).withColumn("custom", custom)
+    return tried.select(
+        *RECORD, "attribute", "tag", F.coalesce("custom", default).alias("value_text"), outcome.alias("outcome")
     )
 
 

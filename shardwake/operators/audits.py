@@ -56,16 +56,19 @@ def key_faults(records: DataFrame, pages: DataFrame) -> DataFrame:
     """The records whose keys are unusable, differ from their stream's key schema, or disagree with their images."""
     names = F.sort_array(F.array_distinct(F.array_compact("key_schema.attribute_name")))
     schemas = stream_headers(pages).select("stream_arn", names.alias("key_names")).where(F.size("key_names") > 0)
+    key_attrs = F.col("key_attrs")
 
-    def lacks_a_key(image: str) -> Column:
-        return F.array_size(F.array_except("key_prints", nested.attribute_fingerprints(F.col(image)))) > 0
+    def lacks_a_key(name: str) -> Column:
+        # Most images begin with the very text of their keys, and need no closer look.
+        begins_with_keys = F.col(name).startswith(F.left(key_attrs, F.length(key_attrs) - 1))
+        prints = nested.attribute_fingerprints(F.when(~begins_with_keys, F.col(name)))
+        return F.array_size(F.array_except("key_prints", prints)) > 0
 
     finding = (
         F.when(F.col("keys").isNull(), "no_key")
         .when(F.map_keys("keys") != F.col("key_names"), "wrong_names")
         .when(lacks_a_key("new_image") | lacks_a_key("old_image"), "image_mismatch")
     )
-    key_attrs = F.col("key_attrs")
     decoded = records.join(lookup_side(schemas), "stream_arn").withColumns(
         {"keys": tagged.key_values(key_attrs), "key_prints": nested.attribute_fingerprints(key_attrs)}
     )
@@ -111,7 +114,9 @@ def replica_drift(copies: DataFrame, changes: DataFrame) -> DataFrame:
         .when(is_equal, "match")
         .otherwise("drifted")
     )
-    judged = compared.select("copy_id", verdict.alias("verdict"), F.col("then.seq_key").alias("reference_key"), "n_behind")
+    judged = compared.select(
+        "copy_id", verdict.alias("verdict"), F.col("then.seq_key").alias("reference_key"), "n_behind"
+    )
     unusable = located.where(~is_usable).select("copy_id", F.lit("unusable").alias("verdict"))
     return judged.unionByName(unusable, allowMissingColumns=True)
 
@@ -122,7 +127,8 @@ def early_landings(records: DataFrame, pages: DataFrame) -> DataFrame:
     last_landings = landings.groupBy(SHARD).agg(F.max("landed_at").alias("last_landed_at"))
     shards = listed_shards(pages).select(*SHARD, "parent_shard_id").join(last_landings, SHARD, "left")
     tree = readable(with_depth(shards, inherit=F.col("last_landed_at")))
-    return landings.join(lookup_side(tree.select(*SHARD, "inherited")), SHARD).groupBy(SHARD).agg(
+    compared = landings.join(lookup_side(tree.select(*SHARD, "inherited")), SHARD)
+    return compared.groupBy(SHARD).agg(
         F.count("*").alias("n_records"),
         F.max("inherited").alias("ancestors_landed_at"),
         F.count_if(F.col("landed_at") < F.col("inherited")).alias("n_early"),

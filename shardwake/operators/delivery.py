@@ -68,13 +68,20 @@ def page_shards(deliveries: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Da
     return number_records(distinct_records(deliveries), SHARD, ["seq_key"], "shard_pos").withColumn("page_no", page_no)
 
 
-def read_one_shard(deliveries: DataFrame, stream_arn: str, shard_id: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def read_one_shard(
+    deliveries: DataFrame, stream_arn: str, shard_id: str, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """``page_shards`` for one shard. Both names are pushed down to the scan."""
-    return page_shards(deliveries.where((F.col("stream_arn") == stream_arn) & (F.col("shard_id") == shard_id)), page_size)
+    in_shard = (F.col("stream_arn") == stream_arn) & (F.col("shard_id") == shard_id)
+    return page_shards(deliveries.where(in_shard), page_size)
 
 
-def first_records(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per stream, the record that a read from the trim horizon delivers first."""
+def first_records(deliveries: DataFrame, pages: DataFrame, count: int = 1) -> DataFrame:
+    """Per stream, the ``count`` records that a read from the trim horizon delivers first, with their ``depth``."""
+    if count > 1:
+        records = fetch(deliveries, retained_shards(pages))
+        numbered = number_records(records, ["stream_arn"], DELIVERY_ORDER, "place")
+        return numbered.where(F.col("place") <= count).drop("place")
     heads = first_per_key(valid_deliveries(deliveries), SHARD, F.struct("seq_key", "delivery_id"))
     return first_per_key(heads.join(retained_shards(pages), SHARD), ["stream_arn"], F.struct(*READ_ORDER))
 

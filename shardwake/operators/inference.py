@@ -26,8 +26,12 @@ _TYPE_OF_TAG = {
 def profile_attributes(records: DataFrame) -> DataFrame:
     """Per stream, attribute and tag: how often it occurs, the digits its numbers need, and whether its type varies."""
     tag, payload, number = F.col("tag"), F.col("payload"), F.col("number")
-    judged = attributes(records, tuple(IMAGE_COLUMNS)).withColumn("tag", F.when(tagged.is_good(tag, payload), tag).otherwise(tagged.BAD))
-    parsed = judged.withColumn("number", F.when(tag == "N", numbers.parse_number(strict_json.unmarked(payload))))
+    parsed = (
+        attributes(records, tuple(IMAGE_COLUMNS))
+        .withColumn("tag", F.when(tagged.is_good(tag, payload), tag).otherwise(tagged.BAD))
+        .withColumn("text", F.when(tag == "N", strict_json.unmarked(payload)))
+        .withColumn("number", numbers.parse_number(F.col("text")))
+    )
     profile = parsed.groupBy("stream_arn", "attribute", "tag").agg(
         F.count("*").alias("n_values"),
         F.max(F.when(tag == "N", numbers.integer_digits(number))).alias("max_int_digits"),
@@ -41,10 +45,11 @@ def profile_attributes(records: DataFrame) -> DataFrame:
 def item_schema(profile: DataFrame, max_fields: int = 1000) -> T.StructType:
     """A schema under which every good value in ``profile`` decodes without loss.
 
-    Attributes of varying type, and numbers that no decimal is known to hold, become ``ANY``. Items with more than
-    ``max_fields`` attribute names use names as data; that is an error here, and ``attributes`` decodes them.
+    Attributes of varying type, and numbers that no decimal is known to hold, become ``ANY``. Items with more
+    than ``max_fields`` attribute names use names as data; that is an error here, and ``attributes`` decodes them.
     """
-    fields = profile.where(~F.col("tag").isin("NULL", tagged.BAD)).groupBy("attribute").agg(
+    typed_values = profile.where(~F.col("tag").isin("NULL", tagged.BAD))
+    fields = typed_values.groupBy("attribute").agg(
         F.when(F.min("tag") == F.max("tag"), F.min("tag")).alias("tag"),
         F.max("max_int_digits").alias("digits"),
         F.max("max_scale").alias("scale"),

@@ -61,7 +61,7 @@ def period_backups(changes: DataFrame, hours: int) -> DataFrame:
 
 
 def restore_backups(backups: DataFrame) -> DataFrame:
-    """The items that ``period_backups`` add up to. The highest position wins, since late changes land in later periods."""
+    """The items that ``period_backups`` add up to. Position decides, since late changes land in later periods."""
     last = last_per_key(backups, ITEM, F.struct(*CHANGE_ORDER), n_total=F.sum("n_changes"))
     return last.where(F.col("action") == "put").select(*ITEM, "seq_key", "image", F.col("n_total").alias("n_changes"))
 
@@ -81,8 +81,8 @@ def apply_changes(replica: DataFrame, changes: DataFrame) -> DataFrame:
         "image": F.col("new_image"),
         "origin": F.when(F.col("origin").isNull(), "inserted").otherwise("updated"),
     }
-    remaining = replica.join(last, ITEM, "full").where(~(applies & is_removal()))
-    return remaining.select(*ITEM, *(F.when(applies, new).otherwise(F.col(name)).alias(name) for name, new in changed.items()))
+    merged = [F.when(applies, new).otherwise(F.col(name)).alias(name) for name, new in changed.items()]
+    return replica.join(last, ITEM, "full").where(~(applies & is_removal())).select(*ITEM, *merged)
 
 
 def merge_regions(changes: DataFrame, streams: DataFrame) -> DataFrame:
@@ -140,11 +140,15 @@ def attribute_changes(records: DataFrame) -> DataFrame:
         values = nested.attribute_fingerprints(F.col(image))
         return F.map_from_entries(F.transform(values, lambda value: F.struct(value["attribute"], value)))
 
-    old, new = F.col("pair.old"), F.col("pair.new")
-    pairs = F.map_zip_with(by_name("old_image"), by_name("new_image"), lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
+    def side_by_side(_: Column, before: Column, after: Column) -> Column:
+        return F.struct(before.alias("old"), after.alias("new"))
+
+    pairs = F.map_zip_with(by_name("old_image"), by_name("new_image"), side_by_side)
     differing = F.map_filter(pairs, lambda _, pair: ~pair["old"].eqNullSafe(pair["new"]))
-    modifications = with_item_key(records.where(F.col("event_name") == MODIFY).dropna(subset=["old_image", "new_image"]))
-    return modifications.select(*RECORD, "item_key", F.explode(differing).alias("attribute", "pair")).select(
+    modifications = records.where(F.col("event_name") == MODIFY).dropna(subset=["old_image", "new_image"])
+    differences = with_item_key(modifications).select("*", F.explode(differing).alias("attribute", "pair"))
+    old, new = F.col("pair.old"), F.col("pair.new")
+    return differences.select(
         *RECORD,
         "attribute",
         "item_key",

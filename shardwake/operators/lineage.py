@@ -64,7 +64,8 @@ def rank_shards(tree: DataFrame) -> DataFrame:
 
 def descendants(tree: DataFrame) -> DataFrame:
     """One row per shard and shard below it, with their ``distance`` and whether the lower one is open."""
-    return _paths_to_root(tree).where(F.col("step") > 0).select(
+    pairs = _paths_to_root(tree).where(F.col("step") > 0)
+    return pairs.select(
         "node.stream_arn",
         "node.shard_id",
         F.col("origin.shard_id").alias("descendant_id"),

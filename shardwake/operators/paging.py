@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import seq_key
-from shardwake.operators.ordered import scan, sum_before
-from shardwake.operators.records import with_seq_key
+from shardwake.operators.ordered import number_rows, scan, sum_before
+from shardwake.operators.records import SHARD, with_seq_key
+from shardwake.sources.schemas import RECORD_FIELDS
 from shardwake.statuses import EXHAUSTED
 
 NOT_OPENED = "not_opened"
@@ -25,6 +26,15 @@ def pulled_records(pages: DataFrame) -> DataFrame:
     return page_records(offsets).withColumn("record_no", F.col("n_earlier") + F.col("place") + 1).drop("n_earlier")
 
 
+def as_deliveries(pulled: DataFrame, log: DataFrame) -> DataFrame:
+    """Pulled records as new rows for the landed log, with ids that follow its own in the order of fetching."""
+    last_id = log.agg(F.max("delivery_id")).first()[0] or 0
+    order = ["fetched_at", "pull_id", "record_no"]
+    numbered = number_rows(pulled.withColumn("last_id", F.lit(last_id)), ["last_id"], order, "place")
+    delivery_id = (F.col("last_id") + F.col("place")).alias("delivery_id")
+    return numbered.select(delivery_id, *SHARD, *RECORD_FIELDS, F.col("fetched_at").alias("landed_at"))
+
+
 def summarize_pulls(pulls: DataFrame, pages: DataFrame) -> DataFrame:
     """Add to each pull how far it got, its ``outcome``, and the ``resume_iterator`` if it can be continued.
 

@@ -16,8 +16,8 @@ REPORT_ORDER = ["reported_at", "status_id"]
 def report_summaries(reports: DataFrame) -> DataFrame:
     """Add to each report the columns that ``combine_summaries`` reduces."""
     error, position = F.col("error_text"), seq_key(F.col("sequence_number"))
-    pending, processed = (F.coalesce(F.array_compact(f"{state}_shard_ids"), F.array()) for state in ("pending", "processed"))
-    n_pending = F.size(F.array_except(pending, processed)).alias("n_pending")
+    pending = F.coalesce(F.array_compact("pending_shard_ids"), F.array())
+    n_pending = F.size(F.array_except(pending, F.coalesce("processed_shard_ids", F.array()))).alias("n_pending")
     return reports.withColumns(
         {
             "began_at": F.col("reported_at"),

@@ -18,14 +18,16 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def distinct_item_counts(records: DataFrame) -> DataFrame:
     """The records and the estimated number of items, per shard and, by merging those sketches, per stream."""
-    shards = keyed_records(records).groupBy(SHARD).agg(
-        F.count("*").alias("n_records"), F.hll_sketch_agg("item_key", HLL_LOG_REGISTERS).alias("items")
+    keyed = keyed_records(records)
+    shards = keyed.groupBy(SHARD).agg(
+        F.count("*").alias("n_records"),
+        F.hll_sketch_agg("item_key", HLL_LOG_REGISTERS).alias("items"),
     )
     levels = F.create_map(F.lit("shard"), F.col("shard_id"), F.lit("stream"), F.lit(""))
-    return (
-        shards.select("stream_arn", F.explode(levels).alias("level", "shard_id"), "n_records", "items")
-        .groupBy("level", *SHARD)
-        .agg(F.sum("n_records").alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("items")).alias("approx_items"))
+    both_levels = shards.select("stream_arn", F.explode(levels).alias("level", "shard_id"), "n_records", "items")
+    return both_levels.groupBy("level", *SHARD).agg(
+        F.sum("n_records").alias("n_records"),
+        F.hll_sketch_estimate(F.hll_union_agg("items")).alias("approx_items"),
     )
 
 
@@ -38,21 +40,29 @@ def hot_items(records: DataFrame, share: float = 0.05, tolerance: float = 0.01,
     # A frequent-items sketch of m entries errs by at most 3.5 / m of the total, here under half the tolerance.
     n_tracked, n_possible = math.ceil(8 / tolerance), math.ceil(1 / (share - tolerance))
     heaviest = F.call_function("approx_top_k", F.col("item_key"), F.lit(n_possible), F.lit(n_tracked))
-    streams = keyed_records(records).groupBy("stream_arn").agg(F.count("*").alias("n_stream"), heaviest.alias("heaviest"))
-    candidates = streams.where(F.col("n_stream") >= min_records).select(
-        "stream_arn", F.inline("heaviest").alias("item_key", "approx_records"), "n_stream"
+    return (
+        keyed_records(records)
+        .groupBy("stream_arn")
+        .agg(F.count("*").alias("n_stream"), heaviest.alias("heaviest"))
+        .where(F.col("n_stream") >= min_records)
+        .select("stream_arn", F.inline("heaviest").alias("item_key", "approx_records"), "n_stream")
+        .where(F.col("approx_records") >= cutoff * F.col("n_stream"))
     )
-    return candidates.where(F.col("approx_records") >= cutoff * F.col("n_stream"))
 
 
 def size_and_delay_quantiles(records: DataFrame) -> DataFrame:
     """Per stream and ``measure`` (size_bytes, or delay_ms from change to landing): quantiles and the maximum."""
     delay_ms = F.floor(seconds_between(F.col("changed_at"), F.col("landed_at")) * 1000).cast("bigint")
-    values = records.withColumn("delay_ms", delay_ms).unpivot("stream_arn", ["size_bytes", "delay_ms"], "measure", "value")
-    sketched = values.dropna(subset="value").groupBy("stream_arn", "measure").agg(
-        F.count("*").alias("n_values"),
-        F.kll_sketch_agg_bigint("value", KLL_SIZE).alias("sketch"),
-        F.max("value").alias("max_value"),
+    sketched = (
+        records.withColumn("delay_ms", delay_ms)
+        .unpivot("stream_arn", ["size_bytes", "delay_ms"], "measure", "value")
+        .dropna(subset="value")
+        .groupBy("stream_arn", "measure")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.kll_sketch_agg_bigint("value", KLL_SIZE).alias("sketch"),
+            F.max("value").alias("max_value"),
+        )
     )
-    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in QUANTILES.items())
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
     return sketched.select("stream_arn", "measure", "n_values", *quantiles, "max_value")

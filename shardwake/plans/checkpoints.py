@@ -82,7 +82,8 @@ def is_kind(*kinds: str) -> Column:
 def valid_readers(readers: DataFrame, *kinds: str) -> DataFrame:
     """The valid readers, of any or of the given kinds. ``checkpoint_key`` is set for the numbered ones."""
     valid = readers.where(is_kind(*(kinds or KINDS)) & _checkpoint_fault().isNull())
-    return valid.select("reader_id", "stream_arn", "iterator_type", _checkpoint_key().alias("checkpoint_key"), "started_at")
+    key = _checkpoint_key().alias("checkpoint_key")
+    return valid.select("reader_id", "stream_arn", "iterator_type", key, "started_at")
 
 
 def rejected_readers(readers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import just_before
 from shardwake.operators.ordered import max_before, min_after, scan_at, sum_after
-from shardwake.operators.records import SHARD, shard_positions, valid_deliveries
+from shardwake.operators.records import RECORD, SHARD, last_per_key, shard_positions, valid_deliveries
 from shardwake.plans.checkpoints import AT_SEQUENCE_NUMBER, LATEST, is_kind
 from shardwake.plans.selection import READER_SHARD
 
@@ -21,7 +21,8 @@ CURSOR = ["reader_id", *SHARD, "floor_key"]
 def shard_tips(deliveries: DataFrame, readers: DataFrame) -> DataFrame:
     """Per ``latest`` reader and shard: ``tip_key``, the highest number that had landed when it started."""
     starts = readers.where(is_kind(LATEST)).select("reader_id", "stream_arn", F.col("started_at").alias("landed_at"))
-    landings = valid_deliveries(deliveries).groupBy(*SHARD, "landed_at").agg(F.max("seq_key").alias("seq_key"))
+    landings = valid_deliveries(deliveries).select(*RECORD, "landed_at")
+    landings = last_per_key(landings, [*SHARD, "landed_at"], "seq_key").join(starts, "stream_arn", "left_semi")
     probes = deliveries.select(SHARD).distinct().join(starts, "stream_arn")
     tip = max_before(F.col("seq_key"))
     tips = scan_at(landings, probes, SHARD, "landed_at", probe_id="reader_id", sample_from=deliveries, tip_key=tip)
@@ -49,7 +50,9 @@ def with_floor(reader_shards: DataFrame, tips: DataFrame | None = None, saved: D
     return reader_shards.withColumn("floor_key", floor)
 
 
-def open_cursors(deliveries: DataFrame, readers: DataFrame, tips: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+def open_cursors(
+    deliveries: DataFrame, readers: DataFrame, tips: DataFrame, saved: DataFrame | None = None
+) -> DataFrame:
     """The cursors that have records left, over every shard of the log, listed or not.
 
     Each also carries the shard's highest position, ``last_seq_key``.

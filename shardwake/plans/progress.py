@@ -39,7 +39,8 @@ def advance_positions(deliveries: DataFrame, readers: DataFrame, saves: DataFram
 def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, saves: DataFrame) -> DataFrame:
     """Each reader's shards as pending or processed; a pending one is ready once no ancestor is pending."""
     valid = valid_readers(readers)
-    cursors = with_floor(valid.join(listed_shards(pages), "stream_arn"), shard_tips(deliveries, valid), highest_saved(saves))
+    reader_shards = valid.join(listed_shards(pages), "stream_arn")
+    cursors = with_floor(reader_shards, shard_tips(deliveries, valid), highest_saved(saves))
     # Shards that the reader does not need stay until the end, because they link the ones it does.
     cursors = cursors.select(*CURSOR, "parent_shard_id", "is_open", in_stream_scope().alias("is_needed"))
     backlog = with_backlog(cursors, distinct_records(deliveries)).select(*cursors.columns, "n_unread")
@@ -56,7 +57,8 @@ def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, sa
 def lag_by_reader(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, saves: DataFrame) -> DataFrame:
     """Per valid reader: how much is unread, since when, and how much of it the service has trimmed."""
     cursors = unread_cursors(deliveries, readers, saves).select(CURSOR).join(trimmed_shards(pages), SHARD, "left")
-    totals = with_backlog(cursors, distinct_records(deliveries)).groupBy("reader_id").agg(
+    backlog = with_backlog(cursors, distinct_records(deliveries))
+    totals = backlog.groupBy("reader_id").agg(
         F.sum("n_unread").alias("n_unread"),
         F.count("*").alias("n_shards"),
         F.sum("unread_bytes").alias("unread_bytes"),
@@ -72,7 +74,8 @@ def scope_loss(deliveries: DataFrame, pages: DataFrame, readers: DataFrame) -> D
     located = locate_checkpoints(valid_readers(readers, *NUMBERED_KINDS), shards)
     cursors = with_floor(scope_membership(located, shards).where("in_stream")).select(*CURSOR, "in_lineage")
     kept = F.col("in_lineage")
-    totals = with_backlog(cursors, distinct_records(deliveries)).groupBy("reader_id").agg(
+    backlog = with_backlog(cursors, distinct_records(deliveries))
+    totals = backlog.groupBy("reader_id").agg(
         F.sum("n_unread").alias("n_stream"),
         F.sum(F.when(kept, F.col("n_unread"))).alias("n_lineage"),
         F.sum(F.when(~kept, F.col("n_unread"))).alias("n_missed"),
@@ -91,4 +94,5 @@ def retention_decisions(deliveries: DataFrame, pages: DataFrame, readers: DataFr
         .join(trimmed_shards(pages), SHARD, "left")
         .fillna({"n_waiting": 0, "is_trimmed": False})
     )
-    return shards.withColumn("action", F.when(F.col("is_trimmed") & (F.col("n_waiting") == 0), "drop").otherwise("keep"))
+    is_done_with = F.col("is_trimmed") & (F.col("n_waiting") == 0)
+    return shards.withColumn("action", F.when(is_done_with, "drop").otherwise("keep"))

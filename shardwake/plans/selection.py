@@ -37,7 +37,8 @@ def locate_checkpoints(readers: DataFrame, shards: DataFrame) -> DataFrame:
     """Add each reader's ``anchor_shard_id``, if any, and ``n_holding``: how many ranges hold its number."""
     number = F.col("checkpoint_key")
     holds = (F.col("start_key") <= number) & (F.col("is_open") | (number <= F.col("end_key")))
-    anchors = readers.join(shards, "stream_arn").where(holds).groupBy("reader_id").agg(
+    holding = readers.join(shards, "stream_arn").where(holds)
+    anchors = holding.groupBy("reader_id").agg(
         F.min_by("shard_id", F.struct(*LISTING_ORDER)).alias("anchor_shard_id"),
         F.count("*").cast("int").alias("n_holding"),
     )

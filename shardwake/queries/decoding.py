@@ -38,9 +38,8 @@ def export_plain_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new image of each record that has one, with its item and its number of attributes."""
-    image = F.col("new_image")
-    records = with_item_key(_records(spark, data_dir).where(image.isNotNull()))
-    return records.select(*RECORD, "item_key", image, attribute_count(image).alias("n_attrs"))
+    records = with_item_key(attributes.with_new_image(_records(spark, data_dir)))
+    return records.select(*RECORD, "item_key", "new_image", attribute_count(F.col("new_image")).alias("n_attrs"))
 
 
 def infer_item_schema(spark: SparkSession, data_dir: str) -> DataFrame:

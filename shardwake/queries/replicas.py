@@ -41,6 +41,13 @@ def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return backups.drop("shard_id")
 
 
+def restore_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source tables restored from their six-hourly backups alone, which shows that the backups suffice."""
+    destination = new_folder(spark, "restore_from_backups")
+    backups = replication.back_up(Tables(spark, data_dir).change_records, f"{destination}/backups")
+    return publish(items.restore_backups(backups), f"{destination}/items")
+
+
 def rollback_changes(spark: SparkSession, data_dir: str, since: datetime = ROLLBACK_TO) -> DataFrame:
     """The writes that undo everything done to the tables since a given time."""
     return items.undo_writes(log_changes(Tables(spark, data_dir).change_records), since)

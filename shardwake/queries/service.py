@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardwake.jobs.pulling import pull_shards
-from shardwake.operators.paging import summarize_pulls
+from shardwake.operators.paging import as_deliveries, summarize_pulls
 from shardwake.operators.records import RECORD, SHARD
 from shardwake.session import new_folder
+from shardwake.sources.landing import LandingFolder
 from shardwake.sources.recorded import RecordedService
 from shardwake.sources.tables import Tables
 from shardwake.streaming.tail import ServiceTail
@@ -20,6 +21,15 @@ def service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", "event_name", "key_attrs", "new_image")
 
 
+def land_pulled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pulled records landed as deliveries that continue the log, so that every job over the log can read them."""
+    tables, destination = Tables(spark, data_dir), new_folder(spark, "land_pulled_records")
+    pulled = pull_shards(_recording(tables), tables.shard_pulls, destination)
+    landing = LandingFolder(spark, f"{destination}/landing")
+    landing.land(as_deliveries(pulled, tables.change_records))
+    return landing.read()
+
+
 def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pull got, why it ended, and where to continue."""
     tables = Tables(spark, data_dir)

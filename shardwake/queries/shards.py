@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwake.jobs.catalog import update_catalog
+from shardwake.jobs.listings import checked_tree, update_catalog
 from shardwake.operators import descriptions, lineage
 from shardwake.operators.records import SHARD
 from shardwake.session import new_folder
@@ -40,17 +40,17 @@ def shard_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's shards ranked so that parents come before their children."""
-    return lineage.rank_shards(_tree_with_cycles_reported(spark, data_dir)).select(*SHARD, "depth", "shard_rank")
+    return lineage.rank_shards(_tree(spark, data_dir)).select(*SHARD, "depth", "shard_rank")
 
 
 def shard_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shards below each shard, with their distance from it."""
-    return lineage.descendants(_tree_with_cycles_reported(spark, data_dir))
+    return lineage.descendants(_tree(spark, data_dir))
 
 
 def shard_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shard, the chain of listed shards that must be read before it."""
-    chains = lineage.ancestors(_tree_with_cycles_reported(spark, data_dir))
+    chains = lineage.ancestors(_tree(spark, data_dir))
     return chains.withColumn("ancestor_ids", F.array_join("ancestor_ids", ","))
 
 
@@ -69,7 +69,5 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions.listed_shards(Tables(spark, data_dir).stream_descriptions)
 
 
-def _tree_with_cycles_reported(spark: SparkSession, data_dir: str) -> DataFrame:
-    tree = lineage.with_depth(_listed(spark, data_dir).select(*SHARD, "parent_shard_id", "is_open"))
-    publish(lineage.cycle_errors(tree), new_folder(spark, "cycle_errors"))
-    return tree
+def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checked_tree(Tables(spark, data_dir).stream_descriptions, new_folder(spark, "shard_tree"))

@@ -88,7 +88,7 @@ reports AS (
     FROM reader_statuses
 ),
 answers AS (
-    SELECT shard_iterator AS iterator, call_id, next_iterator, records AS elements
+    SELECT shard_iterator AS iterator, call_id, next_iterator, fetched_at, records AS elements
     FROM record_pages WHERE error_text IS NULL
     QUALIFY row_number() OVER (PARTITION BY shard_iterator ORDER BY call_id) = 1
 ),

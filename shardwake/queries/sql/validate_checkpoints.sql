@@ -1,6 +1,7 @@
 SELECT reader_id,
     CASE
-        WHEN coalesce(iterator_type, '') NOT IN ('trim-horizon', 'latest', 'at-sequence-number', 'after-sequence-number')
+        WHEN iterator_type IS NULL
+            OR iterator_type NOT IN ('trim-horizon', 'latest', 'at-sequence-number', 'after-sequence-number')
             THEN 'unknown_kind'
         WHEN kind IS NULL THEN if(sequence_number IS NULL, 'missing_number', 'bad_number')
         WHEN observed_at IS NULL THEN 'unknown_stream'

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Size limits, each a session setting with its default.
 BROADCAST_BYTES = ("spark.shardwake.broadcastBytes", 64 * 1024 * 1024)
@@ -29,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a streaming job, and every pass over a chain, runs the same generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -44,6 +48,16 @@ def size_limit(spark: SparkSession, limit: tuple[str, int]) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def fixed_parallelism(spark: SparkSession) -> int:
+    """How many parts to make of work that adaptive execution cannot size: state, buckets and service calls.
+
+    That is the number of shuffle partitions, or the number of cores on a single machine that has not set it.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore them afterwards."""
@@ -75,7 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="shardwake-")
     if context.getCheckpointDir() is None:
@@ -118,6 +132,10 @@ def materialize_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     return kept, size <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwake.session import materialize
+from shardwake.session import fixed_parallelism, materialize
 from shardwake.sinks.tables import Table
 from shardwake.sources.schemas import CHANGE_RECORDS
 
@@ -39,7 +39,7 @@ class ShardArchive:
 
 def write_archives(records: DataFrame, archives: Sequence[ShardArchive], buckets: int | None = None) -> None:
     """Make ``records`` the content of each archive. ``buckets`` defaults to the number of shuffle partitions."""
-    buckets = buckets or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or fixed_parallelism(records.sparkSession)
     placed = records.withColumn("bucket", _bucket(F.col("stream_arn"), F.col("shard_id"), F.lit(buckets)))
     arranged = placed.repartitionByRange(*LAYOUT)
     if len(archives) > 1:

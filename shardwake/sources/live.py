@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from shardwake.functions.times import utc_now
 from shardwake.operators.envelopes import ENVELOPE_MEMBERS, IMAGE_MEMBERS, PAYLOAD_MEMBER, PAYLOAD_MEMBERS
 from shardwake.plans.checkpoints import DEFAULT_PAGE_SIZE, NUMBERED_KINDS
-from shardwake.session import materialize
+from shardwake.session import fixed_parallelism, materialize
 from shardwake.sources.schemas import STREAM_DESCRIPTIONS
 from shardwake.sources.service import PAGES
 
@@ -72,8 +72,7 @@ class LiveService:
                     yield pa.RecordBatch.from_pylist([result], arrow_schema)
 
         # Requests are tiny but slow, so their size must not decide the number of tasks.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return materialize(rows.repartition(tasks).mapInArrow(call_service, schema))
+        return materialize(rows.repartition(fixed_parallelism(rows.sparkSession)).mapInArrow(call_service, schema))
 
     def _call(self, method: Callable[..., dict], **arguments: Any) -> tuple[dict | None, list[str]]:
         """The answer, or None if every attempt failed, and the errors on the way."""
@@ -119,7 +118,7 @@ class LiveService:
                 answer, errors = self._call(client.get_records, ShardIterator=iterator, Limit=self.page_size)
             used.add(iterator)
             page = {"pull_id": pull["pull_id"], "page_no": len(used), "iterator": iterator}
-            page |= {"is_answered": answer is not None, "n_failed_calls": len(errors)}
+            page |= {"is_answered": answer is not None, "n_failed_calls": len(errors), "fetched_at": utc_now()}
             if answer is None:
                 yield page | {"error_text": errors[-1] if errors else None}
                 return

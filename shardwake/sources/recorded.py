@@ -52,5 +52,6 @@ class RecordedService:
             F.when(is_answered, F.col("next_iterator")).alias("next_iterator"),
             F.coalesce("n_failed_calls", F.lit(0)).alias("n_failed_calls"),
             "error_text",
+            "fetched_at",
             F.when(is_answered, F.col("records")).alias("records"),
         )

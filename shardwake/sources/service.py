@@ -10,7 +10,7 @@ from shardwake.sources.schemas import RECORD
 
 PAGES = f"""
     pull_id bigint, page_no int, iterator string, is_answered boolean, next_iterator string,
-    n_failed_calls bigint, error_text string, records array<struct<{RECORD}>>
+    n_failed_calls bigint, error_text string, fetched_at timestamp_ntz, records array<struct<{RECORD}>>
 """
 
 

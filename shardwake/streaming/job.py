@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shardwake import statuses
 from shardwake.operators.records import SHARD, first_per_key, with_seq_key
 from shardwake.plans.checkpoints import DEFAULT_TIMEOUT_MS
-from shardwake.session import settings
+from shardwake.session import SHUFFLE_PARTITIONS, fixed_parallelism, settings
 from shardwake.sources.landing import LandingFolder, split_in_order
 from shardwake.streaming.status_log import IdleListener, StatusLog
 
@@ -27,6 +27,9 @@ STATE_SETTINGS = {
 
 DELIVERY = ("delivery_id", *SHARD, "sequence_number")
 
+# Takes the records of a batch once they are stored, and the batch's number. After a failure it may get a batch again.
+Consumer = Callable[[DataFrame, int], None]
+
 
 class StreamJob(ABC):
     """A streaming query that continues where it stopped whenever it is started on the same destination.
@@ -97,7 +100,7 @@ class StreamJob(ABC):
         try:
             prepared = self._prepare(source.select(*self.columns))
             writer = prepared.writeStream.outputMode("update").foreachBatch(self._run_batch)
-            with settings(self.spark, unset):
+            with settings(self.spark, {**unset, SHUFFLE_PARTITIONS: str(fixed_parallelism(self.spark))}):
                 return writer.trigger(**trigger).start(checkpointLocation=f"{self.destination}/checkpoint")
         except Exception as error:
             self.statuses.report(statuses.BEFORE_START, str(error))

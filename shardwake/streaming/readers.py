@@ -21,7 +21,7 @@ from shardwake.plans.cursors import shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD
 from shardwake.session import concurrently, materialize
 from shardwake.sinks.tables import Journal, KeyedTable, Table
-from shardwake.streaming.job import DELIVERY, RecordJob, StreamJob, records_in
+from shardwake.streaming.job import DELIVERY, Consumer, RecordJob, StreamJob, records_in
 
 
 class LogCopier(RecordJob):
@@ -55,6 +55,7 @@ class ContinuousReader(RecordJob):
         readers: DataFrame,
         history: DataFrame,
         parser: Parser = plain_parser,
+        consumer: Consumer | None = None,
     ) -> None:
         super().__init__(spark, destination)
         self.records = Journal(spark, f"{destination}/records")
@@ -64,17 +65,23 @@ class ContinuousReader(RecordJob):
         self._readers = self._fix("readers", valid_readers(readers))
         self._tips = self._fix("tips", shard_tips(history, self._readers))
         self._parser = parser
+        self._consumer = consumer
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        parsed = apply_parser(records_in(rows), self._parser)
-        offered = with_floor(parsed.join(self._readers, "stream_arn"), self._tips)
-        owed = offered.where(F.col("seq_key") > F.col("floor_key")).select("reader_id", *parsed.columns)
         concurrently(
             self.spark,
-            lambda: self.positions.upsert(shard_positions(self.records.write(owed, batch_id), READER_SHARD), batch_id),
+            lambda: self._deliver(apply_parser(records_in(rows), self._parser), batch_id),
             lambda: self.errors.write(invalid_deliveries(rows), batch_id),
         )
 
+    def _deliver(self, parsed: DataFrame, batch_id: int) -> None:
+        offered = with_floor(parsed.join(self._readers, "stream_arn"), self._tips)
+        owed = offered.where(F.col("seq_key") > F.col("floor_key")).select("reader_id", *parsed.columns)
+        delivered = self.records.write(owed, batch_id)
+        if self._consumer:
+            self._consumer(delivered, batch_id)
+        self.positions.upsert(shard_positions(delivered, READER_SHARD), batch_id)
+
     def _fix(self, name: str, rows: DataFrame) -> DataFrame:
         return Table(self.spark, f"{self.destination}/{name}").write(rows, number=0)
 

@@ -20,7 +20,7 @@ from shardwake.session import lookup_side, materialize
 from shardwake.sinks.tables import Journal, Table, publish
 from shardwake.sources.schemas import RECORD_FIELDS
 from shardwake.sources.service import StreamService
-from shardwake.streaming.job import StreamJob
+from shardwake.streaming.job import Consumer, StreamJob
 
 CURSOR_SCHEMA = """
     reader_id bigint, stream_arn string, shard_id string, parent_shard_id string, is_pending boolean, floor_key string,
@@ -44,6 +44,7 @@ class ServiceTail(StreamJob):
         service: StreamService,
         readers: DataFrame,
         parser: Parser = plain_parser,
+        consumer: Consumer | None = None,
         max_pages: int = 1000,
     ) -> None:
         super().__init__(spark, destination)
@@ -55,6 +56,7 @@ class ServiceTail(StreamJob):
         self._readers = checkpoints.valid_readers(readers)
         self._service = service
         self._parser = parser
+        self._consumer = consumer
         self._max_pages = max_pages
         self._found_records = False
 
@@ -86,6 +88,8 @@ class ServiceTail(StreamJob):
 
         outcomes, pages = answers.where(F.col("page_no").isNull()), answers.where(F.col("page_no").isNotNull())
         delivered = self.records.write(self._deliveries(outcomes, pages).withColumn("poll_no", F.lit(poll_no)), poll_no)
+        if self._consumer:
+            self._consumer(delivered, poll_no)
         self.reader_statuses.write(self._reports(described, outcomes, delivered, poll_no), poll_no)
         self.cursors.write(_moved_on(outcomes).select(known.columns), poll_no)
         return delivered

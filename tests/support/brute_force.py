@@ -254,6 +254,10 @@ def replica_build(world):
             yield *item, changes[-1].seq_key, changes[-1].new_image, len(changes)
 
 
+def restore_from_backups(world):
+    return replica_build(world)
+
+
 def replica_upsert(world):
     stored = {}
     for row in sorted(world.table("replica_items"), key=lambda row: (v.key_of(row.sequence_number) or "", row.copy_id)):
@@ -360,8 +364,12 @@ def replica_audit(world):
         if not past:
             yield row.copy_id, "unseen", None, len(changes)
             continue
-        images = v.sound(row.image), v.sound(past[-1].new_image)
-        faults = {"ghost": past[-1].event_name == "REMOVE", "unknown": None in images, "drifted": images[0] != images[1]}
+        copied, then = v.sound(row.image), v.sound(past[-1].new_image)
+        faults = {
+            "ghost": past[-1].event_name == "REMOVE",
+            "unknown": None in (copied, then),
+            "drifted": copied != then,
+        }
         yield row.copy_id, next(filter(faults.get, faults), "match"), past[-1].seq_key, len(changes) - len(past)
 
 

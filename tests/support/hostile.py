@@ -38,8 +38,8 @@ BAD_VALUES += [{"S": 5}, {"S": None}, {"S": {}}, {"N": 5}, {"N": 1.5}, {"B": 123
 BAD_VALUES += [{"BOOL": 1}, {"SS": "[]"}, {"SS": ["a", None]}, {"SS": [1]}, {"SS": [["a"]]}, {"NS": ["1", "x"]}]
 BAD_VALUES += [{"NS": [1]}, {"BS": ["QQ"]}, {"L": "[]"}, {"L": {}}, {"M": "{}"}, {"M": []}, {"Q": 1, "S": "x"}]
 NAMES = {"status": "S", "amount": "N", "version": "N", "active": "BOOL", "tags": "SS", "ship_to": "M", "lines": "L"}
-NAMES |= {"town": "S", "Status": "S", "payload": "B", "limits": "NS", "prints": "BS", "": "L", "a.b\\": "M", "😀": "S"}
-NAMES |= {"\uffff": "N", '" ': "S", "end": "NULL"}
+NAMES |= {"town": "S", "Status": "S", "payload": "B", "limits": "NS", "prints": "BS", "": "L", "a.b\\": "M"}
+NAMES |= {"😀": "S", "\uffff": "N", '" ': "S", "end": "NULL"}
 KEYS = [{"id": {"S": "x"}}, {"id": {"s": "x"}}, {"id": {"S": "X"}}, {"id": {"S": "x "}}, {"id": {"N": "20"}}]
 KEYS += [{"id": {"N": "20.0"}}, {"id": {"S": "20"}}, {"id": {"B": "QQ=="}}, {"id": {"S": ""}}, {"id": {"S": 'é"\\'}}]
 KEYS += [{"id": {"S": "x"}, "id2": {"N": "1"}}, {"id2": {"N": "1", "S": "y"}, "id": {"S": "x"}}]
@@ -111,7 +111,8 @@ class Hostile(random.Random):
     def number(self, place=None):
         """Valid numbers gain a digit half way, up to the full width."""
         valid = str(10**39 - 150 + (self.randint(0, 300) if place is None else place))
-        return self.mostly(self.mostly(valid, valid.zfill(40), valid.zfill(40), "0", "9" * 40), *BAD_POSITIONS, share=0.9)
+        respelled = self.mostly(valid, valid.zfill(40), valid.zfill(40), "0", "9" * 40)
+        return self.mostly(respelled, *BAD_POSITIONS, share=0.9)
 
     def value(self, tag, depth):
         if self.random() < 0.03:
@@ -126,7 +127,8 @@ class Hostile(random.Random):
             payload = self.item(depth + 1, ["town"] * (depth == 0))
         else:
             payload = self.some(scalars[tag[0]], 6)
-        return {self.mostly(tag, tag.lower(), tag.title()): payload, **self.mostly({}, {"A": 1}, {"ns": "x"}, share=0.95)}
+        value = {self.mostly(tag, tag.lower(), tag.title()): payload}
+        return value | self.mostly({}, {"A": 1}, {"ns": "x"}, share=0.95)
 
     def item(self, depth=0, names=()):
         names = [*names, *self.some(list(NAMES), 3 - depth if depth else 5)]
@@ -206,9 +208,11 @@ class Hostile(random.Random):
         return entries
 
     def polls(self, stream):
+        hash_key = {"attribute_name": "id", "key_type": "HASH"}
         key_entries = [None, *({"attribute_name": n, "key_type": t} for n in ("id2", None) for t in ("RANGE", "hash"))]
         for poll, observed_at in enumerate(sorted({self.time() for _ in range(5)})):
-            entries, n_pages = self.listing(stream) if poll else self.mostly([], self.listing(stream)), self.randint(1, 3)
+            entries = self.listing(stream) if poll else self.mostly([], self.listing(stream))
+            n_pages = self.randint(1, 3)
             is_complete = stream != UNFINISHED and (poll == 2 or self.random() < 0.6)
             for page in range(n_pages):
                 yield {
@@ -219,7 +223,7 @@ class Hostile(random.Random):
                     "stream_status": self.mostly("ENABLED"),
                     "created_at": self.mostly(self.time()),
                     "table_name": self.mostly("orders", None, "", "other"),
-                    "key_schema": self.mostly([*self.some(key_entries, 1), {"attribute_name": "id", "key_type": "HASH"}]),
+                    "key_schema": self.mostly([*self.some(key_entries, 1), hash_key]),
                     "shards": entries[page::n_pages] or self.choice([None, []]),
                     "last_evaluated_shard_id": None if is_complete and page == n_pages - 1 else self.choice(["a", ""]),
                 }

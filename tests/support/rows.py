@@ -60,9 +60,10 @@ def descriptions(spark, *pages):
 
 def readers(spark, *checkpoints, started=0):
     """Readers 0, 1, ... of the stream, from ``(kind, number)`` pairs."""
+    shared = {"stream_arn": STREAM, "started_at": at(started)}
     rows = (
-        {"reader_id": n, "stream_arn": STREAM, "iterator_type": kind, "sequence_number": text, "started_at": at(started)}
-        for n, (kind, text) in enumerate(checkpoints)
+        {"reader_id": reader_id, "iterator_type": kind, "sequence_number": number, **shared}
+        for reader_id, (kind, number) in enumerate(checkpoints)
     )
     return frame(spark, schemas.READERS, rows)
 

@@ -8,6 +8,7 @@ from tests.support.hostile import write_tables
 from tests.support.rows import STREAM, delivery, log, numbers, poll
 
 DELIVERIES = [delivery(number, "a", number) for number in (1, 2, 3)]
+POLLS = [poll(0, ("a", None, 1, None))]
 READER = ["--stream", STREAM, "--checkpoint", "after-sequence-number:1"]
 
 
@@ -17,7 +18,7 @@ def test_list_names_every_query(capsys):
 
 
 def test_run_and_read_work_on_a_data_folder(spark, tmp_path, capsys):
-    data = write_tables(tmp_path, {"change_records": DELIVERIES, "stream_descriptions": [poll(0, ("a", None, 1, None))]})
+    data = write_tables(tmp_path, {"change_records": DELIVERIES, "stream_descriptions": POLLS})
     main(["run", "sequence_key", data, "--output", f"{tmp_path}/keys"])
     assert numbers(spark.read.parquet(f"{tmp_path}/keys")) == [1, 2, 3]
     main(["read", data, *READER, "--destination", f"{tmp_path}/read"])

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from shardwake.functions import nested, numbers, tagged
 from shardwake.functions.typed import ANY, decode_image, set_of
 from shardwake.jobs.exporting import write_plain_items, write_typed_items
-from shardwake.operators.attributes import convert_attributes, typed_items
+from shardwake.operators.attributes import convert_attributes, typed_items, with_new_image
 from shardwake.operators.inference import item_schema, profile_attributes
 from shardwake.operators.records import distinct_records
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
@@ -133,7 +133,8 @@ def test_a_type_that_cannot_be_exact_is_refused(spark):
 def test_a_converter_replaces_one_tag_in_a_typed_item(spark):
     schema = T.StructType().add("note", "string").add("name", "string")
     converters = {"B": lambda payload: F.decode(F.unbase64(payload), "utf-8")}
-    decoded = evaluate(spark, lambda text: decode_image(text, schema, converters), '{"note":{"B":"aGk="},"name":{"S":"n"}}')
+    text = '{"note":{"B":"aGk="},"name":{"S":"n"}}'
+    decoded = evaluate(spark, lambda column: decode_image(column, schema, converters), text)
     assert decoded == [{"note": "hi", "name": "n"}]
 
 
@@ -164,6 +165,12 @@ def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     assert evaluate(spark, tagged.item_key, text) == ["status=a? \\ud800 😀"]
 
 
+def test_records_without_a_new_image_can_be_kept(spark):
+    records = records_with(spark, image(), None)
+    assert values(with_new_image(records), "new_image") == [image()]
+    assert values(with_new_image(records, keep_empty=True), "new_image") == [image(), "{}"]
+
+
 def test_an_inferred_schema_decodes_everything(spark):
     records = records_with(
         spark,

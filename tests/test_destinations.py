@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwake.jobs import archiving, replication
-from shardwake.jobs.catalog import update_catalog
+from shardwake.jobs.listings import update_catalog
 from shardwake.operators.items import restore_backups
 from shardwake.operators.records import distinct_records
 from shardwake.sinks.archive import ShardArchive
@@ -35,7 +35,10 @@ def test_a_write_repeated_under_its_number_changes_nothing(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_every=3)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), add_up, compact_every=3)
     for batch_id in range(5):
         table.upsert(spark.range(batch_id, batch_id + 2).withColumn("n", F.lit(1)), batch_id)
     assert values(table.read()) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1)]
@@ -53,7 +56,8 @@ def test_archives_return_exactly_what_was_written(spark, hostile_dir, tmp_path):
         assert values(archive.read()) == values(records)
         assert values(archive.read_shard("hot", "a")) == values(records.where("stream_arn = 'hot' and shard_id = 'a'"))
     for path in (tmp_path / "json").rglob("part-*.json"):
-        places = [(r["stream_arn"], r["shard_id"], r["seq_key"]) for r in map(json.loads, path.read_bytes().splitlines())]
+        lines = map(json.loads, path.read_bytes().splitlines())
+        places = [(line["stream_arn"], line["shard_id"], line["seq_key"]) for line in lines]
         assert places == sorted(places)
 
 
@@ -63,7 +67,8 @@ def test_bare_lines_load_from_shard_folders_and_merge_once(spark, tmp_path):
     # The last line is made up to be unusable.
     texts = [json.dumps({"eventID": "old", "dynamodb": {"SequenceNumber": n, "SizeBytes": 4}}) for n in "122"]
     (folder / "part.json").write_text("\n".join([*texts, "cut off"]))
-    lines, deliveries = read_line_folders(spark, f"{tmp_path}/lines"), log(spark, delivery(1, "007", 2), delivery(2, "007", 3))
+    lines = read_line_folders(spark, f"{tmp_path}/lines")
+    deliveries = log(spark, delivery(1, "007", 2), delivery(2, "007", 3))
     for _ in range(2):
         merged = archiving.backfill_log(deliveries, lines, f"{tmp_path}/merged")
         assert values(merged, "seq_key", "found_in", "event_id", "size_bytes") == [
@@ -71,7 +76,8 @@ def test_bare_lines_load_from_shard_folders_and_merge_once(spark, tmp_path):
             (key(2), "both", None, None),
             (key(3), "log", None, None),
         ]
-    assert values(Table(spark, f"{tmp_path}/merged/quarantine").read(), "raw_line", "reason") == [("cut off", "malformed")]
+    quarantine = Table(spark, f"{tmp_path}/merged/quarantine").read()
+    assert values(quarantine, "raw_line", "reason") == [("cut off", "malformed")]
 
 
 def test_retention_keeps_what_a_reader_still_needs(spark, tmp_path):
@@ -87,7 +93,7 @@ def test_retention_keeps_what_a_reader_still_needs(spark, tmp_path):
 def test_a_period_backed_up_again_replaces_only_itself(spark, tmp_path):
     newer, late = delivery(1, "a", 9), delivery(400, "a", 5, new_image="late")
     replication.back_up(log(spark, newer, late, delivery(401, "a", 6, "mistake")), str(tmp_path))
-    backups = replication.back_up(log(spark, late), str(tmp_path), periods=[at(360)])
+    backups = replication.back_up(log(spark, newer, late, delivery(402, "a", 9)), str(tmp_path), periods=[at(360)])
     assert values(backups, "period_start", "seq_key") == [(at(0), key(9)), (at(360), key(5))]
     assert values(restore_backups(backups), "item_key", "seq_key", "n_changes") == [("id=x", key(9), 2)]
     assert {path.name for path in tmp_path.glob("*/*/period=*")} == {"period=20250303T000000", "period=20250303T060000"}
@@ -96,7 +102,8 @@ def test_a_period_backed_up_again_replaces_only_itself(spark, tmp_path):
 def test_merging_a_log_again_changes_no_stored_item(spark, tmp_path):
     copies = [delivery(0, "a", 5, item) | {"copy_id": n, "image": "{}"} for n, item in enumerate(["x", "y", "z"])]
     replication.load_replica(frame(spark, REPLICA_ITEMS, [*copies, {"copy_id": 9}]), str(tmp_path))
-    deliveries = log(spark, delivery(1, "a", 6), delivery(2, "a", 7, "y", event_name="REMOVE"), delivery(3, "a", 8, "n"))
+    removal = delivery(2, "a", 7, "y", event_name="REMOVE")
+    deliveries = log(spark, delivery(1, "a", 6), removal, delivery(3, "a", 8, "n"))
     once = values(replication.update_replica(deliveries, str(tmp_path)))
     assert [(row[1], row[-1]) for row in once] == [("id=n", "inserted"), ("id=x", "updated"), ("id=z", "kept")]
     assert values(replication.update_replica(deliveries, str(tmp_path))) == once

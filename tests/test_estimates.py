@@ -47,8 +47,9 @@ def test_hot_items_are_found_and_cold_ones_are_not(spark, folder):
 
 
 def test_quantiles_occur_and_are_within_one_percent_of_rank(spark, folder):
-    measured = [(r.stream_arn, "size_bytes", r.size_bytes) for r in world_of(folder).records if r.size_bytes is not None]
-    timed = (record for record in world_of(folder).records if record.changed_at)
+    records = world_of(folder).records
+    measured = [(r.stream_arn, "size_bytes", r.size_bytes) for r in records if r.size_bytes is not None]
+    timed = (record for record in records if record.changed_at)
     measured += [(r.stream_arn, "delay_ms", (r.landed_at - r.changed_at) // timedelta(milliseconds=1)) for r in timed]
     groups = grouped(sorted(measured), lambda row: row[:2])
     found = capacity.approx_record_quantiles(spark, folder).collect()
@@ -89,7 +90,8 @@ def test_split_scores_rank_held_out_shards(spark, large_dir):
 
 
 def test_every_shard_not_trained_on_is_scored(spark, hostile_dir):
-    polls = grouped(world_of(hostile_dir).table("stream_descriptions"), lambda page: (page.stream_arn, page.observed_at))
+    described = world_of(hostile_dir).table("stream_descriptions")
+    polls = grouped(described, lambda page: (page.stream_arn, page.observed_at))
     entries = [
         (stream, entry["shard_id"], entry["parent_shard_id"], observed_at)
         for (stream, observed_at), pages in polls.items()
@@ -112,7 +114,8 @@ def test_every_shard_not_trained_on_is_scored(spark, hostile_dir):
 def test_the_forecast_beats_the_daily_mean(spark, large_dir):
     origin = capacity.FORECAST_ORIGIN
     records = distinct_records(Tables(spark, large_dir).change_records)
-    last_day = records.where((F.col("changed_at") >= str(origin - timedelta(days=1))) & (F.col("changed_at") < str(origin)))
+    changed_at = F.col("changed_at")
+    last_day = records.where((changed_at >= str(origin - timedelta(days=1))) & (changed_at < str(origin)))
     daily = Counter(dict(last_day.groupBy("stream_arn").count().collect()))
     forecast = capacity.stream_load_forecast(spark, large_dir).collect()
     error = sum(abs(row.forecast_records - row.actual_records) for row in forecast)

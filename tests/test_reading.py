@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from shardwake.jobs import reading
 from shardwake.jobs.positions import catch_up, store_positions
-from shardwake.operators.delivery import read_one_shard
+from shardwake.operators.delivery import first_records, read_one_shard
 from shardwake.operators.descriptions import listed_shards, with_listing_position
 from shardwake.operators.lineage import ancestors, cycle_errors, with_depth
 from shardwake.operators.parsers import raw_parser
@@ -98,7 +98,9 @@ def test_a_read_sets_faults_aside_and_reports_positions(spark, forest, tmp_path,
     assert "older than every listed shard" in caplog.text
 
 
-@pytest.mark.parametrize("wrong", ["oldest", "at-sequence-number", "at-sequence-number:", ("after-sequence-number", -1)])
+@pytest.mark.parametrize(
+    "wrong", ["oldest", "at-sequence-number", "at-sequence-number:", ("after-sequence-number", -1)]
+)
 def test_a_wrong_checkpoint_goes_to_the_error_handler(forest, tmp_path, wrong):
     with pytest.raises(ValueError):
         Checkpoint.of(wrong)
@@ -125,6 +127,11 @@ def test_batches_span_shards_and_keep_their_order(spark, forest, tmp_path):
     ]
 
 
+def test_the_oldest_records_come_from_the_first_shards(forest):
+    assert numbers(first_records(*forest)) == [16]
+    assert numbers(first_records(*forest, count=2)) == [12, 16]
+
+
 def test_one_shard_is_read_in_pages(forest):
     paged = read_one_shard(forest[0], rows.STREAM, "z", page_size=1)
     assert values(paged, "page_no", "seq_key") == [(1, key(12)), (2, key(15))]
@@ -135,7 +142,8 @@ def test_one_shard_is_read_in_pages(forest):
 def test_an_undecodable_record_stops_only_its_stream(spark, tmp_path):
     # The cut-off images are made up for the test.
     broken = [delivery(n, "z", n, old_image='{"a":') for n in (12, 13)]
-    deliveries = log(spark, delivery(1, "z", 11), *broken, delivery(2, "a", 21), delivery(3, "z", 14, stream_arn="other"))
+    sound = [delivery(1, "z", 11), delivery(2, "a", 21), delivery(3, "z", 14, stream_arn="other")]
+    deliveries = log(spark, *sound, *broken)
     pages = descriptions(spark, poll(0, *FOREST), poll(0, *FOREST, stream_arn="other"))
     errors = []
     reading.read_until_error(deliveries, pages, str(tmp_path), errors.append)

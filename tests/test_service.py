@@ -93,7 +93,8 @@ def test_a_recording_gives_what_the_live_service_gave(spark, max_pages):
 def test_a_description_is_read_to_its_last_page(spark):
     pages = service(FAMILY, endpoint="http://localhost:1").describe(pulls(spark, "a"))
     assert values(describe_streams(pages), "table_name", "n_pages", "n_shards") == [("http://localhost:1", 2, 3)]
-    assert values(with_listing_position(listed_shards(pages)), "listing_pos", "shard_id", "parent_shard_id", "is_open") == [
+    shards = with_listing_position(listed_shards(pages))
+    assert values(shards, "listing_pos", "shard_id", "parent_shard_id", "is_open") == [
         (0, "p", None, False),
         (1, "c", "p", False),
         (2, "b", "c", True),
@@ -142,7 +143,12 @@ def test_a_tail_from_latest_reads_a_new_shard_from_its_beginning_and_stops_on_re
 
 
 def test_tailing_a_recording_delivers_parents_first(spark, tmp_path):
-    pages = {"b": (records(20), None), "c": (records(11, "x", 12), "c2"), "c2": (records(12), None), "k": (records(5), None)}
+    pages = {
+        "b": (records(20), None),
+        "c": (records(11, "x", 12), "c2"),
+        "c2": (records(12), None),
+        "k": (records(5), None),
+    }
     checkpoints = [("trim-horizon", None), ("at-sequence-number", "12"), ("oldest", None)]
     tables = {
         "stream_descriptions": [poll(0, *FAMILY, ("k", "k", 1, None))] * 2,

@@ -58,7 +58,8 @@ def wait_until(condition):
 
 
 def test_a_restart_neither_loses_nor_repeats_a_record(spark, feed, tmp_path):
-    first = log(spark, delivery(2, "a", 5, event_id="again"), delivery(1, "a", "05", event_id="first"), delivery(3, "a", "x"))
+    twice = [delivery(2, "a", 5, event_id="again"), delivery(1, "a", "05", event_id="first")]
+    first = log(spark, *twice, delivery(3, "a", "x"))
     second = log(spark, delivery(3, "a", "x"), delivery(4, "a", 5), delivery(5, "a", 2), delivery(6, "new", 5))
     job = feed(LogCopier, [first, second], crash=True)
     job.catch_up(LandingFolder(spark, f"{tmp_path}/landing").stream())
@@ -75,7 +76,10 @@ def test_a_restart_neither_loses_nor_repeats_a_record(spark, feed, tmp_path):
 def test_a_running_reader_picks_up_new_shards_until_it_is_stopped(spark, tmp_path):
     landing = LandingFolder(spark, f"{tmp_path}/landing")
     landing.land(log(spark, delivery(1, "a", 5)))
-    job = ContinuousReader(spark, f"{tmp_path}/job", readers(spark, ("latest", None), started=1), landing.read())
+    reader, consumed = readers(spark, ("latest", None), started=1), []
+    job = ContinuousReader(
+        spark, f"{tmp_path}/job", reader, landing.read(), consumer=lambda rows, _: consumed.extend(numbers(rows))
+    )
     query = job.start(landing.stream(), interval_ms=100)
     try:
         wait_until(lambda: ("read-in", "timeout") in reports(job))
@@ -85,6 +89,7 @@ def test_a_running_reader_picks_up_new_shards_until_it_is_stopped(spark, tmp_pat
         job.stop()
     assert not query.isActive and reports(job)[-1] == ("shutting-down", None)
     assert values(job.positions.read(), "shard_id", "n_records", "last_seq_key") == [("a", 1, key(6)), ("b", 1, key(1))]
+    assert sorted(consumed) == [1, 6]
     assert values(job.errors.read(), "reason") == ["missing_sequence_number"]
 
 
@@ -119,8 +124,9 @@ def test_positions_survive_a_repeated_batch(spark, feed):
 
 
 def test_progress_is_not_counted_twice(spark, feed):
-    parts = [log(spark, delivery(1, "a", 9)), log(spark, delivery(1, "a", 9), delivery(2, "a", ""), delivery(70, "a", 3))]
-    progress = feed(ProgressLog, parts, crash=True).progress()
+    first = log(spark, delivery(1, "a", 9))
+    second = log(spark, delivery(1, "a", 9), delivery(2, "a", ""), delivery(70, "a", 3))
+    progress = feed(ProgressLog, [first, second], crash=True).progress()
     assert values(progress, "hour_start", "n_records", "n_rejected", "last_seq_key") == [
         (at(0), 1, 1, key(9)),
         (at(60), 1, 0, key(9)),
@@ -139,7 +145,10 @@ def test_every_line_reaches_one_output_once(spark, feed):
     parts = [[{"line_id": 1, "raw_line": "{"}], [{"line_id": 2, "raw_line": "{}"}, {"line_id": 3}]]
     job = feed(ErrorRouter, [frame(spark, ARCHIVE_LINES, part) for part in parts], crash=True)
     assert values(job.records.read(), "line_id") == [2]
-    assert values(job.quarantine.read(), "line_id", "raw_line", "verdict") == [(1, "{", "malformed"), (3, None, "blank")]
+    assert values(job.quarantine.read(), "line_id", "raw_line", "verdict") == [
+        (1, "{", "malformed"),
+        (3, None, "blank"),
+    ]
 
 
 def test_a_shard_is_queued_once_and_then_read_on(spark, feed):

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shardwake.queries.catalog import QUERIES
 from shardwake.session import BLOCK_ROWS, BROADCAST_BYTES, SLICE_ROWS, build_session
 from tests.support.hostile import Hostile, write_tables
 
@@ -11,8 +13,14 @@ TIGHT_LIMITS = {SLICE_ROWS[0]: "24", BLOCK_ROWS[0]: "20", BROADCAST_BYTES[0]: "0
 
 @pytest.fixture(scope="session")
 def spark():
-    overrides = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", overrides | {"spark.ui.showConsoleProgress": "false"})
+    overrides = {
+        "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -48,3 +56,29 @@ def hostile_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir, hostile_dir, empty_dir):
+    return {"sample": sample_dir, "hostile": hostile_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request):
+    """Futures for the whole-query results that the selected tests need, by query and data folder.
+
+    Small jobs mostly wait, so several of them run in the background while the other tests go on.
+    """
+    marked = (item for item in request.session.items if item.get_closest_marker("whole_query"))
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in marked]
+    pool, futures = ThreadPoolExecutor(4), {}
+    for name, data in cases:
+        spark, strained, folders = map(request.getfixturevalue, ("spark", "strained_session", "folders"))
+        make_session = strained if data == "hostile" else spark.newSession
+        futures[name, data] = pool.submit(run_query, name, make_session, folders[data])
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def run_query(name, make_session, folder):
+    return QUERIES[name](make_session(), folder).toArrow()

@@ -157,7 +157,7 @@ def test_catching_up_delivers_each_record_once_even_after_a_failure(spark, fores
     write = Table.write
 
     def fail_on_positions(table, *arguments):
-        if table.path.endswith("positions"):
+        if table.path == f"{tmp_path}/positions":
             raise OSError("disk full")
         return write(table, *arguments)
 

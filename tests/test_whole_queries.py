@@ -1,7 +1,5 @@
 """Every query with an exact result, against its SQL statement or its brute-force version."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shardwake.queries.catalog import QUERIES
@@ -18,25 +16,7 @@ ESTIMATED_OR_OPEN = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(sample_dir, hostile_dir, empty_dir):
-    return {"sample": sample_dir, "hostile": hostile_dir, "empty": empty_dir}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, strained_session, folders):
-    """Futures for the results that the selected tests need. Small jobs mostly wait, so several run at once."""
-
-    def run(name, data):
-        session = strained_session() if data == "hostile" else spark.newSession()
-        return QUERIES[name](session, folders[data]).toArrow()
-
-    cases = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.whole_query
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 @pytest.mark.parametrize("data", ["sample", "hostile"])
 def test_result_is_exact(results, folders, name, data):
@@ -45,6 +25,7 @@ def test_result_is_exact(results, folders, name, data):
     assert_as_expected(name, folders[data], result)
 
 
+@pytest.mark.whole_query
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_no_rows(results, name, data):

@@ -8,7 +8,6 @@ destination has one writer at a time.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -45,11 +44,9 @@ class NumberedWrites:
         return {int(name): f"{self.path}/{name}/{attempt}" for name, attempt, _ in finished}
 
     def next_number(self) -> int:
+        """The number after that of the last finished write. Finding it lists all of them."""
         return max(self.folders(), default=-1) + 1
 
-    def exists(self) -> bool:
-        return bool(self.folders())
-
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store ``rows`` as write ``number`` (by default the next) unless that exists; return what is stored."""
         number = self.next_number() if number is None else number
@@ -59,10 +56,15 @@ class NumberedWrites:
             folder = f"{self.path}/{_name(number)}/{uuid.uuid4().hex[:12]}"
             options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **FORMAT_OPTIONS[self._format]}
             rows.write.save(folder, self._format, partitionBy=list(self._partition_by) or None, **options)
-        return self.load([folder])
+        return self._load([folder])
+
+    def _load_writes(self, numbers: Iterable[int]) -> DataFrame:
+        found = {number: self.folders(number).get(number) for number in numbers}
+        if None in found.values():
+            raise FileNotFoundError(f"{self.path} has not been written yet, or has lost a write")
+        return self._load(found.values())
 
-    def load(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of this table's folders."""
+    def _load(self, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -72,20 +74,24 @@ class NumberedWrites:
 class Table(NumberedWrites):
     """Each write replaces the content."""
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The content now, or as it was before write number ``before``."""
-        return self.load([folder for number, folder in self.folders().items() if number < before][-1:])
+    def read(self, number: int | None = None) -> DataFrame:
+        """The content now, or as write ``number`` left it."""
+        return self._load_writes([self.next_number() - 1 if number is None else number])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the content with ``combine`` of the stored rows, if any, together with ``rows``."""
-        return self.write(combine(self.read().select(rows.columns).unionByName(rows) if self.exists() else rows))
+        number = self.next_number()
+        if number > 0:
+            rows = self.read(number - 1).select(rows.columns).unionByName(rows)
+        return self.write(combine(rows), number)
 
 
 class Journal(NumberedWrites):
     """Each write adds to the content."""
 
-    def read(self) -> DataFrame:
-        return self.load(self.folders().values())
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all writes, or of those with the given numbers."""
+        return self._load(self.folders().values()) if numbers is None else self._load_writes(numbers)
 
 
 class PartitionedTable(NumberedWrites):
@@ -97,7 +103,7 @@ class PartitionedTable(NumberedWrites):
             for folder in self.folders().values()
             for (partition,) in find(self.spark, folder, "*=*")
         }
-        return self.load(newest.values()) if newest else self.spark.createDataFrame([], self._schema)
+        return self._load(newest.values()) if newest else self.spark.createDataFrame([], self._schema)
 
 
 class KeyedTable(NumberedWrites):
@@ -128,7 +134,7 @@ class KeyedTable(NumberedWrites):
     def parts(self, batch_id: int) -> DataFrame:
         """The rows that ``read`` combines, for callers that filter them first."""
         numbers = range(max(batch_id - batch_id % self._compact_every, 0), batch_id + 1)
-        return self.load(self.folders(number)[number] for number in numbers)
+        return self._load_writes(numbers)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -13,10 +13,11 @@ from shardwake.operators.delivery import number_records
 from shardwake.operators.descriptions import current_polls, newest_entries
 from shardwake.operators.lineage import with_depth
 from shardwake.operators.records import SHARD, invalid_deliveries
-from shardwake.session import lookup_side
+from shardwake.session import concurrently
 from shardwake.sinks.tables import Journal, Table
 from shardwake.streaming.job import RecordJob, records_in
 
+LOT = [*SHARD, "batch_id"]
 RELEASE_ORDER = ["release_step", "release_key", "depth", "seq_key", "shard_id"]
 # Sorts above every seq_key.
 NEVER = "~"
@@ -25,68 +26,90 @@ NEVER = "~"
 class ParentsFirstReader(RecordJob):
     """Holds records back until everything that must come before them has been released.
 
-    Nothing marks a shard's last record, so ``lateness`` says how long after its change a record may land. A
-    record is *settled* once it, or a higher one of its shard, landed that long before the newest landing. A shard
-    is *finished* when it is closed or trimmed and all its records are settled. Settled records are released if
+    Nothing marks a shard's last record, so ``lateness`` says how long after its change a record may land.
+    Once a record has landed that long before the newest landing, its shard is *settled* up to its number. A
+    shard is *finished* when it is closed or trimmed and settled throughout. Settled records are released when
     all ancestors of their shard are finished; a shard that ``descriptions()`` does not mention yet waits.
+
+    Records wait in an inbox that is written once. The job keeps track only of *lots*, the records of one shard
+    in one batch, and reads a batch again only to release some of it.
     """
 
     def __init__(
         self, spark: SparkSession, destination: str, descriptions: Callable[[], DataFrame], lateness: timedelta
     ) -> None:
         super().__init__(spark, destination)
-        self.held = Table(spark, f"{destination}/held")
         self.quarantine = Journal(spark, f"{destination}/quarantine")
+        self._inbox = Journal(spark, f"{destination}/inbox")
+        self._lots = Table(spark, f"{destination}/lots")
         self._released = Journal(spark, f"{destination}/records")
         self._descriptions = descriptions
         self._lateness = lateness
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(invalid_deliveries(rows), batch_id)
+        records = records_in(rows).withColumn("batch_id", F.lit(batch_id))
+        arrived = records.groupBy(LOT).agg(
+            F.lit("").alias("floor_key"),
+            F.min("seq_key").alias("first_key"),
+            F.max("seq_key").alias("last_key"),
+            F.max_by("landed_at", "seq_key").alias("last_landed_at"),
+        )
+        newest_landing = records.agg(F.max("landed_at")).first()[0] or EPOCH
+        is_settled = F.col("last_landed_at") <= moment(newest_landing) - self._lateness
         # Batches take the even steps, which leaves room for a flush after each.
         step = 2 * batch_id
-        waiting = records_in(rows).unionByName(self.held.read(before=step)) if step else records_in(rows)
-        newest_landing = waiting.agg(F.max("landed_at")).first()[0] or EPOCH
-        self._release(waiting, step, is_settled=F.col("landed_at") <= moment(newest_landing) - self._lateness)
+        waiting = arrived.unionByName(self._held_before(step)) if step else arrived
+        lots, _, _ = concurrently(
+            self.spark,
+            lambda: self._lots.write(self._with_gates(waiting, is_settled, is_final=False), step),
+            lambda: self._inbox.write(records, batch_id),
+            lambda: self.quarantine.write(invalid_deliveries(rows), batch_id),
+        )
+        self._release(lots, step)
 
     def flush(self) -> None:
-        """Release all that is held, still parents first. For when the log has ended and the job is stopped."""
-        step = self.held.next_number()
+        """Release all that is held, still parents first. For when the log has ended and the job has caught up."""
+        step = self._released.next_number()
         if step % 2:
-            self._release(self.held.read(), step, is_settled=F.lit(True), is_final=True)
+            opened = self._with_gates(self._held_before(step), is_settled=F.lit(True), is_final=True)
+            self._release(self._lots.write(opened, step), step)
 
     def released(self) -> DataFrame:
         """The released records, with ``release_no`` counting each stream's from 1 in the order of release."""
         return number_records(self._released.read(), ["stream_arn"], RELEASE_ORDER, "release_no")
 
-    def _release(self, waiting: DataFrame, step: int, is_settled: Column, is_final: bool = False) -> None:
-        gated = waiting.join(lookup_side(self._gates(waiting, is_settled, is_final)), SHARD)
-        passing = gated.where(F.col("seq_key") <= F.col("open_to_key")).select(
-            *waiting.columns,
-            "depth",
-            F.lit(step).alias("release_step"),
-            F.greatest("seq_key", "ancestors_key").alias("release_key"),
-        )
-        # A repeated step may see newer descriptions, so what stays is decided by what was stored.
-        passed = self._released.write(passing, step).groupBy(SHARD).agg(F.max("seq_key").alias("passed_key"))
-        stays = F.col("seq_key") > F.coalesce("passed_key", F.lit(""))
-        self.held.write(waiting.join(lookup_side(passed), SHARD, "left").where(stays).select(waiting.columns), step)
-
-    def _gates(self, waiting: DataFrame, is_settled: Column, is_final: bool) -> DataFrame:
-        """Per shard with waiting records: up to which key they may pass, and the last key waiting in its ancestors."""
-        keys = waiting.select(*SHARD, "seq_key", F.when(is_settled, F.col("seq_key")).alias("settled_key"))
+    def _held_before(self, step: int) -> DataFrame:
+        """The lots, or what was left of them, after the last step that was completed."""
+        lots = self._lots.read(step - 1 if self._released.folders(step - 1) else step - 2)
+        left = lots.withColumn("floor_key", F.greatest("floor_key", "open_to_key"))
+        return left.where(F.col("last_key") > F.col("floor_key")).drop("open_to_key", "ancestors_key", "depth")
+
+    def _with_gates(self, lots: DataFrame, is_settled: Column, is_final: bool) -> DataFrame:
+        """Add up to which key each lot's shard may pass, its depth, and the last key waiting in its ancestors."""
+        keys = lots.select(*SHARD, "last_key", F.when(is_settled, F.col("last_key")).alias("settled_key"))
         facts = _mentions(self._descriptions()).unionByName(keys, allowMissingColumns=True)
         shards = facts.groupBy(SHARD).agg(*(F.max(name).alias(name) for name in facts.columns if name not in SHARD))
-        is_finished = F.lit(is_final) | (~F.col("takes_writes") & F.col("seq_key").eqNullSafe(F.col("settled_key")))
-        tree = with_depth(shards, inherit=F.when(is_finished, F.col("seq_key")).otherwise(NEVER))
+
+        is_finished = F.lit(is_final) | (~F.col("takes_writes") & F.col("last_key").eqNullSafe(F.col("settled_key")))
+        tree = with_depth(shards, inherit=F.when(is_finished, F.col("last_key")).otherwise(NEVER))
         is_placed = F.col("takes_writes").isNotNull() & F.col("depth").isNotNull()
         is_clear = F.lit(is_final) | (is_placed & ~F.col("inherited").eqNullSafe(NEVER))
-        return tree.where(F.col("seq_key").isNotNull()).select(
+        gates = tree.select(
             *SHARD,
-            "depth",
-            F.when(F.col("depth").isNotNull(), F.col("inherited")).alias("ancestors_key"),
             F.when(is_clear, F.col("settled_key")).alias("open_to_key"),
+            F.when(is_placed, F.col("inherited")).alias("ancestors_key"),
+            "depth",
         )
+        return lots.join(gates, SHARD)
+
+    def _release(self, lots: DataFrame, step: int) -> None:
+        floor, gate, key = F.col("floor_key"), F.col("open_to_key"), F.col("seq_key")
+        passing = lots.where((gate > floor) & (gate >= F.col("first_key")))
+        batch_ids = {row.batch_id for row in passing.select("batch_id").distinct().collect()} or {step // 2}
+        waiting = self._inbox.read(batch_ids)
+        released = waiting.join(passing, LOT).where((key > floor) & (key <= gate))
+        order = ["depth", F.lit(step).alias("release_step"), F.greatest(key, "ancestors_key").alias("release_key")]
+        self._released.write(released.select(*waiting.columns, *order), step)
 
 
 def longest_delay(deliveries: DataFrame) -> timedelta:

@@ -58,6 +58,7 @@ class ServiceTail(StreamJob):
         self._parser = parser
         self._consumer = consumer
         self._max_pages = max_pages
+        self._next_poll_no = self.cursors.next_number()
         self._found_records = False
 
     def ticks(self) -> DataFrame:
@@ -80,8 +81,8 @@ class ServiceTail(StreamJob):
         The service's answers are stored first and everything else follows from them, with the cursors last.
         A poll that fails half way is thus completed from the same answers.
         """
-        poll_no = self.cursors.next_number()
-        known = self.cursors.read() if poll_no else self.spark.createDataFrame([], CURSOR_SCHEMA)
+        poll_no = self._next_poll_no
+        known = self.cursors.read(poll_no - 1) if poll_no else self.spark.createDataFrame([], CURSOR_SCHEMA)
         described = self._service.describe(self._readers.select("stream_arn").distinct())
         cursors = known.unionByName(self._new_cursors(known, described.where(F.col("error_text").isNull())))
         answers = self._answers.write(self._ask(cursors), poll_no)
@@ -92,6 +93,7 @@ class ServiceTail(StreamJob):
             self._consumer(delivered, poll_no)
         self.reader_statuses.write(self._reports(described, outcomes, delivered, poll_no), poll_no)
         self.cursors.write(_moved_on(outcomes).select(known.columns), poll_no)
+        self._next_poll_no += 1
         return delivered
 
     def _new_cursors(self, known: DataFrame, pages: DataFrame) -> DataFrame:

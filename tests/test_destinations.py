@@ -24,7 +24,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
         table.write(spark.range(9).where(F.assert_true(F.col("id") < 8, "lost power").isNull()))
     assert values(table.read()) == [0, 1]
     table.write(spark.range(5, 6))
-    assert (values(table.read()), values(table.read(before=1))) == ([5], [0, 1])
+    assert (values(table.read()), values(table.read(0))) == ([5], [0, 1])
 
 
 def test_a_write_repeated_under_its_number_changes_nothing(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -32,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    """Show the ready-made queries."""
+    """Show the ready-made queries, or explain one."""
+    if options.query:
+        print(inspect.getdoc(QUERIES[options.query]))
+        return
     for name, query in QUERIES.items():
         print(f"{name:24} {query.__doc__.splitlines()[0]}")
 
@@ -115,7 +119,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     continuous.add_argument("--interval-ms", type=int, default=DEFAULT_TIMEOUT_MS)
     continuous.add_argument("--once", action="store_true", help="take what is there, then stop")
 
-    add("list", _list)
+    add("list", _list).add_argument("query", nargs="?", choices=QUERIES, metavar="query")
     run = add("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("data_dir")

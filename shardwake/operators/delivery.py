@@ -48,7 +48,7 @@ def fetch(deliveries: DataFrame, wanted: DataFrame, parser: Parser = raw_parser)
 
 def number_records(records: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
     """Add ``name``, counting each group's records from 1 along ``order``."""
-    return number_rows(records, group, order, name, sample_on=["seq_key"])
+    return number_rows(records, group, order, name, sample_on=RECORD)
 
 
 def number_deliveries(records: DataFrame) -> DataFrame:

@@ -8,17 +8,21 @@ decide how the work is shared, never the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shardwake.functions.binding import let
 from shardwake.session import SLICE_ROWS, materialize_measured, size_limit
 
-SAMPLES_PER_SLICE = 8
+SAMPLES_PER_SLICE = 32
+# A larger sample is thinned before it is collected. There are then at most MAX_SLICES cuts, and the slices grow.
+MAX_SAMPLE = 131_072
 MAX_SLICES = 16_384
 
 
@@ -88,11 +92,12 @@ def scan(
 ) -> DataFrame:
     """Add one column per ``Running`` value, computed within each group along ``order``.
 
-    Two options make the sample cheap. Rows are drawn by a hash of the ``sample_on`` columns, by default
-    ``order``; if those come straight from the largest input, Spark draws at the scan, below any join.
-    ``sample_from`` names rows that are spread like ``rows`` but cost less to compute.
+    Two options make the sample cheap. Rows are drawn by a hash of the ``sample_on`` columns, by default the
+    first of ``group`` and ``order``; if those come straight from the largest input, Spark draws at the scan,
+    below any join. ``sample_from`` names rows that are spread like ``rows`` but cost less to compute.
     """
-    slicing = _slice_large_groups(rows if sample_from is None else sample_from, group, order, sample_on or order)
+    source = rows if sample_from is None else sample_from
+    slicing = _slice_large_groups(source, group, order, sample_on or [group[0], *order])
     if slicing is None:
         return rows.withColumns({name: _in_window(r, r.value, group, order) for name, r in wanted.items()})
 
@@ -159,23 +164,38 @@ def _slice_large_groups(
     point = F.struct(*(value.alias(name) for name, value in hashes.items()), *order)
     share = min(SAMPLES_PER_SLICE / size_limit(rows.sparkSession, SLICE_ROWS), 1.0)
     drawn = rows.where(F.xxhash64(*sample_on) / 2.0**64 + 0.5 <= share)
-    sample, n_drawn = materialize_measured(drawn.select(point.alias("point")), F.count("*"))
-    if n_drawn <= SAMPLES_PER_SLICE:
-        return None
-
-    # Thinning bounds what is collected; beyond MAX_SLICES the slices grow instead of multiplying.
-    thinned = sample.sample(min(MAX_SLICES * SAMPLES_PER_SLICE / n_drawn, 1.0), seed=0)
-    points = thinned.select("point", F.to_json("point").alias("json")).collect()
-    points.sort(key=lambda row: [(value is not None, value) for value in row.point])
-    marks = points[::SAMPLES_PER_SLICE]
-    cuts = [mark for before, mark in pairwise(marks) if before.point["_group"] == mark.point["_group"]]
+    sample = drawn.select(point.alias("point"))
+    cuts = _choose_cuts(sample)
     if not cuts:
         return None
 
     cut_list = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(sample.schema[0].dataType))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    binary_search = F.aggregate(
-        strides, F.lit(0), lambda n, stride: F.when(F.get(cut_list, n + stride - 1) <= point, n + stride).otherwise(n)
-    )
     in_group, in_lead = (value.isin(list({cut.point[name] for cut in cuts})) for name, value in hashes.items())
-    return in_lead & in_group, binary_search
+    return in_lead & in_group, let(point, lambda own: _count_up_to(cut_list, len(cuts), own))
+
+
+def _choose_cuts(sample: DataFrame) -> list[Row]:
+    """The sampled points, in order, that divide each oversized group evenly."""
+    sample, n_drawn = materialize_measured(sample, F.count("*"))
+    if n_drawn <= SAMPLES_PER_SLICE:
+        return []
+    kept_share = min(MAX_SAMPLE / n_drawn, 1.0)
+    points = sample.sample(kept_share, seed=0).withColumn("json", F.to_json("point")).collect()
+    points.sort(key=lambda row: [(value is not None, value) for value in row.point])
+    per_slice = max(SAMPLES_PER_SLICE * kept_share, MAX_SAMPLE / MAX_SLICES)
+
+    cuts = []
+    for _, in_group in groupby(points, key=lambda row: row.point["_group"]):
+        members = list(in_group)
+        n_slices = math.ceil(len(members) / per_slice)
+        cuts += [members[len(members) * n // n_slices] for n in range(1, n_slices)]
+    return cuts
+
+
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(n: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), advance)

@@ -13,14 +13,21 @@ from shardwake.sources.tables import Tables
 
 
 def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed log reduced to one row per record, with how often each was delivered."""
+    """The landed log reduced to one row per record, with how often each was delivered.
+
+    The first delivery supplies all values. ``n_deliveries`` counts distinct deliveries and ``n_rows`` their
+    exact copies too. Deliveries without a valid number are quarantined.
+    """
     records = archiving.clean_log(Tables(spark, data_dir).change_records, new_folder(spark, "drop_redeliveries"))
     first_delivery = ["delivery_id", "event_id", "event_name", "new_image", "landed_at"]
     return records.select(*RECORD, *first_delivery, "n_deliveries", "n_rows")
 
 
 def write_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the log as Parquet and as JSON lines, and give control totals per shard of what reads back."""
+    """Archive the log as Parquet and as JSON lines, and give control totals per shard of what reads back.
+
+    The two formats must agree. In either, one shard can be read alone and comes in sequence order.
+    """
     log, destination = Tables(spark, data_dir).change_records, new_folder(spark, "write_changes")
     archives = archiving.archive_log(log, destination, file_formats=("parquet", "json"))
     as_parquet, as_json = (archive.read().withColumn("file_format", F.lit(name)) for name, archive in archives.items())
@@ -36,26 +43,42 @@ def write_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived lines passed on undecoded, each with its position."""
+    """Archived lines passed on undecoded, each with its position.
+
+    Every line stays, however broken; ``seq_key`` is then null. The highest position per shard is stored as
+    well.
+    """
     return archiving.copy_lines(Tables(spark, data_dir).archive_lines, new_folder(spark, "raw_records"))
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line archive, exported to JSON-lines files and loaded from them into a table of records."""
+    """The line archive, exported to JSON-lines files and loaded from them into a table of records.
+
+    A member of the wrong type gives null without harming the rest of its line. Lines that are not JSON objects
+    are quarantined.
+    """
     destination = new_folder(spark, "decode_records")
     Tables(spark, data_dir).archive_lines.write.json(f"{destination}/export")
     return archiving.load_lines(read_line_export(spark, f"{destination}/export"), destination)
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The older line archive merged into the log, without doubling the records that they share."""
+    """The older line archive merged into the log, without doubling the records that they share.
+
+    ``found_in`` is ``log``, ``archive`` or ``both``, and the log's version wins. Lines without a valid sequence
+    number are quarantined.
+    """
     tables = Tables(spark, data_dir)
     merged = archiving.backfill_log(tables.change_records, tables.archive_lines, new_folder(spark, "archive_backfill"))
     return with_item_key(merged).select(*RECORD, "found_in", "event_id", "event_name", "item_key")
 
 
 def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard, whether the archive keeps it or drops it because it is trimmed and every reader is done with it."""
+    """Per shard, whether the archive keeps it or drops it because it is trimmed and every reader is done with it.
+
+    ``n_waiting`` counts the readers with unread records in the shard. The kept records go to a new archive and
+    the dropped shards to a list; the input is left alone.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "archive_retention")
     return archiving.apply_retention(
         tables.change_records, tables.stream_descriptions, tables.readers, tables.saved_positions, destination

@@ -10,34 +10,59 @@ from shardwake.sources.tables import Tables
 
 
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faults in shard listings that would make a reader lose or misorder records."""
+    """Faults in shard listings that would make a reader lose or misorder records.
+
+    A shard may be ``unreachable``, have a ``bad_bound`` or an ``inverted_range``, overlap its parent
+    (``overlaps_parent``), be an ``open_parent``, or be a ``dead_end`` that closed without children.
+    """
     return audits.listing_faults(Tables(spark, data_dir).stream_descriptions)
 
 
 def record_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records filed under a shard that is unknown or whose range does not cover them."""
+    """Records filed under a shard that is unknown or whose range does not cover them.
+
+    The ``finding`` is ``unknown_shard``, ``below_start`` or ``above_end``. Any poll may supply the bounds, so
+    trimmed shards are checked too.
+    """
     tables = Tables(spark, data_dir)
     return audits.misfiled_records(tables.change_records, tables.stream_descriptions)
 
 
 def key_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose keys disagree with their stream's key schema or with their own images."""
+    """Records whose keys disagree with their stream's key schema or with their own images.
+
+    The ``finding`` is ``no_key``, ``wrong_names`` or ``image_mismatch``. Streams without a key schema are not
+    checked.
+    """
     tables = Tables(spark, data_dir)
     return audits.key_faults(distinct_records(tables.change_records), tables.stream_descriptions)
 
 
 def image_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost records: changes that do not start where the item's previous change ended."""
+    """Signs of lost records: changes that do not start where the item's previous change ended.
+
+    The ``finding`` is ``missing_remove`` before a second insert, ``missing_insert`` after a removal, or an
+    ``image_break`` where the old image differs in meaning from the previous new one.
+    """
     return audits.chain_gaps(log_changes(Tables(spark, data_dir).change_records))
 
 
 def replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of a replica checked against what the log says the item was when it was copied."""
+    """Each row of a replica checked against what the log says the item was when it was copied.
+
+    The ``verdict`` is ``match``, ``drifted``, ``ghost`` for an item removed by then, ``unseen`` for one with no
+    change by then, ``unknown`` if an image is not sound, or ``unusable``. ``n_behind`` counts the later
+    changes.
+    """
     tables = Tables(spark, data_dir)
     return audits.replica_drift(tables.replica_items, log_changes(tables.change_records))
 
 
 def landing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard, the records that landed before their ancestors' had, which arrival order would misplace."""
+    """Per shard, the records that landed before their ancestors' had, which arrival order would misplace.
+
+    ``ancestors_landed_at`` is the last landing anywhere above the shard, and ``n_early`` counts its own records
+    ahead of that.
+    """
     tables = Tables(spark, data_dir)
     return audits.early_landings(distinct_records(tables.change_records), tables.stream_descriptions)

@@ -19,22 +19,37 @@ FORECAST_ORIGIN = datetime(2025, 3, 4, 6)
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different items each stream, and each of its shards, changed."""
+    """About how many different items each stream, and each of its shards, changed.
+
+    ``level`` tells stream rows from shard rows. The record counts are exact, and the item counts have a
+    standard error below 1%.
+    """
     return sketches.distinct_item_counts(distinct_records(Tables(spark, data_dir).change_records))
 
 
 def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that take a twentieth or more of their stream's writes."""
+    """The items that take a twentieth or more of their stream's writes.
+
+    None with that share is missed, and none below 4% is reported. Streams with fewer than 50 records are left
+    out.
+    """
     return sketches.hot_items(distinct_records(Tables(spark, data_dir).change_records))
 
 
 def approx_record_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme record sizes and landing delays per stream, for choosing page sizes and timeouts."""
+    """Typical and extreme record sizes and landing delays per stream, for choosing page sizes and timeouts.
+
+    The quantiles are values that occur, well within 1% of their rank. Counts and maxima are exact.
+    """
     return sketches.size_and_delay_quantiles(distinct_records(Tables(spark, data_dir).change_records))
 
 
 def shard_split_model(spark: SparkSession, data_dir: str, known_by: datetime = SPLITS_KNOWN_BY) -> DataFrame:
-    """The chance that a shard will split, learned from the shards whose fate was known by a given time."""
+    """The chance that a shard will split, learned from the shards whose fate was known by a given time.
+
+    Only the other shards are scored, by the stored model and from their own traffic. ``did_split`` shows what
+    happened, where that is known.
+    """
     tables, model_path = Tables(spark, data_dir), new_folder(spark, "shard_split_model")
     examples = materialize(splits.split_examples(distinct_records(tables.change_records), tables.stream_descriptions))
     is_past = (F.col("known_at") < moment(known_by)).eqNullSafe(True)
@@ -43,5 +58,8 @@ def shard_split_model(spark: SparkSession, data_dir: str, known_by: datetime = S
 
 
 def stream_load_forecast(spark: SparkSession, data_dir: str, origin: datetime = FORECAST_ORIGIN) -> DataFrame:
-    """Each stream's forecast and actual record count for the six hours from a given time."""
+    """Each stream's forecast and actual record count for the six hours from a given time.
+
+    The forecast uses only the changes made before that time.
+    """
     return load.backtest(distinct_records(Tables(spark, data_dir).change_records), origin, horizon=6)

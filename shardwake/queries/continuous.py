@@ -24,7 +24,11 @@ RESTART_AT = datetime(2025, 3, 4)
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded records for each reader from its checkpoint on, delivered as they land."""
+    """Decoded records for each reader from its checkpoint on, delivered as they land.
+
+    No listing is consulted, so new shards are picked up with their first record. A late record is still
+    delivered, and a redelivered one is not.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "stream_changes")
     job = ContinuousReader(spark, destination, tables.readers, tables.change_records, typed_parser(USUAL_ITEM))
     job.replay(tables.change_records, "delivery_id")
@@ -34,7 +38,11 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stream(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
-    """Every record once, with the run that wrote it, from a continuous read that was stopped and restarted."""
+    """Every record once, with the run that wrote it, from a continuous read that was stopped and restarted.
+
+    The first run sees what landed before ``restart_at``. The second is a new job on the same destination, which
+    knows from the stored progress what is done.
+    """
     log, destination = Tables(spark, data_dir).change_records, new_folder(spark, "resume_stream")
     landing = LandingFolder(spark, f"{destination}/landing", log.schema)
     is_early = F.col("landed_at") < moment(restart_at)
@@ -46,7 +54,11 @@ def resume_stream(spark: SparkSession, data_dir: str, restart_at: datetime = RES
 
 
 def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every archived line, from a read that quarantines undecodable ones and carries on."""
+    """The verdict on every archived line, from a read that quarantines undecodable ones and carries on.
+
+    A line is ``blank``, ``malformed``, has a ``bad_sequence`` or a ``bad_value``, or is ``ok``. The result is
+    read back from the two outputs.
+    """
     job = ErrorRouter(spark, new_folder(spark, "route_errors"))
     job.replay(Tables(spark, data_dir).archive_lines, "line_id")
     columns = ["line_id", *SHARD, "verdict"]
@@ -54,7 +66,11 @@ def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shard found by watching stream descriptions arrive, with the records read from it."""
+    """Every shard found by watching stream descriptions arrive, with the records read from it.
+
+    Pages of unfinished polls count too. ``at_start`` tells the shards of a stream's first poll from those that
+    came later.
+    """
     tables = Tables(spark, data_dir)
     job = ShardFollower(spark, new_folder(spark, "follow_new_shards"), log=lambda: tables.change_records)
     job.replay(tables.stream_descriptions, "observed_at")
@@ -62,14 +78,22 @@ def follow_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_at_most_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's records handed on at most once and only in rising order."""
+    """Each shard's records handed on at most once and only in rising order.
+
+    For consumers with side effects. A record that lands behind a higher one of its shard is reported as
+    skipped, like a redelivery. ``emit_no`` counts what each shard passed on.
+    """
     job = AtMostOnceReader(spark, new_folder(spark, "stream_at_most_once"))
     job.replay(Tables(spark, data_dir).change_records, "delivery_id")
     return job.records.read().select(*RECORD, "delivery_id", "emit_no", "event_name")
 
 
 def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record in the order in which it is released when children wait for their parents to finish."""
+    """Every record in the order in which it is released when children wait for their parents to finish.
+
+    Records wait as long as the slowest landing in the log took, and the rest is flushed at its end.
+    ``release_no`` counts each stream's records and ``release_step`` tells when they were let go.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "stream_parents_first")
     lateness = longest_delay(tables.change_records)
     job = ParentsFirstReader(spark, destination, lambda: tables.stream_descriptions, lateness)
@@ -81,14 +105,21 @@ def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed replica kept current through late and repeated records, with markers for deleted items."""
+    """A typed replica kept current through late and repeated records, with markers for deleted items.
+
+    Each item shows its change with the highest position, whenever that landed.
+    """
     job = LiveReplica(spark, new_folder(spark, "stream_replica"), STATUS_AND_AMOUNT)
     job.replay(Tables(spark, data_dir).change_records, "delivery_id")
     return job.items.read().select(*ITEM, "seq_key", "changed_at", "is_deleted", "item.status", "item.amount")
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts and amount totals per stream and item status."""
+    """Live counts and amount totals per stream and item status.
+
+    An item counts under the status of its last change only. Deleted items do not count, and groups that empty
+    out disappear.
+    """
     destination = new_folder(spark, "stream_status_totals")
     job = LiveTotals(spark, destination, STATUS_AND_AMOUNT, group_by="status", amount="amount")
     job.replay(Tables(spark, data_dir).change_records, "delivery_id")
@@ -96,21 +127,32 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's hourly write volume, and how much of it landed more than ten minutes late."""
+    """Each stream's hourly write volume, and how much of it landed more than ten minutes late.
+
+    Hours go by when a change was made, so a late record still adds to its own hour.
+    """
     job = ThroughputMonitor(spark, new_folder(spark, "stream_throughput"))
     job.replay(Tables(spark, data_dir).change_records, "delivery_id")
     return job.hours.read()
 
 
 def progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a continuous read took in per shard and hour, and the position it had reached."""
+    """What a continuous read took in per shard and hour, and the position it had reached.
+
+    Hours go by landing. ``n_records`` counts redeliveries too, and ``n_rejected`` the deliveries without a
+    valid number.
+    """
     job = ProgressLog(spark, new_folder(spark, "progress_log"))
     job.replay(Tables(spark, data_dir).change_records, "landed_at")
     return job.progress()
 
 
 def stream_reader_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest status, position and error counts of every reader."""
+    """The latest status, position and error counts of every reader.
+
+    Timeouts mean idleness and are counted apart from errors. ``position_key`` comes from the latest report that
+    has a valid number.
+    """
     job = ReaderHealth(spark, new_folder(spark, "stream_reader_health"))
     job.replay(Tables(spark, data_dir).reader_statuses, "status_id")
     return job.health()

@@ -18,7 +18,11 @@ from shardwake.sources.tables import Tables
 
 
 def decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and old images as typed columns, with a flag where a value did not suit its column."""
+    """New and old images as typed columns, with a flag where a value did not suit its column.
+
+    One row per record and image that is a JSON object. Absent, ``NULL`` and unsuitable values all give null,
+    and only the last set ``has_mismatch``. Those images, and the ones that are no objects, are reported.
+    """
     items = exporting.write_typed_items(_records(spark, data_dir), new_folder(spark, "decode_items"), USUAL_ITEM)
     return items.select(
         *RECORD,
@@ -32,54 +36,89 @@ def decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_plain_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New images as ordinary JSON without type tags, which needs no schema."""
+    """New images as ordinary JSON without type tags, which needs no schema.
+
+    Names and sets are sorted and numbers keep every digit. An image that is not sound gives null and is
+    quarantined.
+    """
     return exporting.write_plain_items(_records(spark, data_dir), new_folder(spark, "export_plain_items"))
 
 
 def new_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new image of each record that has one, with its item and its number of attributes."""
+    """The new image of each record that has one, with its item and its number of attributes.
+
+    ``n_attrs`` is null where the text is not a JSON object.
+    """
     records = with_item_key(attributes.with_new_image(_records(spark, data_dir)))
     return records.select(*RECORD, "item_key", "new_image", attribute_count(F.col("new_image")).alias("n_attrs"))
 
 
 def infer_item_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributes of each stream's items, their types, and the digits that their numbers need."""
+    """The attributes of each stream's items, their types, and the digits that their numbers need.
+
+    Keys and both images are counted, with values that do not suit their tag under ``BAD``. ``is_mixed`` marks
+    the attributes that no single column type could hold.
+    """
     return profile_attributes(_records(spark, data_dir))
 
 
 def decode_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The string, boolean and null attributes of new images."""
+    """The string, boolean and null attributes of new images.
+
+    One row per good value. Empty text and false are values, and ``NULL`` leaves both value columns null.
+    """
     return attributes.scalar_attributes(_records(spark, data_dir))
 
 
 def decode_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number attributes of new images, exactly, as integers or decimals."""
+    """The number attributes of new images, exactly, as integers or decimals.
+
+    A whole number written without a point is an ``integer``. ``exact_text`` always holds the full value, and
+    ``fits`` tells whether the typed column could too.
+    """
     return attributes.number_attributes(_records(spark, data_dir))
 
 
 def decode_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of binary attributes, uninterpreted and shown in hex."""
+    """The bytes of binary attributes, uninterpreted and shown in hex.
+
+    Keys and both images are searched. A payload that is not padded base64 gives nulls.
+    """
     decoded = attributes.binary_attributes(_records(spark, data_dir))
     return decoded.withColumns({"bytes_hex": F.hex("bytes"), "n_bytes": F.octet_length("bytes")}).drop("bytes")
 
 
 def decode_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct members of the string, number and binary sets of new images."""
+    """The distinct members of the string, number and binary sets of new images.
+
+    ``member_no`` counts in ascending order, numbers by value. An empty set is kept as one row with number 0.
+    """
     return attributes.set_attributes(_records(spark, data_dir))
 
 
 def decode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists and maps of new images, of any depth, flattened into paths and leaf values."""
+    """The lists and maps of new images, of any depth, flattened into paths and leaf values.
+
+    A path joins names and list indexes by dots, with dots and backslashes in names escaped. A bad member
+    becomes a ``BAD`` leaf and does not affect the others.
+    """
     return attributes.nested_attributes(_records(spark, data_dir))
 
 
 def custom_converter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """String and binary attributes as text, with a converter that unpacks compressed application bytes."""
+    """String and binary attributes as text, with a converter that unpacks compressed application bytes.
+
+    Bytes that are not intact compressed text stay ``opaque`` and are shown in hex.
+    """
     return attributes.convert_attributes(_records(spark, data_dir), ("S", "B"), {"B": inflate_text})
 
 
 def decode_scanned_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute values that come with one slot per type, decoded from the first slot that is set."""
+    """Attribute values that come with one slot per type, decoded from the first slot that is set.
+
+    This is how client libraries return scanned items. Sets are shown as their sorted, distinct members, and
+    bytes in hex.
+    """
     return decode_slots(Tables(spark, data_dir).scanned_items).drop("table_name")
 
 

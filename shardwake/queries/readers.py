@@ -16,7 +16,11 @@ from shardwake.sources.tables import Tables
 
 
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every reader's checkpoint, and its options with the defaults filled in."""
+    """A verdict on every reader's checkpoint, and its options with the defaults filled in.
+
+    The verdict is ``ok``, ``unknown_kind``, ``missing_number``, ``bad_number`` or ``unknown_stream``. Each
+    rejection is also written as a ``before-start`` report.
+    """
     tables = Tables(spark, data_dir)
     checked = check_readers(tables.readers, tables.stream_descriptions)
     publish(rejection_reports(checked), new_folder(spark, "rejected_readers"))
@@ -24,7 +28,11 @@ def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard in which each reader's sequence number lies."""
+    """The shard in which each reader's sequence number lies.
+
+    Parallel shards have overlapping ranges, so ``n_holding`` says how many hold the number, and the first
+    listed is named. A number in a gap has no shard.
+    """
     tables = Tables(spark, data_dir)
     numbered = valid_readers(tables.readers, *NUMBERED_KINDS)
     located = selection.locate_checkpoints(numbered, listed_shards(tables.stream_descriptions))
@@ -32,26 +40,41 @@ def locate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards that each reader needs, in reading order, along one lineage and across the whole stream."""
+    """The shards that each reader needs, in reading order, along one lineage and across the whole stream.
+
+    The two scopes differ only for numbered checkpoints; ``plans.selection`` explains them.
+    """
     tables = Tables(spark, data_dir)
     return selection.reading_orders(valid_readers(tables.readers), listed_shards(tables.stream_descriptions))
 
 
 def new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a refresh, the shards that a reader needs but has neither queued nor processed."""
+    """After a refresh, the shards that a reader needs but has neither queued nor processed.
+
+    A reader's queues and position are those of its latest report that has any. ``queue_order`` puts the new
+    shards parents first.
+    """
     tables = Tables(spark, data_dir)
     shards = listed_shards(tables.stream_descriptions)
     return selection.unqueued_shards(valid_readers(tables.readers), tables.reader_statuses, shards)
 
 
 def last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reader's stored position per shard, advanced to the last record it is given."""
+    """Each reader's stored position per shard, advanced to the last record it is given.
+
+    ``saved_key`` is the position before, ``position_key`` the one after, and the latter is never lower. The new
+    positions are merged into a table.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "last_position")
     return store_positions(tables.change_records, tables.readers, tables.saved_positions, destination)
 
 
 def shard_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reader's shards as pending or processed, with those marked that can be read now."""
+    """Each reader's shards as pending or processed, with those marked that can be read now.
+
+    A shard is processed once it is closed and has nothing unread. A pending shard is ready when the reader has
+    no pending ancestor of it.
+    """
     tables = Tables(spark, data_dir)
     return progress.shard_states(
         tables.change_records, tables.stream_descriptions, tables.readers, tables.saved_positions
@@ -59,7 +82,11 @@ def shard_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind each reader is, and how much of that it can no longer get from the service."""
+    """How far behind each reader is, and how much of that it can no longer get from the service.
+
+    Unread records are counted with their shards, bytes and oldest change. ``n_expired`` counts those in trimmed
+    shards, which only the landed log still has.
+    """
     tables = Tables(spark, data_dir)
     return progress.lag_by_reader(
         tables.change_records, tables.stream_descriptions, tables.readers, tables.saved_positions
@@ -67,11 +94,18 @@ def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_scope_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records a reader would miss by following only the lineage of its checkpoint."""
+    """How many records a reader would miss by following only the lineage of its checkpoint.
+
+    ``n_stream`` and ``n_lineage`` are what the two scopes would deliver, and ``first_missed_key`` is where the
+    loss begins.
+    """
     tables = Tables(spark, data_dir)
     return progress.scope_loss(tables.change_records, tables.stream_descriptions, tables.readers)
 
 
 def reader_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readers' status reports cut into runs, with how each went and ended."""
+    """Readers' status reports cut into runs, with how each went and ended.
+
+    A run whose last report is no ending is ``unfinished``. Timeouts are counted apart from errors.
+    """
     return split_into_runs(Tables(spark, data_dir).reader_statuses)

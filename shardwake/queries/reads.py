@@ -26,26 +26,44 @@ CONTENT = ["event_id", "event_name", "key_attrs", "new_image", "old_image"]
 
 
 def single_pass_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded records for each reader, from its checkpoint down its shard's lineage, parents first."""
+    """Decoded records for each reader, from its checkpoint down its shard's lineage, parents first.
+
+    A numbered checkpoint covers only the shard whose range holds it and that shard's descendants.
+    ``delivery_no`` gives each reader's order. Rejected readers, quarantined deliveries, positions and a final
+    status per reader are written beside the records.
+    """
     records = _read_once(spark, data_dir, LINEAGE, parsers.typed_parser(USUAL_ITEM))
     decoded = ["item_key", "new_item.status", "new_item.amount"]
     return records.select("reader_id", "delivery_no", *RECORD, "event_name", *decoded)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records for each reader from its checkpoint on, over all parallel lineages, so that none is lost."""
+    """Records for each reader from its checkpoint on, over all parallel lineages, so that none is lost.
+
+    A numbered checkpoint covers every shard that had not ended before it, so one that falls in a gap goes on
+    with the next record. Keys and images stay as they landed. Checkpoints older than all listed shards draw a
+    warning.
+    """
     return _read_once(spark, data_dir, STREAM, parsers.raw_parser).select("reader_id", "delivery_no", *RECORD, *CONTENT)
 
 
 def catch_up_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each reader has not handled yet, going by the positions it saved per shard."""
+    """What each reader has not handled yet, going by the positions it saved per shard.
+
+    A reader resumes behind its highest valid save in each shard, shown as ``resumed_from``, and ``shard_pos``
+    counts its records there. Unlisted shards are read too. The new positions are stored once the records are.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "catch_up_read")
     records = catch_up(tables.change_records, tables.readers, tables.saved_positions, destination)
     return records.select(*READER_RECORD, "stream_arn", "resumed_from", "shard_pos", "event_name", "new_image")
 
 
 def image_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new images after a sequence number in sets of ten, with the total amount of each set."""
+    """The new images after a sequence number in sets of ten, with the total amount of each set.
+
+    Sets follow the order of delivery and run on from one shard into the next. Records without a new image take
+    no place in them, and amounts that do not fit ``decimal(18,2)`` add nothing.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "image_batches")
     readers = tables.readers.where(is_kind(AFTER_SEQUENCE_NUMBER))
     batches = reading.read_image_batches(
@@ -66,26 +84,41 @@ def image_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_parser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All retained records as compact change notices, made by a parser that is passed to the read."""
+    """All retained records as compact change notices, made by a parser that is passed to the read.
+
+    A notice says whether to put or delete, names the item, and carries the SHA-256 of the new image.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "custom_parser")
     return reading.read_retained(tables.change_records, tables.stream_descriptions, destination, parsers.notice_parser)
 
 
 def fail_fast_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each stream can be read before its first undecodable record. Failures are logged."""
+    """How far each stream can be read before its first undecodable record. Failures are logged.
+
+    For consumers that would rather stop than skip. Each described stream gets one row, ``exhausted`` or
+    ``failed``, and only the records ahead of its stop are written.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "fail_fast_read")
     return reading.read_until_error(tables.change_records, tables.stream_descriptions, destination, logger.info)
 
 
 def oldest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest record still available in each stream."""
+    """The oldest record still available in each stream.
+
+    That is the first record of the first shard that has any, in reading order. A parallel shard may hold a
+    lower number.
+    """
     tables = Tables(spark, data_dir)
     oldest = delivery.first_records(tables.change_records, tables.stream_descriptions)
     return oldest.select(*RECORD, *CONTENT, "changed_at")
 
 
 def ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All retained records of each stream in one order: parents first, each shard in sequence."""
+    """All retained records of each stream in one order: parents first, each shard in sequence.
+
+    ``shard_rank`` is the shard's place among the readable ones and ``replay_pos`` the record's place in the
+    stream. The whole records are written in that order.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "ordered_replay")
     replay = publish(delivery.replay_in_order(tables.change_records, tables.stream_descriptions), destination)
     return with_item_key(replay).select(
@@ -94,39 +127,61 @@ def ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_shard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard on its own from its beginning, in sequence and in pages of 100."""
+    """Each shard on its own from its beginning, in sequence and in pages of 100.
+
+    No listing is needed, so shards that are trimmed or not yet listed are read as well.
+    """
     paged = delivery.page_shards(Tables(spark, data_dir).change_records)
     return paged.select(*RECORD, "shard_pos", "page_no", "event_name", "key_attrs", "new_image")
 
 
 def from_trim_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that its stream still retains."""
+    """Every record that its stream still retains.
+
+    Those are the records of listed shards that have a depth, whether or not they lie within their shard's
+    bounds.
+    """
     tables = Tables(spark, data_dir)
     records = delivery.fetch(tables.change_records, delivery.retained_shards(tables.stream_descriptions))
     return records.select(*RECORD, "event_id", "event_name", "changed_at")
 
 
 def from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For readers that start at ``latest``, the records that came after their start."""
+    """For readers that start at ``latest``, the records that came after their start.
+
+    ``tip_key`` is where the shard stood when the reader started. Records that land later but lie below it are
+    skipped, and a shard without a tip is read whole. The tips are stored.
+    """
     tables = Tables(spark, data_dir)
     records = reading.read_since_start(tables.change_records, tables.readers, new_folder(spark, "from_latest"))
     return records.select(*READER_RECORD, "tip_key", "event_name", "landed_at")
 
 
 def at_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records from each reader's sequence number on, that number included."""
+    """The records from each reader's sequence number on, that number included.
+
+    Every listed shard that had not ended before the number is read. ``is_checkpoint`` marks a record with that
+    very number.
+    """
     records = _admitted(Tables(spark, data_dir), AT_SEQUENCE_NUMBER)
     is_checkpoint = F.col("seq_key") == F.col("checkpoint_key")
     return records.select(*READER_RECORD, is_checkpoint.alias("is_checkpoint"), "event_id", "event_name")
 
 
 def after_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records after each reader's sequence number, that number excluded."""
+    """The records after each reader's sequence number, that number excluded.
+
+    Every listed shard that had not ended before the number is read.
+    """
     return _admitted(Tables(spark, data_dir), AFTER_SEQUENCE_NUMBER).select(*READER_RECORD, "event_id", "event_name")
 
 
 def sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's sequence number as a key that sorts in numeric order, or why it has none."""
+    """Each delivery's sequence number as a key that sorts in numeric order, or why it has none.
+
+    The ``verdict`` is ``valid`` for 1 to 40 ASCII digits, ``missing`` for null and ``invalid`` for anything
+    else.
+    """
     numbers = Tables(spark, data_dir).change_records.select("delivery_id", "sequence_number").distinct()
     return with_seq_key(numbers.withColumn("verdict", sequence_verdict()))
 

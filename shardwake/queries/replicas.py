@@ -18,54 +18,86 @@ ROLLBACK_TO = datetime(2025, 3, 4)
 
 
 def replica_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current content of each source table, from its change log alone."""
+    """The current content of each source table, from its change log alone.
+
+    An item has the new image of its last change, unless that removed it. Deliveries without a valid number, an
+    item or a known event are quarantined.
+    """
     return replication.build_replica(Tables(spark, data_dir).change_records, new_folder(spark, "replica_build"))
 
 
 def replica_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stale replica brought up to date by merging the log into it, deletions included."""
+    """A stale replica brought up to date by merging the log into it, deletions included.
+
+    A change counts only if it is newer than the copied row. ``origin`` tells whether a row was ``kept``,
+    ``updated`` or ``inserted``.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "replica_upsert")
     replication.load_replica(tables.replica_items, destination)
     return replication.update_replica(tables.change_records, destination)
 
 
 def restore_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table as it stood at a reader's sequence number, so that the reader can go on from there."""
+    """Each table as it stood at a reader's sequence number, so that the reader can go on from there.
+
+    The restored table holds exactly the changes that the reader will not be given.
+    """
     tables = Tables(spark, data_dir)
     return replication.restore_at_checkpoints(tables.change_records, tables.readers, new_folder(spark, "restore_as_of"))
 
 
 def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-hourly backups that hold only the last change of each item, with markers for deletions."""
+    """Six-hourly backups that hold only the last change of each item, with markers for deletions.
+
+    Periods go by landing, so a finished period never changes; a late change is in a later one.
+    """
     backups = replication.back_up(Tables(spark, data_dir).change_records, new_folder(spark, "incremental_backup"))
     return backups.drop("shard_id")
 
 
 def restore_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source tables restored from their six-hourly backups alone, which shows that the backups suffice."""
+    """The source tables restored from their six-hourly backups alone, which shows that the backups suffice.
+
+    The result equals that of ``replica_build``.
+    """
     destination = new_folder(spark, "restore_from_backups")
     backups = replication.back_up(Tables(spark, data_dir).change_records, f"{destination}/backups")
     return publish(items.restore_backups(backups), f"{destination}/items")
 
 
 def rollback_changes(spark: SparkSession, data_dir: str, since: datetime = ROLLBACK_TO) -> DataFrame:
-    """The writes that undo everything done to the tables since a given time."""
+    """The writes that undo everything done to the tables since a given time.
+
+    One write per item: ``delete`` if it was created since, ``put`` with the image it had before, or ``unknown``
+    if the log does not hold that image.
+    """
     return items.undo_writes(log_changes(Tables(spark, data_dir).change_records), since)
 
 
 def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every item, with the span of sequence numbers in which it was current."""
+    """Every version of every item, with the span of sequence numbers in which it was current.
+
+    Each insert or modification starts a version, and the item's next change of any kind ends it.
+    """
     versions = items.item_versions(log_changes(Tables(spark, data_dir).change_records))
     return publish(versions, new_folder(spark, "item_history"))
 
 
 def attribute_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of the attributes that each modification added, removed or changed."""
+    """An audit trail of the attributes that each modification added, removed or changed.
+
+    Values are compared by meaning, so a respelled number or a reordered set is no change. Modifications without
+    two sound images are passed over.
+    """
     return items.attribute_changes(distinct_records(Tables(spark, data_dir).change_records))
 
 
 def cross_region_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streams of one table in several regions merged into one replica, the last writer winning."""
+    """The streams of one table in several regions merged into one replica, the last writer winning.
+
+    Sequence numbers of different streams cannot be compared, so each stream's last change competes by its time.
+    Deleted items stay as markers.
+    """
     tables = Tables(spark, data_dir)
     merged = items.merge_regions(log_changes(tables.change_records), stream_headers(tables.stream_descriptions))
     return publish(merged, new_folder(spark, "cross_region_merge"))

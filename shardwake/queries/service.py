@@ -15,14 +15,22 @@ from shardwake.streaming.tail import ServiceTail
 
 
 def service_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records landed by paging through each opened shard, iterator by iterator."""
+    """The records landed by paging through each opened shard, iterator by iterator.
+
+    Every element of every page reached gives a row, numbered within its pull. An empty page does not end a
+    pull. Pulls that did not open or finish are reported.
+    """
     tables = Tables(spark, data_dir)
     landed = pull_shards(_recording(tables), tables.shard_pulls, new_folder(spark, "service_source"))
     return landed.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", "event_name", "key_attrs", "new_image")
 
 
 def land_pulled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pulled records landed as deliveries that continue the log, so that every job over the log can read them."""
+    """Pulled records landed as deliveries that continue the log, so that every job over the log can read them.
+
+    Their ids follow the log's highest in the order of fetching, which is also when they count as landed.
+    Records that the log has already thus become redeliveries.
+    """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "land_pulled_records")
     pulled = pull_shards(_recording(tables), tables.shard_pulls, destination)
     landing = LandingFolder(spark, f"{destination}/landing")
@@ -31,14 +39,22 @@ def land_pulled_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each pull got, why it ended, and where to continue."""
+    """How far each pull got, why it ended, and where to continue.
+
+    The ``outcome`` is ``not_opened``, ``exhausted``, ``looped``, ``failed`` or ``waiting``. The last two come
+    with a ``resume_iterator``.
+    """
     tables = Tables(spark, data_dir)
     pages = _recording(tables).follow(tables.shard_pulls)
     return summarize_pulls(tables.shard_pulls.select("pull_id"), pages).drop("last_error")
 
 
 def live_service_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each reader gets by tailing its stream at the service, until a poll brings nothing new."""
+    """The records that each reader gets by tailing its stream at the service, until a poll brings nothing new.
+
+    Each poll refreshes the shards, opens the new ones and pages on. ``delivery_no`` orders a reader's records
+    within a poll, and a shard gives none until its ancestors have ended.
+    """
     tables = Tables(spark, data_dir)
     tail = ServiceTail(spark, new_folder(spark, "live_service_tail"), _recording(tables), tables.readers)
     tail.run_until_idle()

@@ -15,13 +15,21 @@ from shardwake.sources.tables import Tables
 
 
 def describe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's current description, with the time it was observed."""
+    """Each stream's current description, with the time it was observed.
+
+    Only a complete poll counts. The row has the stream's own attributes, the names of its hash and range key,
+    and how many pages and shards were listed.
+    """
     streams = descriptions.describe_streams(Tables(spark, data_dir).stream_descriptions)
     return publish(streams, new_folder(spark, "streams"))
 
 
 def list_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's listed shards, one per row, with their place in the listing and their bounds."""
+    """Each stream's listed shards, one per row, with their place in the listing and their bounds.
+
+    A shard that is listed twice counts where it first appears. Bounds that are not valid numbers are null, and
+    a blank end means that the shard is open.
+    """
     shards = descriptions.with_listing_position(_listed(spark, data_dir))
     columns = [*SHARD, "listing_pos", "parent_shard_id", "start_key", "end_key", "is_open"]
     return publish(shards.select(columns), new_folder(spark, "shards"))
@@ -33,23 +41,35 @@ def open_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed shard linked to its parent, with roots and open shards marked."""
+    """Every listed shard linked to its parent, with roots and open shards marked.
+
+    The child of a trimmed shard is a root. Shards in cycles are shown like any other.
+    """
     linked = lineage.link_shards(_listed(spark, data_dir))
     return linked.select(*SHARD, "listed_parent_id", "is_root", "is_open", "n_children")
 
 
 def shard_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's shards ranked so that parents come before their children."""
+    """Each stream's shards ranked so that parents come before their children.
+
+    The rank goes by depth and then by id. Shards in or below a cycle get neither, and are reported as errors.
+    """
     return lineage.rank_shards(_tree(spark, data_dir)).select(*SHARD, "depth", "shard_rank")
 
 
 def shard_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shards below each shard, with their distance from it."""
+    """All shards below each shard, with their distance from it.
+
+    One row per shard and descendant, over listed links only. Shards in or below a cycle are reported instead.
+    """
     return lineage.descendants(_tree(spark, data_dir))
 
 
 def shard_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each shard, the chain of listed shards that must be read before it."""
+    """For each shard, the chain of listed shards that must be read before it.
+
+    ``ancestor_ids`` runs from the root down to the parent. Shards in or below a cycle are reported instead.
+    """
     chains = lineage.ancestors(_tree(spark, data_dir))
     return chains.withColumn("ancestor_ids", F.array_join("ancestor_ids", ","))
 

@@ -15,6 +15,8 @@ READER = ["--stream", STREAM, "--checkpoint", "after-sequence-number:1"]
 def test_list_names_every_query(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    main(["list", "reader_lag"])
+    assert "n_expired" in capsys.readouterr().out
 
 
 def test_run_and_read_work_on_a_data_folder(spark, tmp_path, capsys):

@@ -94,7 +94,7 @@ def _fits(tag: str, payload: Any) -> bool:
         case "N":
             return isinstance(payload, str) and bool(_NUMBER.fullmatch(payload))
         case "B":
-            return isinstance(payload, str) and len(payload) % 4 == 0 and bool(_BASE64.fullmatch(payload))
+            return isinstance(payload, str) and bool(_BASE64.fullmatch(payload))
         case "BOOL":
             return isinstance(payload, bool)
         case "L":

@@ -17,7 +17,12 @@ from shardwake.functions.binding import let
 STRING_TAGS = ("S", "N", "B")
 SET_TAGS = {"SS": "S", "NS": "N", "BS": "B"}
 BAD = "BAD"
-BASE64_PATTERN = "[A-Za-z0-9+/]*={0,2}"
+BASE64_PATTERN = "(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
+
+# Keys as the service writes them: one or two good values, numbers whole, without spacing or escapes.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_ATTRIBUTE = rf'"{_PLAIN_TEXT}":\{{"(?:S":"{_PLAIN_TEXT}|N":"[0-9]++|B":"{BASE64_PATTERN})"\}}'
+_PLAIN_KEYS = rf"\A\{{{_PLAIN_ATTRIBUTE}(?:,{_PLAIN_ATTRIBUTE})?\}}\z"
 
 
 def image_values(image: Column) -> Column:
@@ -65,7 +70,7 @@ def payload_fits(tag: str, payload: Column) -> Column:
         case "N":
             return strict_json.is_string(payload) & numbers.is_number(text)
         case "B":
-            return strict_json.is_string(payload) & text.rlike(rf"\A{BASE64_PATTERN}\z") & (F.length(text) % 4 == 0)
+            return strict_json.is_string(payload) & text.rlike(rf"\A{BASE64_PATTERN}\z")
         case "BOOL":
             return payload.isin("true", "false")
         case "NULL":
@@ -131,7 +136,20 @@ def join_key_values(keys: Column) -> Column:
 
 def item_key(key_attrs: Column) -> Column:
     """The name of an item within its stream, whatever the order, spacing or tag case of its keys."""
-    return join_key_values(key_values(key_attrs))
+    general = join_key_values(key_values(key_attrs))
+    return F.when(key_attrs.rlike(_PLAIN_KEYS), _plain_item_key(key_attrs)).otherwise(general)
+
+
+def _plain_item_key(key_attrs: Column) -> Column:
+    """``item_key`` for plain keys, several times faster without a JSON parser."""
+
+    def join(pieces: Column) -> Column:
+        # Between the quotes of {"a":{"S":"x"},"b":{"N":"1"}}, the names are pieces 1 and 7, the payloads 5 and 11.
+        first, second = (F.concat(F.get(pieces, n), F.lit("="), F.get(pieces, n + 4)) for n in (1, 7))
+        is_reversed = F.get(pieces, 7) < F.get(pieces, 1)
+        return F.when(is_reversed, F.concat_ws("|", second, first)).otherwise(F.concat_ws("|", first, second))
+
+    return let(F.split(key_attrs, '"'), join)
 
 
 def _values_of(members: Column) -> Column:

@@ -36,8 +36,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, **tot
 
 
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column and keep the rows where it is not null. A filter would compute it twice."""
-    return rows.withColumn(name, F.explode(F.array_compact(F.array(value))))
+    """Add a costly column and keep the rows where it is not null.
+
+    Spark would push a plain filter below the column and compute it twice. It cannot push one below ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
 
 
 def with_seq_key(deliveries: DataFrame) -> DataFrame:

@@ -57,9 +57,8 @@ def live_service_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     tail = ServiceTail(spark, new_folder(spark, "live_service_tail"), _recording(tables), tables.readers)
-    tail.run_until_idle()
     decoded = ["event_name", "item_key", "new_item"]
-    return tail.records.read().select("reader_id", "poll_no", "delivery_no", *RECORD, *decoded)
+    return tail.run_until_idle().select("reader_id", "poll_no", "delivery_no", *RECORD, *decoded)
 
 
 def _recording(tables: Tables) -> RecordedService:

@@ -10,7 +10,7 @@ from shardwake.operators import descriptions, lineage
 from shardwake.operators.records import SHARD
 from shardwake.session import new_folder
 from shardwake.sinks.tables import publish
-from shardwake.sources.landing import split_in_order
+from shardwake.sources.landing import part_bounds, split_at
 from shardwake.sources.tables import Tables
 
 
@@ -79,9 +79,9 @@ def shard_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The older half of the polls starts the stored catalog and the newer half is merged into it.
     """
-    destination = new_folder(spark, "shard_catalog")
-    for pages in split_in_order(Tables(spark, data_dir).stream_descriptions, "observed_at", 2):
-        catalog = update_catalog(pages, destination)
+    pages, destination = Tables(spark, data_dir).stream_descriptions, new_folder(spark, "shard_catalog")
+    for half in split_at(pages, part_bounds(pages, "observed_at", 2)):
+        catalog = update_catalog(half, destination)
     return catalog
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shardwake.session import concurrently
-from shardwake.sinks.files import FORMAT_OPTIONS, find
+from shardwake.sinks.files import FORMAT_OPTIONS, find, glob_below
 
 
 class NumberedWrites:
@@ -93,6 +93,12 @@ class Journal(NumberedWrites):
         """The rows of all writes, or of those with the given numbers."""
         return self._load(self.folders().values()) if numbers is None else self._load_writes(numbers)
 
+    def stream(self) -> DataFrame:
+        """The rows of all writes, past and future, as a stream. It needs a schema or a first write."""
+        schema = self._schema or self.read().schema
+        folders = glob_below(self.path, "*/*")
+        return self.spark.readStream.load(folders, self._format, schema, **FORMAT_OPTIONS[self._format])
+
 
 class PartitionedTable(NumberedWrites):
     """Each write replaces the partitions that it has rows for. It needs a schema and one partition column."""

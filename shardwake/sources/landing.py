@@ -30,12 +30,17 @@ class LandingFolder:
         return self._spark.readStream.schema(self._schema).options(**limit).parquet(self._path)
 
 
-def split_in_order(table: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
-    """Cut a table into consecutive parts of similar size along a numeric or time column without nulls."""
+def part_bounds(table: DataFrame, order: str, n_parts: int) -> DataFrame:
+    """At most ``n_parts - 1`` rows: the values of a numeric or time column that divide a table about evenly."""
     quantiles = F.percentile_approx(order, [part / n_parts for part in range(1, n_parts + 1)], accuracy=1000)
-    found = table.select(quantiles.cast("array<string>")).first()[0] or []
+    return table.select(F.explode(F.array_distinct(F.slice(quantiles, 1, n_parts - 1))).alias(order))
+
+
+def split_at(table: DataFrame, bounds: DataFrame) -> list[DataFrame]:
+    """Cut a table into consecutive parts at its ``part_bounds``. The column must have no nulls."""
+    [order] = bounds.columns
     parts, rest = [], table
-    for text in dict.fromkeys(found[:-1]):
+    for _, text in sorted(bounds.select(order, F.col(order).cast("string")).collect()):
         bound = F.lit(text).cast(table.schema[order].dataType)
         parts.append(rest.where(F.col(order) <= bound))
         rest = table.where(F.col(order) > bound)

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import count
 from typing import Any
 
@@ -39,8 +40,9 @@ class LiveService:
 
     ``client`` takes the endpoint and returns an object with the ``describe_stream``, ``get_shard_iterator``
     and ``get_records`` methods of a boto3 client. A call is tried ``attempts`` times with growing pauses. An
-    open shard never ends, so a pull pauses after ``max_empty_pages`` empty pages in a row. The service may
-    answer differently each time, which is why every result is materialized before anything reads it.
+    open shard never ends, so a pull pauses after ``max_empty_pages`` empty pages in a row, or after ``max_pages``
+    if the caller names no limit. The service may answer differently each time, which is why every result is
+    materialized before anything reads it.
     """
 
     client: Callable[[str | None], Any] = boto3_client
@@ -49,6 +51,7 @@ class LiveService:
     attempts: int = 4
     first_pause_s: float = 0.2
     max_empty_pages: int = 10
+    max_pages: int = 10_000
 
     def describe(self, streams: DataFrame) -> DataFrame:
         return self._per_row(streams.select("stream_arn"), self._describe, f"{STREAM_DESCRIPTIONS}, error_text string")
@@ -58,7 +61,7 @@ class LiveService:
 
     def follow(self, pulls: DataFrame, max_pages: int | None = None) -> DataFrame:
         opened = pulls.select("pull_id", "first_iterator").dropna()
-        return self._per_row(opened, lambda client, pull: self._follow(client, pull, max_pages), PAGES)
+        return self._per_row(opened, partial(self._follow, max_pages=max_pages or self.max_pages), PAGES)
 
     def _per_row(self, rows: DataFrame, answer: Callable[[Any, dict], Iterator[dict]], ddl: str) -> DataFrame:
         schema = StructType.fromDDL(ddl)
@@ -110,11 +113,11 @@ class LiveService:
         outcome = {"error_text": errors[-1]} if answer is None else {"first_iterator": answer.get("ShardIterator")}
         yield {"pull_id": request["pull_id"], **outcome}
 
-    def _follow(self, client: Any, pull: dict, max_pages: int | None) -> Iterator[dict]:
+    def _follow(self, client: Any, pull: dict, max_pages: int) -> Iterator[dict]:
         iterator, used, n_empty = pull["first_iterator"], set(), 0
         while iterator is not None and iterator not in used:
             answer, errors = None, []
-            if len(used) != max_pages and n_empty < self.max_empty_pages:
+            if len(used) < max_pages and n_empty < self.max_empty_pages:
                 answer, errors = self._call(client.get_records, ShardIterator=iterator, Limit=self.page_size)
             used.add(iterator)
             page = {"pull_id": pull["pull_id"], "page_no": len(used), "iterator": iterator}

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +15,9 @@ from shardwake import statuses
 from shardwake.operators.records import SHARD, first_per_key, with_seq_key
 from shardwake.plans.checkpoints import DEFAULT_TIMEOUT_MS
 from shardwake.session import SHUFFLE_PARTITIONS, fixed_parallelism, settings
-from shardwake.sources.landing import LandingFolder, split_in_order
-from shardwake.streaming.status_log import IdleListener, StatusLog
+from shardwake.sinks.tables import Journal, Table
+from shardwake.sources.landing import part_bounds, split_at
+from shardwake.streaming.status_log import RunListener, StatusLog
 
 # State is never expired, so it belongs on disk rather than on the heap. The session's own choices win.
 STATE_SETTINGS = {
@@ -45,7 +47,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.destination = destination
         self.statuses = StatusLog(spark, f"{destination}/statuses")
-        self._running: tuple[StreamingQuery, IdleListener] | None = None
+        self._running: tuple[StreamingQuery, RunListener] | None = None
         self._n_batches = 0
         self._idle_after: int | None = None
 
@@ -57,35 +59,46 @@ class StreamJob(ABC):
         """Run in the background, looking for new data every ``interval_ms``, until ``stop`` is called."""
         with settings(self.spark, {"spark.sql.streaming.noDataProgressEventInterval": f"{interval_ms}ms"}):
             query = self._launch(source, processingTime=f"{interval_ms} milliseconds")
-        idle_listener = IdleListener(query.runId, self._report_idle)
-        self.spark.streams.addListener(idle_listener)
-        self._running = query, idle_listener
+        listener = RunListener(query.runId, self._report_idle, self._report_failure)
+        self.spark.streams.addListener(listener)
+        self._running = query, listener
         return query
 
     def stop(self) -> None:
         """Stop what ``start`` began. A batch that is cut short is done again at the next start."""
         if self._running:
-            (query, idle_listener), self._running = self._running, None
+            (query, listener), self._running = self._running, None
             query.stop()
-            self.spark.streams.removeListener(idle_listener)
+            self.spark.streams.removeListener(listener)
             self.statuses.report(statuses.SHUTTING_DOWN)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         n_before = self._n_batches
-        self._launch(source, availableNow=True).awaitTermination()
+        try:
+            self._launch(source, availableNow=True).awaitTermination()
+        except StreamingQueryException as error:
+            self._report_failure(str(error))
+            raise
         if self._n_batches == n_before:
             self._report_idle()
         self.statuses.report(statuses.EXHAUSTED)
 
     def replay(self, table: DataFrame, order: str, n_batches: int = 3) -> None:
-        """Backfill from a stored table, which arrives in ``n_batches`` consecutive parts along ``order``."""
+        """Backfill from a stored table, which arrives in ``n_batches`` consecutive parts along ``order``.
+
+        A destination takes one such backfill. Calling this again finishes one that was cut short.
+        """
         table = table.select(*self.columns)
-        landing = LandingFolder(self.spark, f"{self.destination}/landing", table.schema)
-        for part in split_in_order(table, order, n_batches):
-            landing.land(part)
+        landing = Journal(self.spark, f"{self.destination}/landing")
+        for number, part in enumerate(split_at(table, self._fix("bounds", part_bounds(table, order, n_batches)))):
+            landing.write(part, number)
             self.catch_up(landing.stream())
 
+    def _fix(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` the first time the destination is used, and give those same rows ever after."""
+        return Table(self.spark, f"{self.destination}/{name}").write(rows, number=0)
+
     def _prepare(self, source: DataFrame) -> DataFrame:
         """The streaming side of the job, for operators that use the state store."""
         return source
@@ -122,6 +135,9 @@ class StreamJob(ABC):
         self._n_batches += 1
         self.statuses.report(statuses.READ_IN, batch_id=batch_id, n_rows=n_rows)
 
+    def _report_failure(self, error_text: str) -> None:
+        self.statuses.report(statuses.SHUTTING_DOWN, error_text)
+
     def _report_idle(self) -> None:
         """Report a quiet spell, once however long it lasts."""
         if self._idle_after != self._n_batches:

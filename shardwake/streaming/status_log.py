@@ -30,22 +30,24 @@ class StatusLog:
         return self._spark.read.json(self._path, self.SCHEMA)
 
 
-class IdleListener(listener.StreamingQueryListener):
-    """Calls ``on_idle`` whenever one run of a query has been waiting for data."""
+class RunListener(listener.StreamingQueryListener):
+    """Passes on what a job in the background cannot see itself: that it is waiting for data, or has failed."""
 
-    def __init__(self, run_id: str, on_idle: Callable[[], None]) -> None:
+    def __init__(self, run_id: str, on_idle: Callable[[], None], on_failure: Callable[[str], None]) -> None:
         self._run_id = run_id
         self._on_idle = on_idle
+        self._on_failure = on_failure
 
     def onQueryIdle(self, event: listener.QueryIdleEvent) -> None:
         if str(event.runId) == self._run_id:
             self._on_idle()
 
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        if str(event.runId) == self._run_id and event.exception:
+            self._on_failure(event.exception)
+
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         """The job reports its start itself."""
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         """The job reports its batches itself."""
-
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        """The job reports its end itself."""

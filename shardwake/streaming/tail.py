@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,17 @@ CURSOR_SCHEMA = """
 """
 
 
+class ServiceError(RuntimeError):
+    """A stream or shard that the service would not let a reader have."""
+
+
 class ServiceTail(StreamJob):
     """Polls the service for a table of readers: refreshes their shards, pages through them and reports on it.
 
-    Call ``poll`` for a single pass, or start the job on ``ticks()`` to poll until it is stopped. All pending shards
-    are read side by side, at most ``max_pages`` pages each per poll. A shard's pages count only if all its ancestors
-    have ended by then; otherwise the next poll asks for them again. Errors are reported per reader, and what failed
-    is tried again at the next poll.
+    Call ``run_until_idle`` for a single pass, or start the job on ``ticks()`` to poll until it is stopped. All
+    pending shards are read side by side, at most ``max_pages`` pages each per poll. A shard's pages count only if
+    all its ancestors have ended by then; otherwise the next poll asks for them again. Errors go to
+    ``reader_statuses``, and what failed is tried again at the next poll.
     """
 
     def __init__(
@@ -59,21 +65,26 @@ class ServiceTail(StreamJob):
         self._consumer = consumer
         self._max_pages = max_pages
         self._next_poll_no = self.cursors.next_number()
-        self._found_records = False
+        self._has_advanced = False
 
     def ticks(self) -> DataFrame:
         """The source to start the job on. It gives one row per batch, and each batch is one poll."""
         return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._found_records = not self.poll().isEmpty()
+        self.poll()
 
-    def run_until_idle(self) -> None:
-        """Poll without pausing until a poll delivers nothing."""
-        self._found_records = True
-        while self._found_records:
-            self._found_records = False
+    def run_until_idle(self, on_error: Callable[[Exception], None] | None = None) -> DataFrame:
+        """Poll until nothing more comes and return all records. ``on_error`` gets the errors that remain by then."""
+        self._has_advanced = True
+        while self._has_advanced:
+            self._has_advanced = False
             self.catch_up(self.ticks())
+        if on_error:
+            errors = self.reader_statuses.read([self._next_poll_no - 1]).where(F.col("error_text") != statuses.TIMEOUT)
+            for row in errors.toLocalIterator():
+                on_error(ServiceError(f"reader {row.reader_id}, {row.shard_id or row.stream_arn}: {row.error_text}"))
+        return self.records.read()
 
     def poll(self) -> DataFrame:
         """Poll once and return the records delivered.
@@ -84,8 +95,8 @@ class ServiceTail(StreamJob):
         poll_no = self._next_poll_no
         known = self.cursors.read(poll_no - 1) if poll_no else self.spark.createDataFrame([], CURSOR_SCHEMA)
         described = self._service.describe(self._readers.select("stream_arn").distinct())
-        cursors = known.unionByName(self._new_cursors(known, described.where(F.col("error_text").isNull())))
-        answers = self._answers.write(self._ask(cursors), poll_no)
+        shards = listed_shards(described.where(F.col("error_text").isNull()))
+        answers = self._answers.write(self._ask(known.unionByName(self._new_cursors(known, shards))), poll_no)
 
         outcomes, pages = answers.where(F.col("page_no").isNull()), answers.where(F.col("page_no").isNotNull())
         delivered = self.records.write(self._deliveries(outcomes, pages).withColumn("poll_no", F.lit(poll_no)), poll_no)
@@ -94,12 +105,16 @@ class ServiceTail(StreamJob):
         self.reader_statuses.write(self._reports(described, outcomes, delivered, poll_no), poll_no)
         self.cursors.write(_moved_on(outcomes).select(known.columns), poll_no)
         self._next_poll_no += 1
+
+        # Empty pages are progress in a closed shard, which has more records or its end behind them.
+        paged = outcomes.where(F.col("counts") & (F.col("n_pages") > 0))
+        self._has_advanced = not (delivered.isEmpty() and paged.join(shards.where(~F.col("is_open")), SHARD).isEmpty())
         return delivered
 
-    def _new_cursors(self, known: DataFrame, pages: DataFrame) -> DataFrame:
+    def _new_cursors(self, known: DataFrame, shards: DataFrame) -> DataFrame:
         """Cursors for the shards listed for the first time. Those that appear later are read from their beginning."""
         started = known.select("reader_id", F.lit(True).alias("has_started")).distinct()
-        unseen = self._readers.join(listed_shards(pages), "stream_arn").join(known, READER_SHARD, "left_anti")
+        unseen = self._readers.join(shards, "stream_arn").join(known, READER_SHARD, "left_anti")
         at_start = F.col("has_started").isNull()
         keeps_kind = F.when(is_kind(LATEST), at_start).otherwise(F.col("start_key") <= F.col("checkpoint_key"))
         return unseen.join(started, "reader_id", "left").select(

@@ -151,19 +151,15 @@ def test_an_undecodable_record_stops_only_its_stream(spark, tmp_path):
     assert numbers(Table(spark, f"{tmp_path}/records").read()) == [11, 14]
 
 
-def test_catching_up_delivers_each_record_once_even_after_a_failure(spark, forest, tmp_path, monkeypatch):
+def test_catching_up_delivers_each_record_once_even_after_a_failure(spark, forest, tmp_path):
     saves = frame(spark, SAVED_POSITIONS, [{"reader_id": 0, "shard_id": "z", "sequence_number": "12"}])
     others = (readers(spark, ("trim-horizon", None)), saves, str(tmp_path))
-    write = Table.write
-
-    def fail_on_positions(table, *arguments):
-        if table.path == f"{tmp_path}/positions":
-            raise OSError("disk full")
-        return write(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "write", fail_on_positions)
+    # A file in place of their folder makes storing the positions fail.
+    (tmp_path / "positions").touch()
+    with pytest.raises(Exception, match="positions"):
         catch_up(forest[0].where(F.col("shard_id") == "z"), *others)
+    (tmp_path / "positions").unlink()
+
     assert numbers(catch_up(forest[0], *others)) == [15]
     assert numbers(catch_up(forest[0], *others)) == [16, 21, 22, 25]
     assert numbers(catch_up(forest[0], *others)) == []

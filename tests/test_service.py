@@ -122,6 +122,14 @@ def test_children_wait_while_their_parent_fails(spark, tmp_path):
     ]
 
 
+def test_a_single_pass_gets_past_empty_pages_and_hands_over_lasting_errors(spark, tmp_path):
+    live = service(FAMILY[:2], {"p": ([], "p2"), "p2": (records(3), None)}, failures={"open c": 99}, max_empty_pages=1)
+    errors = []
+    tail = ServiceTail(spark, str(tmp_path), live, readers(spark, ("trim-horizon", None)), raw_parser)
+    assert numbers(tail.run_until_idle(errors.append)) == [3]
+    assert [str(error) for error in errors] == ["reader 0, c: ConnectionError: rate exceeded"]
+
+
 def test_a_tail_from_latest_reads_a_new_shard_from_its_beginning_and_stops_on_request(spark, tmp_path):
     pages = {"b": (records(20, 21), None), "b/LATEST/": ([], None)}
     reader = readers(spark, ("latest", None))

@@ -1,5 +1,6 @@
 import time
 from datetime import timedelta
+from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shardwake.queries.continuous import stream_parents_first
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
-from shardwake.sources.landing import LandingFolder, split_in_order
+from shardwake.sources.landing import LandingFolder, part_bounds, split_at
 from shardwake.sources.schemas import ARCHIVE_LINES, READER_STATUSES
 from shardwake.streaming.discovery import ShardFollower
 from shardwake.streaming.monitors import ProgressLog, ReaderHealth
@@ -67,7 +68,7 @@ def test_a_restart_neither_loses_nor_repeats_a_record(spark, feed, tmp_path):
     assert values(job.quarantine.read(), "delivery_id") == [3]
     assert reports(job) == [
         *[("start", None), ("read-in", None), ("exhausted", None)],
-        *[("start", None), ("read-in", "lost power")],
+        *[("start", None), ("read-in", "lost power"), ("shutting-down", ANY)],
         *[("start", None), ("read-in", None), ("exhausted", None)],
         *[("start", None), ("read-in", "timeout"), ("exhausted", None)],
     ]
@@ -151,6 +152,16 @@ def test_every_line_reaches_one_output_once(spark, feed):
     ]
 
 
+def test_a_backfill_that_was_cut_short_is_finished(spark, tmp_path):
+    lines = frame(spark, ARCHIVE_LINES, ({"line_id": n, "raw_line": "{}"} for n in range(6)))
+    with pytest.raises(StreamingQueryException):
+        crashing(ErrorRouter)(spark, str(tmp_path)).replay(lines, "line_id", n_batches=2)
+    job = ErrorRouter(spark, str(tmp_path))
+    job.replay(lines, "line_id", n_batches=5)
+    assert values(job.records.read(), "line_id") == list(range(6))
+    assert values(job.statuses.read().dropna(subset="n_rows"), "batch_id", "n_rows") == [(0, 3), (1, 3)]
+
+
 def test_a_shard_is_queued_once_and_then_read_on(spark, feed):
     deliveries = [delivery(1, "a", 1), delivery(2, "b", 11)]
     feed(ShardFollower, [descriptions(spark, poll(0, ("a", None, 1, None)))], lambda: log(spark, *deliveries))
@@ -197,5 +208,5 @@ def test_parents_first_releases_every_record_once_and_each_item_in_order(spark,
 
 def test_a_table_is_split_without_separating_equal_values(spark):
     table = spark.range(90).select((F.floor(F.col("id") / 9) + 2**60).alias("place"))
-    parts = [values(part) for part in split_in_order(table, "place", 3)]
+    parts = [values(part) for part in split_at(table, part_bounds(table, "place", 3))]
     assert sum(parts, []) == values(table) and sum(len(set(part)) for part in parts) == 10

@@ -10,9 +10,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from shardwake.defaults import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_MS
 from shardwake.jobs.reading import read_stream
 from shardwake.operators.parsers import notice_parser, plain_parser, raw_parser
-from shardwake.plans.checkpoints import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_MS, TRIM_HORIZON, Checkpoint, single_reader
+from shardwake.plans.checkpoints import TRIM_HORIZON, Checkpoint, single_reader
 from shardwake.plans.selection import SCOPES, STREAM
 from shardwake.queries.catalog import QUERIES
 from shardwake.session import build_session

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions import nested, tagged
@@ -56,22 +56,20 @@ def key_faults(records: DataFrame, pages: DataFrame) -> DataFrame:
     """The records whose keys are unusable, differ from their stream's key schema, or disagree with their images."""
     names = F.sort_array(F.array_distinct(F.array_compact("key_schema.attribute_name")))
     schemas = stream_headers(pages).select("stream_arn", names.alias("key_names")).where(F.size("key_names") > 0)
-    key_attrs = F.col("key_attrs")
 
-    def lacks_a_key(name: str) -> Column:
-        # Most images begin with the very text of their keys, and need no closer look.
-        begins_with_keys = F.col(name).startswith(F.left(key_attrs, F.length(key_attrs) - 1))
-        prints = nested.attribute_fingerprints(F.when(~begins_with_keys, F.col(name)))
-        return F.array_size(F.array_except("key_prints", prints)) > 0
+    # Most images begin with the very text of their keys, and need no closer look.
+    key_attrs = F.col("key_attrs")
+    opening = F.left(key_attrs, F.length(key_attrs) - 1)
+    doubtful = [F.when(~F.col(name).startswith(opening), F.col(name)) for name in ("new_image", "old_image")]
+    key_prints = nested.attribute_fingerprints(F.when(F.coalesce(*doubtful).isNotNull(), key_attrs))
+    lacking = (F.array_size(F.array_except(key_prints, nested.attribute_fingerprints(image))) for image in doubtful)
 
     finding = (
         F.when(F.col("keys").isNull(), "no_key")
         .when(F.map_keys("keys") != F.col("key_names"), "wrong_names")
-        .when(lacks_a_key("new_image") | lacks_a_key("old_image"), "image_mismatch")
-    )
-    decoded = records.join(lookup_side(schemas), "stream_arn").withColumns(
-        {"keys": tagged.key_values(key_attrs), "key_prints": nested.attribute_fingerprints(key_attrs)}
+        .when(F.greatest(*lacking) > 0, "image_mismatch")
     )
+    decoded = records.join(lookup_side(schemas), "stream_arn").withColumn("keys", tagged.key_values(key_attrs))
     return with_required(decoded, "finding", finding).select(*RECORD, "finding", "key_attrs")
 
 

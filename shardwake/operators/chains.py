@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardwake.session import BLOCK_ROWS, materialize_for_broadcast, materialize_measured, size_limit
+from shardwake.session import BLOCK_ROWS, Sized, materialize_as_table, materialize_measured, size_limit
 
 HOPS_PER_PASS = 3
+PASSES_PER_TABLE = 4
 
 
 def climb(nodes: DataFrame, group: str, node: str, parent: str, inherit: Column | None = None) -> DataFrame:
@@ -41,10 +43,10 @@ def climb(nodes: DataFrame, group: str, node: str, parent: str, inherit: Column
     state, n_open = materialize_measured(start.mapInArrow(resolve, start.schema.toNullable()), F.count("_up"))
 
     # Every pass closes at least one chain that leads to a root, so those left when none closes are cyclic.
-    n_before = None
+    n_before, passes = None, count(1)
     while n_open not in (0, n_before):
         n_before = n_open
-        state, n_open = materialize_measured(_jump(state), F.count("_up"))
+        state, n_open = materialize_measured(_reset_estimate(_jump(state), next(passes)), F.count("_up"))
     depth = F.when(F.col("_up").isNull(), F.col("depth")).alias("depth")
     return state.select(*nodes.columns, depth, *([] if inherit is None else ["inherited"]))
 
@@ -57,9 +59,9 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     visited = starts.select("origin", "node", F.lit(0).alias("step"))
     leaps, stride = links.select("node", "next").dropna(), 1
-    while True:
-        leaps, is_small = materialize_for_broadcast(leaps)
-        onward = (F.broadcast(leaps) if is_small else leaps).toDF("here", "there")
+    for pass_no in count(1):
+        sized = Sized(leaps)
+        leaps, onward = sized.rows, sized.join_side().toDF("here", "there")
         frontier = visited
         for _ in range(HOPS_PER_PASS):
             frontier = _leap(frontier, "node", onward).withColumn("step", F.col("step") + stride)
@@ -71,6 +73,12 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
             return visited
         for _ in range(HOPS_PER_PASS):
             leaps = _leap(leaps, "next", onward)
+        leaps = _reset_estimate(leaps, pass_no)
+
+
+def _reset_estimate(rows: DataFrame, pass_no: int) -> DataFrame:
+    """Each self-join multiplies the planner's size estimate, until the arithmetic on it takes longer than the join."""
+    return materialize_as_table(rows) if pass_no % PASSES_PER_TABLE == 0 else rows
 
 
 def _leap(rows: DataFrame, column: str, onward: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwake.defaults import DEFAULT_PAGE_SIZE
 from shardwake.functions import nested
 from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.lineage import READ_ORDER, number_parents_first, readable, with_depth
 from shardwake.operators.ordered import number_rows
 from shardwake.operators.parsers import Parser, apply_parser, raw_parser
 from shardwake.operators.records import RECORD, SHARD, distinct_records, first_per_key, valid_deliveries
-from shardwake.plans.checkpoints import DEFAULT_PAGE_SIZE
-from shardwake.session import materialize_for_broadcast
+from shardwake.session import Sized
 
 DELIVERY_ORDER = [*READ_ORDER, "seq_key"]
 
@@ -26,24 +26,27 @@ def retained_shards(pages: DataFrame) -> DataFrame:
     return readable(with_depth(listed_shards(pages).select(*SHARD, "parent_shard_id"))).drop("parent_shard_id")
 
 
+def narrow_down(rows: DataFrame, wanted: Sized) -> DataFrame:
+    """Drop the rows of the log that lie above no ``floor_key`` of their shard in ``wanted``, if that is cheap.
+
+    It is when ``wanted`` can be broadcast, so that they go at the scan, before any shuffle. Otherwise all stay.
+    """
+    if not wanted.is_small:
+        return rows
+    floors = wanted.join_side().select(*SHARD, "floor_key").toDF("_stream", "_shard", "_floor")
+    same_shard = (F.col("stream_arn") == F.col("_stream")) & (F.col("shard_id") == F.col("_shard"))
+    return rows.join(floors, same_shard & (F.col("seq_key") > F.col("_floor")), "left_semi")
+
+
 def fetch(deliveries: DataFrame, wanted: DataFrame, parser: Parser = raw_parser) -> DataFrame:
     """For each row of ``wanted``, the parsed records of its shard, above its ``floor_key`` if it has one.
 
-    A record is parsed once, however many readers get it. If ``wanted`` is small enough to broadcast, the
-    deliveries that nobody needs are dropped at the scan, before the log is shuffled.
+    A record is parsed once, however many readers get it.
     """
-    if "floor_key" not in wanted.columns:
-        wanted = wanted.withColumn("floor_key", F.lit(""))
-    wanted, is_small = materialize_for_broadcast(wanted)
-    candidates = valid_deliveries(deliveries)
-    is_owed = F.col("seq_key") > F.col("floor_key")
-    if is_small:
-        wanted = F.broadcast(wanted)
-        floors = wanted.select(*SHARD, "floor_key").toDF("_stream", "_shard", "floor_key")
-        same_shard = (F.col("stream_arn") == F.col("_stream")) & (F.col("shard_id") == F.col("_shard"))
-        candidates = candidates.join(floors, same_shard & is_owed, "left_semi")
-    parsed = apply_parser(first_per_key(candidates, RECORD, "delivery_id"), parser)
-    return parsed.join(wanted, SHARD).where(is_owed).drop("floor_key")
+    sized = Sized(wanted if "floor_key" in wanted.columns else wanted.withColumn("floor_key", F.lit("")))
+    records = first_per_key(narrow_down(valid_deliveries(deliveries), sized), RECORD, "delivery_id")
+    offered = apply_parser(records, parser).join(sized.join_side(), SHARD)
+    return offered.where(F.col("seq_key") > F.col("floor_key")).drop("floor_key")
 
 
 def number_records(records: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:

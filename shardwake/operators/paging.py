@@ -12,6 +12,7 @@ from shardwake.sources.schemas import RECORD_FIELDS
 from shardwake.statuses import EXHAUSTED
 
 NOT_OPENED = "not_opened"
+WAITING = "waiting"
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def summarize_pulls(pulls: DataFrame, pages: DataFrame) -> DataFrame:
         F.when(is_answered & F.col("next_iterator").isNull(), EXHAUSTED)
         .when(is_answered, "looped")
         .when(F.col("n_failed_calls") > 0, "failed")
-        .otherwise("waiting")
+        .otherwise(WAITING)
     )
     counts = {
         "n_pages": F.count_if(is_answered),

@@ -15,18 +15,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwake.defaults import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_MS
 from shardwake.functions.sequence import SEQUENCE_PATTERN, is_sequence_number, seq_key
 from shardwake.functions.times import moment, utc_now
 from shardwake.operators.descriptions import current_polls
 from shardwake.statuses import BEFORE_START
 
-# The four kinds of checkpoint, and the defaults of a reader's two options.
+# The four kinds of checkpoint.
 TRIM_HORIZON = "trim-horizon"
 LATEST = "latest"
 AT_SEQUENCE_NUMBER = "at-sequence-number"
 AFTER_SEQUENCE_NUMBER = "after-sequence-number"
-DEFAULT_PAGE_SIZE = 100
-DEFAULT_TIMEOUT_MS = 5000
 
 NUMBERED_KINDS = (AT_SEQUENCE_NUMBER, AFTER_SEQUENCE_NUMBER)
 KINDS = (TRIM_HORIZON, LATEST, *NUMBERED_KINDS)

@@ -10,23 +10,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import just_before
+from shardwake.operators.delivery import narrow_down
 from shardwake.operators.ordered import max_before, min_after, scan_at, sum_after
-from shardwake.operators.records import RECORD, SHARD, last_per_key, shard_positions, valid_deliveries
+from shardwake.operators.records import RECORD, SHARD, first_per_key, last_per_key, shard_positions, valid_deliveries
 from shardwake.plans.checkpoints import AT_SEQUENCE_NUMBER, LATEST, is_kind
 from shardwake.plans.selection import READER_SHARD
+from shardwake.session import Sized
 
 CURSOR = ["reader_id", *SHARD, "floor_key"]
+TIP = [*READER_SHARD, "tip_key"]
 
 
 def shard_tips(deliveries: DataFrame, readers: DataFrame) -> DataFrame:
-    """Per ``latest`` reader and shard: ``tip_key``, the highest number that had landed when it started."""
-    starts = readers.where(is_kind(LATEST)).select("reader_id", "stream_arn", F.col("started_at").alias("landed_at"))
+    """Per ``latest`` reader and shard: ``tip_key``, the highest number that had landed when it started.
+
+    For a shard that had landed completely, that is its last number. Only the shards that were still
+    landing at a reader's start are searched row by row.
+    """
     landings = valid_deliveries(deliveries).select(*RECORD, "landed_at")
-    landings = last_per_key(landings, [*SHARD, "landed_at"], "seq_key").join(starts, "stream_arn", "left_semi")
-    probes = deliveries.select(SHARD).distinct().join(starts, "stream_arn")
-    tip = max_before(F.col("seq_key"))
-    tips = scan_at(landings, probes, SHARD, "landed_at", probe_id="reader_id", sample_from=deliveries, tip_key=tip)
-    return tips.where(F.col("tip_key").isNotNull()).select(*READER_SHARD, "tip_key")
+    spans = landings.groupBy(SHARD).agg(
+        F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"), F.max("seq_key").alias("tip_key")
+    )
+    starts = readers.where(is_kind(LATEST)).select("reader_id", "stream_arn", "started_at")
+    was_landing = F.col("started_at") < F.col("last_at")
+    pairs = spans.join(starts, "stream_arn").where(F.col("first_at") <= F.col("started_at"))
+    begun = Sized(pairs.withColumn("floor_key", F.when(was_landing, "")))
+    landings = narrow_down(landings, begun)
+
+    searched = scan_at(
+        last_per_key(landings, [*SHARD, "landed_at"], "seq_key"),
+        begun.rows.where(was_landing).select("reader_id", *SHARD, F.col("started_at").alias("landed_at")),
+        SHARD,
+        "landed_at",
+        probe_id="reader_id",
+        sample_from=landings,
+        tip_key=max_before(F.col("seq_key")),
+    )
+    return searched.select(TIP).unionByName(begun.rows.where(~was_landing).select(TIP))
 
 
 def highest_saved(saves: DataFrame) -> DataFrame:
@@ -61,16 +81,19 @@ def open_cursors(
     return with_floor(readers.join(shards, "stream_arn"), tips, saved).where(F.col("last_seq_key") > F.col("floor_key"))
 
 
-def with_backlog(cursors: DataFrame, records: DataFrame) -> DataFrame:
+def with_backlog(cursors: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add what each cursor has left: ``n_unread``, ``unread_bytes``, ``oldest_unread_at`` and ``next_key``."""
-    facts = records.select(*SHARD, F.col("seq_key").alias("floor_key"), "seq_key", "size_bytes", "changed_at")
+    measured = valid_deliveries(deliveries).select(*RECORD, "delivery_id", "size_bytes", "changed_at")
+    sized = Sized(cursors)
+    candidates = narrow_down(measured, sized)
+    place = {"floor_key": F.col("seq_key")}
     return scan_at(
-        facts,
-        cursors,
+        first_per_key(candidates, RECORD, "delivery_id").withColumns(place),
+        sized.rows,
         SHARD,
         "floor_key",
         probe_id="reader_id",
-        sample_from=facts,
+        sample_from=candidates.withColumns(place),
         n_unread=sum_after(F.col("seq_key").isNotNull().cast("int")),
         unread_bytes=sum_after(F.col("size_bytes")),
         oldest_unread_at=min_after(F.col("changed_at")),

@@ -43,7 +43,7 @@ def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, sa
     cursors = with_floor(reader_shards, shard_tips(deliveries, valid), highest_saved(saves))
     # Shards that the reader does not need stay until the end, because they link the ones it does.
     cursors = cursors.select(*CURSOR, "parent_shard_id", "is_open", in_stream_scope().alias("is_needed"))
-    backlog = with_backlog(cursors, distinct_records(deliveries)).select(*cursors.columns, "n_unread")
+    backlog = with_backlog(cursors, deliveries).select(*cursors.columns, "n_unread")
     is_pending = F.col("is_needed") & (F.col("is_open") | (F.col("n_unread") > 0))
     trees = readable(with_depth(backlog, inherit=is_pending.cast("int"), within="reader_id"))
     return trees.where("is_needed").select(
@@ -57,7 +57,7 @@ def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, sa
 def lag_by_reader(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, saves: DataFrame) -> DataFrame:
     """Per valid reader: how much is unread, since when, and how much of it the service has trimmed."""
     cursors = unread_cursors(deliveries, readers, saves).select(CURSOR).join(trimmed_shards(pages), SHARD, "left")
-    backlog = with_backlog(cursors, distinct_records(deliveries))
+    backlog = with_backlog(cursors, deliveries)
     totals = backlog.groupBy("reader_id").agg(
         F.sum("n_unread").alias("n_unread"),
         F.count("*").alias("n_shards"),
@@ -74,7 +74,7 @@ def scope_loss(deliveries: DataFrame, pages: DataFrame, readers: DataFrame) -> D
     located = locate_checkpoints(valid_readers(readers, *NUMBERED_KINDS), shards)
     cursors = with_floor(scope_membership(located, shards).where("in_stream")).select(*CURSOR, "in_lineage")
     kept = F.col("in_lineage")
-    backlog = with_backlog(cursors, distinct_records(deliveries))
+    backlog = with_backlog(cursors, deliveries)
     totals = backlog.groupBy("reader_id").agg(
         F.sum("n_unread").alias("n_stream"),
         F.sum(F.when(kept, F.col("n_unread"))).alias("n_lineage"),

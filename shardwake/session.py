@@ -108,6 +108,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize``, but slower, and the planner learns the true size where a checkpoint keeps its estimate."""
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, evaluate a numeric aggregate over them (0 if null)."""
     observation = Observation()
@@ -115,21 +122,25 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return kept, observation.get["measure"] or 0
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join with the log.
+class Sized:
+    """Materialized ``rows`` that know whether their measured size is within the broadcast limit."""
 
-    It is materialized and measured. Within the broadcast limit the log is not shuffled at all.
-    Beyond it both sides get a shuffle of their own, the shape in which adaptive execution can
-    split a hot key over many tasks.
-    """
-    kept, fits = materialize_for_broadcast(rows)
-    return F.broadcast(kept) if fits else kept
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, size = materialize_measured(rows, F.sum(sum(map(_field_bytes, rows.schema), F.lit(8))))
+        self.is_small = size <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
+    def join_side(self) -> DataFrame:
+        """The rows as the smaller side of a join.
 
-def materialize_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``rows`` and tell whether their measured size is within the broadcast limit."""
-    kept, size = materialize_measured(rows, F.sum(sum(map(_field_bytes, rows.schema), F.lit(8))))
-    return kept, size <= size_limit(rows.sparkSession, BROADCAST_BYTES)
+        Within the limit they are broadcast and the other side is not shuffled at all. Beyond it both sides
+        get a shuffle of their own, the shape in which adaptive execution can split a hot key over many tasks.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """``rows`` measured and made ready for a single join with the log."""
+    return Sized(rows).join_side()
 
 
 def _is_single_machine(spark: SparkSession) -> bool:

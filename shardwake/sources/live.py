@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shardwake.defaults import DEFAULT_PAGE_SIZE
 from shardwake.functions.times import utc_now
 from shardwake.operators.envelopes import ENVELOPE_MEMBERS, IMAGE_MEMBERS, PAYLOAD_MEMBER, PAYLOAD_MEMBERS
-from shardwake.plans.checkpoints import DEFAULT_PAGE_SIZE, NUMBERED_KINDS
+from shardwake.plans.checkpoints import NUMBERED_KINDS
 from shardwake.session import fixed_parallelism, materialize
 from shardwake.sources.schemas import STREAM_DESCRIPTIONS
 from shardwake.sources.service import PAGES

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardwake import statuses
+from shardwake.defaults import DEFAULT_TIMEOUT_MS
 from shardwake.operators.records import SHARD, first_per_key, with_seq_key
-from shardwake.plans.checkpoints import DEFAULT_TIMEOUT_MS
 from shardwake.session import SHUFFLE_PARTITIONS, fixed_parallelism, settings
 from shardwake.sinks.tables import Journal, Table
 from shardwake.sources.landing import part_bounds, split_at

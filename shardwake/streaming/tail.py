@@ -11,7 +11,7 @@ from shardwake import statuses
 from shardwake.operators.delivery import number_deliveries
 from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.lineage import with_depth
-from shardwake.operators.paging import NOT_OPENED, page_records, summarize_pulls
+from shardwake.operators.paging import NOT_OPENED, WAITING, page_records, summarize_pulls
 from shardwake.operators.parsers import Parser, apply_parser, plain_parser
 from shardwake.operators.records import RECORD, SHARD, first_per_key
 from shardwake.plans import checkpoints
@@ -65,7 +65,6 @@ class ServiceTail(StreamJob):
         self._consumer = consumer
         self._max_pages = max_pages
         self._next_poll_no = self.cursors.next_number()
-        self._has_advanced = False
 
     def ticks(self) -> DataFrame:
         """The source to start the job on. It gives one row per batch, and each batch is one poll."""
@@ -76,12 +75,13 @@ class ServiceTail(StreamJob):
 
     def run_until_idle(self, on_error: Callable[[Exception], None] | None = None) -> DataFrame:
         """Poll until nothing more comes and return all records. ``on_error`` gets the errors that remain by then."""
-        self._has_advanced = True
-        while self._has_advanced:
-            self._has_advanced = False
+        while True:
+            poll_no = self._next_poll_no
             self.catch_up(self.ticks())
+            if not self._has_advanced(poll_no):
+                break
         if on_error:
-            errors = self.reader_statuses.read([self._next_poll_no - 1]).where(F.col("error_text") != statuses.TIMEOUT)
+            errors = self.reader_statuses.read([poll_no]).where(F.col("error_text") != statuses.TIMEOUT)
             for row in errors.toLocalIterator():
                 on_error(ServiceError(f"reader {row.reader_id}, {row.shard_id or row.stream_arn}: {row.error_text}"))
         return self.records.read()
@@ -94,8 +94,7 @@ class ServiceTail(StreamJob):
         """
         poll_no = self._next_poll_no
         known = self.cursors.read(poll_no - 1) if poll_no else self.spark.createDataFrame([], CURSOR_SCHEMA)
-        described = self._service.describe(self._readers.select("stream_arn").distinct())
-        shards = listed_shards(described.where(F.col("error_text").isNull()))
+        described, shards = self._refresh()
         answers = self._answers.write(self._ask(known.unionByName(self._new_cursors(known, shards))), poll_no)
 
         outcomes, pages = answers.where(F.col("page_no").isNull()), answers.where(F.col("page_no").isNotNull())
@@ -105,12 +104,23 @@ class ServiceTail(StreamJob):
         self.reader_statuses.write(self._reports(described, outcomes, delivered, poll_no), poll_no)
         self.cursors.write(_moved_on(outcomes).select(known.columns), poll_no)
         self._next_poll_no += 1
-
-        # Empty pages are progress in a closed shard, which has more records or its end behind them.
-        paged = outcomes.where(F.col("counts") & (F.col("n_pages") > 0))
-        self._has_advanced = not (delivered.isEmpty() and paged.join(shards.where(~F.col("is_open")), SHARD).isEmpty())
         return delivered
 
+    def _refresh(self) -> tuple[DataFrame, DataFrame]:
+        """The service's answers for the readers' streams, and the shards listed in them."""
+        described = self._service.describe(self._readers.select("stream_arn").distinct())
+        return described, listed_shards(described.where(F.col("error_text").isNull()))
+
+    def _has_advanced(self, poll_no: int) -> bool:
+        """Whether a poll delivered records, or got through empty pages of a closed shard to a new iterator."""
+        if not self.records.read([poll_no]).isEmpty():
+            return True
+        paused = self._answers.read([poll_no]).where(F.col("counts") & (F.col("outcome") == WAITING))
+        reached = paused.select(*SHARD, F.col("resume_iterator").alias("first_iterator"))
+        untried = reached.join(self._answers.read(), "first_iterator", "left_anti")
+        _, shards = self._refresh()
+        return not untried.join(shards.where(~F.col("is_open")), SHARD).isEmpty()
+
     def _new_cursors(self, known: DataFrame, shards: DataFrame) -> DataFrame:
         """Cursors for the shards listed for the first time. Those that appear later are read from their beginning."""
         started = known.select("reader_id", F.lit(True).alias("has_started")).distinct()

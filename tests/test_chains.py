@@ -44,6 +44,12 @@ def test_names_that_run_together_stay_apart(spark):
     assert values(climb(nodes, "g", "node", "parent"), "depth") == [0, 0]
 
 
+def test_a_very_long_chain_takes_few_passes(spark):
+    links = spark.range(70_000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("next"))
+    visited = walk(links.where("node = 0").withColumn("origin", F.lit(0)), links)
+    assert visited.where("step = node").count() == 70_001
+
+
 def test_walks_equal_a_loop(spark):
     links = tangle()
     starts = [*list(links)[::23], "self", "unknown", list(links)[299], list(links)[359]]

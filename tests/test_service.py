@@ -166,3 +166,14 @@ def test_tailing_a_recording_delivers_parents_first(spark, tmp_path):
     }
     delivered = values(live_service_tail(spark, write_tables(tmp_path, tables)), "reader_id", "delivery_no", "seq_key")
     assert [(reader, int(number)) for reader, _, number in delivered] == [(0, 11), (0, 12), (0, 20), (1, 12), (1, 20)]
+
+
+@pytest.mark.parametrize("max_pages", [1, 10])
+def test_a_single_pass_ends_although_pages_go_in_a_circle(spark, tmp_path, max_pages):
+    def refuse_to_go_on(records, poll_no):
+        assert poll_no < 3
+
+    live = service(FAMILY[:1], {"p": (records(1), "p2"), "p2": ([], "p")})
+    reader = readers(spark, ("trim-horizon", None))
+    tail = ServiceTail(spark, str(tmp_path), live, reader, raw_parser, refuse_to_go_on, max_pages)
+    assert numbers(tail.run_until_idle()) == [1]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from shardwake.defaults import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_MS
+from shardwake.jobs.pulling import pull_shards
 from shardwake.jobs.reading import read_stream
 from shardwake.operators.parsers import notice_parser, plain_parser, raw_parser
 from shardwake.plans.checkpoints import TRIM_HORIZON, Checkpoint, single_reader
@@ -19,6 +21,7 @@ from shardwake.queries.catalog import QUERIES
 from shardwake.session import build_session
 from shardwake.sources.landing import LandingFolder
 from shardwake.sources.live import LiveService
+from shardwake.sources.recorded import RecordedService
 from shardwake.sources.tables import Tables
 from shardwake.streaming.job import StreamJob
 from shardwake.streaming.readers import ContinuousReader
@@ -84,13 +87,27 @@ def _tail(options: argparse.Namespace) -> None:
     _keep_running(job, job.ticks(), options)
 
 
+def _pull(options: argparse.Namespace) -> None:
+    """Page through the opened shards of a data folder and land their records."""
+    tables = Tables(build_session(), options.data_dir)
+    if options.recorded:
+        service = RecordedService.of(tables)
+    else:
+        service = LiveService(endpoint=options.endpoint, page_size=options.page_size)
+    print(pull_shards(service, tables.shard_pulls, options.destination).count(), "records landed")
+
+
 def _keep_running(job: StreamJob, source: DataFrame, options: argparse.Namespace) -> None:
     if options.once:
         job.catch_up(source)
         return
+    stop_requested = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop_requested.set())
+    query = job.start(source, options.interval_ms)
     try:
-        with suppress(KeyboardInterrupt):
-            job.start(source, options.interval_ms).awaitTermination()
+        while not (stop_requested.is_set() or query.awaitTermination(1)):
+            continue
     finally:
         job.stop()
 
@@ -119,6 +136,9 @@ def _argument_parser() -> argparse.ArgumentParser:
     continuous = argparse.ArgumentParser(add_help=False)
     continuous.add_argument("--interval-ms", type=int, default=DEFAULT_TIMEOUT_MS)
     continuous.add_argument("--once", action="store_true", help="take what is there, then stop")
+    service = argparse.ArgumentParser(add_help=False)
+    service.add_argument("--endpoint")
+    service.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
 
     add("list", _list).add_argument("query", nargs="?", choices=QUERIES, metavar="query")
     run = add("run", _run)
@@ -129,7 +149,9 @@ def _argument_parser() -> argparse.ArgumentParser:
     read.add_argument("data_dir")
     read.add_argument("--scope", choices=SCOPES, default=STREAM)
     add("follow", _follow, reader, continuous).add_argument("landing_dir")
-    tail = add("tail", _tail, reader, continuous)
-    tail.add_argument("--endpoint")
-    tail.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
+    add("tail", _tail, reader, continuous, service)
+    pull = add("pull", _pull, service)
+    pull.add_argument("data_dir")
+    pull.add_argument("--destination", required=True)
+    pull.add_argument("--recorded", action="store_true", help="use the folder's recorded pages, not the service")
     return root

@@ -60,9 +60,11 @@ def number_deliveries(records: DataFrame) -> DataFrame:
 
 
 def replay_in_order(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
-    """All retained records with their ``shard_rank`` and their ``replay_pos`` in the stream."""
+    """All retained records with their ``shard_rank`` and their ``replay_pos`` in the stream, sorted for writing."""
     ranks = number_parents_first(retained_shards(pages), ["stream_arn"], "shard_rank").drop("depth")
-    return number_records(fetch(deliveries, ranks), ["stream_arn"], ["shard_rank", "seq_key"], "replay_pos")
+    order = ["shard_rank", "seq_key"]
+    numbered = number_records(fetch(deliveries, ranks), ["stream_arn"], order, "replay_pos")
+    return numbered.sortWithinPartitions("stream_arn", *order)
 
 
 def page_shards(deliveries: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

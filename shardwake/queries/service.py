@@ -21,7 +21,7 @@ def service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     pull. Pulls that did not open or finish are reported.
     """
     tables = Tables(spark, data_dir)
-    landed = pull_shards(_recording(tables), tables.shard_pulls, new_folder(spark, "service_source"))
+    landed = pull_shards(RecordedService.of(tables), tables.shard_pulls, new_folder(spark, "service_source"))
     return landed.select("pull_id", "record_no", *SHARD, "page_no", "seq_key", "event_name", "key_attrs", "new_image")
 
 
@@ -32,7 +32,7 @@ def land_pulled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Records that the log has already thus become redeliveries.
     """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "land_pulled_records")
-    pulled = pull_shards(_recording(tables), tables.shard_pulls, destination)
+    pulled = pull_shards(RecordedService.of(tables), tables.shard_pulls, destination)
     landing = LandingFolder(spark, f"{destination}/landing")
     landing.land(as_deliveries(pulled, tables.change_records))
     return landing.read()
@@ -45,7 +45,7 @@ def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     with a ``resume_iterator``.
     """
     tables = Tables(spark, data_dir)
-    pages = _recording(tables).follow(tables.shard_pulls)
+    pages = RecordedService.of(tables).follow(tables.shard_pulls)
     return summarize_pulls(tables.shard_pulls.select("pull_id"), pages).drop("last_error")
 
 
@@ -56,10 +56,6 @@ def live_service_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     within a poll, and a shard gives none until its ancestors have ended.
     """
     tables = Tables(spark, data_dir)
-    tail = ServiceTail(spark, new_folder(spark, "live_service_tail"), _recording(tables), tables.readers)
+    tail = ServiceTail(spark, new_folder(spark, "live_service_tail"), RecordedService.of(tables), tables.readers)
     decoded = ["event_name", "item_key", "new_item"]
     return tail.run_until_idle().select("reader_id", "poll_no", "delivery_no", *RECORD, *decoded)
-
-
-def _recording(tables: Tables) -> RecordedService:
-    return RecordedService(tables.record_pages, tables.shard_pulls, tables.stream_descriptions)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwake.operators.chains import walk
 from shardwake.operators.records import SHARD, first_per_key
+from shardwake.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,11 @@ class RecordedService:
     openings: DataFrame
     descriptions: DataFrame
 
+    @classmethod
+    def of(cls, tables: Tables) -> RecordedService:
+        """The recording in a data folder."""
+        return cls(tables.record_pages, tables.shard_pulls, tables.stream_descriptions)
+
     def describe(self, streams: DataFrame) -> DataFrame:
         pages = streams.select("stream_arn").join(self.descriptions, "stream_arn", "left")
         return pages.withColumn("error_text", F.when(F.col("observed_at").isNull(), "stream not found"))

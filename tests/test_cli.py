@@ -34,6 +34,12 @@ def test_follow_reads_a_landing_folder(spark, tmp_path):
     assert numbers(Journal(spark, f"{tmp_path}/out/records").read()) == [2, 3]
 
 
+def test_pull_lands_recorded_pages(spark, hostile_dir, tmp_path, capsys):
+    main(["pull", hostile_dir, "--recorded", "--destination", str(tmp_path)])
+    n_landed = Journal(spark, f"{tmp_path}/records").read().count()
+    assert n_landed > 0 and capsys.readouterr().out == f"{n_landed} records landed\n"
+
+
 def test_a_wrong_checkpoint_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["read", "data", "--stream", STREAM, "--destination", "out", "--checkpoint", "at-sequence-number"])

@@ -10,7 +10,7 @@ from shardwake.operators.records import distinct_records
 from shardwake.sinks.archive import ShardArchive
 from shardwake.sinks.tables import Journal, KeyedTable, Table
 from shardwake.sources.lines import read_line_folders
-from shardwake.sources.schemas import REPLICA_ITEMS, SAVED_POSITIONS
+from shardwake.sources.schemas import ARCHIVE_LINES, REPLICA_ITEMS, SAVED_POSITIONS
 from shardwake.sources.tables import Tables
 from tests.support.rows import STREAM, at, delivery, descriptions, frame, key, log, numbers, poll, readers, values
 
@@ -80,6 +80,25 @@ def test_bare_lines_load_from_shard_folders_and_merge_once(spark, tmp_path):
     assert values(quarantine, "raw_line", "reason") == [("cut off", "malformed")]
 
 
+def test_unusable_deliveries_are_quarantined_with_a_reason(spark, tmp_path):
+    unusable = [delivery(2, "a", None), delivery(3, "a", 3, key_attrs="{}"), delivery(4, "a", 4, event_name="modify")]
+    deliveries = log(spark, delivery(1, "a", 1), *unusable)
+    archiving.clean_log(deliveries, f"{tmp_path}/log")
+    replication.build_replica(deliveries, f"{tmp_path}/replica")
+    reasons = ["missing_sequence_number", "no_item_key", "unknown_event_name"]
+    assert values(Table(spark, f"{tmp_path}/log/quarantine").read(), "reason") == reasons[:1]
+    assert values(Table(spark, f"{tmp_path}/replica/quarantine").read(), "reason") == reasons
+
+
+def test_lines_are_tracked_when_copied_and_quarantined_when_loaded(spark, tmp_path):
+    texts = ['{"dynamodb":{"SequenceNumber":"10"}}', '{"dynamodb":{"SequenceNumber":"9"}}', "[]"]
+    lines = frame(spark, ARCHIVE_LINES, ({"line_id": n, "shard_id": "a", "raw_line": t} for n, t in enumerate(texts)))
+    archiving.copy_lines(lines, str(tmp_path))
+    archiving.load_lines(lines, str(tmp_path))
+    assert values(Table(spark, f"{tmp_path}/positions").read(), "shard_id", "last_seq_key") == [("a", key(10))]
+    assert values(Table(spark, f"{tmp_path}/quarantine").read(), "raw_line") == ["[]"]
+
+
 def test_retention_keeps_what_a_reader_still_needs(spark, tmp_path):
     shards = [("done", None, 1, 9), ("needed", "done", 10, 19), ("listed", "needed", 20, None)]
     deliveries = log(spark, *(delivery(start, name, start) for name, _, start, _ in shards))

@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 FORMAT_OPTIONS = {"parquet": {}, "text": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
-def glob_below(folder: str, pattern: str) -> str:
-    """A glob pattern below a folder whose own name is taken literally."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern
+def literally(path: str) -> str:
+    """A path escaped for the places where Spark expects a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The paths below ``folder`` that match a glob pattern, each as its parts after the folder."""
-    file_system, path = _resolve(spark, glob_below(folder, pattern))
+    file_system, path = _resolve(spark, f"{literally(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     return sorted(match.getPath().toString().split("/")[-depth:] for match in file_system.globStatus(path) or [])
 

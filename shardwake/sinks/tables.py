@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shardwake.session import concurrently
-from shardwake.sinks.files import FORMAT_OPTIONS, find, glob_below
+from shardwake.sinks.files import FORMAT_OPTIONS, find, literally
 
 
 class NumberedWrites:
@@ -65,7 +65,7 @@ class NumberedWrites:
         return self._load(found.values())
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+        folders = [literally(folder) for folder in folders]
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.spark.read.load(folders, self._format, self._schema, **FORMAT_OPTIONS[self._format])
@@ -96,7 +96,7 @@ class Journal(NumberedWrites):
     def stream(self) -> DataFrame:
         """The rows of all writes, past and future, as a stream. It needs a schema or a first write."""
         schema = self._schema or self.read().schema
-        folders = glob_below(self.path, "*/*")
+        folders = f"{literally(self.path)}/*/*"
         return self.spark.readStream.load(folders, self._format, schema, **FORMAT_OPTIONS[self._format])
 
 

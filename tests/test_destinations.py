@@ -16,7 +16,7 @@ from tests.support.rows import STREAM, at, delivery, descriptions, frame, key, l
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/a table")
+    table = Table(spark, f"{tmp_path}/a [table]")
     with pytest.raises(FileNotFoundError):
         table.read()
     table.write(spark.range(2))

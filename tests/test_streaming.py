@@ -74,6 +74,17 @@ def test_a_restart_neither_loses_nor_repeats_a_record(spark, feed, tmp_path):
     ]
 
 
+def test_a_batch_that_has_to_be_computed_again_gives_the_same_records(spark, feed):
+    class Forgetful(LogCopier):
+        """Loses its cached batch, as it would with the executors that held it."""
+
+        def process(self, rows, batch_id):
+            self.records.write(rows.unpersist(blocking=True).select("*"), batch_id)
+
+    job = feed(Forgetful, [log(spark, delivery(1, "a", 5)), log(spark, delivery(2, "a", 5), delivery(3, "a", 6))])
+    assert values(job.records.read(), "delivery_id") == [1, 3]
+
+
 def test_a_running_reader_picks_up_new_shards_until_it_is_stopped(spark, tmp_path):
     landing = LandingFolder(spark, f"{tmp_path}/landing")
     landing.land(log(spark, delivery(1, "a", 5)))

@@ -34,6 +34,7 @@ def shard_tips(deliveries: DataFrame, readers: DataFrame) -> DataFrame:
     starts = readers.where(is_kind(LATEST)).select("reader_id", "stream_arn", "started_at")
     was_landing = F.col("started_at") < F.col("last_at")
     pairs = spans.join(starts, "stream_arn").where(F.col("first_at") <= F.col("started_at"))
+    # An empty floor keeps all rows of a shard, and a null one keeps none.
     begun = Sized(pairs.withColumn("floor_key", F.when(was_landing, "")))
     landings = narrow_down(landings, begun)
 

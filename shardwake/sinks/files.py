@@ -1,4 +1,4 @@
-"""File formats, and the two file system calls that Spark's readers and writers do not offer."""
+"""File formats, and the file system calls that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
@@ -32,6 +32,18 @@ def create_text_file(spark: SparkSession, location: str, text: str) -> None:
         output.close()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path, as Spark understands it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -86,7 +86,7 @@ def learn_decision_list(
         is_precise = all(part.any() and bad[part].mean() >= min_precision for part in (covered, covered & held_out))
         if bad[covered].sum() < min_support or not is_precise:
             break
-        rules.append(rule)
+        rules.append(_tightest(rule))
         examples, bad = examples[~covered], bad[~covered]
     return DecisionList(tuple(rules))
 
@@ -95,6 +95,11 @@ def _covers(rule: Rule, features: Column | np.ndarray) -> Column | np.ndarray:
     return reduce(and_, (condition.holds(features) for condition in rule))
 
 
+def _tightest(rule: Rule) -> Rule:
+    """The rule without the conditions that a later one on the same feature and side implies."""
+    return tuple({(condition.feature, condition.above): condition for condition in rule}.values())
+
+
 def _grow(examples: np.ndarray, bad: np.ndarray, max_conditions: int) -> Rule:
     """Add the most informative condition until only rejected rows are covered."""
     rule: Rule = ()

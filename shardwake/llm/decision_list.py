@@ -81,7 +81,7 @@ def learn_decision_list(
         grown = _grow(examples[~held_out], bad[~held_out], max_conditions)
         if not grown:
             break
-        rule = _prune(grown, examples[held_out], bad[held_out])
+        rule = _prune(grown, examples[held_out], bad[held_out], min_precision)
         covered = _covers(rule, examples)
         is_precise = all(part.any() and bad[part].mean() >= min_precision for part in (covered, covered & held_out))
         if bad[covered].sum() < min_support or not is_precise:
@@ -127,11 +127,11 @@ def _best_split(examples: np.ndarray, bad: np.ndarray, name: str, above: bool) -
     return float(gains.max()), Condition(name, above, float(values[cut : cut + 2].mean()))
 
 
-def _prune(rule: Rule, examples: np.ndarray, bad: np.ndarray) -> Rule:
-    """The shortest prefix of the rule with the best Laplace-corrected precision."""
+def _prune(rule: Rule, examples: np.ndarray, bad: np.ndarray, min_precision: float) -> Rule:
+    """The shortest best prefix. A condition goes if the rows that it excludes are rejected often enough too."""
 
-    def precision(prefix: Rule) -> float:
+    def worth(prefix: Rule) -> float:
         covered = _covers(prefix, examples)
-        return (bad[covered].sum() + 1) / (covered.sum() + 2)
+        return bad[covered].sum() - min_precision * covered.sum()
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=precision)
+    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shardwake.llm.arrays import BATCH_BYTES, binary_array, bound_batches, flatten, offsets_of, ranges, text_slices
+from shardwake.llm.corpus import once
 from shardwake.llm.piece_trie import PieceTrie
 
 WHITESPACE_MARKER = "▁"
@@ -127,7 +128,7 @@ def encode_texts(docs: DataFrame, model: UnigramModel, source: str = "text", tar
         return pa.concat_arrays([model.encode(texts[part]) for part in text_slices(texts, BATCH_BYTES)])
 
     bound_batches(docs.sparkSession)
-    return docs.withColumn(target, encode(F.col(source).cast("string")))
+    return docs.withColumn(target, once(encode(F.col(source).cast("string"))))
 
 
 def decode_ids(docs: DataFrame, model: UnigramModel, source: str = "token_ids", target: str = "text") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from shardwake.session import lookup_side
 from shardwake.sinks.files import stored_bytes
 
+WIDE_HASH = ["hash_high", "hash_low"]
+
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -61,6 +63,11 @@ def join_by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return docs.withColumn(key, document_key()).join(side, key, how).drop(key)
 
 
+def wide_hash(*content: Column) -> Column:
+    """A 128-bit hash as a struct with the fields ``WIDE_HASH``. Among 10^12 values, 64 bits would collide."""
+    return F.struct(*(F.xxhash64(F.lit(name), *content).alias(name) for name in WIDE_HASH))
+
+
 def once(value: Column) -> Column:
     """A costly value as a column of its own, which later filters and projections read instead of recomputing."""
     return F.explode(F.array(value))

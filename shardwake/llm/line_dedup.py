@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
-from shardwake.llm.corpus import join_by_key, keyed_texts
+from shardwake.llm.corpus import WIDE_HASH, join_by_key, keyed_texts, wide_hash
 from shardwake.llm.spans import gaps, merge_spans, or_no_spans, span
-from shardwake.session import materialize
-
-_WINDOW_HASH = ["hash_high", "hash_low"]
+from shardwake.session import lookup_side, materialize
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column: str = "removed_lines") -> DataFrame:
@@ -27,15 +25,16 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-    windows = materialize(keyed_texts(docs).select("key", F.inline(_windows(F.col("text"), window_lines))))
+    windows = keyed_texts(docs).select("key", F.inline(_windows(F.col("text"), window_lines)))
+    windows = materialize(windows.select("key", "start", "end", "hash.*"))
     place = F.struct("key", "start")
     repeated = (
-        windows.groupBy(*_WINDOW_HASH)
+        windows.groupBy(*WIDE_HASH)
         .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
     removals = (
-        windows.join(repeated, _WINDOW_HASH)
+        windows.join(lookup_side(repeated), WIDE_HASH)
         .where(place != F.col("first"))
         .groupBy("key")
         .agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias(spans_column))
@@ -47,12 +46,11 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
 
 
 def _windows(text: Column, size: int) -> Column:
-    """Each window's lines as a span, and a 128-bit hash: among 10^12 windows, 64 bits would collide."""
+    """Each window's lines as ``start`` and ``end``, and the ``hash`` of their content."""
 
     def window(lines: Column, numbers: list[Column]) -> Column:
-        content = [lines[number] for number in numbers]
-        hashes = (F.xxhash64(F.lit(name), *content).alias(name) for name in _WINDOW_HASH)
-        return F.struct(numbers[0].alias("start"), (numbers[-1] + 1).alias("end"), *hashes)
+        content = wide_hash(*(lines[number] for number in numbers))
+        return F.struct(numbers[0].alias("start"), (numbers[-1] + 1).alias("end"), content.alias("hash"))
 
     def slide(lines: Column, filled: Column) -> Column:
         starts = F.slice(filled, 1, F.greatest(F.size(filled) - size + 1, F.lit(0)))

@@ -142,8 +142,12 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int, folder: str) -> Da
         .withColumn("record", F.md5(F.concat_ws(" ", F.lit(folder), "page_id", F.hex("content"))))
     )
     large = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("content", "page_id", "record"))
-    responses = large.groupBy("content").agg(F.max(F.struct("page_id", "record"))["record"].alias("response"))
-    revisits = large.join(responses, "content").where(F.col("record") != F.col("response"))
+    responses = (
+        large.groupBy("content")
+        .agg(F.max(F.struct("page_id", "record"))["record"].alias("response"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    revisits = large.join(lookup_side(responses), "content").where(F.col("record") != F.col("response"))
     return rows.join(lookup_side(revisits.select("record", "response").distinct()), "record", "left").drop("content")
 
 

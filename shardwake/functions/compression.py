@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BATCH_CHARACTERS = 16 << 20
+
 
 def inflate_text(base64_payload: Column) -> Column:
     """The UTF-8 text in an RFC 1950 stream, null if the bytes do not begin with an intact one."""
     return F.arrow_udf(_inflate_all, "string")(F.unbase64(base64_payload))
 
 
-def _inflate_all(values: pa.Array) -> pa.Array:
-    return pa.array([_inflate(value) if value else None for value in values.to_pylist()], pa.string())
+def _inflate_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Text may be a thousand times its compressed size, so it is handed over as soon as there is enough of it."""
+    for batch in batches:
+        texts, size = [], 0
+        for value in batch.to_pylist():
+            texts.append(_inflate(value) if value else None)
+            size += len(texts[-1] or "")
+            if size >= _BATCH_CHARACTERS:
+                yield pa.array(texts, pa.string())
+                texts, size = [], 0
+        if texts:
+            yield pa.array(texts, pa.string())
 
 
 def _inflate(value: bytes) -> str | None:

@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable
+from contextlib import suppress
 from decimal import Decimal
 from json.encoder import encode_basestring as quoted
 from typing import Any
@@ -28,6 +29,7 @@ _NUMBER = re.compile(NUMBER_PATTERN)
 _BASE64 = re.compile(BASE64_PATTERN)
 # Matches an escaped backslash or surrogate pair (group 1), or half a pair, which UTF-8 cannot hold.
 _SURROGATE = re.compile(r"(\\\\|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F])|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])')
 
 _FINGERPRINTS = pa.list_(pa.struct({"attribute": pa.string(), "tag": pa.string(), "fingerprint": pa.binary()}))
 _LEAVES = pa.list_(
@@ -73,12 +75,12 @@ def _per_image(image: Column, answer: Callable[[dict], Any], result_type: pa.Dat
         raise ValueError(f"{constant} is not JSON")
 
     def each_image(texts: pa.Array) -> pa.Array:
-        parse = json.JSONDecoder(parse_constant=refuse, parse_int=float).decode
+        decode = json.JSONDecoder(parse_constant=refuse, parse_int=float).decode
 
         def one(text: str) -> Any:
             try:
-                item = parse(_SURROGATE.sub(lambda found: found[1] or "?", text) if "\\u" in text else text)
-            except (ValueError, RecursionError):
+                item = _parse(_SURROGATE.sub(lambda found: found[1] or "?", text) if "\\u" in text else text, decode)
+            except ValueError:
                 return None
             return answer(item) if isinstance(item, dict) else None
 
@@ -87,6 +89,36 @@ def _per_image(image: Column, answer: Callable[[dict], Any], result_type: pa.Dat
     return F.arrow_udf(each_image, from_arrow_type(result_type))(image)
 
 
+def _parse(text: str, decode: Callable[[str], Any]) -> Any:
+    """``decode`` for any depth. Where it runs out of stack, each object and array is decoded alone, innermost first."""
+    with suppress(RecursionError):
+        return decode(text)
+
+    def close(parts: list[str], inner: list[Any]) -> Any:
+        value = decode("".join(parts))
+        places = value if isinstance(value, dict) else range(len(value))
+        for place, member in zip([place for place in places if value[place] == []], inner, strict=True):
+            value[place] = member
+        return value
+
+    # Per open bracket: its text so far, with [] for each closed one inside it, and the values of those.
+    unclosed, done = [(["["], [])], 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        if found[1]:
+            unclosed[-1][0].append(text[done : found.start()] + "[]")
+            unclosed.append(([], []))
+            done = found.start()
+        elif found[2]:
+            parts, inner = unclosed.pop()
+            if not unclosed:
+                raise ValueError("a bracket closes nothing")
+            unclosed[-1][1].append(close([*parts, text[done : found.end()]], inner))
+            done = found.end()
+    [(parts, inner)] = unclosed
+    [value] = close([*parts, text[done:], "]"], inner)
+    return value
+
+
 def _fits(tag: str, payload: Any) -> bool:
     match tag:
         case "S":

@@ -27,8 +27,8 @@ _PLAIN_KEYS = rf"\A\{{{_PLAIN_ATTRIBUTE}(?:,{_PLAIN_ATTRIBUTE})?\}}\z"
 
 def image_values(image: Column) -> Column:
     """An image as members whose values are tagged values; null if it is not a JSON object."""
-    # One pass reads both levels unless some attribute is not an object; only then is each read alone.
-    return F.coalesce(strict_json.document(image, "map<string,string>"), _values_of(strict_json.document(image)))
+    # One pass reads both levels unless some attribute is odd; only then is each read alone.
+    return F.coalesce(strict_json.plain_document(image, "map<string,string>"), _values_of(strict_json.document(image)))
 
 
 def map_members(payload: Column) -> Column:
@@ -38,7 +38,7 @@ def map_members(payload: Column) -> Column:
 
 def list_members(payload: Column) -> Column:
     """The payload of an ``L`` as an array of tagged values."""
-    return F.transform(strict_json.as_array(payload), strict_json.as_object)
+    return F.transform(strict_json.as_array(payload), lambda element: strict_json.as_object(element))
 
 
 def attribute_count(image: Column) -> Column:
@@ -79,7 +79,7 @@ def payload_fits(tag: str, payload: Column) -> Column:
             return strict_json.is_array(payload)
         case "M":
             return strict_json.is_object(payload)
-    return F.forall(strict_json.as_array(payload), lambda member: payload_fits(SET_TAGS[tag], member))
+    return F.forall(strict_json.as_flat_array(payload), lambda member: payload_fits(SET_TAGS[tag], member))
 
 
 def is_good(tag: Column, payload: Column, among: tuple[str, ...] = ()) -> Column:
@@ -97,7 +97,7 @@ def good_text(tag: str, payload: Column) -> Column:
 
 def set_members(tag: str, payload: Column) -> Column:
     """The distinct members of a good set in ascending order: strings, plain numbers, or bytes in hex."""
-    texts = F.transform(strict_json.as_array(payload), strict_json.unmarked)
+    texts = F.transform(strict_json.as_flat_array(payload), strict_json.unmarked)
     if tag == "NS":
         spelled = F.transform(texts, lambda text: let(numbers.parse_number(text), numbers.plain_text))
         keyed = F.transform(
@@ -125,7 +125,7 @@ def key_values(key_attrs: Column) -> Column:
         complete = (F.size(entries) > 0) & F.forall(entries, lambda entry: entry["text"].isNotNull())
         return F.when(complete, F.map_from_entries(F.sort_array(entries)))
 
-    return let(F.transform(F.map_entries(strict_json.document(key_attrs, "map<string,string>")), decode), usable)
+    return let(F.transform(F.map_entries(image_values(key_attrs)), decode), usable)
 
 
 def join_key_values(keys: Column) -> Column:

@@ -93,7 +93,8 @@ def _convert(payload: Column, target: T.DataType, converters: Converters) -> Col
         case T.IntegralType():
             return _convert(payload, T.DecimalType(19, 0), converters).try_cast(target)
         case T.ArrayType(containsNull=False):
-            members = F.transform(strict_json.as_array(payload), lambda one: _convert(one, target.elementType, {}))
+            elements = strict_json.as_flat_array(payload)
+            members = F.transform(elements, lambda one: _convert(one, target.elementType, {}))
             return let(members, lambda each: F.when(F.forall(each, F.isnotnull), F.sort_array(F.array_distinct(each))))
         case T.ArrayType():
             return F.transform(tagged.list_members(payload), lambda one: _decode(one, target.elementType, converters))

@@ -1,7 +1,7 @@
 """Records as the service writes them to JSON-lines archives.
 
 The functions take rows with a ``raw_line``. A member that is missing, null, out of range or of the
-wrong JSON type gives null and spares the others.
+wrong JSON type gives null and spares the others. Images keep every digit of their numbers.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ OK = "ok"
 
 def track_lines(lines: DataFrame) -> DataFrame:
     """Add only each line's ``seq_key``, null if it has no valid number."""
-    return _open(lines).select(*lines.columns, seq_key(_record_columns()["sequence_number"]).alias("seq_key"))
+    number = strict_json.as_string(_from_payload("sequence_number"))
+    return _open(lines, exact=False).select(*lines.columns, seq_key(number).alias("seq_key"))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -61,9 +62,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return _open(lines).withColumns(columns).select(*lines.columns, *columns, verdict.alias("verdict"))
 
 
-def _open(lines: DataFrame) -> DataFrame:
-    opened = lines.withColumn("_envelope", strict_json.document(F.col("raw_line")))
-    return opened.withColumn("_payload", strict_json.as_object(strict_json.member(F.col("_envelope"), PAYLOAD_MEMBER)))
+def _open(lines: DataFrame, exact: bool = True) -> DataFrame:
+    opened = lines.withColumn("_envelope", strict_json.document(F.col("raw_line"), exact))
+    payload = strict_json.member(F.col("_envelope"), PAYLOAD_MEMBER)
+    return opened.withColumn("_payload", strict_json.as_object(payload, exact))
 
 
 def _from_payload(column: str) -> Column:

@@ -1,5 +1,6 @@
 import base64
 import json
+import zlib
 from decimal import Decimal
 from fractions import Fraction
 
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwake.functions import nested, numbers, tagged
+from shardwake.functions.compression import inflate_text
 from shardwake.functions.typed import ANY, decode_image, set_of
 from shardwake.jobs.exporting import write_plain_items, write_typed_items
 from shardwake.operators.attributes import convert_attributes, typed_items, with_new_image
+from shardwake.operators.envelopes import judge_lines, track_lines
 from shardwake.operators.inference import item_schema, profile_attributes
 from shardwake.operators.records import distinct_records
-from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
+from shardwake.queries.item_schemas import STATUS_AND_AMOUNT, USUAL_ITEM
 from shardwake.sinks.tables import Table
+from shardwake.sources.schemas import ARCHIVE_LINES
 from tests.support import values as slow
+from tests.support.hostile import CORRUPTIONS
 from tests.support.rows import STREAM, delivery, frame, image, key, log, values
 
 FEW_LARGE_EXAMPLES = settings(
@@ -149,13 +154,57 @@ def test_tags_without_a_converter_keep_their_default(spark):
     ]
 
 
-def test_long_and_deep_images_are_read_whole(spark):
+@pytest.mark.parametrize("depth", [450, 520, 6000])
+def test_long_and_deep_images_are_read_whole(spark, depth):
     note = 'say "é"\\ ' * 40_000
-    text = '{"deep":' + '{"L":[' * 450 + '{"N":"1"}' + "]}" * 450 + f',"status":{json.dumps({"S": note})}}}'
+    text = '{"deep":' + '{"L":[' * depth + '{"N":"1"}' + "]}" * depth + f',"status":{json.dumps({"S": note})}}}'
     assert evaluate(spark, lambda column: decode_image(column, STATUS_AND_AMOUNT)["status"], text) == [note]
-    assert evaluate(spark, lambda column: nested.leaves(column)[0]["depth"], text) == [450]
+    assert evaluate(spark, lambda column: nested.leaves(column)[0]["depth"], text) == [depth]
     [plain] = evaluate(spark, nested.plain_json, text)
-    assert plain == '{"deep":' + "[" * 450 + "1" + "]" * 450 + f',"status":{json.dumps(note, ensure_ascii=False)}}}'
+    assert plain == '{"deep":' + "[" * depth + "1" + "]" * depth + f',"status":{json.dumps(note, ensure_ascii=False)}}}'
+
+
+DEEP = '{"M":{"a":' * 6000 + '{"NULL":null}' + "}}" * 6000
+BEYOND_LIMITS = [f'"deep":{DEEP}', '"long":{"NULL":' + "7" * 1100 + "}", f'"{"n" * 60_000}":{{"S":"x"}}']
+
+
+def test_a_value_beyond_the_parser_limits_spares_its_neighbours_at_every_level(spark):
+    town = '"town":{"s":"\\"\\u00e9\\n[", "x":null}'
+    images = [
+        f' {{ {odd} ,"status":{{"S":"a"}},"ship_to":{{"M":{{{odd},{town}}}}},'
+        f'"lines":{{"L":[{{"M":{{{odd}}}}},{{}},5]}}}}\n'
+        for odd in BEYOND_LIMITS
+    ]
+
+    def summary(text):
+        item = decode_image(text, USUAL_ITEM)
+        found = [item["status"], item["ship_to"]["town"], item["lines"]["tag"], tagged.attribute_count(text)]
+        return F.struct(*found, nested.leaves(text).isNotNull())
+
+    expected = ["a", '"é\n[', ["M", None, None], 4, True]
+    assert [list(row.values()) for row in evaluate(spark, summary, *images)] == [expected] * 3
+    assert evaluate(spark, tagged.item_key, f"{{{BEYOND_LIMITS[2]}}}") == ["n" * 60_000 + "=x"]
+
+
+def test_text_beyond_the_parser_limits_is_still_held_to_strict_json(spark):
+    texts = [corrupt(f"{{{odd}}}") for odd in BEYOND_LIMITS for corrupt in CORRUPTIONS]
+    assert set(evaluate(spark, tagged.attribute_count, *texts)) == {None}
+    assert evaluate(spark, nested.leaves, *texts) == [None] * len(texts)
+
+
+def test_archived_images_keep_their_numbers_and_their_depth(spark):
+    images = ['{"a":{"NULL":[1e400,0.12345678901234567890123,-0.0]},"b":{"S":": 1.5 "}}', f'{{"deep":{DEEP}}}']
+    line = '{"dynamodb":{"SequenceNumber":"%d","NewImage":%s}}'
+    lines = [{"raw_line": line % numbered} for numbered in enumerate(images)]
+    table = frame(spark, ARCHIVE_LINES, lines)
+    assert values(judge_lines(table), "new_image", "verdict") == [(text, "ok") for text in images]
+    assert values(track_lines(table), "seq_key") == [key(0), key(1)]
+
+
+def test_inflated_text_comes_whole_however_large_a_batch_is(spark):
+    packed = base64.b64encode(zlib.compress(b"x" * 7_000_000)).decode()
+    rows = spark.range(7, numPartitions=1).select(F.length(inflate_text(F.when(F.col("id") != 3, packed))))
+    assert [row[0] for row in rows.collect()] == [7_000_000] * 3 + [None] + [7_000_000] * 3
 
 
 def test_half_a_surrogate_pair_does_not_fail_the_job(spark):

@@ -19,9 +19,10 @@ FEATURES = ["log_records", "log_hours"]
 
 
 def split_examples(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per shard of any complete poll: its features, ``did_split``, and ``known_at``, when a child first appeared.
+    """Per shard that a complete poll names: its features, ``did_split``, and ``known_at``, when a child first appeared.
 
-    Both are null for a shard without children.
+    Both are null for a shard without children. One that is named only as a parent has a label like any other, and
+    ``has_entry`` false.
     """
     entries = shard_entries(pages.join(complete_polls(pages), POLL, "left_semi"))
     links = entries.withColumnsRenamed({"shard_id": "child_id", "parent_shard_id": "shard_id"})
@@ -34,8 +35,9 @@ def split_examples(records: DataFrame, pages: DataFrame) -> DataFrame:
         F.log1p(F.count("*")).alias("log_records"),
         F.log1p(hours).alias("log_hours"),
     )
-    shards = entries.select(SHARD).distinct()
-    return shards.join(outcomes, SHARD, "left").join(traffic, SHARD, "left").fillna(0.0, FEATURES)
+    shards = entries.select(*SHARD, F.lit(True).alias("has_entry")).distinct()
+    examples = shards.join(outcomes, SHARD, "full").join(traffic, SHARD, "left")
+    return examples.fillna({"has_entry": False, **dict.fromkeys(FEATURES, 0.0)})
 
 
 def fit_split_model(examples: DataFrame, path: str) -> None:

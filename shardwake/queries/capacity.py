@@ -54,7 +54,8 @@ def shard_split_model(spark: SparkSession, data_dir: str, known_by: datetime = S
     examples = materialize(splits.split_examples(distinct_records(tables.change_records), tables.stream_descriptions))
     is_past = (F.col("known_at") < moment(known_by)).eqNullSafe(True)
     splits.fit_split_model(examples.where(is_past), model_path)
-    return splits.score_splits(examples.where(~is_past), model_path).select(*SHARD, "did_split", "split_score")
+    scored = splits.score_splits(examples.where(F.col("has_entry") & ~is_past), model_path)
+    return scored.select(*SHARD, "did_split", "split_score")
 
 
 def stream_load_forecast(spark: SparkSession, data_dir: str, origin: datetime = FORECAST_ORIGIN) -> DataFrame:

@@ -7,13 +7,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shardwake.models import load
+from shardwake.models import load, splits
 from shardwake.operators import sketches
 from shardwake.operators.records import distinct_records
 from shardwake.queries import capacity
 from shardwake.sources.tables import Tables
 from tests.support.expected import world_of
-from tests.support.rows import values
+from tests.support.rows import delivery, descriptions, log, poll, values
 from tests.support.world import grouped
 
 
@@ -89,6 +89,13 @@ def test_split_scores_rank_held_out_shards(spark, large_dir):
     assert wins / len(split) / len(unsplit) >= 0.8
 
 
+def test_a_parent_without_an_entry_of_its_own_is_trained_on(spark):
+    pages = descriptions(spark, poll(0, ("a", "trimmed", 5, None), ("b", "trimmed", 5, None)))
+    examples = splits.split_examples(distinct_records(log(spark, delivery(1, "trimmed", 1))), pages)
+    labelled = examples.dropna(subset="did_split")
+    assert values(labelled, "shard_id", "did_split", "has_entry") == [("trimmed", True, False)]
+
+
 def test_every_shard_not_trained_on_is_scored(spark, hostile_dir):
     described = world_of(hostile_dir).table("stream_descriptions")
     polls = grouped(described, lambda page: (page.stream_arn, page.observed_at))

@@ -28,7 +28,7 @@ from shardwake.operators.records import (
     with_seq_key,
 )
 from shardwake.plans.cursors import checkpoint_floor
-from shardwake.session import lookup_side
+from shardwake.session import lookup_side, materialize
 
 
 def last_changes(changes: DataFrame, key: list[str] = ITEM) -> DataFrame:
@@ -42,12 +42,26 @@ def current_items(changes: DataFrame) -> DataFrame:
 
 
 def items_at_checkpoints(changes: DataFrame, readers: DataFrame) -> DataFrame:
-    """Per valid numbered reader, the version of each item that was current just before its checkpoint."""
-    points = lookup_side(readers.select("reader_id", "stream_arn", checkpoint_floor().alias("floor_key")))
-    point = F.col("floor_key")
-    was_current = (F.col("valid_from_key") <= point) & (F.col("is_current") | (point < F.col("valid_to_key")))
-    restored = item_versions(changes).join(points, "stream_arn").where(was_current)
-    return restored.select("reader_id", "item_key", F.col("valid_from_key").alias("seq_key"), "image")
+    """Per valid numbered reader, the version of each item that was current just before its checkpoint.
+
+    The checkpoints cut each stream into periods, and only an item's last change in a period can be restored. It is
+    joined by number to exactly the checkpoints that see it, so the work follows the size of the result.
+    """
+    # A checkpoint sorts just above its floor, and so after a change with that very key.
+    points = readers.select("reader_id", "stream_arn", F.concat(checkpoint_floor(), F.lit("!")).alias("seq_key"))
+    slim = changes.select(*ITEM, *CHANGE_ORDER, "event_name", "new_image")
+    both, is_point = materialize(slim.unionByName(points, allowMissingColumns=True)), F.col("reader_id").isNotNull()
+    count = is_point.cast("int")
+    placed = materialize(
+        scan(both, ["stream_arn"], ["seq_key", "reader_id"], period=sum_before(count), n_ahead=sum_after(count))
+    )
+    candidates = placed.where(~is_point & (F.col("n_ahead") > 0)).drop("reader_id")
+    last = last_per_key(candidates, [*ITEM, "period"], F.struct(*CHANGE_ORDER))
+    versions = scan(last, ITEM, ["period"], successor=following("period")).where(~is_removal())
+    end = F.coalesce("successor.period", F.col("period") + F.col("n_ahead"))
+    seen = versions.withColumn("period", F.explode(F.sequence("period", end - 1)))
+    numbered = lookup_side(placed.where(is_point).select("stream_arn", "period", "reader_id"))
+    return seen.join(numbered, ["stream_arn", "period"]).select("reader_id", "item_key", "seq_key", _image_after())
 
 
 def period_backups(changes: DataFrame, hours: int) -> DataFrame:

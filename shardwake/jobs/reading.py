@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,21 @@ from shardwake.operators.attributes import with_new_image
 from shardwake.operators.descriptions import current_polls, listed_shards
 from shardwake.operators.parsers import Parser, plain_parser
 from shardwake.operators.records import RECORD, first_per_key, invalid_deliveries, shard_positions
-from shardwake.plans.checkpoints import LATEST, Checkpoint, is_kind, rejected_readers, single_reader, valid_readers
+from shardwake.plans.checkpoints import (
+    KINDS,
+    LATEST,
+    UNKNOWN_STREAM,
+    Checkpoint,
+    is_kind,
+    rejected_readers,
+    single_reader,
+    valid_readers,
+)
 from shardwake.plans.cursors import CURSOR, open_cursors, shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD, STREAM, needed_shards
-from shardwake.session import concurrently, lookup_side
+from shardwake.session import concurrently, lookup_side, materialize
 from shardwake.sinks.tables import publish, publish_all
-from shardwake.statuses import EXHAUSTED
+from shardwake.statuses import BEFORE_START, EXHAUSTED
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +45,10 @@ class UndecodableRecordError(ValueError):
         self.stream_arn, self.shard_id, self.seq_key = stream_arn, shard_id, seq_key
 
 
+class UnknownStreamError(LookupError):
+    """No complete poll describes the stream."""
+
+
 @dataclass(frozen=True)
 class ReadResult:
     """The tables that a read has written."""
@@ -71,14 +84,14 @@ def read_once(
     """Give every valid reader the records that its checkpoint admits, numbered parents first.
 
     All readers share one pass over the log. Invalid readers and deliveries without a valid number are
-    set aside and stop nothing.
+    set aside and stop nothing. A reader whose stream is not described reports ``before-start``.
     """
     rejected = publish(rejected_readers(readers), f"{destination}/rejected_readers")
     valid = valid_readers(readers)
 
     def deliver() -> DataFrame:
         cursors = plan_read(deliveries, pages, valid, scope).select(*CURSOR, "depth")
-        numbered = delivery.number_deliveries(delivery.fetch(deliveries, cursors, parser))
+        numbered = delivery.fetch(deliveries, cursors, parser, delivery.number_deliveries)
         return publish(numbered, f"{destination}/records")
 
     records, quarantine = concurrently(
@@ -103,11 +116,17 @@ def read_stream(
     scope: str = STREAM,
     parser: Parser = plain_parser,
 ) -> ReadResult | None:
-    """``read_once`` for one stream and checkpoint. With ``on_error``, a failure goes there and gives None."""
+    """``read_once`` for one stream and checkpoint, for which a stream that is not described is a failure.
+
+    With ``on_error``, a failure goes there and gives None.
+    """
     deliveries, pages = (table.where(F.col("stream_arn") == stream_arn) for table in (deliveries, pages))
     try:
         reader = single_reader(deliveries.sparkSession, stream_arn, checkpoint)
-        return read_once(deliveries, pages, reader, destination, scope=scope, parser=parser)
+        result = read_once(deliveries, pages, reader, destination, scope=scope, parser=parser)
+        if result.statuses.first().status == BEFORE_START:
+            raise UnknownStreamError(f"no complete poll describes {stream_arn}")
+        return result
     except Exception as error:
         if on_error is None:
             raise
@@ -133,17 +152,26 @@ def read_since_start(deliveries: DataFrame, readers: DataFrame, destination: str
 
 
 def read_image_batches(
-    deliveries: DataFrame, pages: DataFrame, readers: DataFrame, destination: str, schema: StructType, size: int = 10
+    deliveries: DataFrame,
+    pages: DataFrame,
+    readers: DataFrame,
+    destination: str,
+    schema: StructType,
+    size: int = 10,
+    kinds: Sequence[str] = KINDS,
 ) -> DataFrame:
-    """Write each valid reader's new images, decoded under ``schema``, in consecutive batches of ``size``."""
+    """Write new images, decoded under ``schema``, in consecutive batches of ``size`` for the readers of some kinds.
+
+    Invalid readers are reported, whatever their kind.
+    """
 
     def new_items(records: DataFrame) -> DataFrame:
         image = F.col("new_image")
         return with_new_image(records).select(*RECORD, image, decode_image(image, schema).alias("item"))
 
     publish(rejected_readers(readers), f"{destination}/rejected_readers")
-    cursors = plan_read(deliveries, pages, valid_readers(readers)).select(*CURSOR, "depth")
-    numbered = delivery.number_deliveries(delivery.fetch(deliveries, cursors, new_items))
+    cursors = plan_read(deliveries, pages, valid_readers(readers, *kinds)).select(*CURSOR, "depth")
+    numbered = delivery.fetch(deliveries, cursors, new_items, delivery.number_deliveries)
     batches = delivery.batch_deliveries(numbered, size, ["seq_key", "new_image", "item"])
     return publish(batches, f"{destination}/batches")
 
@@ -153,7 +181,7 @@ def read_until_error(deliveries: DataFrame, pages: DataFrame, destination: str,
 
     ``on_error`` is called once for each stream that failed, after the records have been written.
     """
-    records = delivery.fetch(deliveries, delivery.retained_shards(pages))
+    records = materialize(delivery.fetch(deliveries, delivery.retained_shards(pages)))
     stops = publish(delivery.first_undecodable(records), f"{destination}/stops")
     place = F.struct(*delivery.DELIVERY_ORDER)
     before_stop = records.join(stops, "stream_arn", "left").where(F.col("stop").isNull() | (place < F.col("stop")))
@@ -180,11 +208,14 @@ def _final_statuses(readers: DataFrame, pages: DataFrame, records: DataFrame) ->
         F.count("*").alias("n_records"), F.max_by("seq_key", "delivery_no").alias("last_seq_key")
     )
     warning = F.when(F.col("checkpoint_key") < F.col("horizon_key"), "the checkpoint is older than every listed shard")
-    finished = readers.join(horizons, "stream_arn", "left").join(totals, "reader_id", "left")
+    streams = current_polls(pages).join(horizons, "stream_arn", "left")
+    finished = readers.join(streams, "stream_arn", "left").join(totals, "reader_id", "left")
+    is_unknown = F.col("observed_at").isNull()
     return finished.select(
         "reader_id",
         "stream_arn",
-        F.lit(EXHAUSTED).alias("status"),
+        F.when(is_unknown, BEFORE_START).otherwise(EXHAUSTED).alias("status"),
+        F.when(is_unknown, UNKNOWN_STREAM).alias("error_text"),
         F.coalesce("n_records", F.lit(0)).alias("n_records"),
         "last_seq_key",
         warning.alias("warning"),

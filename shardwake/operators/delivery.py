@@ -6,6 +6,8 @@ parents first, and each shard's records by ``seq_key``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shardwake.operators.lineage import READ_ORDER, number_parents_first, readab
 from shardwake.operators.ordered import number_rows
 from shardwake.operators.parsers import Parser, apply_parser, raw_parser
 from shardwake.operators.records import RECORD, SHARD, distinct_records, first_per_key, valid_deliveries
-from shardwake.session import Sized
+from shardwake.session import Sized, materialize
 
 DELIVERY_ORDER = [*READ_ORDER, "seq_key"]
 
@@ -27,26 +29,47 @@ def retained_shards(pages: DataFrame) -> DataFrame:
 
 
 def narrow_down(rows: DataFrame, wanted: Sized) -> DataFrame:
-    """Drop the rows of the log that lie above no ``floor_key`` of their shard in ``wanted``, if that is cheap.
+    """Drop, at the scan, rows of the log that lie above no ``floor_key`` in ``wanted``. This only saves work.
 
-    It is when ``wanted`` can be broadcast, so that they go at the scan, before any shuffle. Otherwise all stay.
+    It goes by the finest floors that can be broadcast: all of them, the lowest per shard, or the lowest per stream.
     """
-    if not wanted.is_small:
-        return rows
-    floors = wanted.join_side().select(*SHARD, "floor_key").toDF("_stream", "_shard", "_floor")
-    same_shard = (F.col("stream_arn") == F.col("_stream")) & (F.col("shard_id") == F.col("_shard"))
-    return rows.join(floors, same_shard & (F.col("seq_key") > F.col("_floor")), "left_semi")
-
-
-def fetch(deliveries: DataFrame, wanted: DataFrame, parser: Parser = raw_parser) -> DataFrame:
+    if wanted.is_small:
+        return _above(rows, wanted, SHARD)
+    for scope in (SHARD, ["stream_arn"]):
+        wanted = Sized(_lowest_floors(wanted.rows, scope))
+        if wanted.is_small:
+            return _above(rows, wanted, scope)
+    return rows
+
+
+def fetch(
+    deliveries: DataFrame,
+    wanted: DataFrame,
+    parser: Parser = raw_parser,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """For each row of ``wanted``, the parsed records of its shard, above its ``floor_key`` if it has one.
 
-    A record is parsed once, however many readers get it.
+    The parser gets exactly the records that somebody wants, one row for each. ``arrange`` may add columns, such as
+    numbers, to the pairs of a wanted row and a record's key. Keys and images join those pairs only afterwards. They are
+    shuffled by record alone, twice at most, and never by shard or once per reader.
     """
     sized = Sized(wanted if "floor_key" in wanted.columns else wanted.withColumn("floor_key", F.lit("")))
-    records = first_per_key(narrow_down(valid_deliveries(deliveries), sized), RECORD, "delivery_id")
-    offered = apply_parser(records, parser).join(sized.join_side(), SHARD)
-    return offered.where(F.col("seq_key") > F.col("floor_key")).drop("floor_key")
+    candidates = narrow_down(_above_all_floors(deliveries, sized), sized)
+
+    def owed(records: DataFrame) -> DataFrame:
+        return records.join(sized.join_side(), SHARD).where(F.col("seq_key") > F.col("floor_key")).drop("floor_key")
+
+    if arrange is None and sized.is_small:
+        return owed(apply_parser(first_per_key(candidates, RECORD, "delivery_id"), parser))
+    records = first_per_key(candidates, RECORD, "delivery_id", partitioned_by_key=True)
+    if not sized.is_small:
+        keys = _above(candidates.select(RECORD), Sized(_lowest_floors(sized.rows, SHARD)), SHARD)
+        records = records.join(materialize(keys), RECORD, "left_semi")
+    parsed = apply_parser(records, parser)
+    # Spark prunes this second use of the records to the columns by which the parser drops any.
+    pairs = owed(materialize(parsed.select(RECORD).distinct()))
+    return parsed.join(pairs if arrange is None else arrange(pairs), RECORD)
 
 
 def number_records(records: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
@@ -98,11 +121,32 @@ def batch_deliveries(numbered: DataFrame, size: int, columns: list[str]) -> Data
     return numbered.groupBy("reader_id", _chunk("delivery_no", size).alias("batch_no")).agg(in_order.alias("batch"))
 
 
-def first_undecodable(records: DataFrame) -> DataFrame:
-    """Per stream, ``stop``: the depth, shard and key of its first record with keys or an image that is not sound."""
+def undecodable_records(records: DataFrame) -> DataFrame:
+    """The records with keys or an image that is not sound."""
     texts = [F.col(name) for name in ("key_attrs", "new_image", "old_image")]
-    is_undecodable = F.greatest(*(text.isNotNull() & ~nested.is_sound(text) for text in texts))
-    return records.where(is_undecodable).groupBy("stream_arn").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("stop"))
+    return records.where(F.greatest(*(text.isNotNull() & ~nested.is_sound(text) for text in texts)))
+
+
+def first_undecodable(records: DataFrame) -> DataFrame:
+    """Per stream, ``stop``: the depth, shard and key of its first undecodable record."""
+    return undecodable_records(records).groupBy("stream_arn").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("stop"))
+
+
+def _lowest_floors(cursors: DataFrame, scope: list[str]) -> DataFrame:
+    return cursors.groupBy(scope).agg(F.min("floor_key").alias("floor_key"))
+
+
+def _above(rows: DataFrame, floors: Sized, scope: list[str]) -> DataFrame:
+    side = floors.join_side().select(*(F.col(name).alias(f"_{name}") for name in (*scope, "floor_key")))
+    same_scope = [F.col(name) == F.col(f"_{name}") for name in scope]
+    return rows.join(side, [*same_scope, F.col("seq_key") > F.col("_floor_key")], "left_semi")
+
+
+def _above_all_floors(deliveries: DataFrame, wanted: Sized) -> DataFrame:
+    """The valid deliveries. An archive stores their keys, so its scan can skip what lies below every floor."""
+    if "seq_key" not in deliveries.columns:
+        return valid_deliveries(deliveries)
+    return deliveries.where(F.col("seq_key") > (wanted.rows.agg(F.min("floor_key")).first()[0] or ""))
 
 
 def _chunk(position: str, size: int) -> Column:

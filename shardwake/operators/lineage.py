@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.operators.chains import climb, walk
-from shardwake.operators.ordered import number_rows
+from shardwake.operators.ordered import following, max_before, number_rows, previous, scan
 from shardwake.operators.records import SHARD
+from shardwake.session import concurrently, materialize
 
 READ_ORDER = ["depth", "shard_id"]
+SUBTREE = ["entered", "left"]
 
 
 def link_shards(shards: DataFrame) -> DataFrame:
@@ -40,6 +42,23 @@ def with_depth(shards: DataFrame, inherit: Column | None = None, within: str = "
     return climb(shards, within, "shard_id", "parent_shard_id", inherit)
 
 
+def with_subtrees(shards: DataFrame) -> DataFrame:
+    """The readable shards with their ``depth``, and where a tour of the tree ``entered`` and ``left`` them.
+
+    A shard lies below another exactly if it was entered between the other's two places. Each stream's tree is thus
+    resolved once, and any number of readers can ask about descent by comparing.
+    """
+    shards = materialize(shards)
+    tree, tours = concurrently(shards.sparkSession, lambda: with_depth(shards), lambda: _tours(shards))
+    return readable(tree).join(tours, SHARD)
+
+
+def with_marked_ancestor(shards: DataFrame, group: list[str], is_marked: Column, name: str) -> DataFrame:
+    """Add ``name`` to rows of ``with_subtrees``: whether a marked row of the same group lies above."""
+    scanned = scan(shards, group, ["entered"], **{name: max_before(F.when(is_marked, F.col("left")))})
+    return scanned.withColumn(name, (F.col(name) > F.col("entered")).eqNullSafe(True))
+
+
 def readable(tree: DataFrame) -> DataFrame:
     """The shards of ``with_depth`` that have a depth."""
     return tree.where(F.col("depth").isNotNull())
@@ -87,6 +106,34 @@ def ancestors(tree: DataFrame) -> DataFrame:
     )
 
 
+def _tours(shards: DataFrame) -> DataFrame:
+    """Euler tours. Each step knows the one before it from its family alone, and ``climb`` counts them.
+
+    A family is a shard followed by its children. Roots with the same parent, which is not listed, share a tour.
+    """
+
+    def step(kind: str, shard: str | Column) -> Column:
+        return F.concat(F.lit(kind), shard)
+
+    def link(shard: str, kind: str, before: Column) -> Column:
+        return F.struct(F.col(shard).alias("shard_id"), step(kind, shard).alias("step"), before.alias("before"))
+
+    heads = shards.select("stream_arn", F.col("shard_id").alias("family"), F.lit(None).cast("string").alias("child"))
+    members = heads.union(shards.select("stream_arn", "parent_shard_id", "shard_id"))
+    families = scan(members, ["stream_arn", "family"], ["child"], elder=previous("child"), younger=following("child"))
+
+    def last_step_of(member: str) -> Column:
+        return F.coalesce(step("<", member), step(">", "family"))
+
+    entering = link("child", ">", F.when(F.isnotnull("elder"), last_step_of("elder.child")))
+    leaving = F.when(F.isnull("younger"), link("family", "<", last_step_of("child")))
+    steps = families.select("stream_arn", F.inline(F.array(entering, leaving))).dropna(subset="step")
+    opening = F.when(F.col("before").isNull(), F.md5("step"))
+    counted = climb(steps, "stream_arn", "step", "before", inherit=opening)
+    place = F.concat(F.coalesce("inherited", opening), F.lpad(F.hex("depth"), 8, "0"))
+    return counted.groupBy(SHARD).agg(F.min(place).alias("entered"), F.max(place).alias("left"))
+
+
 def _paths_to_root(tree: DataFrame) -> DataFrame:
     shard = F.struct(*SHARD).alias("node")
     parent = F.struct("stream_arn", F.col("parent_shard_id").alias("shard_id")).alias("next")

@@ -23,10 +23,15 @@ CHANGE_ORDER = ["seq_key", "shard_id"]
 INSERT, MODIFY, REMOVE = EVENT_NAMES = ("INSERT", "MODIFY", "REMOVE")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
-    """The row with the lowest ``order`` of each key, with optional aggregates over all of the key's rows."""
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Column | str, *, partitioned_by_key: bool = False, **totals: Column
+) -> DataFrame:
+    """The row with the lowest ``order`` of each key, with optional aggregates over all of the key's rows.
+
+    ``partitioned_by_key`` makes this a little slower, and saves a following join on the key its shuffle.
+    """
     picked = [F.min_by(name, order).alias(name) for name in rows.columns if name not in key]
-    return _reduce(rows, key, picked, totals)
+    return _reduce(rows, key, picked, totals, partitioned_by_key)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
@@ -122,8 +127,10 @@ def shard_positions(records: DataFrame, by: Sequence[str] = tuple(SHARD)) -> Dat
     return records.groupBy(*by).agg(F.count("seq_key").alias("n_records"), F.max("seq_key").alias("last_seq_key"))
 
 
-def _reduce(rows: DataFrame, key: Sequence[str], picked: list[Column], totals: dict[str, Column]) -> DataFrame:
+def _reduce(
+    rows: DataFrame, key: Sequence[str], picked: list[Column], totals: dict[str, Column], by_key_alone: bool = False
+) -> DataFrame:
     # Aggregates combine before the shuffle, so no key is too hot. They sort by the key, and stream names
     # share long prefixes; a leading hash settles nearly every comparison in its first eight bytes.
-    grouped = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
+    grouped = rows.groupBy(*key) if by_key_alone else rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
     return grouped.agg(*picked, *(total.alias(name) for name, total in totals.items())).select(*rows.columns, *totals)

@@ -30,6 +30,8 @@ AFTER_SEQUENCE_NUMBER = "after-sequence-number"
 NUMBERED_KINDS = (AT_SEQUENCE_NUMBER, AFTER_SEQUENCE_NUMBER)
 KINDS = (TRIM_HORIZON, LATEST, *NUMBERED_KINDS)
 
+UNKNOWN_STREAM = "unknown_stream"
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -58,6 +60,8 @@ def single_reader(
     checkpoint: Checkpoint | str | tuple[str, str | int],
     reader_id: int = 0,
     started_at: datetime | None = None,
+    page_size: int | None = None,
+    timeout_ms: int | None = None,
 ) -> DataFrame:
     """A table of readers with just one, which starts now unless ``started_at`` says otherwise."""
     start = Checkpoint.of(checkpoint)
@@ -68,8 +72,8 @@ def single_reader(
         F.lit(start.kind).alias("iterator_type"),
         F.lit(number).cast("string").alias("sequence_number"),
         moment(started_at or utc_now()).alias("started_at"),
-        F.lit(DEFAULT_PAGE_SIZE).alias("record_batch_size"),
-        F.lit(DEFAULT_TIMEOUT_MS).alias("timeout_ms"),
+        F.lit(page_size).cast("int").alias("record_batch_size"),
+        F.lit(timeout_ms).cast("int").alias("timeout_ms"),
     )
 
 
@@ -78,11 +82,17 @@ def is_kind(*kinds: str) -> Column:
     return F.col("iterator_type").isin(*kinds)
 
 
-def valid_readers(readers: DataFrame, *kinds: str) -> DataFrame:
-    """The valid readers, of any or of the given kinds. ``checkpoint_key`` is set for the numbered ones."""
+def valid_readers(readers: DataFrame, *kinds: str, with_options: bool = False) -> DataFrame:
+    """The valid readers, of any or of the given kinds. ``checkpoint_key`` is set for the numbered ones.
+
+    ``with_options`` keeps what matters only when calling the service: each reader's ``page_size`` and ``timeout_ms``,
+    null where it leaves them to the service or names an impossible one.
+    """
     valid = readers.where(is_kind(*(kinds or KINDS)) & _checkpoint_fault().isNull())
     key = _checkpoint_key().alias("checkpoint_key")
-    return valid.select("reader_id", "stream_arn", "iterator_type", key, "started_at")
+    size, timeout = F.col("record_batch_size"), F.col("timeout_ms")
+    options = [F.when(size > 0, size).alias("page_size"), F.when(timeout >= 0, timeout).alias("timeout_ms")]
+    return valid.select("reader_id", "stream_arn", "iterator_type", key, "started_at", *options * with_options)
 
 
 def rejected_readers(readers: DataFrame) -> DataFrame:
@@ -92,7 +102,7 @@ def rejected_readers(readers: DataFrame) -> DataFrame:
 
 def check_readers(readers: DataFrame, pages: DataFrame) -> DataFrame:
     """Every reader with a ``verdict`` on its checkpoint and its stream, and with its options filled in."""
-    fault = F.coalesce(_checkpoint_fault(), F.when(F.col("observed_at").isNull(), "unknown_stream"))
+    fault = F.coalesce(_checkpoint_fault(), F.when(F.col("observed_at").isNull(), UNKNOWN_STREAM))
     return readers.join(current_polls(pages), "stream_arn", "left").select(
         "reader_id",
         "stream_arn",

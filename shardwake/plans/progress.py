@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.operators.descriptions import listed_shards, trimmed_shards
-from shardwake.operators.lineage import readable, with_depth
+from shardwake.operators.lineage import SUBTREE, with_marked_ancestor, with_subtrees
 from shardwake.operators.records import SHARD, distinct_records, shard_positions
 from shardwake.plans.checkpoints import NUMBERED_KINDS, valid_readers
 from shardwake.plans.cursors import CURSOR, highest_saved, open_cursors, shard_tips, with_backlog, with_floor
@@ -39,18 +39,15 @@ def advance_positions(deliveries: DataFrame, readers: DataFrame, saves: DataFram
 def shard_states(deliveries: DataFrame, pages: DataFrame, readers: DataFrame, saves: DataFrame) -> DataFrame:
     """Each reader's shards as pending or processed; a pending one is ready once no ancestor is pending."""
     valid = valid_readers(readers)
-    reader_shards = valid.join(listed_shards(pages), "stream_arn")
-    cursors = with_floor(reader_shards, shard_tips(deliveries, valid), highest_saved(saves))
-    # Shards that the reader does not need stay until the end, because they link the ones it does.
-    cursors = cursors.select(*CURSOR, "parent_shard_id", "is_open", in_stream_scope().alias("is_needed"))
-    backlog = with_backlog(cursors, deliveries).select(*cursors.columns, "n_unread")
-    is_pending = F.col("is_needed") & (F.col("is_open") | (F.col("n_unread") > 0))
-    trees = readable(with_depth(backlog, inherit=is_pending.cast("int"), within="reader_id"))
-    return trees.where("is_needed").select(
+    needed = valid.join(with_subtrees(listed_shards(pages)), "stream_arn").where(in_stream_scope())
+    cursors = with_floor(needed, shard_tips(deliveries, valid), highest_saved(saves))
+    backlog = materialize(with_backlog(cursors.select(*CURSOR, *SUBTREE, "is_open"), deliveries))
+    is_pending = F.col("is_open") | (F.col("n_unread") > 0)
+    return with_marked_ancestor(backlog, ["reader_id"], is_pending, "must_wait").select(
         *READER_SHARD,
         "n_unread",
         F.when(is_pending, PENDING).otherwise(PROCESSED).alias("state"),
-        (is_pending & ~F.col("inherited").eqNullSafe(1)).alias("is_ready"),
+        (is_pending & ~F.col("must_wait")).alias("is_ready"),
     )
 
 

@@ -9,7 +9,7 @@ depends on the scope:
 ``stream``
     Every shard that had not ended before the number.
 
-All functions take the result of ``valid_readers`` and of ``listed_shards``.
+The functions take the result of ``valid_readers`` and of ``listed_shards``.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import seq_key
-from shardwake.operators.descriptions import LISTING_ORDER
-from shardwake.operators.lineage import number_parents_first, readable, with_depth
+from shardwake.operators.descriptions import LISTING_ORDER, POLL, listed_shards
+from shardwake.operators.lineage import SUBTREE, number_parents_first, readable, with_depth, with_subtrees
 from shardwake.operators.records import last_per_key
 from shardwake.plans.checkpoints import LATEST, NUMBERED_KINDS, is_kind
+from shardwake.session import materialize
 
 LINEAGE, STREAM = SCOPES = ("lineage", "stream")
 READER_SHARD = ["reader_id", "shard_id"]
@@ -47,11 +48,23 @@ def locate_checkpoints(readers: DataFrame, shards: DataFrame) -> DataFrame:
 
 def scope_membership(readers: DataFrame, shards: DataFrame) -> DataFrame:
     """For located readers: every readable shard of their stream, with ``in_lineage`` and ``in_stream``."""
-    is_anchor = F.col("shard_id").eqNullSafe(F.col("anchor_shard_id"))
-    trees = with_depth(readers.join(shards, "stream_arn"), inherit=is_anchor.cast("int"), within="reader_id")
-    from_anchor_down = is_anchor | F.col("inherited").eqNullSafe(1)
+    tree = with_subtrees(shards)
+    anchors = tree.select("stream_arn", F.col("shard_id").alias("anchor_shard_id"), F.struct(*SUBTREE).alias("anchor"))
+    pairs = readers.join(anchors, ["stream_arn", "anchor_shard_id"], "left").join(tree, "stream_arn")
+    from_anchor_down = F.col("entered").between(F.col("anchor.entered"), F.col("anchor.left")).eqNullSafe(True)
     in_lineage = F.when(is_kind(*NUMBERED_KINDS), from_anchor_down).otherwise(in_stream_scope())
-    return readable(trees).withColumns({"in_lineage": in_lineage, "in_stream": in_stream_scope()}).drop("inherited")
+    return pairs.withColumns({"in_lineage": in_lineage, "in_stream": in_stream_scope()}).drop("anchor")
+
+
+def membership_in_polls(readers: DataFrame, pages: DataFrame) -> DataFrame:
+    """``scope_membership`` for readers that each name a complete poll by ``observed_at``; one may name several."""
+    # Each poll passes for a stream of its own, and each reader at a poll for a reader of its own.
+    listing = F.concat(F.col("observed_at").cast("string"), F.lit("|"), "stream_arn")
+    used = pages.join(readers, POLL, "left_semi").withColumn("stream_arn", listing)
+    shards = materialize(listed_shards(used).drop("observed_at"))
+    visits = readers.withColumns({"reader_id": F.struct("reader_id", *POLL), "stream_arn": listing})
+    membership = scope_membership(locate_checkpoints(visits, shards), shards)
+    return membership.withColumns({name: F.col("reader_id")[name] for name in ("reader_id", "stream_arn")})
 
 
 def needed_shards(readers: DataFrame, shards: DataFrame, scope: str = STREAM) -> DataFrame:

@@ -11,7 +11,7 @@ from shardwake.jobs import reading
 from shardwake.jobs.positions import catch_up
 from shardwake.operators import delivery, parsers
 from shardwake.operators.records import RECORD, sequence_verdict, with_item_key, with_seq_key
-from shardwake.plans.checkpoints import AFTER_SEQUENCE_NUMBER, AT_SEQUENCE_NUMBER, is_kind, valid_readers
+from shardwake.plans.checkpoints import AFTER_SEQUENCE_NUMBER, AT_SEQUENCE_NUMBER, valid_readers
 from shardwake.plans.cursors import CURSOR
 from shardwake.plans.selection import LINEAGE, STREAM
 from shardwake.queries.item_schemas import USUAL_ITEM
@@ -65,9 +65,9 @@ def image_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     no place in them, and amounts that do not fit ``decimal(18,2)`` add nothing.
     """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "image_batches")
-    readers = tables.readers.where(is_kind(AFTER_SEQUENCE_NUMBER))
+    log, pages = tables.change_records, tables.stream_descriptions
     batches = reading.read_image_batches(
-        tables.change_records, tables.stream_descriptions, readers, destination, USUAL_ITEM
+        log, pages, tables.readers, destination, USUAL_ITEM, kinds=[AFTER_SEQUENCE_NUMBER]
     )
     total = F.aggregate(
         F.array_compact("batch.item.amount"),

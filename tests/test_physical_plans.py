@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwake.jobs.archiving import archive_log
-from shardwake.operators.delivery import fetch, read_one_shard
+from shardwake.jobs.reading import plan_read
+from shardwake.operators.delivery import fetch, number_deliveries, read_one_shard
+from shardwake.operators.parsers import plain_parser
+from shardwake.plans.checkpoints import NUMBERED_KINDS, valid_readers
+from shardwake.plans.cursors import CURSOR
 from shardwake.queries import decoding, reads
 from shardwake.session import BROADCAST_BYTES, SHARED_FOLDER_SETTING, lookup_side, new_folder, settings
 from shardwake.sources.tables import Tables
@@ -64,6 +68,26 @@ def test_a_hot_shard_is_split_in_a_join_too_large_to_broadcast(strained_session,
     assert "skew=true" in plan_of(records, capsys)
 
 
+@pytest.mark.parametrize("limit", ["0", "100000000"])
+def test_images_are_filtered_before_the_parser_and_shuffled_only_by_record(strained_session, sample_dir, capsys, limit):
+    session = strained_session()
+    session.conf.set(BROADCAST_BYTES[0], limit)
+    tables = Tables(session, sample_dir)
+    numbered = valid_readers(tables.readers, *NUMBERED_KINDS)
+    cursors = plan_read(tables.change_records, tables.stream_descriptions, numbered)
+    records = fetch(tables.change_records, cursors.select(*CURSOR, "depth"), plain_parser, number_deliveries)
+    tree, details = plan_of(records, capsys).split("\n\n", 1)
+    assert tree.index("ArrowEvalPython") < tree.index("LeftSemi") < tree.index("Scan parquet")
+    wide = re.findall(r"\(\d+\) Exchange\nInput.*(?:_image|valueWithExtremum).*\nArguments: (.*)", details)
+    assert 1 <= len(wide) <= 2 and all("seq_key" in partitioning for partitioning in wide)
+
+
+def test_the_lowest_floor_reaches_the_scan_of_an_archive(spark, hostile_dir, tmp_path, capsys):
+    archive = archive_log(Tables(spark, hostile_dir).change_records, str(tmp_path))["parquet"]
+    cursors = spark.createDataFrame([("hot", "a", "05")], "stream_arn string, shard_id string, floor_key string")
+    assert re.search(r"PushedFilters.*GreaterThan\(seq_key,05\)", plan_of(fetch(archive.read(), cursors), capsys))
+
+
 def test_a_cluster_works_only_in_the_shared_folder_that_it_names():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs://cluster/shared/"})

@@ -3,13 +3,16 @@ from pyspark.sql import functions as F
 
 from shardwake.jobs import reading
 from shardwake.jobs.positions import catch_up, store_positions
+from shardwake.operators import lineage
+from shardwake.operators.chains import climb
 from shardwake.operators.delivery import first_records, read_one_shard
 from shardwake.operators.descriptions import listed_shards, with_listing_position
 from shardwake.operators.lineage import ancestors, cycle_errors, with_depth
 from shardwake.operators.parsers import raw_parser
 from shardwake.plans.checkpoints import Checkpoint, valid_readers
-from shardwake.plans.selection import LINEAGE, STREAM, reading_orders
+from shardwake.plans.selection import LINEAGE, STREAM, needed_shards, reading_orders
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
+from shardwake.session import BROADCAST_BYTES, settings
 from shardwake.sinks.tables import Journal, Table
 from shardwake.sources.schemas import SAVED_POSITIONS
 from tests.support import rows
@@ -118,8 +121,9 @@ def test_a_parser_must_keep_the_position(spark, forest, tmp_path):
 
 
 def test_batches_span_shards_and_keep_their_order(spark, forest, tmp_path):
-    reader = readers(spark, ("after-sequence-number", "12"))
-    batches = reading.read_image_batches(*forest, reader, str(tmp_path), STATUS_AND_AMOUNT, size=2)
+    mixed = readers(spark, ("after-sequence-number", "12"), ("trim-horizon", None), ("oldest", None))
+    batches = reading.read_image_batches(*forest, mixed, str(tmp_path), STATUS_AND_AMOUNT, 2, ["after-sequence-number"])
+    assert values(Table(spark, f"{tmp_path}/rejected_readers").read(), "reader_id") == [2]
     assert values(batches, "batch_no", "batch.seq_key") == [
         (0, [key(16), key(15)]),
         (1, [key(21), key(25)]),
@@ -173,3 +177,41 @@ def test_stored_positions_never_go_backwards(spark, forest, tmp_path):
     stored = values(table.read())
     store_positions(forest[0].where(F.col("delivery_id") == 2), *others)
     assert values(table.read()) == stored and len(stored) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100", "1000000"])
+def test_a_parser_gets_only_the_selected_records_at_any_size(spark, forest, tmp_path, broadcast_bytes):
+    def strict_parser(records):
+        is_selected = (F.col("seq_key") > key(15)) & (F.col("shard_id") != "unlisted")
+        assert values(records.where(~is_selected)) == []
+        return records
+
+    deliveries = forest[0].union(log(spark, delivery(99, "unlisted", 30)))
+    with settings(spark, {BROADCAST_BYTES[0]: broadcast_bytes}):
+        checkpoint = "after-sequence-number:15"
+        result = reading.read_stream(
+            deliveries, forest[1], rows.STREAM, checkpoint, str(tmp_path), parser=strict_parser
+        )
+    assert numbers(result.records, "delivery_no") == [16, 21, 25, 22]
+
+
+def test_a_stream_that_is_not_described_goes_to_the_error_handler(spark, forest, tmp_path):
+    errors = []
+    assert reading.read_stream(*forest, "mistyped", "trim-horizon", str(tmp_path), errors.append) is None
+    assert [type(error) for error in errors] == [reading.UnknownStreamError]
+    statuses = Table(spark, f"{tmp_path}/statuses").read()
+    assert values(statuses, "status", "error_text") == [("before-start", "unknown_stream")]
+
+
+def test_a_thousand_readers_of_a_deep_stream_share_one_tree(spark, monkeypatch):
+    def counting_climb(nodes, *arguments, **options):
+        sizes.append(nodes.count())
+        return climb(nodes, *arguments, **options)
+
+    sizes = []
+    monkeypatch.setattr(lineage, "climb", counting_climb)
+    chain = [(f"s{n}", f"s{n - 1}", 10 * n, 10 * n + 9) for n in range(100)]
+    shards = listed_shards(descriptions(spark, poll(0, *chain)))
+    many = valid_readers(readers(spark, *(("at-sequence-number", str(n)) for n in range(1000))))
+    assert needed_shards(many, shards, LINEAGE).count() == 10 * sum(range(101))
+    assert sum(sizes) <= 301

@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from shardwake.functions.typed import ANY, decode_image, set_of
+from shardwake.jobs.live_reading import read_live, read_live_stream
 from shardwake.jobs.positions import catch_up
 from shardwake.jobs.reading import ReadResult, read_once, read_stream
 from shardwake.operators.parsers import plain_parser, raw_parser, typed_parser
@@ -14,6 +15,8 @@ from shardwake.sinks.tables import Journal, Table
 from shardwake.sources.landing import LandingFolder
 from shardwake.sources.live import LiveService
 from shardwake.sources.tables import Tables
+from shardwake.streaming.job import with_pages
+from shardwake.streaming.lineage import LineageReader
 from shardwake.streaming.readers import ContinuousReader
 from shardwake.streaming.tail import ServiceTail
 
@@ -23,6 +26,7 @@ __all__ = [
     "ContinuousReader",
     "Journal",
     "LandingFolder",
+    "LineageReader",
     "LiveService",
     "ReadResult",
     "ServiceTail",
@@ -33,11 +37,14 @@ __all__ = [
     "decode_image",
     "plain_parser",
     "raw_parser",
+    "read_live",
+    "read_live_stream",
     "read_once",
     "read_stream",
     "set_of",
     "single_reader",
     "typed_parser",
+    "with_pages",
 ]
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy of the package.

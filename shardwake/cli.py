@@ -19,6 +19,7 @@ from shardwake.plans.checkpoints import TRIM_HORIZON, Checkpoint, single_reader
 from shardwake.plans.selection import SCOPES, STREAM
 from shardwake.queries.catalog import QUERIES
 from shardwake.session import build_session
+from shardwake.sinks.tables import Table
 from shardwake.sources.landing import LandingFolder
 from shardwake.sources.live import LiveService
 from shardwake.sources.recorded import RecordedService
@@ -85,16 +86,21 @@ def _tail(options: argparse.Namespace) -> None:
     reader = single_reader(spark, options.stream, options.checkpoint)
     job = ServiceTail(spark, options.destination, service, reader, PARSERS[options.parser])
     _keep_running(job, job.ticks(), options)
+    if options.once:
+        print(job.unfinished().count(), "shards are unfinished; the next run continues them")
 
 
 def _pull(options: argparse.Namespace) -> None:
     """Page through the opened shards of a data folder and land their records."""
-    tables = Tables(build_session(), options.data_dir)
+    spark = build_session()
+    tables = Tables(spark, options.data_dir)
     if options.recorded:
         service = RecordedService.of(tables)
     else:
         service = LiveService(endpoint=options.endpoint, page_size=options.page_size)
     print(pull_shards(service, tables.shard_pulls, options.destination).count(), "records landed")
+    unfinished = Table(spark, f"{options.destination}/unfinished_pulls").read()
+    print(unfinished.count(), "pulls are unfinished; the next run continues those that can be")
 
 
 def _keep_running(job: StreamJob, source: DataFrame, options: argparse.Namespace) -> None:

@@ -23,6 +23,11 @@ def seq_key(number: Column) -> Column:
     return F.when(is_sequence_number(number), F.lpad(number, KEY_WIDTH, "0"))
 
 
+def as_number(key: Column) -> Column:
+    """The sequence number of a key, without leading zeros."""
+    return F.regexp_replace(key, r"\A0+(?=[0-9])", "")
+
+
 def just_before(key: Column) -> Column:
     """A bound that exactly the keys from ``key`` on lie above: the key with its last character lowered."""
     last = F.right(key, F.lit(1))

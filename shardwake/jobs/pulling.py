@@ -2,32 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.operators.paging import pulled_records, summarize_pulls
 from shardwake.operators.records import SHARD
-from shardwake.session import concurrently
-from shardwake.sinks.tables import Journal
+from shardwake.session import concurrently, materialize
+from shardwake.sinks.tables import Journal, Table
 from shardwake.sources.schemas import RECORD_FIELDS
 from shardwake.sources.service import StreamService
 from shardwake.statuses import EXHAUSTED
 
+PULL = ["pull_id", *SHARD, "first_iterator"]
 
-def pull_shards(service: StreamService, pulls: DataFrame, destination: str, max_pages: int | None = None) -> DataFrame:
-    """Page through opened shards and land their records; return those of this run.
 
-    Pulls that could not be opened or did not reach the end of their shard are listed in
-    ``unfinished_pulls``, with the iterator to continue from.
+def pull_shards(service: StreamService, pulls: DataFrame, destination: str) -> DataFrame:
+    """Page through opened shards, closed ones to their end, and land their records; return those of this run.
+
+    Pulls that could not be opened or did not reach the end of their shard are listed in ``unfinished_pulls``, with
+    the iterator to continue from. The next run on the destination continues there, and lands no page again.
     """
     spark = pulls.sparkSession
-    pages, shards = service.follow(pulls, max_pages), pulls.select("pull_id", *SHARD)
-    records = pulled_records(pages.join(shards, "pull_id"))
-    records = records.select("pull_id", "record_no", *SHARD, "page_no", "fetched_at", "seq_key", *RECORD_FIELDS)
-    unfinished = summarize_pulls(shards, pages).where(F.col("outcome") != EXHAUSTED)
+    progress = Table(spark, f"{destination}/progress")
+    run_no = progress.next_number()
+    pulls = pulls.select(*PULL, identity_of(*PULL).alias("identity"))
+    if run_no:
+        is_new = F.col("pages_before").isNull()
+        known = pulls.join(progress.read(), "identity", "left").where(is_new | F.col("iterator").isNotNull())
+        due = known.withColumn("first_iterator", F.coalesce("iterator", "first_iterator")).drop("iterator").fillna(0)
+    else:
+        due = pulls.withColumns({"pages_before": F.lit(0), "records_before": F.lit(0)})
+
+    # The pages are stored first, so a run that fails later is completed from the same answers.
+    pages = Journal(spark, f"{destination}/pages").write(service.follow(due), run_no)
+    records = pulled_records(pages.join(due, "pull_id")).select(
+        "pull_id",
+        (F.col("records_before") + F.col("record_no")).alias("record_no"),
+        *SHARD,
+        (F.col("pages_before") + F.col("page_no")).cast("int").alias("page_no"),
+        "fetched_at",
+        "seq_key",
+        *RECORD_FIELDS,
+    )
+    summaries = summarize_pulls(due, pages)
+    unfinished = summaries.where(F.col("outcome") != EXHAUSTED).drop("identity", "pages_before", "records_before")
     landed, _ = concurrently(
         spark,
-        lambda: Journal(spark, f"{destination}/records").write(records),
-        lambda: Journal(spark, f"{destination}/unfinished_pulls").write(unfinished),
+        lambda: Journal(spark, f"{destination}/records").write(records, run_no),
+        lambda: Table(spark, f"{destination}/unfinished_pulls").write(unfinished, run_no),
+    )
+    reached = summaries.dropna(subset="first_iterator").select(
+        "identity",
+        F.col("resume_iterator").alias("iterator"),
+        (F.col("pages_before") + F.col("n_pages")).alias("pages_before"),
+        (F.col("records_before") + F.col("n_records")).alias("records_before"),
     )
+    if run_no:
+        reached = reached.unionByName(progress.read().join(due, "identity", "left_anti"))
+    progress.write(reached, run_no)
     return landed
+
+
+def identity_of(*columns: str) -> Column:
+    """A number that rows share if they agree in these columns. Requests that share it need only one pull."""
+    return F.xxhash64(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+
+
+def open_and_follow(
+    service: StreamService, requests: DataFrame, max_pages: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests, with the ``open_error`` of those that lack a ``first_iterator``, and their pages."""
+    requests = materialize(requests.distinct())
+    opened = service.open(requests.where(F.col("first_iterator").isNull()).drop("first_iterator"))
+    pulls = requests.join(opened.toDF("pull_id", "new_iterator", "open_error"), "pull_id", "left")
+    pulls = materialize(pulls.withColumn("first_iterator", F.coalesce("first_iterator", "new_iterator")))
+    return pulls.drop("new_iterator"), service.follow(pulls, max_pages)

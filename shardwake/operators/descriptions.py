@@ -16,9 +16,15 @@ from shardwake.operators.records import SHARD, first_per_key, last_per_key
 
 POLL = ["stream_arn", "observed_at"]
 LISTING_ORDER = ["page_no", "place"]
+LISTING = ["page_no", "shards", "last_evaluated_shard_id"]
 HEADER = ["stream_label", "stream_status", "stream_view_type", "created_at", "table_name"]
 
 
+def listing_pages(rows: DataFrame) -> DataFrame:
+    """The pages among the rows, with just the columns that list shards."""
+    return rows.where(F.col("observed_at").isNotNull()).select(*POLL, *LISTING)
+
+
 def complete_polls(pages: DataFrame) -> DataFrame:
     """The stream and time of every complete poll."""
     return _last_pages(pages).select(POLL).distinct()

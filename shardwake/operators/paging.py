@@ -13,6 +13,7 @@ from shardwake.statuses import EXHAUSTED
 
 NOT_OPENED = "not_opened"
 WAITING = "waiting"
+FAILED = "failed"
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def summarize_pulls(pulls: DataFrame, pages: DataFrame) -> DataFrame:
     ending = (
         F.when(is_answered & F.col("next_iterator").isNull(), EXHAUSTED)
         .when(is_answered, "looped")
-        .when(F.col("n_failed_calls") > 0, "failed")
+        .when(F.col("n_failed_calls") > 0, FAILED)
         .otherwise(WAITING)
     )
     counts = {

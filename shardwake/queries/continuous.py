@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwake.functions.times import moment
+from shardwake.operators.descriptions import listing_pages
 from shardwake.operators.parsers import Parser, typed_parser
 from shardwake.operators.records import ITEM, RECORD, SHARD, with_item_key
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT, USUAL_ITEM
@@ -15,19 +16,21 @@ from shardwake.session import new_folder
 from shardwake.sources.landing import LandingFolder
 from shardwake.sources.tables import Tables
 from shardwake.streaming.discovery import ShardFollower
+from shardwake.streaming.lineage import LineageReader
 from shardwake.streaming.monitors import ProgressLog, ReaderHealth, ThroughputMonitor
-from shardwake.streaming.parents_first import ParentsFirstReader, longest_delay
+from shardwake.streaming.parents_first import ParentsFirstReader
 from shardwake.streaming.readers import AtMostOnceReader, ContinuousReader, ErrorRouter, LogCopier
 from shardwake.streaming.replicas import LiveReplica, LiveTotals
 
 RESTART_AT = datetime(2025, 3, 4)
+LATENESS = timedelta(hours=1)
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records for each reader from its checkpoint on, delivered as they land.
 
     No listing is consulted, so new shards are picked up with their first record. A late record is still
-    delivered, and a redelivered one is not.
+    delivered, and a redelivered one is not. Undecodable records are delivered and reported.
     """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "stream_changes")
     job = ContinuousReader(spark, destination, tables.readers, tables.change_records, typed_parser(USUAL_ITEM))
@@ -37,6 +40,19 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_lineage_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records for each reader from the shards of its own lineage, which grows as new polls list descendants.
+
+    ``added_at`` is the time of the poll that added a record's shard. What the shard had by then is delivered too.
+    """
+    tables, destination = Tables(spark, data_dir), new_folder(spark, "stream_lineage_read")
+    job = LineageReader(spark, destination, tables.readers, tables.change_records)
+    job.replay_together(_log_and_pages(tables))
+    return job.records.read().select(
+        "reader_id", "shard_id", "seq_key", "stream_arn", "added_at", "event_name", "key_attrs", "new_image"
+    )
+
+
 def resume_stream(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Every record once, with the run that wrote it, from a continuous read that was stopped and restarted.
 
@@ -68,12 +84,12 @@ def route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shard found by watching stream descriptions arrive, with the records read from it.
 
-    Pages of unfinished polls count too. ``at_start`` tells the shards of a stream's first poll from those that
-    came later.
+    The log grows meanwhile. Pages of unfinished polls count too. ``at_start`` tells the shards of a stream's first
+    poll from those that came later.
     """
     tables = Tables(spark, data_dir)
-    job = ShardFollower(spark, new_folder(spark, "follow_new_shards"), log=lambda: tables.change_records)
-    job.replay(tables.stream_descriptions, "observed_at")
+    job = ShardFollower(spark, new_folder(spark, "follow_new_shards"))
+    job.replay_together(_log_and_pages(tables))
     return job.known_shards()
 
 
@@ -88,20 +104,20 @@ def stream_at_most_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.records.read().select(*RECORD, "delivery_id", "emit_no", "event_name")
 
 
-def stream_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parents_first(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
     """Every record in the order in which it is released when children wait for their parents to finish.
 
-    Records wait as long as the slowest landing in the log took, and the rest is flushed at its end.
-    ``release_no`` counts each stream's records and ``release_step`` tells when they were let go.
+    Records wait for ``lateness`` and for the polls observed so far; the rest is flushed at the end of the log.
+    ``release_no`` counts each stream's records and ``release_step`` tells when they were let go. ``is_late`` marks
+    those that were reported for landing later than that, whose place in the order is not assured.
     """
     tables, destination = Tables(spark, data_dir), new_folder(spark, "stream_parents_first")
-    lateness = longest_delay(tables.change_records)
     job = ParentsFirstReader(spark, destination, lambda: tables.stream_descriptions, lateness)
     job.replay(tables.change_records, "delivery_id")
     job.flush()
-    return with_item_key(job.released()).select(
-        "stream_arn", "release_no", "release_step", "shard_id", "seq_key", "event_name", "item_key", "landed_at"
-    )
+    released = with_item_key(job.released()).join(job.late.read().select(*RECORD, "is_overtaken"), RECORD, "left")
+    place = ["stream_arn", "release_no", "release_step", "shard_id", "seq_key"]
+    return released.select(*place, "event_name", "item_key", "landed_at", F.isnotnull("is_overtaken").alias("is_late"))
 
 
 def stream_replica(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +174,9 @@ def stream_reader_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.health()
 
 
+def _log_and_pages(tables: Tables) -> dict[str, DataFrame]:
+    return {"delivery_id": tables.change_records, "observed_at": listing_pages(tables.stream_descriptions)}
+
+
 def _stamp(name: str, value: int) -> Parser:
     return lambda records: records.withColumn(name, F.lit(value))

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shardwake.jobs.live_reading import read_live
 from shardwake.jobs.pulling import pull_shards
+from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.paging import as_deliveries, summarize_pulls
 from shardwake.operators.records import RECORD, SHARD
 from shardwake.session import new_folder
+from shardwake.sinks.tables import publish
 from shardwake.sources.landing import LandingFolder
 from shardwake.sources.recorded import RecordedService
 from shardwake.sources.tables import Tables
 from shardwake.streaming.tail import ServiceTail
 
+logger = logging.getLogger(__name__)
+
 
 def service_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records landed by paging through each opened shard, iterator by iterator.
@@ -50,12 +57,27 @@ def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_service_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each reader gets by tailing its stream at the service, until a poll brings nothing new.
+    """The records that each reader gets by tailing its stream at the service, until there is nothing more to ask.
 
-    Each poll refreshes the shards, opens the new ones and pages on. ``delivery_no`` orders a reader's records
-    within a poll, and a shard gives none until its ancestors have ended.
+    ``delivery_no`` orders a reader's records within a poll, and a shard gives none until its ancestors have ended.
+    A tail finds only listed shards, so the recorded pulls of all others are reported as ``unlisted_pulls``.
     """
-    tables = Tables(spark, data_dir)
-    tail = ServiceTail(spark, new_folder(spark, "live_service_tail"), RecordedService.of(tables), tables.readers)
+    tables, destination = Tables(spark, data_dir), new_folder(spark, "live_service_tail")
+    unlisted = tables.shard_pulls.join(listed_shards(tables.stream_descriptions), SHARD, "left_anti")
+    if n_unlisted := publish(unlisted, f"{destination}/unlisted_pulls").count():
+        logger.warning("%d recorded pulls are of shards that are not listed; see %s", n_unlisted, destination)
+    tail = ServiceTail(spark, destination, RecordedService.of(tables), tables.readers)
     decoded = ["event_name", "item_key", "new_item"]
     return tail.run_until_idle().select("reader_id", "poll_no", "delivery_no", *RECORD, *decoded)
+
+
+def live_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each live reader gets in one pass over the shards listed at its start, up to its first error.
+
+    ``outcome`` is the reader's, and failures are logged. A reader without records has one row, with ``delivery_no`` 0.
+    """
+    tables, destination = Tables(spark, data_dir), new_folder(spark, "live_single_pass")
+    result = read_live(RecordedService.of_tail(tables), tables.tail_readers, destination, logger.info)
+    rows = result.outcomes.select("reader_id", "outcome").join(result.records, "reader_id", "left")
+    content = ["event_name", "key_attrs", "new_image"]
+    return rows.select("reader_id", "delivery_no", "outcome", *RECORD, *content).fillna({"delivery_no": 0})

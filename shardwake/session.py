@@ -21,6 +21,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = ("spark.shardwake.broadcastBytes", 64 * 1024 * 1024)
 SLICE_ROWS = ("spark.shardwake.sliceRows", 50_000)
 BLOCK_ROWS = ("spark.shardwake.blockRows", 200_000)
+BATCH_ROWS = ("spark.shardwake.batchRows", 50_000_000)
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,7 +50,7 @@ def size_limit(spark: SparkSession, limit: tuple[str, int]) -> int:
 
 
 def fixed_parallelism(spark: SparkSession) -> int:
-    """How many parts to make of work that adaptive execution cannot size: state, buckets and service calls.
+    """How many parts to make of work that adaptive execution cannot size: batches, buckets and service calls.
 
     That is the number of shuffle partitions, or the number of cores on a single machine that has not set it.
     """

@@ -47,13 +47,13 @@ class NumberedWrites:
         """The number after that of the last finished write. Finding it lists all of them."""
         return max(self.folders(), default=-1) + 1
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, number: int | None = None, attempt: str | None = None) -> DataFrame:
         """Store ``rows`` as write ``number`` (by default the next) unless that exists; return what is stored."""
         number = self.next_number() if number is None else number
         self._schema = rows.schema
         folder = self.folders(number).get(number)
         if folder is None:
-            folder = f"{self.path}/{_name(number)}/{uuid.uuid4().hex[:12]}"
+            folder = f"{self.path}/{_name(number)}/{attempt or new_attempt()}"
             options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **FORMAT_OPTIONS[self._format]}
             rows.write.save(folder, self._format, partitionBy=list(self._partition_by) or None, **options)
         return self._load([folder])
@@ -93,12 +93,6 @@ class Journal(NumberedWrites):
         """The rows of all writes, or of those with the given numbers."""
         return self._load(self.folders().values()) if numbers is None else self._load_writes(numbers)
 
-    def stream(self) -> DataFrame:
-        """The rows of all writes, past and future, as a stream. It needs a schema or a first write."""
-        schema = self._schema or self.read().schema
-        folders = f"{literally(self.path)}/*/*"
-        return self.spark.readStream.load(folders, self._format, schema, **FORMAT_OPTIONS[self._format])
-
 
 class PartitionedTable(NumberedWrites):
     """Each write replaces the partitions that it has rows for. It needs a schema and one partition column."""
@@ -117,21 +111,31 @@ class KeyedTable(NumberedWrites):
 
     ``combine`` reduces rows to one per key and must give the same result when applied in stages. Most
     batches store only the keys they touch, and reading combines them. Every ``compact_every``-th
-    stores the whole table, which bounds the number of folders that a read opens.
+    stores the whole table, which bounds the number of folders that a read opens. Rows with the same
+    ``cluster_by`` are stored together, so that a filter on it skips the others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int = 32,
+        cluster_by: str | None = None,
     ) -> None:
         super().__init__(spark, path)
         self._combine = combine
         self._compact_every = compact_every
+        self._cluster_by = cluster_by
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge in one batch and return what was stored for it. Batches are numbered from 0 without gaps."""
         if batch_id > 0 and batch_id % self._compact_every == 0:
             rows = rows.unionByName(self.parts(batch_id - 1))
-        return self.write(self._combine(rows), batch_id)
+        rows = self._combine(rows)
+        if self._cluster_by:
+            rows = rows.repartition(self._cluster_by).sortWithinPartitions(self._cluster_by)
+        return self.write(rows, batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The table as it stood after ``batch_id``, by default the last batch."""
@@ -154,5 +158,10 @@ def publish_all(destination: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(next(iter(tables.values())).sparkSession, *steps), strict=True))
 
 
+def new_attempt() -> str:
+    """A name for the folder of a write that no other attempt has."""
+    return uuid.uuid4().hex[:12]
+
+
 def _name(number: int) -> str:
     return f"{number:010d}"

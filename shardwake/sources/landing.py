@@ -32,7 +32,8 @@ class LandingFolder:
 
 def part_bounds(table: DataFrame, order: str, n_parts: int) -> DataFrame:
     """At most ``n_parts - 1`` rows: the values of a numeric or time column that divide a table about evenly."""
-    quantiles = F.percentile_approx(order, [part / n_parts for part in range(1, n_parts + 1)], accuracy=1000)
+    shares = [part / n_parts for part in range(1, n_parts + 1)]
+    quantiles = F.percentile_approx(order, shares, accuracy=max(1000, 20 * n_parts))
     return table.select(F.explode(F.array_distinct(F.slice(quantiles, 1, n_parts - 1))).alias(order))
 
 

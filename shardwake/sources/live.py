@@ -14,12 +14,15 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardwake.defaults import DEFAULT_PAGE_SIZE
+from shardwake.defaults import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_MS
 from shardwake.functions.times import utc_now
+from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.envelopes import ENVELOPE_MEMBERS, IMAGE_MEMBERS, PAYLOAD_MEMBER, PAYLOAD_MEMBERS
+from shardwake.operators.records import SHARD
 from shardwake.plans.checkpoints import NUMBERED_KINDS
 from shardwake.session import fixed_parallelism, materialize
 from shardwake.sources.schemas import STREAM_DESCRIPTIONS
@@ -40,10 +43,12 @@ class LiveService:
     """A ``StreamService`` whose calls are spread over the cluster, with one client per task.
 
     ``client`` takes the endpoint and returns an object with the ``describe_stream``, ``get_shard_iterator``
-    and ``get_records`` methods of a boto3 client. A call is tried ``attempts`` times with growing pauses. An
-    open shard never ends, so a pull pauses after ``max_empty_pages`` empty pages in a row, or after ``max_pages``
-    if the caller names no limit. The service may answer differently each time, which is why every result is
-    materialized before anything reads it.
+    and ``get_records`` methods of a boto3 client. A call is tried ``attempts`` times with growing pauses. The
+    service may answer differently each time, which is why every result is materialized before anything reads it.
+
+    A closed shard is followed to its end, through any number of empty pages. An open one never ends, so its pull
+    pauses once it has reached the present, or has had only empty pages for ``timeout_ms`` or, if that is set,
+    ``max_empty_pages`` times in a row.
     """
 
     client: Callable[[str | None], Any] = boto3_client
@@ -51,18 +56,23 @@ class LiveService:
     page_size: int = DEFAULT_PAGE_SIZE
     attempts: int = 4
     first_pause_s: float = 0.2
-    max_empty_pages: int = 10
-    max_pages: int = 10_000
+    timeout_ms: int = DEFAULT_TIMEOUT_MS
+    max_empty_pages: int | None = None
 
     def describe(self, streams: DataFrame) -> DataFrame:
-        return self._per_row(streams.select("stream_arn"), self._describe, f"{STREAM_DESCRIPTIONS}, error_text string")
+        describe = partial(self._describe, observed_at=utc_now())
+        return self._per_row(streams.select("stream_arn"), describe, f"{STREAM_DESCRIPTIONS}, error_text string")
 
     def open(self, requests: DataFrame) -> DataFrame:
         return self._per_row(requests, self._open, "pull_id bigint, first_iterator string, error_text string")
 
     def follow(self, pulls: DataFrame, max_pages: int | None = None) -> DataFrame:
-        opened = pulls.select("pull_id", "first_iterator").dropna()
-        return self._per_row(opened, partial(self._follow, max_pages=max_pages or self.max_pages), PAGES)
+        opened = pulls.dropna(subset="first_iterator")
+        if "is_open" not in pulls.columns:
+            described = self.describe(opened.select("stream_arn").distinct()).where(F.col("error_text").isNull())
+            opened = opened.join(listed_shards(described).select(*SHARD, "is_open"), SHARD, "left")
+        follow = partial(self._follow, max_pages=max_pages, began_at=utc_now())
+        return self._per_row(opened.fillna({"is_open": True}), follow, PAGES)
 
     def _per_row(self, rows: DataFrame, answer: Callable[[Any, dict], Iterator[dict]], ddl: str) -> DataFrame:
         schema = StructType.fromDDL(ddl)
@@ -90,8 +100,8 @@ class LiveService:
                 errors.append(f"{type(error).__name__}: {error}")
         return None, errors
 
-    def _describe(self, client: Any, stream: dict) -> Iterator[dict]:
-        arn, observed_at, after = stream["stream_arn"], utc_now(), None
+    def _describe(self, client: Any, stream: dict, observed_at: datetime) -> Iterator[dict]:
+        arn, after = stream["stream_arn"], None
         for page_no in count():
             answer, errors = self._call(client.describe_stream, StreamArn=arn, ExclusiveStartShardId=after)
             if answer is None:
@@ -114,12 +124,15 @@ class LiveService:
         outcome = {"error_text": errors[-1]} if answer is None else {"first_iterator": answer.get("ShardIterator")}
         yield {"pull_id": request["pull_id"], **outcome}
 
-    def _follow(self, client: Any, pull: dict, max_pages: int) -> Iterator[dict]:
-        iterator, used, n_empty = pull["first_iterator"], set(), 0
+    def _follow(self, client: Any, pull: dict, max_pages: int | None, began_at: datetime) -> Iterator[dict]:
+        page_size = pull.get("page_size") or self.page_size
+        timeout_s = (self.timeout_ms if pull.get("timeout_ms") is None else pull["timeout_ms"]) / 1000
+        iterator, used = pull["first_iterator"], set()
+        n_empty, idle_since, has_caught_up = 0, time.monotonic(), False
         while iterator is not None and iterator not in used:
             answer, errors = None, []
-            if len(used) < max_pages and n_empty < self.max_empty_pages:
-                answer, errors = self._call(client.get_records, ShardIterator=iterator, Limit=self.page_size)
+            if len(used) != max_pages and not (has_caught_up and pull["is_open"]):
+                answer, errors = self._call(client.get_records, ShardIterator=iterator, Limit=page_size)
             used.add(iterator)
             page = {"pull_id": pull["pull_id"], "page_no": len(used), "iterator": iterator}
             page |= {"is_answered": answer is not None, "n_failed_calls": len(errors), "fetched_at": utc_now()}
@@ -127,7 +140,13 @@ class LiveService:
                 yield page | {"error_text": errors[-1] if errors else None}
                 return
             records = [_record_columns(record) for record in answer.get("Records") or []]
-            iterator, n_empty = answer.get("NextShardIterator"), 0 if records else n_empty + 1
+            if records:
+                n_empty, idle_since = 0, time.monotonic()
+                has_caught_up = (records[-1]["changed_at"] or began_at) > began_at
+            else:
+                n_empty += 1
+                has_caught_up = n_empty == self.max_empty_pages or time.monotonic() - idle_since >= timeout_s
+            iterator = answer.get("NextShardIterator")
             yield page | {"next_iterator": iterator, "records": records}
 
 

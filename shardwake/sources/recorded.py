@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwake.functions.sequence import seq_key
 from shardwake.operators.chains import walk
 from shardwake.operators.records import SHARD, first_per_key
+from shardwake.plans.checkpoints import LATEST, NUMBERED_KINDS, is_kind
 from shardwake.sources.tables import Tables
 
 
@@ -18,26 +20,37 @@ class RecordedService:
 
     A failed call is retried by taking the next recorded call for the same iterator, so an iterator's answer
     is its first call without an error. Pages are found by joins, which spreads even one long pull over many tasks.
+
+    A recording ``by_position`` answers an opening only with a pull of the same kind and number or, for ``latest``,
+    one opened at the ``observed_at`` of the request. Otherwise any pull of the shard will do.
     """
 
     calls: DataFrame
     openings: DataFrame
     descriptions: DataFrame
+    by_position: bool = False
 
     @classmethod
     def of(cls, tables: Tables) -> RecordedService:
         """The recording in a data folder."""
         return cls(tables.record_pages, tables.shard_pulls, tables.stream_descriptions)
 
+    @classmethod
+    def of_tail(cls, tables: Tables) -> RecordedService:
+        """The recording by position in the ``tail_`` tables of a data folder."""
+        return cls(tables.tail_pages, tables.tail_pulls, tables.tail_polls, by_position=True)
+
     def describe(self, streams: DataFrame) -> DataFrame:
         pages = streams.select("stream_arn").join(self.descriptions, "stream_arn", "left")
         return pages.withColumn("error_text", F.when(F.col("observed_at").isNull(), "stream not found"))
 
     def open(self, requests: DataFrame) -> DataFrame:
-        has_failed = F.col("first_iterator").isNull()
-        tries = first_per_key(self.openings, SHARD, F.struct(has_failed, "pull_id"))
-        answers = tries.select(*SHARD, "first_iterator", F.when(has_failed, "could not be opened").alias("error_text"))
-        return requests.select("pull_id", *SHARD).join(answers, SHARD, "left").drop(*SHARD)
+        has_failed, key = F.col("first_iterator").isNull(), [*SHARD, "position"]
+        recorded = self.openings.withColumn("position", self._position("opened_at"))
+        tries = first_per_key(recorded, key, F.struct(has_failed, "pull_id"))
+        answers = tries.select(*key, "first_iterator", F.when(has_failed, "could not be opened").alias("error_text"))
+        asked = requests.select("pull_id", *SHARD, self._position("observed_at").alias("position"))
+        return asked.join(answers, key, "left").drop(*key)
 
     def follow(self, pulls: DataFrame, max_pages: int | None = None) -> DataFrame:
         successes_first = F.struct(F.col("error_text").isNotNull(), "call_id")
@@ -61,3 +74,9 @@ class RecordedService:
             "fetched_at",
             F.when(is_answered, F.col("records")).alias("records"),
         )
+
+    def _position(self, time: str) -> Column:
+        if not self.by_position:
+            return F.lit("")
+        number = F.when(is_kind(*NUMBERED_KINDS), seq_key(F.col("initial_sequence_number")))
+        return F.struct("iterator_type", number.alias("key"), F.when(is_kind(LATEST), F.col(time)).alias("time"))

@@ -74,4 +74,9 @@ TABLES = {
     "record_pages": RECORD_PAGES,
     "replica_items": REPLICA_ITEMS,
     "scanned_items": SCANNED_ITEMS,
+    # A second recording of the service, with every position that its own readers ask for.
+    "tail_readers": f"{READERS}, stopped_at timestamp_ntz",
+    "tail_polls": STREAM_DESCRIPTIONS,
+    "tail_pulls": SHARD_PULLS,
+    "tail_pages": f"{RECORD_PAGES}, waited_ms int",
 }

@@ -14,6 +14,10 @@ PAGES = f"""
 """
 
 
+class ServiceError(RuntimeError):
+    """A stream or shard that the service would not let a reader have."""
+
+
 class StreamService(Protocol):
     """What jobs need of the service. ``LiveService`` calls it, and ``RecordedService`` plays back its answers."""
 
@@ -24,7 +28,7 @@ class StreamService(Protocol):
         """``(pull_id, first_iterator, error_text)`` for each request.
 
         A request has a ``pull_id``, a stream and shard, an ``iterator_type`` and an ``initial_sequence_number``.
-        Getting neither iterator nor error means that the shard holds nothing.
+        Getting neither iterator nor error means that a closed shard holds nothing.
         """
 
     def follow(self, pulls: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -32,4 +36,5 @@ class StreamService(Protocol):
 
         An empty page is not the end; only a missing next iterator is. A pull that fails or pauses, as it
         does after ``max_pages``, ends with an unanswered row, from whose iterator it can be continued.
+        A pull may say whether its shard ``is_open``, and have a ``page_size`` and ``timeout_ms`` of its own.
         """

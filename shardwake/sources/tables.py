@@ -20,6 +20,10 @@ class Tables:
     record_pages: DataFrame
     replica_items: DataFrame
     scanned_items: DataFrame
+    tail_readers: DataFrame
+    tail_polls: DataFrame
+    tail_pulls: DataFrame
+    tail_pages: DataFrame
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark

@@ -9,3 +9,5 @@ BEFORE_START = "before-start"
 
 # The error text of a reader that found nothing to read. It means idle, not failed.
 TIMEOUT = "timeout"
+# Of a pass that ended while a shard was still open or failing.
+UNFINISHED = "unfinished"

@@ -2,53 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwake.operators.delivery import fetch
-from shardwake.operators.descriptions import LISTING_ORDER, POLL, shard_entries
+from shardwake.operators.descriptions import LISTING_ORDER, POLL, listing_pages, shard_entries
 from shardwake.operators.records import SHARD, first_per_key
+from shardwake.session import concurrently, lookup_side
 from shardwake.sinks.tables import Journal, KeyedTable
-from shardwake.streaming.job import StreamJob
+from shardwake.streaming.job import RecordJob, records_in, rejects_in
+from shardwake.streaming.memory import BatchMemory
 
 
-class ShardFollower(StreamJob):
-    """Reads description pages as they arrive, and queues each shard the first time any page names it.
+class ShardFollower(RecordJob):
+    """Reads a stream ``with_pages``, and queues each shard the first time any page names it.
 
-    With every batch, ``records`` gets what ``log()`` holds for the queued shards: a new shard from its
-    beginning, the others from where the previous batch left them.
+    The records of queued shards go to ``records`` as they land, once each and in whatever order they come. Those of
+    other shards wait in an inbox, of which only the batches that hold a newly queued shard are ever read again.
     """
 
-    columns = (*POLL, "page_no", "shards")
+    takes_other_rows = True
 
-    def __init__(self, spark: SparkSession, destination: str, log: Callable[[], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, destination: str) -> None:
         super().__init__(spark, destination)
         self.shards = Journal(spark, f"{destination}/shards")
         self.records = Journal(spark, f"{destination}/records")
-        self.cursors = KeyedTable(spark, f"{destination}/cursors", _advance)
+        self.quarantine = Journal(spark, f"{destination}/quarantine")
+        self.inbox = BatchMemory(spark, f"{destination}/inbox", SHARD, "seq_key")
+        self._counts = KeyedTable(spark, f"{destination}/counts", _add_up)
         self._first_polls = KeyedTable(spark, f"{destination}/first_polls", _earliest)
-        self._log = log
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        found = self.shards.write(self._new_shards(rows, batch_id), batch_id)
-        queued = found.select(*SHARD, F.lit("").alias("floor_key"), F.lit(0).alias("n_records"))
-        cursors = queued.unionByName(self.cursors.read(batch_id - 1)) if batch_id > 0 else queued
-        delivered = self.records.write(fetch(self._log(), cursors.drop("n_records")), batch_id)
-        moves = delivered.select(*SHARD, F.col("seq_key").alias("floor_key"), F.lit(1).alias("n_records"))
-        self.cursors.upsert(queued.unionByName(moves), batch_id)
+        records = records_in(rows)
+        found = self.shards.write(self._new_shards(listing_pages(rows), batch_id), batch_id).select(SHARD)
+        queued = found.unionByName(self._counts.parts(batch_id - 1).select(SHARD)) if batch_id > 0 else found
+        unknown = lookup_side(records.select(SHARD).distinct().join(queued, SHARD, "left_anti"))
+        concurrently(
+            self.spark,
+            lambda: self._deliver(records.join(unknown, SHARD, "left_anti"), found, batch_id),
+            lambda: self.inbox.keep(records.join(unknown, SHARD, "left_semi"), batch_id),
+            lambda: self.quarantine.write(rejects_in(rows), batch_id),
+        )
 
     def known_shards(self) -> DataFrame:
         """Every shard found so far, with the number of records delivered from it."""
-        return self.shards.read().join(self.cursors.read().drop("floor_key"), SHARD)
+        return self.shards.read().join(self._counts.read(), SHARD)
+
+    def _deliver(self, records: DataFrame, found: DataFrame, batch_id: int) -> None:
+        backlog = self.inbox.recall(found.withColumn("first_key", F.lit("")), batch_id)
+        delivered = self.records.write(records if backlog is None else records.unionByName(backlog), batch_id)
+        counts = delivered.select(*SHARD, F.lit(1).alias("n_records")).union(found.withColumn("n_records", F.lit(0)))
+        self._counts.upsert(counts, batch_id)
 
     def _new_shards(self, pages: DataFrame, batch_id: int) -> DataFrame:
         self._first_polls.upsert(pages.select(POLL), batch_id)
         first_polls = self._first_polls.read(batch_id).withColumnRenamed("observed_at", "first_poll_at")
         named = first_per_key(shard_entries(pages), SHARD, F.struct("observed_at", *LISTING_ORDER))
         if batch_id > 0:
-            named = named.join(self.cursors.parts(batch_id - 1), SHARD, "left_anti")
+            named = named.join(self._counts.parts(batch_id - 1), SHARD, "left_anti")
         return named.join(first_polls, "stream_arn").select(
             *SHARD,
             F.col("observed_at").alias("discovered_at"),
@@ -57,8 +67,8 @@ class ShardFollower(StreamJob):
         )
 
 
-def _advance(cursors: DataFrame) -> DataFrame:
-    return cursors.groupBy(SHARD).agg(F.max("floor_key").alias("floor_key"), F.sum("n_records").alias("n_records"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(SHARD).agg(F.sum("n_records").alias("n_records"))
 
 
 def _earliest(polls: DataFrame) -> DataFrame:

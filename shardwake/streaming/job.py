@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
@@ -13,21 +16,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shardwake import statuses
 from shardwake.defaults import DEFAULT_TIMEOUT_MS
-from shardwake.operators.records import SHARD, first_per_key, with_seq_key
-from shardwake.session import SHUFFLE_PARTITIONS, fixed_parallelism, settings
-from shardwake.sinks.tables import Journal, Table
+from shardwake.functions.sequence import seq_key
+from shardwake.operators.descriptions import LISTING, listing_pages
+from shardwake.operators.records import SHARD, first_per_key, invalid_deliveries, with_seq_key
+from shardwake.session import (
+    BATCH_ROWS,
+    SHUFFLE_PARTITIONS,
+    concurrently,
+    fixed_parallelism,
+    lookup_side,
+    settings,
+    size_limit,
+)
+from shardwake.sinks.tables import Table
 from shardwake.sources.landing import part_bounds, split_at
+from shardwake.streaming.backfill import Backfill
+from shardwake.streaming.memory import BatchMemory
 from shardwake.streaming.status_log import RunListener, StatusLog
 
-# State is never expired, so it belongs on disk rather than on the heap. The session's own choices win.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 DELIVERY = ("delivery_id", *SHARD, "sequence_number")
+IDENTITY = ["_scope", "_key"]
+# Ids are given in rising order, so a block of about a million is like a shard: written for a while, then closed.
+ID_BLOCK_BITS = 20
 
 # Takes the records of a batch once they are stored, and the batch's number. After a failure it may get a batch again.
 Consumer = Callable[[DataFrame, int], None]
@@ -48,7 +58,9 @@ class StreamJob(ABC):
         self.destination = destination
         self.statuses = StatusLog(spark, f"{destination}/statuses")
         self._running: tuple[StreamingQuery, RunListener] | None = None
-        self._n_batches = 0
+        self._backfill: Backfill | None = None
+        self._is_stopping = False
+        self._n_batches = self._n_batches_at_launch = 0
         self._idle_after: int | None = None
 
     @abstractmethod
@@ -67,71 +79,93 @@ class StreamJob(ABC):
     def stop(self) -> None:
         """Stop what ``start`` began. A batch that is cut short is done again at the next start."""
         if self._running:
-            (query, listener), self._running = self._running, None
+            (query, listener), self._running, self._is_stopping = self._running, None, True
             query.stop()
             self.spark.streams.removeListener(listener)
             self.statuses.report(statuses.SHUTTING_DOWN)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        n_before = self._n_batches
+        self._drain(self._launch(source, availableNow=True), StreamingQuery.awaitTermination)
+
+    def replay(self, table: DataFrame, order: str, n_batches: int = 3) -> None:
+        """Backfill from a stored table, which arrives in consecutive parts along ``order``.
+
+        There are ``n_batches`` of them, or as many more as keep each to about ``spark.shardwake.batchRows``. A
+        destination takes one such backfill. Calling this again finishes one that was cut short.
+        """
+        self.replay_together({order: table.select(*self.columns)}, n_batches)
+
+    def replay_together(self, tables: Mapping[str, DataFrame], n_batches: int = 3) -> None:
+        """``replay`` for several tables, by their order columns. Every batch has the next part of each."""
+        n_rows = sum(table.count() for table in tables.values())
+        n_batches = max(n_batches, math.ceil(n_rows / size_limit(self.spark, BATCH_ROWS)))
+        cut = [
+            split_at(table, self._fix(f"bounds/{order}", part_bounds(table, order, n_batches)))
+            for order, table in tables.items()
+        ]
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        nothing = reduce(unite, tables.values()).limit(0)
+        parts = [reduce(unite, (one for one in each if one is not None), nothing) for each in zip_longest(*cut)]
+        self._backfill = Backfill(f"{self.destination}/landing", parts)
+        query = self._launch(self._backfill.stream(), processingTime="0 seconds")
+        self._drain(query, StreamingQuery.processAllAvailable)
+
+    def _ends_backfill(self, batch_id: int) -> bool:
+        return self._backfill is not None and batch_id == len(self._backfill.parts) - 1
+
+    def _drain(self, query: StreamingQuery, wait: Callable[[StreamingQuery], Any]) -> None:
         try:
-            self._launch(source, availableNow=True).awaitTermination()
+            wait(query)
         except StreamingQueryException as error:
             self._report_failure(str(error))
             raise
-        if self._n_batches == n_before:
+        finally:
+            query.stop()
+        if self._n_batches == self._n_batches_at_launch:
             self._report_idle()
         self.statuses.report(statuses.EXHAUSTED)
 
-    def replay(self, table: DataFrame, order: str, n_batches: int = 3) -> None:
-        """Backfill from a stored table, which arrives in ``n_batches`` consecutive parts along ``order``.
-
-        A destination takes one such backfill. Calling this again finishes one that was cut short.
-        """
-        table = table.select(*self.columns)
-        landing = Journal(self.spark, f"{self.destination}/landing")
-        for number, part in enumerate(split_at(table, self._fix("bounds", part_bounds(table, order, n_batches)))):
-            landing.write(part, number)
-            self.catch_up(landing.stream())
-
     def _fix(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` the first time the destination is used, and give those same rows ever after."""
         return Table(self.spark, f"{self.destination}/{name}").write(rows, number=0)
 
-    def _prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming side of the job, for operators that use the state store."""
-        return source
-
-    def _select(self, batch: DataFrame) -> DataFrame:
-        """The rows of a prepared batch that ``process`` gets."""
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch that ``process`` gets."""
         return batch
 
+    def _side_steps(self, batch: DataFrame, batch_id: int) -> list[Callable[[], Any]]:
+        """What later batches need done, and this one does not wait for."""
+        return [] if self._backfill is None else [lambda: self._backfill.land(batch_id + 1)]
+
     def _launch(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        self._n_batches_at_launch, self._is_stopping = self._n_batches, False
         self.statuses.report(statuses.START)
         try:
-            prepared = self._prepare(source.select(*self.columns))
-            writer = prepared.writeStream.outputMode("update").foreachBatch(self._run_batch)
-            with settings(self.spark, {**unset, SHUFFLE_PARTITIONS: str(fixed_parallelism(self.spark))}):
+            writer = source.select(*self.columns).writeStream.foreachBatch(self._run_batch)
+            with settings(self.spark, {SHUFFLE_PARTITIONS: str(fixed_parallelism(self.spark))}):
                 return writer.trigger(**trigger).start(checkpointLocation=f"{self.destination}/checkpoint")
         except Exception as error:
             self.statuses.report(statuses.BEFORE_START, str(error))
             raise
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Stateful queries turn adaptive execution off, but the batch work needs it to split hot join keys.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            rows = self._select(batch).persist()
+        def handle() -> int:
+            rows = self._select(batch, batch_id).persist()
             try:
-                # Counting reads the whole batch, which the state store needs even if every write is skipped.
                 n_rows = rows.count()
                 self.process(rows, batch_id)
+                return n_rows
+            finally:
+                rows.unpersist()
+
+        # Streaming queries may turn adaptive execution off, but the batch work needs it to split hot join keys.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            try:
+                n_rows, *_ = concurrently(self.spark, handle, *self._side_steps(batch, batch_id))
             except Exception as error:
                 self.statuses.report(statuses.READ_IN, str(error), batch_id=batch_id)
                 raise
-            finally:
-                rows.unpersist()
         self._n_batches += 1
         self.statuses.report(statuses.READ_IN, batch_id=batch_id, n_rows=n_rows)
 
@@ -148,23 +182,36 @@ class StreamJob(ABC):
 class FirstSeenJob(StreamJob):
     """A job whose ``process`` gets each ``identity`` once ever, as the row with the lowest ``row_id``.
 
-    ``dropDuplicates`` would keep an arbitrary row and send all copies to one task. Instead the state store counts
-    the rows of each identity, combining before the shuffle, and an identity is new when all of them are in this
-    batch. There is no watermark, since a copy may come at any time; the state is one key and count per identity.
+    A copy may come at any time, so there is no watermark. Nor is there an entry of state per row: an identity is a
+    key within a scope, and the state is each scope's high-water marks. Keys above them are new without a lookup.
+    Only the others are looked for, among the keys of the batches that reached that far.
     """
 
     row_id: str
+    # Whether the stream also has rows without a ``row_id``, which ``process`` then gets as they are.
+    takes_other_rows = False
 
-    def identity(self) -> Column:
-        return F.col(self.row_id)
+    def __init__(self, spark: SparkSession, destination: str) -> None:
+        super().__init__(spark, destination)
+        self.seen = BatchMemory(spark, f"{destination}/seen", ["_scope"], "_key")
 
-    def _prepare(self, source: DataFrame) -> DataFrame:
-        rows = source.withColumn("_identity", self.identity())
-        return rows.unionByName(rows.groupBy("_identity").agg(F.count("*").alias("_count")), allowMissingColumns=True)
+    def identity(self) -> tuple[Column, Column]:
+        """A row's scope and its key."""
+        return F.shiftright(self.row_id, ID_BLOCK_BITS), F.col(self.row_id)
 
-    def _select(self, batch: DataFrame) -> DataFrame:
-        firsts = first_per_key(batch, ["_identity"], self.row_id, _is_new=F.count(self.row_id) == F.max("_count"))
-        return firsts.where("_is_new").drop("_identity", "_count", "_is_new")
+    def _identified(self, batch: DataFrame) -> DataFrame:
+        return batch.dropna(subset=self.row_id).withColumns(dict(zip(IDENTITY, self.identity(), strict=True)))
+
+    def _side_steps(self, batch: DataFrame, batch_id: int) -> list[Callable[[], Any]]:
+        keys = self._identified(batch).select(IDENTITY)
+        return [*super()._side_steps(batch, batch_id), lambda: self.seen.keep(keys, batch_id)]
+
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = self._identified(batch)
+        seen = self.seen.recall(rows.groupBy("_scope").agg(F.min("_key").alias("first_key")), batch_id)
+        unseen = rows if seen is None else rows.join(lookup_side(seen), IDENTITY, "left_anti")
+        firsts = first_per_key(unseen, IDENTITY, self.row_id).select(batch.columns)
+        return firsts.unionByName(batch.where(F.isnull(self.row_id))) if self.takes_other_rows else firsts
 
 
 class RecordJob(FirstSeenJob):
@@ -172,14 +219,25 @@ class RecordJob(FirstSeenJob):
 
     row_id = "delivery_id"
 
-    def identity(self) -> Column:
-        position = F.coalesce("seq_key", F.col("delivery_id").cast("string"))
-        return F.unhex(F.sha2(F.to_json(F.array(*SHARD, position)), 256))
+    def identity(self) -> tuple[Column, Column]:
+        key = seq_key(F.col("sequence_number"))
+        block, delivery_id = (part.cast("string") for part in super().identity())
+        return F.when(key.isNull(), block).otherwise(F.to_json(F.array(*SHARD))), F.coalesce(key, delivery_id)
+
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return with_seq_key(super()._select(batch, batch_id))
 
-    def _prepare(self, source: DataFrame) -> DataFrame:
-        return super()._prepare(with_seq_key(source))
+
+def with_pages(log: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """One stream of deliveries and description pages, for the jobs that follow both."""
+    return log.unionByName(listing_pages(descriptions), allowMissingColumns=True)
 
 
 def records_in(rows: DataFrame) -> DataFrame:
     """The records among the rows that a ``RecordJob`` gets."""
-    return rows.where(F.col("seq_key").isNotNull())
+    return rows.where(F.col("seq_key").isNotNull()).drop("observed_at", *LISTING)
+
+
+def rejects_in(rows: DataFrame) -> DataFrame:
+    """The deliveries without a valid number among those rows, with a ``reason``."""
+    return invalid_deliveries(rows.dropna(subset="delivery_id").drop("observed_at", *LISTING))

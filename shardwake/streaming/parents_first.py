@@ -8,16 +8,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwake.functions.times import EPOCH, moment
+from shardwake.functions.times import EPOCH, from_epoch_seconds, moment
 from shardwake.operators.delivery import number_records
 from shardwake.operators.descriptions import current_polls, newest_entries
 from shardwake.operators.lineage import with_depth
-from shardwake.operators.records import SHARD, invalid_deliveries
-from shardwake.session import concurrently
-from shardwake.sinks.tables import Journal, Table
-from shardwake.streaming.job import RecordJob, records_in
+from shardwake.operators.records import RECORD, SHARD
+from shardwake.session import concurrently, lookup_side
+from shardwake.sinks.tables import Journal, KeyedTable, Table
+from shardwake.streaming.job import RecordJob, records_in, rejects_in
 
 LOT = [*SHARD, "batch_id"]
+GATE = ["open_to_key", "ancestors_key", "depth", "parent_shard_id"]
 RELEASE_ORDER = ["release_step", "release_key", "depth", "seq_key", "shard_id"]
 # Sorts above every seq_key.
 NEVER = "~"
@@ -29,17 +30,26 @@ class ParentsFirstReader(RecordJob):
     Nothing marks a shard's last record, so ``lateness`` says how long after its change a record may land.
     Once a record has landed that long before the newest landing, its shard is *settled* up to its number. A
     shard is *finished* when it is closed or trimmed and settled throughout. Settled records are released when
-    all ancestors of their shard are finished; a shard that ``descriptions()`` does not mention yet waits.
+    all ancestors of their shard are finished; a shard that ``descriptions()`` does not mention yet waits. Only
+    the polls observed by the newest landing count.
+
+    A record that exceeds the lateness is still released, and reported in ``late``; ``is_overtaken`` tells that a later
+    record of its shard, or one of a child, had been released already. Start the job on a stream ``with_heartbeat``
+    to have the clock move on while the log is quiet.
 
     Records wait in an inbox that is written once. The job keeps track only of *lots*, the records of one shard
     in one batch, and reads a batch again only to release some of it.
     """
 
+    takes_other_rows = True
+
     def __init__(
         self, spark: SparkSession, destination: str, descriptions: Callable[[], DataFrame], lateness: timedelta
     ) -> None:
         super().__init__(spark, destination)
         self.quarantine = Journal(spark, f"{destination}/quarantine")
+        self.late = Journal(spark, f"{destination}/late")
+        self._passed = KeyedTable(spark, f"{destination}/passed", _furthest)
         self._inbox = Journal(spark, f"{destination}/inbox")
         self._lots = Table(spark, f"{destination}/lots")
         self._released = Journal(spark, f"{destination}/records")
@@ -54,40 +64,58 @@ class ParentsFirstReader(RecordJob):
             F.max("seq_key").alias("last_key"),
             F.max_by("landed_at", "seq_key").alias("last_landed_at"),
         )
-        newest_landing = records.agg(F.max("landed_at")).first()[0] or EPOCH
-        is_settled = F.col("last_landed_at") <= moment(newest_landing) - self._lateness
+        # While deliveries come, their times lead: the job may be working through a backlog.
+        landed_at = F.when(F.isnotnull("delivery_id"), F.col("landed_at"))
+        landing, heartbeat = rows.agg(F.max(landed_at), F.max("landed_at")).first()
+        now = moment(landing or heartbeat or EPOCH)
+        is_settled = F.col("last_landed_at") <= now - self._lateness
+        pages = self._descriptions().where(F.col("observed_at") <= now)
         # Batches take the even steps, which leaves room for a flush after each.
         step = 2 * batch_id
         waiting = arrived.unionByName(self._held_before(step)) if step else arrived
-        lots, _, _ = concurrently(
+        lots, *_ = concurrently(
             self.spark,
-            lambda: self._lots.write(self._with_gates(waiting, is_settled, is_final=False), step),
+            lambda: self._lots.write(self._with_gates(waiting, pages, is_settled, is_final=False), step),
             lambda: self._inbox.write(records, batch_id),
-            lambda: self.quarantine.write(invalid_deliveries(rows), batch_id),
+            lambda: self.quarantine.write(rejects_in(rows), batch_id),
+            lambda: self.late.write(self._late_records(records, batch_id), batch_id),
         )
-        self._release(lots, step)
+        passing = _passing(lots)
+        own = passing.select(*SHARD, F.col("open_to_key").alias("passed_key"))
+        parents = passing.select("stream_arn", "parent_shard_id", F.lit(NEVER)).dropna()
+        passed = own.union(parents)
+        concurrently(self.spark, lambda: self._release(lots, step), lambda: self._passed.upsert(passed, batch_id))
 
     def flush(self) -> None:
         """Release all that is held, still parents first. For when the log has ended and the job has caught up."""
         step = self._released.next_number()
         if step % 2:
-            opened = self._with_gates(self._held_before(step), is_settled=F.lit(True), is_final=True)
+            opened = self._with_gates(self._held_before(step), self._descriptions(), F.lit(True), is_final=True)
             self._release(self._lots.write(opened, step), step)
 
     def released(self) -> DataFrame:
         """The released records, with ``release_no`` counting each stream's from 1 in the order of release."""
         return number_records(self._released.read(), ["stream_arn"], RELEASE_ORDER, "release_no")
 
+    def _late_records(self, records: DataFrame, batch_id: int) -> DataFrame:
+        is_overtaken = F.lit(False)
+        if batch_id > 0:
+            active = self._passed.read(batch_id - 1).join(records.select(SHARD).distinct(), SHARD, "left_semi")
+            records = records.join(lookup_side(active), SHARD, "left")
+            is_overtaken = (F.col("seq_key") < F.col("passed_key")).eqNullSafe(True)
+        late = records.where(is_overtaken | (F.col("landed_at") - F.col("changed_at") > self._lateness))
+        return late.select(*RECORD, "changed_at", "landed_at", is_overtaken.alias("is_overtaken"))
+
     def _held_before(self, step: int) -> DataFrame:
         """The lots, or what was left of them, after the last step that was completed."""
         lots = self._lots.read(step - 1 if self._released.folders(step - 1) else step - 2)
         left = lots.withColumn("floor_key", F.greatest("floor_key", "open_to_key"))
-        return left.where(F.col("last_key") > F.col("floor_key")).drop("open_to_key", "ancestors_key", "depth")
+        return left.where(F.col("last_key") > F.col("floor_key")).drop(*GATE)
 
-    def _with_gates(self, lots: DataFrame, is_settled: Column, is_final: bool) -> DataFrame:
+    def _with_gates(self, lots: DataFrame, pages: DataFrame, is_settled: Column, is_final: bool) -> DataFrame:
         """Add up to which key each lot's shard may pass, its depth, and the last key waiting in its ancestors."""
         keys = lots.select(*SHARD, "last_key", F.when(is_settled, F.col("last_key")).alias("settled_key"))
-        facts = _mentions(self._descriptions()).unionByName(keys, allowMissingColumns=True)
+        facts = _mentions(pages).unionByName(keys, allowMissingColumns=True)
         shards = facts.groupBy(SHARD).agg(*(F.max(name).alias(name) for name in facts.columns if name not in SHARD))
 
         is_finished = F.lit(is_final) | (~F.col("takes_writes") & F.col("last_key").eqNullSafe(F.col("settled_key")))
@@ -99,12 +127,13 @@ class ParentsFirstReader(RecordJob):
             F.when(is_clear, F.col("settled_key")).alias("open_to_key"),
             F.when(is_placed, F.col("inherited")).alias("ancestors_key"),
             "depth",
+            "parent_shard_id",
         )
         return lots.join(gates, SHARD)
 
     def _release(self, lots: DataFrame, step: int) -> None:
         floor, gate, key = F.col("floor_key"), F.col("open_to_key"), F.col("seq_key")
-        passing = lots.where((gate > floor) & (gate >= F.col("first_key")))
+        passing = _passing(lots)
         batch_ids = {row.batch_id for row in passing.select("batch_id").distinct().collect()} or {step // 2}
         waiting = self._inbox.read(batch_ids)
         released = waiting.join(passing, LOT).where((key > floor) & (key <= gate))
@@ -112,12 +141,28 @@ class ParentsFirstReader(RecordJob):
         self._released.write(released.select(*waiting.columns, *order), step)
 
 
+def with_heartbeat(log: DataFrame) -> DataFrame:
+    """A stream of deliveries that has a batch at every trigger, with one more row that only tells the time."""
+    ticks = log.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    now = from_epoch_seconds(F.unix_seconds(F.current_timestamp()))
+    return log.unionByName(ticks.select(now.alias("landed_at")), allowMissingColumns=True)
+
+
 def longest_delay(deliveries: DataFrame) -> timedelta:
     """The longest time from a change to its landing in a stored log, which is a safe ``lateness`` for it."""
     longest = deliveries.agg(F.max(F.col("landed_at") - F.col("changed_at"))).first()[0]
     return max(longest or timedelta(0), timedelta(0))
 
 
+def _passing(lots: DataFrame) -> DataFrame:
+    gate = F.col("open_to_key")
+    return lots.where((gate > F.col("floor_key")) & (gate >= F.col("first_key")))
+
+
+def _furthest(passed: DataFrame) -> DataFrame:
+    return passed.groupBy(SHARD).agg(F.max("passed_key").alias("passed_key"))
+
+
 def _mentions(pages: DataFrame) -> DataFrame:
     """What the polls say of each shard: its parent, and whether it still takes writes. A bare parent does not."""
     current = current_polls(pages).withColumnRenamed("observed_at", "current_at")

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardwake.operators.delivery import undecodable_records
 from shardwake.operators.envelopes import OK, judge_lines
 from shardwake.operators.ordered import max_before, scan, sum_before
-from shardwake.operators.parsers import Parser, apply_parser, plain_parser, raw_parser
-from shardwake.operators.records import (
-    SHARD,
-    first_per_key,
-    invalid_deliveries,
-    record_fault,
-    shard_positions,
-    with_seq_key,
-)
+from shardwake.operators.parsers import Parser, apply_parser, plain_parser, raw_parser, refused_records
+from shardwake.operators.records import RECORD, SHARD, first_per_key, record_fault, shard_positions, with_seq_key
 from shardwake.plans.checkpoints import rejected_readers, valid_readers
-from shardwake.plans.cursors import shard_tips, with_floor
+from shardwake.plans.cursors import CURSOR, shard_tips, with_floor
 from shardwake.plans.selection import READER_SHARD
-from shardwake.session import concurrently, materialize
+from shardwake.session import concurrently, lookup_side, materialize
 from shardwake.sinks.tables import Journal, KeyedTable
-from shardwake.streaming.job import DELIVERY, Consumer, RecordJob, StreamJob, records_in
+from shardwake.statuses import READ_IN
+from shardwake.streaming.job import DELIVERY, Consumer, RecordJob, StreamJob, records_in, rejects_in
+
+# Records, and the cursors of the readers that may be owed them.
+Offer = tuple[DataFrame, DataFrame]
 
 
 class LogCopier(RecordJob):
@@ -37,7 +39,7 @@ class LogCopier(RecordJob):
         concurrently(
             self.spark,
             lambda: self.records.write(apply_parser(records_in(rows), self._parser), batch_id),
-            lambda: self.quarantine.write(invalid_deliveries(rows), batch_id),
+            lambda: self.quarantine.write(rejects_in(rows), batch_id),
         )
 
 
@@ -45,7 +47,11 @@ class ContinuousReader(RecordJob):
     """Gives each valid reader the records that its checkpoint admits as they land, those of new shards included.
 
     The readers, and the tips that ``history`` shows for those at ``latest``, are fixed when the destination is
-    first used. Deliveries without a valid number go to ``errors`` and the read carries on.
+    first used. A reader that comes later would miss the batches before it, and is refused.
+
+    The read carries on past bad input. Deliveries without a valid number go to ``errors``. So do records whose keys or
+    images are not sound, which are delivered as well. A record on which the parser raises is delivered unparsed and
+    listed in ``parser_errors``.
     """
 
     def __init__(
@@ -61,23 +67,55 @@ class ContinuousReader(RecordJob):
         self.records = Journal(spark, f"{destination}/records")
         self.errors = Journal(spark, f"{destination}/errors")
         self.positions = KeyedTable(spark, f"{destination}/positions", _add_up_positions)
-        self.rejected_readers = self._fix("rejected_readers", rejected_readers(readers))
+        self.parser_errors = Journal(spark, f"{destination}/parser_errors")
         self._readers = self._fix("readers", valid_readers(readers))
-        self._tips = self._fix("tips", shard_tips(history, self._readers))
+        self.rejected_readers, self._tips, stranger = concurrently(
+            spark,
+            lambda: self._fix("rejected_readers", rejected_readers(readers)),
+            lambda: self._fix("tips", shard_tips(history, self._readers)),
+            valid_readers(readers).drop("started_at").subtract(self._readers.drop("started_at")).first,
+        )
+        if stranger:
+            raise ValueError(f"reader {stranger.reader_id} is new to {destination} or has changed; give it its own")
         self._parser = parser
         self._consumer = consumer
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
+        records = records_in(rows)
+        errors = rejects_in(rows).unionByName(undecodable_records(records).withColumn("reason", F.lit("undecodable")))
         concurrently(
             self.spark,
-            lambda: self._deliver(apply_parser(records_in(rows), self._parser), batch_id),
-            lambda: self.errors.write(invalid_deliveries(rows), batch_id),
+            lambda: self._deliver(self._offers(rows, records, batch_id), batch_id),
+            lambda: self.errors.write(errors, batch_id),
         )
 
-    def _deliver(self, parsed: DataFrame, batch_id: int) -> None:
-        offered = with_floor(parsed.join(self._readers, "stream_arn"), self._tips)
-        owed = offered.where(F.col("seq_key") > F.col("floor_key")).select("reader_id", *parsed.columns)
-        delivered = self.records.write(owed, batch_id)
+    def _offers(self, rows: DataFrame, records: DataFrame, batch_id: int) -> list[Offer]:
+        return [(records, self._cursors(records.select(SHARD).distinct().join(self._readers, "stream_arn")))]
+
+    def _cursors(self, reader_shards: DataFrame, *kept: str) -> DataFrame:
+        return lookup_side(with_floor(reader_shards, self._tips).select(*CURSOR, *kept))
+
+    def _around_refused(self, offers: list[Offer], batch_id: int) -> Parser:
+        """The parser, made to pass on unchanged the records on which it raises. Those are reported."""
+        refused = refused_records(reduce(DataFrame.unionByName, (records for records, _ in offers)), self._parser)
+        refused = self.parser_errors.write(refused, batch_id)
+        self.statuses.report(READ_IN, "the parser refused records", batch_id=batch_id, n_rows=refused.count())
+
+        def parse(records: DataFrame) -> DataFrame:
+            parsed = self._parser(records.join(refused, RECORD, "left_anti").select(records.columns))
+            unchanged = [name for name, _ in {*records.dtypes} & {*parsed.dtypes}]
+            unparsed = records.join(refused, RECORD, "left_semi").select(unchanged)
+            return parsed.unionByName(unparsed, allowMissingColumns=True)
+
+        return parse
+
+    def _deliver(self, offers: list[Offer], batch_id: int) -> None:
+        try:
+            delivered = self.records.write(_owed(offers, self._parser), batch_id)
+        except (PySparkException, Py4JJavaError):
+            if self._is_stopping:
+                raise
+            delivered = self.records.write(_owed(offers, self._around_refused(offers, batch_id)), batch_id)
         if self._consumer:
             self._consumer(delivered, batch_id)
         self.positions.upsert(shard_positions(delivered, READER_SHARD), batch_id)
@@ -114,7 +152,7 @@ class AtMostOnceReader(StreamJob):
             lambda: self.skipped.write(queue.where(~rises).select(*DELIVERY, reason), batch_id),
         )
 
-    def _select(self, batch: DataFrame) -> DataFrame:
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return with_seq_key(first_per_key(batch, ["delivery_id"], "delivery_id"))
 
 
@@ -135,10 +173,15 @@ class ErrorRouter(StreamJob):
             lambda: self.quarantine.write(rejected, batch_id),
         )
 
-    def _select(self, batch: DataFrame) -> DataFrame:
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return judge_lines(batch)
 
 
+def _owed(offers: list[Offer], parser: Parser) -> DataFrame:
+    offered = (apply_parser(records, parser).join(cursors, SHARD) for records, cursors in offers)
+    return reduce(DataFrame.unionByName, offered).where(F.col("seq_key") > F.col("floor_key")).drop("floor_key")
+
+
 def _add_up_positions(positions: DataFrame) -> DataFrame:
     return positions.groupBy(READER_SHARD).agg(
         F.sum("n_records").alias("n_records"), F.max("last_seq_key").alias("last_seq_key")

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from shardwake.functions.typed import decode_image
 from shardwake.operators.records import CHANGE_ORDER, ITEM, is_removal, item_changes, last_per_key
-from shardwake.session import concurrently
+from shardwake.session import concurrently, lookup_side
 from shardwake.sinks.tables import KeyedTable
 from shardwake.streaming.job import DELIVERY, RecordJob, records_in
 
+ITEM_BUCKETS = 4096
+
 
 class LiveReplica(RecordJob):
     """Keeps ``items``: the last change of every item, with its new image decoded under ``schema`` as ``item``.
@@ -23,15 +25,16 @@ class LiveReplica(RecordJob):
 
     def __init__(self, spark: SparkSession, destination: str, schema: StructType) -> None:
         super().__init__(spark, destination)
-        self.items = KeyedTable(spark, f"{destination}/items", _newest)
+        self.items = KeyedTable(spark, f"{destination}/items", _newest, cluster_by="bucket")
         self._item = F.when(~is_removal(), decode_image(F.col("new_image"), schema)).alias("item")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.items.upsert(rows, batch_id)
 
-    def _select(self, batch: DataFrame) -> DataFrame:
-        last = _newest(item_changes(records_in(super()._select(batch))))
-        return last.select(*ITEM, *CHANGE_ORDER, "changed_at", is_removal().alias("is_deleted"), self._item)
+    def _select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        last = _newest(item_changes(records_in(super()._select(batch, batch_id))))
+        bucket = F.pmod(F.xxhash64(*ITEM), F.lit(ITEM_BUCKETS)).cast("int").alias("bucket")
+        return last.select(bucket, *ITEM, *CHANGE_ORDER, "changed_at", is_removal().alias("is_deleted"), self._item)
 
 
 class LiveTotals(LiveReplica):
@@ -54,11 +57,16 @@ class LiveTotals(LiveReplica):
             lambda: self.totals.upsert(self._differences(rows, batch_id), batch_id),
         )
 
+    def stored_versions(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored of the items in ``rows``, read from the buckets of those items alone."""
+        buckets = rows.agg(F.array_join(F.collect_set("bucket").cast("array<string>"), ",")).first()[0] or "NULL"
+        stored = self.items.parts(batch_id - 1).where(f"bucket IN ({buckets})")
+        return stored.join(lookup_side(rows.select(ITEM)), ITEM, "left_semi")
+
     def _differences(self, rows: DataFrame, batch_id: int) -> DataFrame:
         states = rows.select(*ITEM, self._state.alias("state"), F.lit(False).alias("is_stored"))
         if batch_id > 0:
-            touched = self.items.parts(batch_id - 1).join(rows.select(ITEM), ITEM, "left_semi")
-            states = states.union(touched.select(*ITEM, self._state, F.lit(True)))
+            states = states.union(self.stored_versions(rows, batch_id).select(*ITEM, self._state, F.lit(True)))
         before, after = F.max(F.when(F.col("is_stored"), F.col("state"))), F.max("state")
         moves = states.groupBy(ITEM).agg(F.create_map(F.lit(-1), before, F.lit(1), after).alias("moves"))
         signed = moves.select("stream_arn", F.explode("moves").alias("sign", "state")).where(~F.col("state.is_deleted"))

@@ -1,46 +1,52 @@
-"""Reading straight from the stream service, once or indefinitely."""
+"""Reading straight from the stream service, until idle or indefinitely."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwake import statuses
+from shardwake.functions.sequence import as_number
+from shardwake.functions.times import moment, seconds_between, utc_now
+from shardwake.jobs.pulling import identity_of, open_and_follow
 from shardwake.operators.delivery import number_deliveries
 from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.lineage import with_depth
 from shardwake.operators.paging import NOT_OPENED, WAITING, page_records, summarize_pulls
 from shardwake.operators.parsers import Parser, apply_parser, plain_parser
-from shardwake.operators.records import RECORD, SHARD, first_per_key
+from shardwake.operators.records import RECORD, SHARD, first_per_key, invalid_deliveries, last_per_key
 from shardwake.plans import checkpoints
 from shardwake.plans.checkpoints import AFTER_SEQUENCE_NUMBER, LATEST, TRIM_HORIZON, is_kind
 from shardwake.plans.cursors import checkpoint_floor
 from shardwake.plans.selection import READER_SHARD, in_stream_scope
-from shardwake.session import lookup_side, materialize
-from shardwake.sinks.tables import Journal, Table, publish
+from shardwake.session import concurrently, lookup_side, materialize
+from shardwake.sinks.tables import Journal, KeyedTable, publish
 from shardwake.sources.schemas import RECORD_FIELDS
-from shardwake.sources.service import StreamService
+from shardwake.sources.service import ServiceError, StreamService
 from shardwake.streaming.job import Consumer, StreamJob
+from shardwake.streaming.tail_reports import closing_reports, poll_reports, reader_states, refusal_reports
 
 CURSOR_SCHEMA = """
-    reader_id bigint, stream_arn string, shard_id string, parent_shard_id string, is_pending boolean, floor_key string,
-    iterator_type string, initial_sequence_number string, first_iterator string
+    reader_id bigint, stream_arn string, shard_id string, parent_shard_id string, is_open boolean,
+    is_pending boolean, is_processed boolean, is_blocked boolean, floor_key string,
+    iterator_type string, initial_sequence_number string, first_iterator string, poll_no int
 """
-
-
-class ServiceError(RuntimeError):
-    """A stream or shard that the service would not let a reader have."""
+POSITION = [*SHARD, "iterator_type", "initial_sequence_number", "first_iterator"]
+REQUEST = [*POSITION, "is_open", "page_size", "timeout_ms", "not_before"]
+# How long a poll of a running tail stays with an open shard that gives only empty pages. The next poll goes on there.
+POLL_PATIENCE_MS = 250
 
 
 class ServiceTail(StreamJob):
     """Polls the service for a table of readers: refreshes their shards, pages through them and reports on it.
 
-    Call ``run_until_idle`` for a single pass, or start the job on ``ticks()`` to poll until it is stopped. All
-    pending shards are read side by side, at most ``max_pages`` pages each per poll. A shard's pages count only if
-    all its ancestors have ended by then; otherwise the next poll asks for them again. Errors go to
-    ``reader_statuses``, and what failed is tried again at the next poll.
+    Call ``run_until_idle`` to take what is there, or start the job on ``ticks()`` to poll until it is stopped. Pending
+    shards are read side by side, once for all readers at one position, and ``max_pages`` pages per poll. A shard's
+    pages count only if all its ancestors have ended; otherwise it is left alone until they have. Errors go to
+    ``reports()``, and what failed is tried again at the next poll. Records without a valid number go to ``quarantine``.
     """
 
     def __init__(
@@ -55,11 +61,14 @@ class ServiceTail(StreamJob):
     ) -> None:
         super().__init__(spark, destination)
         self.records = Journal(spark, f"{destination}/records")
+        self.quarantine = Journal(spark, f"{destination}/quarantine")
         self.reader_statuses = Journal(spark, f"{destination}/reader_statuses")
-        self.cursors = Table(spark, f"{destination}/cursors")
-        self.rejected_readers = publish(checkpoints.rejected_readers(readers), f"{destination}/rejected_readers")
+        self.cursors = KeyedTable(spark, f"{destination}/cursors", _newest)
+        refusals = refusal_reports(checkpoints.rejected_readers(readers))
+        self.rejected_readers = publish(refusals, f"{destination}/rejected_readers")
+        self._closings = Journal(spark, f"{destination}/closing_statuses")
         self._answers = Journal(spark, f"{destination}/answers")
-        self._readers = checkpoints.valid_readers(readers)
+        self._readers = checkpoints.valid_readers(readers, with_options=True)
         self._service = service
         self._parser = parser
         self._consumer = consumer
@@ -73,143 +82,200 @@ class ServiceTail(StreamJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.poll()
 
+    def poll(self) -> DataFrame:
+        """Poll once and return the records delivered."""
+        return self._poll(self._describe(), F.least("timeout_ms", F.lit(POLL_PATIENCE_MS)))
+
+    def stop(self) -> None:
+        was_running = self._running is not None
+        super().stop()
+        if was_running and self._next_poll_no:
+            self._close(was_stopped=True)
+
+    def catch_up(self, source: DataFrame) -> None:
+        self.run_until_idle()
+
     def run_until_idle(self, on_error: Callable[[Exception], None] | None = None) -> DataFrame:
-        """Poll until nothing more comes and return all records. ``on_error`` gets the errors that remain by then."""
-        while True:
-            poll_no = self._next_poll_no
-            self.catch_up(self.ticks())
-            if not self._has_advanced(poll_no):
-                break
+        """Read the shards listed now and return all records. ``on_error`` gets the errors that remain by then.
+
+        A closed shard is read to its end, in as many polls as that takes. An open one is read until it has given
+        nothing for the reader's timeout or a whole poll, or has reached the present. It then stays ``unfinished``, and
+        the next run continues it.
+        """
+        self.statuses.report(statuses.START)
+        first_poll_no, began_at, described = self._next_poll_no, utc_now(), self._describe()
+        self._poll(described, F.col("timeout_ms"))
+        while self._has_more(first_poll_no, began_at):
+            self._poll(described, F.col("timeout_ms"))
+        if self._close(was_stopped=False).dropna(subset="error_text").isEmpty():
+            self.statuses.report(statuses.EXHAUSTED)
+        else:
+            self.statuses.report(statuses.SHUTTING_DOWN, statuses.UNFINISHED)
         if on_error:
-            errors = self.reader_statuses.read([poll_no]).where(F.col("error_text") != statuses.TIMEOUT)
+            errors = self.reader_statuses.read([self._next_poll_no - 1]).where(F.col("error_text") != statuses.TIMEOUT)
             for row in errors.toLocalIterator():
                 on_error(ServiceError(f"reader {row.reader_id}, {row.shard_id or row.stream_arn}: {row.error_text}"))
         return self.records.read()
 
-    def poll(self) -> DataFrame:
-        """Poll once and return the records delivered.
+    def unfinished(self) -> DataFrame:
+        """Each reader's pending shards, with the iterator or else the position at which the next poll continues."""
+        return self.cursors.read().where("is_pending").select("reader_id", *POSITION)
+
+    def reports(self) -> DataFrame:
+        """All reports on readers, with at least the columns of the table ``reader_statuses``."""
+        reports = self.reader_statuses.read().unionByName(self.rejected_readers, allowMissingColumns=True)
+        return reports.unionByName(self._closings.read()) if self._closings.folders() else reports
+
+    def _describe(self) -> DataFrame:
+        return self._service.describe(self._readers.select("stream_arn").distinct())
+
+    def _poll(self, described: DataFrame, timeout_ms: Column) -> DataFrame:
+        """The service's answers are stored first and everything else follows from them, with the cursors last.
 
-        The service's answers are stored first and everything else follows from them, with the cursors last.
         A poll that fails half way is thus completed from the same answers.
         """
         poll_no = self._next_poll_no
         known = self.cursors.read(poll_no - 1) if poll_no else self.spark.createDataFrame([], CURSOR_SCHEMA)
-        described, shards = self._refresh()
-        answers = self._answers.write(self._ask(known.unionByName(self._new_cursors(known, shards))), poll_no)
+        cursors = self._refreshed(known, listed_shards(described.where(F.col("error_text").isNull())), timeout_ms)
+        answers = self._answers.write(self._ask(materialize(cursors)).withColumn("poll_no", F.lit(poll_no)), poll_no)
 
         outcomes, pages = answers.where(F.col("page_no").isNull()), answers.where(F.col("page_no").isNotNull())
-        delivered = self.records.write(self._deliveries(outcomes, pages).withColumn("poll_no", F.lit(poll_no)), poll_no)
+        owners = outcomes.where(F.col("counts") & (F.col("n_records") > 0))
+        owners = lookup_side(owners.select("pull_id", "reader_id", *SHARD, "depth", "floor_key", "poll_no"))
+        pulled = page_records(pages.select("pull_id", "page_no", "records")).join(owners, "pull_id")
+        delivered, _ = concurrently(
+            self.spark,
+            lambda: self.records.write(self._deliveries(pulled), poll_no),
+            lambda: self.quarantine.write(invalid_deliveries(pulled).drop("pull_id", "depth", "floor_key"), poll_no),
+        )
         if self._consumer:
             self._consumer(delivered, poll_no)
-        self.reader_statuses.write(self._reports(described, outcomes, delivered, poll_no), poll_no)
-        self.cursors.write(_moved_on(outcomes).select(known.columns), poll_no)
+        moved = _moved_on(outcomes).select(known.columns)
+        self._report(_newest(known.unionByName(moved)), described, outcomes, delivered)
+        self.cursors.upsert(moved, poll_no)
         self._next_poll_no += 1
         return delivered
 
-    def _refresh(self) -> tuple[DataFrame, DataFrame]:
-        """The service's answers for the readers' streams, and the shards listed in them."""
-        described = self._service.describe(self._readers.select("stream_arn").distinct())
-        return described, listed_shards(described.where(F.col("error_text").isNull()))
-
-    def _has_advanced(self, poll_no: int) -> bool:
-        """Whether a poll delivered records, or got through empty pages of a closed shard to a new iterator."""
-        if not self.records.read([poll_no]).isEmpty():
-            return True
-        paused = self._answers.read([poll_no]).where(F.col("counts") & (F.col("outcome") == WAITING))
-        reached = paused.select(*SHARD, F.col("resume_iterator").alias("first_iterator"))
-        untried = reached.join(self._answers.read(), "first_iterator", "left_anti")
-        _, shards = self._refresh()
-        return not untried.join(shards.where(~F.col("is_open")), SHARD).isEmpty()
-
-    def _new_cursors(self, known: DataFrame, shards: DataFrame) -> DataFrame:
-        """Cursors for the shards listed for the first time. Those that appear later are read from their beginning."""
+    def _refreshed(self, known: DataFrame, shards: DataFrame, timeout_ms: Column) -> DataFrame:
+        """All cursors with their ``REQUEST``. Shards that appear after the start are read from their beginning."""
         started = known.select("reader_id", F.lit(True).alias("has_started")).distinct()
         unseen = self._readers.join(shards, "stream_arn").join(known, READER_SHARD, "left_anti")
         at_start = F.col("has_started").isNull()
         keeps_kind = F.when(is_kind(LATEST), at_start).otherwise(F.col("start_key") <= F.col("checkpoint_key"))
-        return unseen.join(started, "reader_id", "left").select(
+        new = unseen.join(started, "reader_id", "left").select(
             "reader_id",
             *SHARD,
             "parent_shard_id",
             (in_stream_scope() | (is_kind(LATEST) & ~at_start)).alias("is_pending"),
+            F.lit(False).alias("is_blocked"),
             checkpoint_floor().alias("floor_key"),
             F.when(keeps_kind, F.col("iterator_type")).otherwise(TRIM_HORIZON).alias("iterator_type"),
-            _as_number("checkpoint_key").alias("initial_sequence_number"),
-            F.lit(None).cast("string").alias("first_iterator"),
+            F.when(keeps_kind, as_number(F.col("checkpoint_key"))).alias("initial_sequence_number"),
+        )
+        not_before = F.when(is_kind(LATEST), F.col("started_at")).alias("not_before")
+        options = self._readers.select("reader_id", "page_size", timeout_ms.alias("timeout_ms"), not_before)
+        return (
+            known.unionByName(new, allowMissingColumns=True)
+            .join(options, "reader_id")
+            .join(shards.select(*SHARD, F.col("is_open").alias("is_listed_open")), SHARD, "left")
+            .withColumn("is_open", F.coalesce("is_listed_open", "is_open"))
+            .withColumn("pull_id", F.when(F.col("is_pending"), identity_of(*REQUEST, "is_blocked")))
         )
 
     def _ask(self, cursors: DataFrame) -> DataFrame:
-        """Read the pending shards. Gives every cursor with its outcome, and below them the pages that count."""
-        cursors = materialize(cursors.withColumn("pull_id", F.monotonically_increasing_id()))
-        unopened = cursors.where(F.col("is_pending") & F.col("first_iterator").isNull())
-        opened = self._service.open(unopened.select("pull_id", *SHARD, "iterator_type", "initial_sequence_number"))
-        opened = opened.withColumnsRenamed({"first_iterator": "new_iterator", "error_text": "open_error"})
-        pulls = cursors.join(opened, "pull_id", "left")
-        pulls = materialize(pulls.withColumn("first_iterator", F.coalesce("first_iterator", "new_iterator")))
-        pages = self._service.follow(pulls.where("is_pending"), self._max_pages)
-
-        has_ended = F.col("outcome").isin(statuses.EXHAUSTED, NOT_OPENED) & F.col("open_error").isNull()
-        outcomes = summarize_pulls(pulls.drop("new_iterator"), pages).withColumn("has_ended", has_ended)
-        tree = with_depth(outcomes, inherit=(~F.col("has_ended")).cast("int"), within="reader_id")
-        judged = tree.withColumn("counts", F.col("depth").isNotNull() & ~F.col("inherited").eqNullSafe(1))
+        """Read the pending shards. Gives the pending and new cursors with their outcome, then the pages that count."""
+        summaries, pages = self._pull(cursors.where(F.col("is_pending") & ~F.col("is_blocked")))
+        judged = _judge(cursors, summaries)
+        freed = judged.where(F.col("is_blocked") & F.col("counts"))
+        if not freed.isEmpty():
+            more = self._pull(cursors.where("is_blocked").join(freed, "reader_id", "left_semi"))
+            summaries, pages = summaries.unionByName(more[0]), pages.unionByName(more[1])
+            judged = _judge(cursors, summaries)
         counting = pages.join(judged.where("counts"), "pull_id", "left_semi").select("pull_id", "page_no", "records")
-        return judged.unionByName(counting, allowMissingColumns=True)
+        changing = judged.where(F.col("is_pending") | F.col("poll_no").isNull())
+        return changing.unionByName(counting, allowMissingColumns=True)
+
+    def _pull(self, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The summary and pages of each distinct request.
+
+        A ``latest`` reader is owed nothing that was made before its start, wherever its shard had to be opened.
+        ``early_key`` is the last such record; times of change are whole seconds.
+        """
+        pulls, pages = open_and_follow(self._service, cursors.select("pull_id", *REQUEST), self._max_pages)
+        is_early = seconds_between(F.col("changed_at"), F.col("not_before")) >= 1
+        times = (
+            page_records(pages.join(pulls, "pull_id").select("pull_id", "not_before", "records"))
+            .groupBy("pull_id")
+            .agg(F.max(F.when(is_early, F.col("seq_key"))).alias("early_key"), F.max("changed_at").alias("newest_at"))
+        )
+        return summarize_pulls(pulls.select("pull_id", "open_error"), pages).join(times, "pull_id", "left"), pages
 
-    def _deliveries(self, outcomes: DataFrame, pages: DataFrame) -> DataFrame:
-        """The records on the pages, once for each reader that pulled them. Each is parsed once for all of them."""
-        owners = outcomes.where(F.col("n_records") > 0).select("pull_id", "reader_id", *SHARD, "depth", "floor_key")
-        pulled = page_records(pages.select("pull_id", "page_no", "records")).join(lookup_side(owners), "pull_id")
+    def _deliveries(self, pulled: DataFrame) -> DataFrame:
+        """The pulled records that each reader is owed. Each is parsed once for all of them."""
         owed = pulled.where(F.col("seq_key") > F.col("floor_key"))
         records = first_per_key(owed, RECORD, F.struct("pull_id", "page_no", "place")).select(*RECORD, *RECORD_FIELDS)
-        recipients = owed.select("reader_id", "depth", *RECORD).distinct()
-        return number_deliveries(recipients.join(apply_parser(records, self._parser), RECORD))
-
-    def _reports(self, described: DataFrame, outcomes: DataFrame, delivered: DataFrame, poll_no: int) -> DataFrame:
-        """Per reader, how the refresh went and how the read did: one report for each shard that failed, else one."""
-        refreshes = described.groupBy("stream_arn").agg(F.max("error_text").alias("error_text"))
-        error = F.coalesce("open_error", "last_error").alias("error_text")
-        failures = outcomes.where("counts").select(*READER_SHARD, error).dropna()
-        shards = outcomes.groupBy("reader_id").agg(
-            F.count_if(_stays_pending()).alias("n_pending"),
-            F.count_if(F.col("is_pending") & ~_stays_pending()).alias("n_finished"),
-        )
-        totals = delivered.groupBy("reader_id").agg(
-            F.count("*").alias("n_records"), F.max_by("seq_key", "delivery_no").alias("last_seq_key")
-        )
-        readers = self._readers.select("reader_id", "stream_arn", F.lit(poll_no).alias("poll_no"))
-        states = readers.join(shards, "reader_id", "left").join(totals, "reader_id", "left").fillna(0)
+        recipients = number_deliveries(owed.select("reader_id", "poll_no", "depth", *RECORD).distinct())
+        return recipients.join(apply_parser(records, self._parser), RECORD)
+
+    def _report(self, cursors: DataFrame, described: DataFrame, outcomes: DataFrame, delivered: DataFrame) -> None:
+        poll_no = self._next_poll_no
+        is_stuck = F.col("counts") & ~F.col("has_ended") & (F.col("outcome") != WAITING)
+        error = F.coalesce("open_error", "last_error", "outcome").alias("error_text")
+        earlier = self.reader_statuses.read([poll_no - 1]) if poll_no else None
+        states = reader_states(self._readers, cursors, delivered, earlier)
+        is_first = poll_no == 0 or bool(self._closings.folders(poll_no - 1))
+        reports = poll_reports(states, described, outcomes.where(is_stuck).select(*READER_SHARD, error), is_first)
+        self.reader_statuses.write(reports.withColumn("poll_no", F.lit(poll_no)), poll_no)
 
-        refresh_status = statuses.UPDATE_STREAM_DESCRIPTION if poll_no else statuses.START
-        refreshed = states.join(refreshes, "stream_arn", "left").withColumn("status", F.lit(refresh_status))
-        error_or_idle = F.coalesce("error_text", F.when(F.col("n_records") == 0, statuses.TIMEOUT))
-        read = states.join(failures, "reader_id", "left").withColumn("error_text", error_or_idle)
-        return read.withColumn("status", F.lit(statuses.READ_IN)).unionByName(refreshed, allowMissingColumns=True)
+    def _close(self, was_stopped: bool) -> DataFrame:
+        poll_no = self._next_poll_no - 1
+        return self._closings.write(closing_reports(self.reader_statuses.read([poll_no]), was_stopped), poll_no)
 
+    def _has_more(self, first_poll_no: int, began_at: datetime) -> bool:
+        """Whether the page budget or an expired iterator left a shard at a position that this run has not tried."""
+        is_behind = (F.col("n_records") > 0) & ~(F.col("newest_at") > moment(began_at)).eqNullSafe(True)
+        is_cut_short = (F.col("n_pages") >= self._max_pages) & (~F.col("is_open") | is_behind)
+        last = self._answers.read([self._next_poll_no - 1]).where("counts")
+        paused = _moved_on(last.where((F.col("outcome") == WAITING) & is_cut_short | _has_expired()))
+        tried = self._answers.read(range(first_poll_no, self._next_poll_no)).where("counts")
+        return not paused.select("reader_id", *POSITION).subtract(tried.select("reader_id", *POSITION)).isEmpty()
 
-def _as_number(key: str) -> Column:
-    return F.regexp_replace(key, r"\A0+(?=[0-9])", "")
 
+def _judge(cursors: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add to each cursor its pull's summary, whether its shard ``has_ended``, and whether the pull ``counts``."""
+    holds_nothing = (F.col("outcome") == NOT_OPENED) & F.col("open_error").isNull() & ~F.col("is_open")
+    has_ended = (~F.col("is_pending") | (F.col("outcome") == statuses.EXHAUSTED) | holds_nothing).eqNullSafe(True)
+    outcomes = cursors.join(lookup_side(summaries), "pull_id", "left")
+    outcomes = outcomes.withColumns({"has_ended": has_ended, "floor_key": F.greatest("floor_key", "early_key")})
+    tree = with_depth(outcomes, inherit=(~F.col("has_ended")).cast("int"), within="reader_id")
+    return tree.withColumn("counts", F.col("depth").isNotNull() & ~F.col("inherited").eqNullSafe(1))
 
-def _stays_pending() -> Column:
-    return F.col("is_pending") & ~(F.col("counts") & F.col("has_ended"))
+
+def _has_expired() -> Column:
+    return F.col("last_error").ilike("%expired%")
 
 
 def _moved_on(outcomes: DataFrame) -> DataFrame:
     """Cursors after a poll. One whose iterator has expired is opened again behind its last record."""
-    has_moved = F.col("counts") & (F.col("last_seq_key") > F.col("floor_key"))
-    has_expired = F.col("last_error").ilike("%expired%")
-    iterator = F.when(F.col("counts"), F.col("resume_iterator")).otherwise(F.col("first_iterator"))
-    # Opening at latest a second time would skip records, so such a shard starts over instead.
-    starts_over = is_kind(LATEST) & F.col("first_iterator").isNotNull()
+    counts, is_pending = F.col("counts"), F.col("is_pending")
+    has_moved = counts & (F.col("last_seq_key") >= F.col("floor_key"))
+    iterator = F.when(counts, F.col("resume_iterator")).otherwise(F.col("first_iterator"))
     moves = {
         "floor_key": F.when(has_moved, F.col("last_seq_key")),
-        "iterator_type": F.when(has_moved, AFTER_SEQUENCE_NUMBER).when(starts_over, TRIM_HORIZON),
-        "initial_sequence_number": F.when(has_moved, _as_number("last_seq_key")),
+        # Opening at latest later on would skip what came meanwhile, so such a shard starts over and is cut by time.
+        "iterator_type": F.when(has_moved, AFTER_SEQUENCE_NUMBER).when(is_kind(LATEST), TRIM_HORIZON),
+        "initial_sequence_number": F.when(has_moved, as_number(F.col("last_seq_key"))),
     }
     return outcomes.withColumns(
         {
             **{name: F.coalesce(moved, name) for name, moved in moves.items()},
-            "is_pending": _stays_pending(),
-            "first_iterator": F.when(has_expired, None).otherwise(iterator),
+            "is_pending": is_pending & ~(counts & F.col("has_ended")),
+            "is_processed": is_pending & counts & F.col("has_ended"),
+            "is_blocked": is_pending & ~counts,
+            "first_iterator": F.when(_has_expired(), None).otherwise(iterator),
         }
     )
+
+
+def _newest(cursors: DataFrame) -> DataFrame:
+    return last_per_key(cursors, READER_SHARD, "poll_no")

@@ -1,4 +1,4 @@
-"""The expected rows of each query that parses JSON. Every function takes a ``World`` and yields tuples."""
+"""The expected rows of each query that SQL cannot state. Every function takes a ``World`` and yields tuples."""
 
 import base64
 import hashlib
@@ -7,9 +7,10 @@ import zlib
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import batched, pairwise, zip_longest
+from types import SimpleNamespace
 
 from tests.support import values as v
-from tests.support.world import grouped
+from tests.support.world import grouped, is_valid, lineage, listing
 
 
 def single_pass_read(world):
@@ -73,6 +74,88 @@ def stream_changes(world):
             yield reader.reader_id, r.shard_id, r.seq_key, r.stream_arn, r.event_name, *decoded
 
 
+def stream_lineage_read(world):
+    polls = world.complete_polls()
+    for reader in world.readers:
+        times, added = list(polls[reader.stream_arn]), {}
+        for time in times[max(sum(time <= reader.started_at for time in times) - 1, 0) :]:
+            shards = listing(polls[reader.stream_arn][time])
+            below = [name for name in shards if any(shards[up].parent in added for up in shards[name].line or [])]
+            added = dict.fromkeys([*lineage(reader, shards), *below], time) | added
+        for r in (record for record in world.admitted(reader) if record.shard_id in added):
+            content = (r.event_name, r.key_attrs, r.new_image)
+            yield reader.reader_id, r.shard_id, r.seq_key, r.stream_arn, added[r.shard_id], *content
+
+
+def live_service_tail(world):
+    calls = grouped(world.table("record_pages"), lambda call: call.shard_iterator)
+    pulls = grouped(world.table("shard_pulls"), lambda pull: (pull.stream_arn, pull.shard_id))
+    for reader in world.readers:
+        stream, unended, delivered = reader.stream_arn, set(), []
+        for name in world.shard_order(stream):
+            shard, is_latest = world.listed[stream][name], reader.iterator_type == "latest"
+            is_needed = shard.is_open if is_latest else (shard.end or "~") >= (reader.key or "")
+            if not is_needed or unended.intersection(shard.line):
+                continue
+            records, outcome = _pulled(pulls[stream, name], calls)
+            if outcome != "exhausted" and (pulls[stream, name] or shard.is_open):
+                unended.add(name)
+            second = reader.started_at.replace(microsecond=0)
+            early = max((r.seq_key for r in records if is_latest and (r.changed_at or second) < second), default="")
+            owed = {r.seq_key: r for r in reversed(records) if r.seq_key > early and world.number_admits(reader, r)}
+            delivered += [(name, owed[key]) for key in sorted(owed)]
+        for number, (name, r) in enumerate(delivered, 1):
+            item = None if v.sound(r.new_image) is None else v.plain({"M": v.json_object(r.new_image)})
+            yield reader.reader_id, 0, number, stream, name, r.seq_key, r.event_name, v.item_key(r.key_attrs), item
+
+
+def live_single_pass(world):
+    def position(row, number, time):
+        return row.iterator_type, {"latest": time, "trim-horizon": None}.get(row.iterator_type, v.key_of(number))
+
+    polls, calls = world.complete_polls("tail_polls"), grouped(world.table("tail_pages"), lambda c: c.shard_iterator)
+    pulls = grouped(
+        world.table("tail_pulls"),
+        lambda pull: (pull.stream_arn, pull.shard_id, position(pull, pull.initial_sequence_number, pull.opened_at)),
+    )
+    for reader in world.table("tail_readers"):
+        stream, taken = reader.stream_arn, {}
+        time = next((time for time in polls[stream] if time >= reader.started_at), None)
+        outcome = "exhausted" if is_valid(reader) and time else "before-start"
+        shards = listing(polls[stream][time]) if outcome == "exhausted" else {}
+        for name in lineage(reader, shards):
+            records, ending = _pulled(pulls[stream, name, position(reader, reader.sequence_number, time)], calls)
+            for record in (record for record in records if world.number_admits(reader, record)):
+                taken.setdefault((name, record.seq_key), record)
+            if ending == "waiting" and shards[name].is_open:
+                outcome = "unfinished"
+            elif ending != "exhausted":
+                outcome = "failed"
+                break
+        for number, (place, r) in enumerate(taken.items(), 1):
+            yield reader.reader_id, number, outcome, stream, *place, r.event_name, r.key_attrs, r.new_image
+        if not taken:
+            yield reader.reader_id, 0, outcome, *[None] * 6
+
+
+def _pulled(tries, calls):
+    """The records with a valid number on the pages of the first try that opened, and how the pull ends."""
+    opened = sorted((pull.pull_id, pull.first_iterator) for pull in tries if pull.first_iterator is not None)
+    if not opened:
+        return [], "not_opened"
+    iterator, used, records = opened[0][1], set(), []
+    while iterator is not None and iterator not in used:
+        used.add(iterator)
+        answers = [call for call in calls[iterator] if call.error_text is None]
+        if not answers:
+            return records, "failed" if calls[iterator] else "waiting"
+        page = min(answers, key=lambda call: call.call_id)
+        keyed = (SimpleNamespace(**r, seq_key=v.key_of(r["sequence_number"])) for r in page.records or [] if r)
+        records += [record for record in keyed if record.seq_key]
+        iterator = page.next_iterator
+    return records, "exhausted" if iterator is None else "looped"
+
+
 def stream_replica(world):
     for item, (*_, last) in world.changes.items():
         is_deleted = last.event_name == "REMOVE"
@@ -218,7 +301,7 @@ def decode_records(world):
             size if size is not None and -(2**63) <= size < 2**63 else None,
             _typed(payload, "StreamViewType", str),
             changed_at,
-            *(None if image is None else json.dumps(image) for image in images),
+            *(None if image is None else v.exact_json(image) for image in images),
             None if images[1] is None else len(images[1]),
         )
 

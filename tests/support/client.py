@@ -2,6 +2,7 @@
 
 import sys
 from collections import Counter
+from datetime import UTC
 
 from pyspark import cloudpickle
 
@@ -54,5 +55,6 @@ class CannedClient:
             raise ConnectionError("rate exceeded")
 
 
-def records(*sequence_numbers):
-    return [{"dynamodb": {"SequenceNumber": str(number)}} for number in sequence_numbers]
+def records(*sequence_numbers, made_at=None):
+    time = made_at and made_at.replace(tzinfo=UTC)
+    return [{"dynamodb": {"SequenceNumber": str(n), "ApproximateCreationDateTime": time}} for n in sequence_numbers]

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
 from functools import cache
 
 import duckdb
@@ -10,6 +11,7 @@ from shardwake.queries.catalog import QUERIES
 from shardwake.queries.sql import statements
 from shardwake.sources.schemas import TABLES
 from tests.support import brute_force
+from tests.support.values import exact_json
 from tests.support.world import World
 
 STATEMENTS = statements()
@@ -33,7 +35,8 @@ def assert_as_expected(name, folder, result):
         expected = Counter(getattr(brute_force, name)(world_of(folder)))
 
     def comparable(column, value):
-        return json.dumps(json.loads(value)) if value and column in FREE_JSON.get(name, ()) else value
+        is_free = value and column in FREE_JSON.get(name, ())
+        return exact_json(json.loads(value, parse_float=Decimal)) if is_free else value
 
     actual = Counter(tuple(comparable(*cell) for cell in row.items()) for row in result.to_pylist())
     missing, unexpected = (sorted(rows, key=repr) for rows in (expected - actual, actual - expected))

@@ -92,8 +92,29 @@ class Hostile(random.Random):
             "record_pages": self.calls(),
             "replica_items": [self.copy(copy_id, self.choice(deliveries)) for copy_id in range(250)],
             "scanned_items": [self.scanned(row_id) for row_id in range(80)],
+            **self.tail_tables(),
         }
 
+    def tail_tables(self):
+        """Most positions that the readers can ask for have a pull, and most pulls are a single last page."""
+        readers = [self.reader(n) | {"started_at": self.time() - timedelta(hours=12)} for n in range(50)]
+        pages = [page for stream in STREAMS[:-1] for page in self.polls(stream)]
+        shards = {(p["stream_arn"], s["shard_id"], p["observed_at"]): 0 for p in pages for s in p["shards"] or [] if s}
+        positions = {
+            (stream, shard, kind, reader["sequence_number"], time if kind == "latest" else reader["started_at"]): 0
+            for reader in readers
+            for stream, shard, time in shards
+            if (kind := reader["iterator_type"]) in KINDS and stream == reader["stream_arn"] and shard is not None
+        }
+        names = ("stream_arn", "shard_id", "iterator_type", "initial_sequence_number", "opened_at")
+        pulls = [self.pull(n) | dict(zip(names, position)) for n, position in enumerate(positions)]
+        for pull in pulls:
+            pull["first_iterator"] = self.mostly(f"last{self.randint(0, 39)}", pull["first_iterator"], "waits")
+        calls = self.calls()
+        calls += [calls[n] | {"call_id": ~n, "shard_iterator": f"last{n}", "next_iterator": None} for n in range(40)]
+        pages = self.with_copies(pages)
+        return {"tail_readers": readers, "tail_polls": pages, "tail_pulls": pulls, "tail_pages": calls}
+
     def mostly(self, usual, *odd, share=0.85):
         return usual if self.random() < share else self.choice(odd or [None])
 

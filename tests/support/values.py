@@ -3,6 +3,7 @@
 import base64
 import json
 import re
+from decimal import Decimal
 from fractions import Fraction
 
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?"
@@ -15,12 +16,17 @@ def key_of(number):
 
 def json_object(text):
     try:
-        parsed = json.loads(text, parse_constant=lambda name: json.loads(""))
+        parsed = json.loads(text, parse_float=Decimal, parse_constant=lambda name: json.loads(""))
     except (TypeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
 
 
+def exact_json(value):
+    """One spelling for all texts of a value whose fractions were read as decimals."""
+    return json.dumps(value, default=lambda number: {"fraction": str(Fraction(number))})
+
+
 def attributes(text):
     """``(name, value, tag, payload)`` for each top-level attribute."""
     return [(name, value, *split(value)) for name, value in (json_object(text) or {}).items()]

@@ -18,6 +18,44 @@ def grouped(rows, key):
     return groups
 
 
+def listing(pages):
+    """A poll's shards by id, in listing order. ``line`` runs up to the root, and is None in or below a cycle."""
+    shards = {}
+    for entry in (entry for page in pages for entry in page.shards or [] if entry):
+        if entry["shard_id"] is not None and entry["shard_id"] not in shards:
+            end = entry["ending_sequence_number"]
+            shards[entry["shard_id"]] = SimpleNamespace(
+                parent=entry["parent_shard_id"],
+                start=key_of(entry["starting_sequence_number"]),
+                end=key_of(end),
+                is_open=not (end or "").strip(" \t\n\v\f\r"),
+            )
+    for name, shard in shards.items():
+        shard.line = [name]
+        while shard.line and (parent := shards[shard.line[-1]].parent) in shards:
+            shard.line = None if parent in shard.line else [*shard.line, parent]
+    return shards
+
+
+def is_valid(reader):
+    """Also gives the reader the ``key`` of its number."""
+    reader.key = key_of(reader.sequence_number) if reader.iterator_type in NUMBERED else None
+    return bool(reader.key) or reader.iterator_type in ("trim-horizon", "latest")
+
+
+def lineage(reader, shards):
+    """The ids that the lineage scope selects in a listing, parents first."""
+    names = sorted((name for name in shards if shards[name].line), key=lambda name: (len(shards[name].line), name))
+    if not reader.key:
+        return [name for name in names if shards[name].is_open or reader.iterator_type == "trim-horizon"]
+    holding = [
+        name
+        for name, shard in shards.items()
+        if shard.start and shard.start <= reader.key and (shard.is_open or (shard.end and reader.key <= shard.end))
+    ]
+    return [name for name in names if holding and holding[0] in shards[name].line]
+
+
 class World:
     def __init__(self, folder):
         self.folder = folder
@@ -46,46 +84,29 @@ class World:
         known = (row for row in self.records if row.item_key and row.event_name in ("INSERT", "MODIFY", "REMOVE"))
         return dict(grouped(known, lambda row: (row.stream_arn, row.item_key)))
 
+    def complete_polls(self, table="stream_descriptions"):
+        """By stream and then time, in order, the pages of each complete poll in order."""
+        streams = defaultdict(dict)
+        polls = grouped(self.table(table), lambda page: (page.stream_arn, page.observed_at))
+        for (stream, time), pages in sorted(polls.items()):
+            if any(page.last_evaluated_shard_id is None for page in pages):
+                streams[stream][time] = sorted(pages, key=lambda page: page.page_no)
+        return streams
+
     @cached_property
     def current_pages(self):
         """By stream, the pages of its newest complete poll in order."""
-        polls = grouped(self.table("stream_descriptions"), lambda page: (page.stream_arn, page.observed_at))
-        return {
-            stream: sorted(pages, key=lambda page: page.page_no)
-            for (stream, _), pages in sorted(polls.items())
-            if any(page.last_evaluated_shard_id is None for page in pages)
-        }
+        return {stream: polls[max(polls)] for stream, polls in self.complete_polls().items()}
 
     @cached_property
     def listed(self):
-        """By stream and shard id, in listing order. ``line`` runs up to the root, and is None in or below a cycle."""
-        streams = defaultdict(dict)
-        for stream, pages in self.current_pages.items():
-            shards = streams[stream]
-            for entry in (entry for page in pages for entry in page.shards or [] if entry):
-                if entry["shard_id"] is not None and entry["shard_id"] not in shards:
-                    end = entry["ending_sequence_number"]
-                    shards[entry["shard_id"]] = SimpleNamespace(
-                        parent=entry["parent_shard_id"],
-                        start=key_of(entry["starting_sequence_number"]),
-                        end=key_of(end),
-                        is_open=not (end or "").strip(" \t\n\v\f\r"),
-                    )
-            for name, shard in shards.items():
-                shard.line = [name]
-                while shard.line and (parent := shards[shard.line[-1]].parent) in shards:
-                    shard.line = None if parent in shard.line else [*shard.line, parent]
-        return streams
+        """By stream, the ``listing`` of its newest complete poll."""
+        return defaultdict(dict, {stream: listing(pages) for stream, pages in self.current_pages.items()})
 
     @cached_property
     def readers(self):
         """The valid ones."""
-        valid = []
-        for reader in self.table("readers"):
-            reader.key = key_of(reader.sequence_number) if reader.iterator_type in NUMBERED else None
-            if reader.key or reader.iterator_type in ("trim-horizon", "latest"):
-                valid.append(reader)
-        return valid
+        return list(filter(is_valid, self.table("readers")))
 
     def shard_order(self, stream):
         shards = self.listed[stream]

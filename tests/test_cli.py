@@ -37,7 +37,9 @@ def test_follow_reads_a_landing_folder(spark, tmp_path):
 def test_pull_lands_recorded_pages(spark, hostile_dir, tmp_path, capsys):
     main(["pull", hostile_dir, "--recorded", "--destination", str(tmp_path)])
     n_landed = Journal(spark, f"{tmp_path}/records").read().count()
-    assert n_landed > 0 and capsys.readouterr().out == f"{n_landed} records landed\n"
+    n_unfinished = Table(spark, f"{tmp_path}/unfinished_pulls").read().count()
+    assert n_landed > 0 and n_unfinished > 0
+    assert capsys.readouterr().out.startswith(f"{n_landed} records landed\n{n_unfinished} pulls are unfinished")
 
 
 def test_a_wrong_checkpoint_is_explained(capsys):

@@ -1,24 +1,27 @@
 import time
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwake.functions.typed import decode_image
+from shardwake.jobs.live_reading import read_live, read_live_stream
 from shardwake.jobs.pulling import pull_shards
 from shardwake.operators.descriptions import describe_streams, listed_shards, with_listing_position
 from shardwake.operators.paging import summarize_pulls
 from shardwake.operators.parsers import raw_parser
+from shardwake.operators.reports import split_into_runs
 from shardwake.queries.service import live_service_tail
-from shardwake.sinks.tables import Journal
+from shardwake.sinks.tables import Journal, Table
 from shardwake.sources.live import LiveService
 from shardwake.sources.recorded import RecordedService
-from shardwake.sources.schemas import RECORD_PAGES, SHARD_PULLS
+from shardwake.sources.schemas import READER_STATUSES, RECORD_PAGES, SHARD_PULLS
 from shardwake.streaming.tail import ServiceTail
 from tests.support.client import CannedClient, records
 from tests.support.hostile import write_tables
-from tests.support.rows import STREAM, at, descriptions, frame, numbers, poll, readers, values
+from tests.support.rows import STREAM, at, descriptions, frame, key, numbers, poll, readers, values
 
 FAMILY = [("p", None, 1, 9), ("c", "p", 10, 19), ("b", "c", 20, None)]
 
@@ -38,6 +41,11 @@ def pulls(spark, *iterators):
     return frame(spark, SHARD_PULLS, pull_rows(*iterators))
 
 
+def after_empty_pages(shard, n_empty, last_records, next_iterator):
+    names = [shard, *(f"{shard}-{n}" for n in range(n_empty))]
+    return {name: ([], following) for name, following in pairwise(names)} | {names[-1]: (last_records, next_iterator)}
+
+
 def call_rows(pages):
     return [
         {
@@ -73,7 +81,7 @@ def test_calls_are_retried_and_unfinished_pulls_reported(spark, tmp_path):
     pages = {"flaky": (records(1, 2, 3), None), "down": ([], None), "open": ([], "open2"), "open2": ([], "open3")}
     live = service([], pages, failures={"flaky": 3, "down": 99}, page_size=2, max_empty_pages=2)
     assert numbers(pull_shards(live, pulls(spark, "flaky", "down", "open", None), str(tmp_path))) == [1, 2]
-    unfinished = Journal(spark, f"{tmp_path}/unfinished_pulls").read()
+    unfinished = Table(spark, f"{tmp_path}/unfinished_pulls").read()
     assert values(unfinished, "pull_id", "outcome", "resume_iterator", "n_failed_calls") == [
         (1, "failed", "down", 4),
         (2, "waiting", "open3", 0),
@@ -84,7 +92,8 @@ def test_calls_are_retried_and_unfinished_pulls_reported(spark, tmp_path):
 @pytest.mark.parametrize("max_pages", [None, 2])
 def test_a_recording_gives_what_the_live_service_gave(spark, max_pages):
     pages = {"a": (records(1), "b"), "b": ([], "c"), "c": (records(2, 3), None), "x": (records(7), "y"), "y": ([], "x")}
-    opened = pulls(spark, "a", "c", "x", None)
+    pages |= after_empty_pages("e", 50, records(8), None)
+    opened = pulls(spark, "a", "c", "x", "e", None)
     recorded = RecordedService(frame(spark, RECORD_PAGES, call_rows(pages)), opened, descriptions(spark))
     live, replayed = (summarize_pulls(opened, s.follow(opened, max_pages)) for s in (service([], pages), recorded))
     assert values(live) == values(replayed)
@@ -141,12 +150,14 @@ def test_a_tail_from_latest_reads_a_new_shard_from_its_beginning_and_stops_on_re
         time.sleep(0.1)
     tail.stop()
     assert not query.isActive and numbers(tail.records.read()) == [20, 21]
-    assert values(tail.reader_statuses.read(), "poll_no", "status", "error_text", "n_finished") == [
-        (0, "read-in", "timeout", 0),
-        (0, "start", None, 0),
-        (1, "read-in", None, 1),
-        (1, "update-stream-description", None, 1),
+    assert values(tail.reader_statuses.read(), "poll_no", "status", "error_text", "processed_shard_ids") == [
+        (0, "read-in", "timeout", []),
+        (0, "start", None, []),
+        (1, "read-in", None, ["b"]),
+        (1, "update-stream-description", None, ["b"]),
     ]
+    runs = split_into_runs(tail.reports().to(StructType.fromDDL(READER_STATUSES)))
+    assert values(runs, "outcome", "n_reports", "n_timeouts", "last_seq_key") == [("shutting-down", 5, 1, key(21))]
     assert values(tail.statuses.read(), "reported_at", "status")[-1][1] == "shutting-down"
 
 
@@ -177,3 +188,76 @@ def test_a_single_pass_ends_although_pages_go_in_a_circle(spark, tmp_path, max_p
     reader = readers(spark, ("trim-horizon", None))
     tail = ServiceTail(spark, str(tmp_path), live, reader, raw_parser, refuse_to_go_on, max_pages)
     assert numbers(tail.run_until_idle()) == [1]
+
+
+def test_a_closed_shard_is_pulled_to_its_end_and_a_paused_open_one_is_resumed(spark, tmp_path):
+    pages = after_empty_pages("p", 50, records(1, 2), None) | after_empty_pages("b", 12, records(20, 21), None)
+    live, opened = service(FAMILY, pages, max_empty_pages=10), pulls(spark, "p", "b")
+    unfinished = Table(spark, f"{tmp_path}/unfinished_pulls")
+    assert numbers(pull_shards(live, opened, str(tmp_path))) == [1, 2]
+    assert values(unfinished.read(), "shard_id", "outcome", "resume_iterator") == [("b", "waiting", "b-9")]
+    assert values(pull_shards(live, opened, str(tmp_path)), "page_no", "record_no") == [(13, 1), (13, 2)]
+    assert unfinished.read().isEmpty() and pull_shards(live, opened, str(tmp_path)).isEmpty()
+    assert numbers(Journal(spark, f"{tmp_path}/records").read()) == [1, 2, 20, 21]
+
+
+def test_taking_what_is_there_goes_beyond_the_page_budget_and_admits_what_is_unfinished(spark, tmp_path):
+    pages = after_empty_pages("p", 50, records(1, "x"), None) | after_empty_pages("b", 12, records(20), None)
+    live = service([FAMILY[0], ("b", "p", 20, None)], pages, max_empty_pages=10)
+    reader = readers(spark, ("trim-horizon", None))
+    tail = ServiceTail(spark, str(tmp_path), live, reader, raw_parser, max_pages=30)
+    tail.catch_up(tail.ticks())
+    assert numbers(tail.records.read()) == [1]
+    assert values(tail.quarantine.read(), "sequence_number", "reason") == [("x", "invalid_sequence_number")]
+    assert values(tail.unfinished(), "shard_id", "first_iterator") == [("b", "b-9")]
+    assert "exhausted" not in values(tail.statuses.read(), "status") + values(tail.reports(), "status")
+
+    assert numbers(tail.run_until_idle()) == [1, 20]
+    assert values(split_into_runs(tail.reports()), "run_no", "outcome") == [(1, "shutting-down"), (2, "exhausted")]
+
+
+def test_a_latest_reader_gets_nothing_from_before_its_start_when_its_iterator_expires(spark, tmp_path):
+    pages = {"b/LATEST/": ([], "expires"), "b": (records(20, 21, made_at=at(0)) + records(22, made_at=at(5)), None)}
+    reader = readers(spark, ("latest", None), started=5)
+    tail = ServiceTail(spark, str(tmp_path), service(FAMILY, pages), reader, raw_parser)
+    assert numbers(tail.run_until_idle()) == [22]
+
+
+def test_an_open_shard_without_a_recorded_pull_stays_pending(spark, tmp_path):
+    recorded = RecordedService(frame(spark, RECORD_PAGES, []), pulls(spark), descriptions(spark, poll(0, *FAMILY)))
+    tail, errors = ServiceTail(spark, str(tmp_path), recorded, readers(spark, ("trim-horizon", None)), raw_parser), []
+    tail.run_until_idle(errors.append)
+    assert values(tail.unfinished(), "shard_id") == ["b"] and list(map(str, errors)) == ["reader 0, b: not_opened"]
+
+
+def test_a_single_pass_shares_pulls_uses_each_readers_page_size_and_leaves_a_busy_shard(spark, tmp_path):
+    class Counting(LiveService):
+        def open(self, requests):
+            n_requests.append(requests.count())
+            return plain.open(requests)
+
+        def follow(self, *arguments):
+            return plain.follow(*arguments)
+
+        def describe(self, streams):
+            return plain.describe(streams)
+
+    future = datetime(2999, 1, 1)
+    pages = {"p": (records(2, 1, 3), None), "c": ([], None)}
+    pages |= {"b": (records(20, made_at=future), "b2"), "b2": (records(21), "b3")}
+    plain, n_requests = service(FAMILY, pages), []
+    own_size = F.when(F.col("reader_id") == 0, 2)
+    three = readers(spark, *[("trim-horizon", None)] * 3).withColumn("record_batch_size", own_size)
+    result = read_live(Counting(), three, str(tmp_path), pytest.fail)
+    taken = [numbers(result.records.where(F.col("reader_id") == n), "delivery_no") for n in range(3)]
+    assert taken == [[2, 1, 20], [2, 1, 3, 20], [2, 1, 3, 20]] and n_requests == [6]
+    assert values(result.outcomes, "outcome") == ["unfinished"] * 3
+    assert values(result.waiting_shards, "shard_id", "resume_iterator") == [("b", "b2")] * 3
+
+
+def test_a_single_pass_over_a_stream_that_cannot_be_described_goes_to_the_error_handler(spark, tmp_path):
+    errors = []
+    live = service(FAMILY, failures={"describe": 99})
+    result = read_live_stream(spark, live, STREAM, "latest", str(tmp_path), errors.append)
+    assert values(result.outcomes, "outcome") == ["before-start"]
+    assert list(map(str, errors)) == ["reader 0 of orders: ConnectionError: rate exceeded"]

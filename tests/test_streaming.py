@@ -1,3 +1,4 @@
+import re
 import time
 from datetime import timedelta
 from unittest.mock import ANY
@@ -6,17 +7,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shardwake.operators.parsers import raw_parser
 from shardwake.queries.continuous import stream_parents_first
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
+from shardwake.session import BATCH_ROWS, settings
 from shardwake.sources.landing import LandingFolder, part_bounds, split_at
 from shardwake.sources.schemas import ARCHIVE_LINES, READER_STATUSES
+from shardwake.sources.tables import Tables
 from shardwake.streaming.discovery import ShardFollower
+from shardwake.streaming.job import with_pages
+from shardwake.streaming.lineage import LineageReader
 from shardwake.streaming.monitors import ProgressLog, ReaderHealth
-from shardwake.streaming.parents_first import ParentsFirstReader
+from shardwake.streaming.parents_first import ParentsFirstReader, longest_delay, with_heartbeat
 from shardwake.streaming.readers import AtMostOnceReader, ContinuousReader, ErrorRouter, LogCopier
 from shardwake.streaming.replicas import LiveTotals
 from tests.support.expected import world_of
-from tests.support.rows import at, delivery, descriptions, frame, image, key, log, numbers, poll, readers, values
+from tests.support.rows import (
+    at,
+    delivery,
+    descriptions,
+    frame,
+    image,
+    key,
+    log,
+    numbers,
+    plan_of,
+    poll,
+    readers,
+    values,
+)
 from tests.support.world import grouped
 
 
@@ -51,6 +70,14 @@ def reports(job):
     return [row[1:] for row in values(job.statuses.read(), "reported_at", "status", "error_text")]
 
 
+def spoil(folder):
+    """Makes the Parquet files that a test has written unreadable, to show that nothing reads them again."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
 def wait_until(condition):
     deadline = time.monotonic() + 120
     while not condition():
@@ -105,7 +132,7 @@ def test_a_running_reader_picks_up_new_shards_until_it_is_stopped(spark, tmp_pat
     assert values(job.errors.read(), "reason") == ["missing_sequence_number"]
 
 
-def test_totals_follow_moves_deletions_and_late_changes(spark, feed):
+def test_totals_follow_moves_deletions_and_late_changes(spark, feed, capsys):
     first = log(
         spark,
         delivery(1, "a", 10, "moves", new_image=image("open", "5")),
@@ -121,6 +148,7 @@ def test_totals_follow_moves_deletions_and_late_changes(spark, feed):
     job = feed(LiveTotals, [first, second], STATUS_AND_AMOUNT, "status", "amount", crash=True)
     assert values(job.totals.read(), "status", "n_items", "total_amount") == [("paid", 2, 9.5)]
     assert values(job.items.read().where("is_deleted"), "item_key", "seq_key") == [("id=gone", key(20))]
+    assert re.search(r"PushedFilters.*In\(bucket", plan_of(job.stored_versions(job.items.read(), 2), capsys))
 
 
 def test_positions_survive_a_repeated_batch(spark, feed):
@@ -173,14 +201,68 @@ def test_a_backfill_that_was_cut_short_is_finished(spark, tmp_path):
     assert values(job.statuses.read().dropna(subset="n_rows"), "batch_id", "n_rows") == [(0, 3), (1, 3)]
 
 
-def test_a_shard_is_queued_once_and_then_read_on(spark, feed):
-    deliveries = [delivery(1, "a", 1), delivery(2, "b", 11)]
-    feed(ShardFollower, [descriptions(spark, poll(0, ("a", None, 1, None)))], lambda: log(spark, *deliveries))
-    deliveries.append(delivery(3, "a", 2))
-    later = descriptions(spark, poll(5, ("a", None, 1, 9), ("b", "a", 10, None)))
-    job = feed(ShardFollower, [later], lambda: log(spark, *deliveries), crash=True)
-    assert values(job.known_shards(), "shard_id", "at_start", "n_records") == [("a", True, 2), ("b", False, 1)]
-    assert numbers(job.records.read()) == [1, 2, 11]
+def test_a_backfill_ignores_what_a_crash_left_half_landed_and_bounds_its_batches(spark, tmp_path):
+    lines = frame(spark, ARCHIVE_LINES, ({"line_id": n, "raw_line": "{}"} for n in range(6)))
+    lines.write.parquet(f"{tmp_path}/landing/0000000000/crashed")
+    (tmp_path / "landing/0000000000/crashed/_SUCCESS").unlink()
+    job = ErrorRouter(spark, str(tmp_path))
+    with settings(spark, {BATCH_ROWS[0]: "2"}):
+        job.replay(lines, "line_id", n_batches=1)
+    assert values(job.records.read(), "line_id") == list(range(6))
+    assert values(job.statuses.read().dropna(subset="n_rows"), "n_rows") == [2, 2, 2]
+    assert reports(job).count(("start", None)) == 1
+
+
+def test_state_has_a_row_per_shard_and_rising_numbers_need_no_stored_keys(spark, feed, tmp_path):
+    first, second = (log(spark, *(delivery(n, "ab"[n % 2], n) for n in part)) for part in (range(50), range(50, 99)))
+    feed(LogCopier, [first])
+    spoil(tmp_path / "job/seen/rows/0000000000")
+    job = feed(LogCopier, [second, log(spark, delivery(99, "a", 98), delivery(100, "a", 51))])
+    assert values(job.records.read(), "delivery_id") == [*range(99), 100]
+    assert job.seen.index.read().count() == 2 and not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_a_reader_added_at_a_restart_is_refused(spark, tmp_path):
+    ContinuousReader(spark, str(tmp_path), readers(spark, ("latest", None)), log(spark))
+    ContinuousReader(spark, str(tmp_path), readers(spark, ("latest", None), started=9), log(spark))
+    with pytest.raises(ValueError, match="reader 1 is new"):
+        ContinuousReader(spark, str(tmp_path), readers(spark, ("latest", None), ("trim-horizon", None)), log(spark))
+
+
+def test_records_that_cannot_be_decoded_or_parsed_are_delivered_and_reported(spark, feed):
+    def picky(records):
+        return records.withColumn("share", 6 / (F.col("delivery_id") - 4))
+
+    # The bad value and the cut-off image are made up for the test.
+    odd = [delivery(2, "a", 2, new_image=image(amount="x")), delivery(3, "a", 3, old_image='{"a":')]
+    part = log(spark, delivery(1, "a", 1), *odd, delivery(4, "a", 4))
+    job = feed(ContinuousReader, [part], readers(spark, ("trim-horizon", None)), log(spark), picky)
+    assert values(job.records.read(), "delivery_id", "share") == [(1, -2), (2, -3), (3, -6), (4, None)]
+    assert values(job.errors.read(), "delivery_id", "reason") == [(2, "undecodable"), (3, "undecodable")]
+    [(refused, error)] = values(job.parser_errors.read(), "delivery_id", "error_text")
+    assert refused == 4 and "DIVIDE_BY_ZERO" in error
+
+
+def test_a_shard_is_queued_once_and_gives_every_record_once_however_late(spark, feed, tmp_path):
+    polls = [poll(0, ("a", None, 1, None)), poll(5, ("a", None, 1, 9), ("b", "a", 10, None))]
+    first = with_pages(log(spark, delivery(1, "a", 5), delivery(2, "b", 11)), descriptions(spark, polls[0]))
+    second = with_pages(log(spark, delivery(3, "b", 11)), descriptions(spark, polls[1]))
+    feed(ShardFollower, [first, second], crash=True)
+    # A batch without new shards reads neither old input nor the inbox.
+    spoil(tmp_path / "landing")
+    spoil(tmp_path / "job/inbox/rows")
+    job = feed(ShardFollower, [with_pages(log(spark, delivery(4, "a", 3), delivery(5, "a", 6)), descriptions(spark))])
+    assert values(job.known_shards(), "shard_id", "at_start", "n_records") == [("a", True, 3), ("b", False, 1)]
+    assert numbers(job.records.read()) == [3, 5, 6, 11]
+
+
+def test_a_lineage_grows_below_a_trimmed_shard_across_restarts(spark, feed):
+    polls = [poll(1, ("a", None, 1, None), ("other", None, 1, None)), poll(2, ("b", "a", 10, 19), ("c", "b", 20, None))]
+    early = [delivery(1, "a", 4), delivery(2, "a", 6), delivery(3, "b", 11), delivery(4, "other", 7)]
+    landed = [early, [delivery(5, "c", 20)]]
+    parts = [with_pages(log(spark, *rows), descriptions(spark, page)) for rows, page in zip(landed, polls)]
+    job = feed(LineageReader, parts, readers(spark, ("at-sequence-number", "5")), log(spark), raw_parser, crash=True)
+    assert values(job.records.read(), "seq_key", "added_at") == [(key(6), at(1)), (key(11), at(2)), (key(20), at(2))]
 
 
 def test_a_child_is_held_until_its_parent_has_closed_and_settled(spark, feed):
@@ -200,9 +282,41 @@ def test_a_child_is_held_until_its_parent_has_closed_and_settled(spark, feed):
     assert numbers(job.released(), "release_no") == [1, 2, 3, 7, 11, 12, 30]
 
 
+def test_a_parents_record_beyond_the_lateness_is_reported_and_later_polls_are_not_used(spark, feed):
+    pages = descriptions(spark, poll(0, ("z", None, 1, 9), ("a", "z", 10, None)), poll(99, ("later", None, 1, None)))
+    first = log(spark, delivery(1, "z", 1), delivery(2, "a", 11), delivery(3, "later", 5), delivery(20, "other", 7))
+    second = log(spark, delivery(21, "z", 2, changed_at=at(1)), delivery(40, "other", 13))
+    job = feed(ParentsFirstReader, [first, second], lambda: pages, timedelta(minutes=10))
+    assert numbers(job.released(), "release_no") == [1, 11, 2]
+    assert values(job.late.read(), "shard_id", "seq_key", "is_overtaken") == [("z", key(2), True)]
+
+
+def test_a_quiet_log_lets_go_of_its_last_records(spark, tmp_path):
+    landing, pages = LandingFolder(spark, f"{tmp_path}/landing"), descriptions(spark, poll(0, ("a", None, 1, None)))
+    landing.land(log(spark, delivery(1, "a", 1)))
+    job = ParentsFirstReader(spark, f"{tmp_path}/job", lambda: pages, timedelta(minutes=10))
+    query = job.start(with_heartbeat(landing.stream()), interval_ms=100)
+    try:
+        wait_until(lambda: len(query.recentProgress) >= 2 or not query.isActive)
+    finally:
+        job.stop()
+    assert numbers(job.released()) == [1]
+
+
+def test_parents_first_marks_every_record_that_its_children_overtook(spark, sample_dir):
+    world, released = world_of(sample_dir), stream_parents_first(spark, sample_dir).collect()
+    assert len(released) == len(world.records) and sum(r.is_late for r in released) < len(released) / 5
+    shards = grouped(released, lambda r: (r.stream_arn, r.shard_id))
+    for stream, listed in world.listed.items():
+        for name, shard in listed.items():
+            above = [r.release_no for up in (shard.line or [])[1:] for r in shards[stream, up] if not r.is_late]
+            assert all(r.release_no > max(above, default=0) for r in shards[stream, name])
+
+
 def test_parents_first_releases_every_record_once_and_each_item_in_order(spark, sample_dir):
     world = world_of(sample_dir)
-    released = stream_parents_first(spark, sample_dir).orderBy("stream_arn", "release_no").collect()
+    lateness = longest_delay(Tables(spark, sample_dir).change_records)
+    released = stream_parents_first(spark, sample_dir, lateness).orderBy("stream_arn", "release_no").collect()
     assert sorted((r.stream_arn, r.shard_id, r.seq_key) for r in released) == sorted(r.id for r in world.records)
     assert len({r.release_step for r in released}) > 1
 

@@ -12,7 +12,6 @@ ESTIMATED_OR_OPEN = {
     "shard_split_model",
     "stream_load_forecast",
     "stream_parents_first",
-    "live_service_tail",
 }
 
 

@@ -60,7 +60,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     passages = rows.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
     matches = _best_templates(materialize(passages.select("passage", "text").distinct()), templates, min_cosine)
     strength = F.struct(F.col("license") != ALL_RIGHTS_RESERVED, "n_terms", "cosine", "license")
-    found = passages.drop("text").join(lookup_side(matches), "passage").groupBy("row").agg(F.max(strength).alias("best"))
+    matched = passages.drop("text").join(lookup_side(matches), "passage")
+    found = matched.groupBy("row").agg(F.max(strength).alias("best"))
 
     license_name = F.coalesce("best.license", F.when(F.col("is_license_file"), UNRECOGNIZED))
     verdict = F.struct(F.col("best.cosine"), license_name.alias("license"), F.col("path").alias("license_path"))
@@ -81,7 +82,8 @@ def _directory(path: Column) -> Column:
 
 def _inherited(judged: DataFrame) -> DataFrame:
     """Each ``directory`` that has a licence file in or above it, with the verdict of the nearest as ``inherited``."""
-    declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("own"))
+    license_files = judged.where("is_license_file")
+    declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("own"))
     ancestors = F.transform(F.sequence(F.lit(0), F.size("directory")), lambda depth: F.slice("directory", 1, depth))
     return (
         judged.select("directory")
@@ -104,7 +106,9 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         reaches = F.transform(lines, lambda line, number: F.when(is_legal(line), span(number, number + _HEADER_GAP)))
         headers = F.transform(
             merge_spans(F.array_compact(reaches)),
-            lambda run: F.concat_ws("\n", F.slice(lines, run["start"] + 1, run["end"] - run["start"] - _HEADER_GAP + 1)),
+            lambda run: F.concat_ws(
+                "\n", F.slice(lines, run["start"] + 1, run["end"] - run["start"] - _HEADER_GAP + 1)
+            ),
         )
         sentences = F.flatten(F.transform(F.filter(lines, is_legal), lambda line: F.split(line, r"(?<=\.)\s+")))
         return F.concat(headers, F.filter(sentences, is_legal))

@@ -98,7 +98,8 @@ class TokenizerFile:
         def separates(before: str, after: str) -> bool:
             probe = before + after + _CONTEXT
             normalized = tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe
-            return all(end <= 1 or start >= 1 for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+            return all(end <= 1 or start >= 1 for _, (start, end) in parts)
 
         letters = ascii_letters + digits
         for before, after in [*product(letters, punctuation), *product(letters + punctuation, " \t\r\n")]:

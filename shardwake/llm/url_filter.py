@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +54,17 @@ def site_rules(sites: Iterable[tuple[str, str]]) -> list[UrlRule]:
 
 def host_word_rule(name: str, verdict: str, words: Iterable[str]) -> UrlRule:
     """A rule for hosts in which one of the words stands between dots or hyphens, or first, and not last."""
-    hosts = [f"{before}{escape(word)}{after}" for word in words for before in ("", "*.", "*-") for after in (".*", "-*")]
+    hosts = map("".join, product(("", "*.", "*-"), map(escape, words), (".*", "-*")))
     return UrlRule(name, verdict, tuple(host + path for host in hosts for path in ("", "/**")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added or replaced, by the first rule that fits ``url``.
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added or replaced; the first rule that fits wins.
 
-    The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case, and the path from
-    there to ``?``, ``#`` or the end. Together they are the canonical URL, which is matched whole. Both are empty for
-    a null URL or one without ``://``. Where no rule fits, ``rule`` is null and the verdict is ``default``. Rows are
-    judged on their own, and all other columns stay as they are.
+    The host of ``url`` runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case, and the
+    path from there to ``?``, ``#`` or the end. Together they are the canonical URL, which is matched whole. Both are
+    empty for a null URL or one without ``://``. Where no rule fits, ``rule`` is null and the verdict is ``default``.
+    Rows are judged on their own, and all other columns stay as they are.
     """
     globs = [(glob, rule) for rule in rules for glob in rule.globs]
     parts = slices(np.array([len(glob.encode()) for glob, _ in globs], int), _GLOB_BYTES_PER_AUTOMATON)

@@ -122,7 +122,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where(is_revisit).drop("payload", "payload_bytes")
     responses = (
         records.where(~is_revisit)
-        .select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), "payload", "payload_bytes")
+        .select("record_id", "page_id", "payload", "payload_bytes")
+        .withColumnsRenamed({"record_id": "refers_to_id", "page_id": "refers_to"})
         .join(lookup_side(revisits.select("refers_to_id").distinct()), "refers_to_id", "left_semi")
         .dropDuplicates(["refers_to_id"])
     )
@@ -135,9 +136,9 @@ def _with_responses(pages: DataFrame, min_revisit_bytes: int, folder: str) -> Da
 
     Equal payloads are found among digests. The pages are joined by their own record, so copies never pile up.
     """
-    payload = text_or_empty("html").cast("binary")
+    url, payload = (text_or_empty(name).cast("binary") for name in ("url", "html"))
     rows = (
-        pages.select(F.col("page_id").cast("long"), text_or_empty("url").cast("binary").alias("url"), payload.alias("payload"))
+        pages.select(F.col("page_id").cast("long"), url.alias("url"), payload.alias("payload"))
         .withColumn("content", F.unhex(F.sha2("payload", 256)))
         .withColumn("record", F.md5(F.concat_ws(" ", F.lit(folder), "page_id", F.hex("content"))))
     )

@@ -41,7 +41,7 @@ def test_random_and_odd_texts_match_brute_force(strained_session, options):
     items = [(n, " ".join(passage)) for n, passage in enumerate(passages) if len(passage) > 3]
     items += [(100, items[0][1]), items[1], (None, "nameless item"), (101, None), (102, "?!"), (103, "Zebra")]
     texts = [
-        chance.choice([" ", ", ", "\n", "_"]).join(words(6) + chance.choice(passages)[chance.randint(0, 3) :] + words(6))
+        chance.choice(" ,\n_").join(words(6) + chance.choice(passages)[chance.randint(0, 3) :] + words(6))
         for _ in range(80)
     ]
     rows = [*enumerate([*texts, *ODD_TEXTS, "zebra", "zebras", "a NAMELESS-item"]), (None, "Zebra!"), (0, "zebra")]

@@ -15,7 +15,8 @@ from tests.support.rows import frame, plan_of
 
 
 def tree(spark, rows):
-    return frame(spark, "doc_id long, path string, text string", (dict(zip(("doc_id", "path", "text"), row)) for row in rows))
+    named = (dict(zip(("doc_id", "path", "text"), row)) for row in rows)
+    return frame(spark, "doc_id long, path string, text string", named)
 
 
 def commented(text):

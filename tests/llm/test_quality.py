@@ -38,7 +38,8 @@ def test_statistics_of_random_odd_and_long_texts_match_brute_force(spark):
     parts = ["a", "b", "😀", "#<", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "\x1c"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 300))) for _ in range(150)]
     # Among 200,000 windows some of the short hashes collide, which must not count as repeats.
-    texts += [*ODD_TEXTS, prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}", prose(4, 200_000)]
+    texts += [*ODD_TEXTS, prose(4, 200_000)]
+    texts += [prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}"]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     verdicts = judge_quality(support.with_clashing_columns(table(spark, rows)), DecisionList())
     assert tuples(verdicts, *BASE, "kept") == Counter((*row, not row[-1]) for row in brute_force(rows))
@@ -62,7 +63,8 @@ def test_covering_finds_conjunctions_and_ignores_noise():
 
 
 def test_the_first_rule_that_holds_rejects(spark):
-    rules = DecisionList((*NO_SYMBOLS.rules, (Condition("capital_share", True, 0.5), Condition("digit_share", False, 0))))
+    shouting = (Condition("capital_share", True, 0.5), Condition("digit_share", False, 0))
+    rules = DecisionList((*NO_SYMBOLS.rules, shouting))
     text = prose(1, 80)
     texts = [text, text.upper().replace(" ", "# "), text.upper(), text.upper() + " 1", "# #"]
     assert sorted(tuples(judge_quality(corpus(spark, texts), rules), "doc_id", "kept", "rejected_by")) == [

@@ -14,7 +14,8 @@ from shardwake.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, token_counts,
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, corpus, prose, table, tuples
 
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u0085", "\x1c", "▁", "a", "The", "é", "\u0301", "42", "'"]
+FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u0085", "\x1c", "▁"]
+FRAGMENTS += ["a", "The", "é", "\u0301", "42", "'"]
 FRAGMENTS += ["'s", "'ll", "s", ".", ",", "!?", "<", "=", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "中", "😀"]
 
 
@@ -55,7 +56,9 @@ def test_texts_are_split_into_words_and_punctuation():
     assert found.distinct.to_pylist()[1:] == [text.encode() for text in (" it", "'s", " café,", " is", "?", "\n")]
 
 
-@pytest.mark.parametrize(("name", "frequent_bytes"), [(COUNTING_TOKENIZER, 0), (COUNTING_TOKENIZER, 9000), (PIECE_MODEL, 10**7)])
+@pytest.mark.parametrize(
+    ("name", "frequent_bytes"), [(COUNTING_TOKENIZER, 0), (COUNTING_TOKENIZER, 9000), (PIECE_MODEL, 10**7)]
+)
 def test_odd_and_long_rows_are_counted_as_by_the_library(spark, name, frequent_bytes):
     texts = [*ODD_TEXTS, "".join(FRAGMENTS), "a<|endoftext|> b", prose(1, 20_000, 9) * 8, "x" * 20_000]
     rows = [*enumerate(texts), (None, "no id"), (0, "other text"), (0, "other text")]

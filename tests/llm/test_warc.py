@@ -19,7 +19,8 @@ LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
 
 
 def pages(spark, rows):
-    return frame(spark, "page_id long, url string, html string", (dict(zip(("page_id", "url", "html"), row)) for row in rows))
+    named = (dict(zip(("page_id", "url", "html"), row)) for row in rows)
+    return frame(spark, "page_id long, url string, html string", named)
 
 
 def member(block, **headers):
@@ -50,7 +51,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_largest_id(strained_sessio
     manifest = write_warc(support.with_clashing_columns(table), f"{tmp_path}/with space [1]%20")
     records = resolve_revisits(read_warc(manifest))
     payloads = [(html or "").encode() for _, html, _, _ in cases]
-    assert tuples(records, "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest") == Counter(
+    found = tuples(records, "page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest")
+    assert found == Counter(
         (page_id, kind, response, payload, len(payload), hashlib.sha1(payload).hexdigest())
         for (page_id, _, kind, response), payload in zip(cases, payloads)
     )
@@ -62,7 +64,8 @@ def test_archives_are_plain_gzip_with_one_member_per_record(spark, tmp_path):
     manifest = write_warc(table, str(tmp_path), archive_bytes=700)
     assert sorted(tuples(manifest, "n_records")) == [(1,), (2,)]
     records = read_warc(manifest).orderBy("page_id").collect()
-    assert [row.url for row in records] == ["about:blank", "https://example.org/a%20b%0D%0AWARC-Type:%20revisit", urls[2]]
+    encoded = "https://example.org/a%20b%0D%0AWARC-Type:%20revisit"
+    assert [row.url for row in records] == ["about:blank", encoded, urls[2]]
     for row in records:
         stored = (tmp_path / row.archive.rpartition("/")[2]).read_bytes()[row.offset : row.offset + row.length]
         record = gzip.decompress(stored)

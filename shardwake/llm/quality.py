@@ -14,6 +14,7 @@ from shardwake.functions.binding import let
 from shardwake.llm.corpus import once, spare_name, text_or_empty
 from shardwake.llm.decision_list import DecisionList, learn_decision_list
 from shardwake.llm.spans import covered, merge_spans, span
+from shardwake.session import materialize_measured
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -76,20 +77,23 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     always give the same rules. Labels with a null, or without a document, are ignored; of conflicting labels the
     worse counts. Repeated rows are one example. Without good and bad examples no rule is learned.
     """
-    sample = (
+    labelled, n_labelled = materialize_measured(
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg((F.min(F.col("quality").cast("int")) == 0).alias("rejected"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .join(docs.select("doc_id"), "doc_id", "left_semi"),
+        F.count("*"),
     )
+    # Thinning out by the hash first leaves the one task that picks the sample only about twice as many rows.
+    draw = F.xxhash64("doc_id")
+    likely = labelled.where((draw / 2.0**64 + 0.5) * n_labelled <= 2 * max_examples + 100)
+    sample = likely.orderBy(draw).limit(max_examples)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "rejected", once(text_statistics(F.col("text"))).alias("statistics"))
         .where(~_base_failed(F.col("statistics")))
-        .select(F.xxhash64("doc_id").alias("draw"), _features(F.col("statistics")).alias("features"), "rejected")
+        .select(draw.alias("draw"), _features(F.col("statistics")).alias("features"), "rejected")
         .distinct()
         .orderBy("draw", "features")
         .limit(max_examples)

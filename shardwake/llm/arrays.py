@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,23 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def draining(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches, of which one more is fetched whenever the consumer stays away for a second.
+
+    A task whose output is larger than its input can fill its socket in both directions, and some kernels then stall
+    the connection until the task reads again, which it cannot while it waits to write.
+    """
+    ahead = []
+    while (batch := ahead.pop() if ahead else next(batches, None)) is not None:
+        fetch = Timer(1.0, lambda: ahead.append(next(batches, None)))
+        fetch.start()
+        try:
+            yield batch
+        finally:
+            fetch.cancel()
+            fetch.join()
+
+
 def slices(lengths: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices of rows whose lengths add up to at most ``limit`` plus one row."""
     part = offsets_of(lengths + 1)[:-1] // limit

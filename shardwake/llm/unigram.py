@@ -6,7 +6,7 @@ See Kudo, "Subword Regularization" (2018). Both directions are Arrow functions o
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shardwake.llm.arrays import BATCH_BYTES, binary_array, bound_batches, flatten, offsets_of, ranges, text_slices
+from shardwake.llm.arrays import (
+    BATCH_BYTES,
+    binary_array,
+    bound_batches,
+    draining,
+    flatten,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from shardwake.llm.corpus import once
 from shardwake.llm.piece_trie import PieceTrie
 
 WHITESPACE_MARKER = "▁"
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _SPACE = ord(" ")
+_UNKNOWN_SURFACE = "\N{REPLACEMENT CHARACTER}".encode()
 _FALLBACK = -1
 # How much worse than the rarest piece a character without a piece scores.
 _FALLBACK_PENALTY = 10.0
@@ -42,7 +52,7 @@ class UnigramModel:
             raise ValueError("the vocabulary needs the 256 byte pieces to fall back on")
         spelled = {i: pieces[i].replace(WHITESPACE_MARKER, " ").encode() for i in scores}
         surfaces = spelled | {i: bytes([byte]) for byte, i in byte_ids.items()}
-        self._surfaces = pa.array([surfaces.get(i, b"") for i in range(len(pieces))] + ["\N{REPLACEMENT CHARACTER}".encode()])
+        self._surfaces = pa.array([*(surfaces.get(i, b"") for i in range(len(pieces))), _UNKNOWN_SURFACE])
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
         self._trie = PieceTrie({surface: i for i, surface in spelled.items()})
         self._splits_at_spaces = not any(b" " in surface.lstrip(b" ") for surface in spelled.values())
@@ -124,8 +134,8 @@ def encode_texts(docs: DataFrame, model: UnigramModel, source: str = "text", tar
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.encode(texts[part]) for part in text_slices(texts, BATCH_BYTES)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (model.encode(texts[part]) for texts in draining(batches) for part in text_slices(texts, BATCH_BYTES))
 
     bound_batches(docs.sparkSession)
     return docs.withColumn(target, once(encode(F.col(source).cast("string"))))
@@ -139,22 +149,31 @@ def decode_ids(docs: DataFrame, model: UnigramModel, source: str = "token_ids",
     """
 
     @F.arrow_udf("binary")
-    def decode(encoded: pa.Array) -> pa.Array:
-        return model.decode(encoded)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(model.decode, draining(batches))
 
     bound_batches(docs.sparkSession)
     return docs.withColumn(target, F.make_valid_utf8(decode(source).cast("string")))
 
 
 def encode_and_verify(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """Per input row: ``doc_id``, ``token_ids``, ``n_tokens`` (0 for null), and whether decoding ``restores_text``."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model, target="decoded")
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("restores_text"),
-    )
+    """Per input row: ``doc_id``, ``token_ids``, ``n_tokens`` (0 for null), and whether decoding ``restores_text``.
+
+    This is ``encode_texts`` and ``decode_ids`` in one step, so that the ids pass between processes only once.
+    """
+
+    def verified(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        restores_text = pc.equal(model.decode(ids), texts.cast(pa.binary())).fill_null(True)
+        n_tokens = ids.value_lengths().fill_null(0).cast(pa.int64())
+        return pa.StructArray.from_arrays([ids, n_tokens, restores_text], ["token_ids", "n_tokens", "restores_text"])
+
+    @F.arrow_udf("struct<token_ids: array<int>, n_tokens: long, restores_text: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (verified(texts[part]) for texts in draining(batches) for part in text_slices(texts, BATCH_BYTES))
+
+    bound_batches(docs.sparkSession)
+    return docs.select("doc_id", F.inline(F.array(encode(F.col("text").cast("string")))))
 
 
 def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:

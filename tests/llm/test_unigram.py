@@ -1,4 +1,6 @@
+import time
 from functools import cache
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from shardwake.llm import UnigramModel, decode_ids, encode_and_verify, encode_texts
+from shardwake.llm.arrays import draining
 from shardwake.llm.piece_trie import PieceTrie
 from shardwake.llm.queries import PIECE_MODEL, piece_encoding, tokenizer_path
 from tests.llm import support
@@ -35,7 +38,7 @@ def brute_force(scores, text):
     text = text and "▁" + text.replace(" ", "▁")
     best = [(0, [])]
     for end in range(1, len(text) + 1):
-        ways = [(start, scores[text[start:end]], [text[start:end]]) for start in range(end) if text[start:end] in scores]
+        ways = [(start, scores[piece], [piece]) for start in range(end) if (piece := text[start:end]) in scores]
         in_bytes = [BYTE_PIECES[byte] for byte in text[end - 1].replace("▁", " ").encode()]
         ways.append((end - 1, min(scores.values()) - 10, in_bytes))
         start, score, pieces = max(ways, key=lambda way: best[way[0]][0] + way[1])
@@ -49,7 +52,9 @@ def test_the_trie_finds_every_piece_at_every_position(pieces):
     ids = {piece: i for i, piece in enumerate(sorted(pieces))}
     text = b"".join(ids)
     found = PieceTrie(ids).matches(np.frombuffer(text, np.uint8), np.arange(len(text)), np.full(len(text), len(text)))
-    expected = {(at, at + len(piece), i) for piece, i in ids.items() for at in range(len(text)) if text.startswith(piece, at)}
+    expected = {
+        (at, at + len(piece), i) for piece, i in ids.items() for at in range(len(text)) if text.startswith(piece, at)
+    }
     assert set(zip(*(column.tolist() for column in found))) == expected
 
 
@@ -102,6 +107,16 @@ def test_ids_that_no_text_gives_decode_to_something_defined(spark):
     assert [row.text for row in decoded.orderBy("n").collect()] == ["the", "the" + 3 * "\ufffd", "\ufffd", ""]
 
 
+def test_input_is_read_on_while_the_output_is_held_up():
+    source = iter(range(4))
+    batches = draining(source)
+    assert next(batches) == 0
+    deadline = time.monotonic() + 30
+    while length_hint(source) == 3 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert length_hint(source) == 2 and list(batches) == [1, 2, 3]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert encode_and_verify(corpus(spark, []), public_model()[0]).isEmpty()
 

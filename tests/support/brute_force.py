@@ -314,7 +314,7 @@ def route_errors(world):
             "blank": not (line.raw_line or "").strip(" \t\n\v\f\r"),
             "malformed": v.json_object(line.raw_line) is None,
             "bad_sequence": payload.get("SequenceNumber") is not None and not v.key_of(payload["SequenceNumber"]),
-            "bad_value": any(image is not None and v.sound(json.dumps(image)) is None for image in images),
+            "bad_value": any(one is not None and v.sound(json.dumps(one, default=float)) is None for one in images),
         }
         yield line.line_id, line.stream_arn, line.shard_id, next(filter(faults.get, faults), "ok")
 
@@ -324,7 +324,7 @@ def archive_backfill(world):
     for line in sorted(world.table("archive_lines"), key=lambda line: line.line_id):
         if key := v.key_of(_payload(line).get("SequenceNumber")):
             events = (_typed(v.json_object(line.raw_line), name, str) for name in ("eventID", "eventName"))
-            item = v.item_key(json.dumps(_payload(line).get("Keys")))
+            item = v.item_key(json.dumps(_payload(line).get("Keys"), default=float))
             merged.setdefault((line.stream_arn, line.shard_id, key), ("archive", *events, item))
     for r in world.records:
         merged[r.id] = ("both" if r.id in merged else "log", r.event_id, r.event_name, r.item_key)

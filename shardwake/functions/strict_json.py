@@ -19,44 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardwake.functions.binding import let
+from shardwake.functions import json_lambdas
 
 _MARK = " "
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
-_ONLY_END = "array<struct<end: map<string,string>>>"
-# No shorter text can reach a limit of ``from_json``.
-_LONG_BYTES = 1000
-_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\[/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_BARE_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
-_TOKEN = r'"[^"]*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
-
-# From the tokens of a valid object or array to the fragments directly inside it: names and values in turn, or elements.
-_FRAGMENTS_OF_TOKENS = """
-    tokens -> transform(
-        aggregate(
-            sequence(1, size(tokens) - 1),
-            struct(0 AS depth, 1 AS start, cast(array() AS array<string>) AS parts),
-            (so_far, i) -> CASE
-                WHEN tokens[i] IN ('[', '{') THEN struct(so_far.depth + 1 AS depth, so_far.start, so_far.parts)
-                WHEN so_far.depth > 0
-                    THEN struct(so_far.depth - int(tokens[i] IN (']', '}')) AS depth, so_far.start, so_far.parts)
-                WHEN tokens[i] IN (',', ':', ']', '}') AND i > so_far.start THEN struct(
-                    0 AS depth,
-                    i + 1 AS start,
-                    so_far.parts || array(concat_ws('', slice(tokens, so_far.start + 1, i - so_far.start))) AS parts)
-                ELSE so_far
-            END
-        ).parts,
-        part -> IF(
-            startswith(part, '"'),
-            from_json('[' || part || ']', 'array<string>', map('maxStringLen', '2147483647'))[0],
-            IF(part = 'null', NULL, part)))
-"""
-_MEMBERS_OF_FRAGMENTS = """
-    parts -> transform(array(filter(parts, (part, i) -> i % 2 = 0)), names -> map_from_entries(
-        transform(array_distinct(names), name -> struct(name, parts[int(2 * array_position(names, name) - 1)]))))[0]
-"""
 
 
 def document(text: Column, exact: bool = False) -> Column:
@@ -64,21 +29,12 @@ def document(text: Column, exact: bool = False) -> Column:
 
     With ``exact``, bare numbers keep their spelling.
     """
-    marked = _mark_strings(text)
-    # Skipping members has no limit of depth, and emptying the valid strings leaves no long name.
-    skeleton = F.from_json(_followed(F.regexp_replace(marked, _VALID_STRING, '""')), _ONLY_END, _STRICT | _UNLIMITED)
-    is_object = F.get(skeleton, 0).isNotNull() & F.get(skeleton, 1)["end"].isNotNull()
-    return _or_else_split(plain_document(text), text, _split_object(F.when(is_object, marked)), exact)
+    return _apply(json_lambdas.document(exact), text)
 
 
-def plain_document(text: Column, value_type: str = "string") -> Column:
-    """``document`` with values of the given type, but null too if they are of another or a limit is reached.
-
-    The text is parsed as the first element of an array. The second element has an unmarked name,
-    which the text cannot contain, so finding it there proves that nothing trails the object.
-    """
-    parsed = F.from_json(_followed(_mark_strings(text)), f"array<map<string,{value_type}>>", _STRICT)
-    return let(parsed, lambda pair: F.when(F.map_contains_key(F.get(pair, 1), "end"), F.get(pair, 0)))
+def plain_document(text: Column, value_type: str) -> Column:
+    """``document`` with values of the given type, but null too if they are of another or a limit is reached."""
+    return _apply(json_lambdas.plain_document(value_type), text)
 
 
 def member(members: Column, name: str) -> Column:
@@ -120,22 +76,17 @@ def as_integer(fragment: Column) -> Column:
 
 def as_object(fragment: Column, exact: bool = False) -> Column:
     """The members of an object, null for any other value. With ``exact``, bare numbers keep their spelling."""
-
-    def members(text: Column) -> Column:
-        return _or_else_split(F.from_json(text, "map<string,string>"), text, _split_object(text), exact)
-
-    return let(F.when(is_object(fragment), fragment), members)
+    return _apply(json_lambdas.as_object(exact), fragment)
 
 
 def as_array(fragment: Column) -> Column:
     """The elements of an array, null for any other value."""
-    text = F.when(is_array(fragment), fragment)
-    return let(text, lambda text: _or_else_split(F.from_json(text, "array<string>"), text, _split(text)))
+    return _apply(json_lambdas.as_array(), fragment)
 
 
 def as_flat_array(fragment: Column) -> Column:
     """A cheaper ``as_array`` for where only strings will do: it may give null for an array of deep values."""
-    return F.from_json(F.when(is_array(fragment), fragment), "array<string>", _UNLIMITED)
+    return F.from_json(F.when(is_array(fragment), fragment), "array<string>", json_lambdas.NO_LIMITS)
 
 
 def as_json(fragment: Column) -> Column:
@@ -143,34 +94,5 @@ def as_json(fragment: Column) -> Column:
     return F.regexp_replace(fragment, r'(?<!\\)" ', '"')
 
 
-def _or_else_split(parsed: Column, text: Column, split: Column, exact: bool = False) -> Column:
-    def choose(is_inexact: Column) -> Column:
-        return F.coalesce(F.when(~is_inexact, parsed), F.when(is_inexact | (F.octet_length(text) > _LONG_BYTES), split))
-
-    return let(text.rlike(_BARE_FRACTION), choose) if exact else choose(F.lit(False))
-
-
-def _split(marked: Column) -> Column:
-    return _apply(_FRAGMENTS_OF_TOKENS, F.regexp_extract_all(marked, F.lit(_TOKEN), 0))
-
-
-def _split_object(marked: Column) -> Column:
-    return _apply(_MEMBERS_OF_FRAGMENTS, _split(marked))
-
-
 def _apply(function: str, argument: Column) -> Column:
-    """A SQL lambda applied to a value. As text it takes one call to build, where columns would take hundreds."""
-    return F.call_function("transform", F.array(argument), F.expr(function))[0]
-
-
-def _followed(marked: Column) -> Column:
-    return F.concat(F.lit("["), marked, F.lit(',{"end":{}}]'))
-
-
-def _mark_strings(text: Column) -> Column:
-    def replace(source: Column, old: str, new: str) -> Column:
-        return F.replace(source, F.lit(old), F.lit(new))
-
-    # Respelling escaped backslashes and quotes first leaves only quotes that open or close a string.
-    respelled = replace(replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    return replace(F.when(text.contains("\\"), respelled).otherwise(text), '"', '"' + _MARK)
+    return F.get(F.call_function("transform", F.array(argument), F.expr(function)), 0)

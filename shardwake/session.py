@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each level of an item's schema takes the analyzer several passes; the default allows about ten levels.
+    "spark.sql.analyzer.maxIterations": "1000",
     # Every batch of a streaming job, and every pass over a chain, runs the same generated code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

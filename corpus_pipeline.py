@@ -17,8 +17,9 @@ from shardwake.session import materialize_as_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules, or those learned from the table ``labels``, reject. Null and empty texts go."""
-    return llm.drop_low_quality(docs, llm.learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what the fixed rules, or those learned from the folder's labelled documents, reject. Null texts go."""
+    rules = llm.learn_quality_rules(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return llm.drop_low_quality(docs, rules)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

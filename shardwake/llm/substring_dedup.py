@@ -5,33 +5,33 @@ A suffix array sees only its own shard, so the shards are chosen by content: all
 1. Every window gets an anchor (see ``anchors``). One whose anchor is sighted once in the corpus cannot repeat.
 2. The others are grouped by the stretch of text in which their anchor is first sighted. Texts that overlap thus come
    together as long *pieces*. A common anchor is a group of its own.
-3. Equal pieces are sorted once, with a count. A group that is still too large is cut again by longer anchors, at
-   last by the whole window. No shard grows with the number of copies of a passage.
-4. Each shard's suffix array and common prefixes tell which windows repeat.
+3. Equal pieces are sorted once, with a count. Each shard's suffix array and common prefixes tell which windows repeat.
+4. A group that would crowd its shard is spread over several, so no shard grows with the number of texts that have a
+   passage. Each of them reduces its part to the distinct windows, and those are compared by 128-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shardwake.functions.binding import let
 from shardwake.llm.anchors import MAX_REACH, SEGMENTS, Segmenter
-from shardwake.llm.arrays import BATCH_BYTES, bound_batches, chunks, flatten, rows_of, struct_lists
-from shardwake.llm.corpus import keyed_texts
+from shardwake.llm.arrays import BATCH_BYTES, bound_batches, chunks, flatten, rows_of, run_starts, struct_lists
+from shardwake.llm.corpus import WIDE_HASH, keyed_schema, keyed_texts, wide_hash
 from shardwake.llm.spans import SPANS, gaps, merge_spans, or_no_spans, span
 from shardwake.llm.suffix_array import permuted_lcp, suffix_array
-from shardwake.session import Sized, fixed_parallelism, lookup_side, materialize, materialize_measured
+from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_measured
 
 # An anchor of more segments than this is common. With the size of a stretch, that bounds the groups of the others.
 _COMMON_SEGMENTS = 32
 _STRETCH_BITS = 14
+_SEARCHED = f"digest binary, repeats {SPANS}, undecided {SPANS}, text binary"
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -49,18 +49,16 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_byte
         raise ValueError("a repeated string needs at least two bytes")
     bound_batches(docs.sparkSession)
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    reach = min(2 * min_bytes // 3, MAX_REACH)
-
-    suspects = _suspect_runs(materialize(_segment(texts, ["key"], min_bytes, reach)))
-    pieces, size = _cut(texts.join(lookup_side(suspects), "key").withColumn("start", F.lit(0)), min_bytes)
-    pieces = _split_crowded_groups(pieces, min_bytes, reach, shard_bytes)
+    suspects = _suspect_runs(materialize(_segment(texts, min_bytes)))
+    pieces, size = _cut(texts.join(lookup_side(suspects), "key"), min_bytes)
     n_shards = max(size // shard_bytes, fixed_parallelism(docs.sparkSession))
-    repeats = _repeats_in_shards(pieces, min_bytes, n_shards)
+    searched = materialize(_search_shards(_in_shards(pieces, n_shards, shard_bytes), min_bytes))
+    repeats = searched.select("digest", "repeats").unionByName(_repeats_across_shards(searched, min_bytes))
 
-    in_text = span(F.col("start") + F.col("repeat.start"), F.col("start") + F.col("repeat.end"))
+    in_text = span(F.col("start") + F.col("repeat.start"), F.col("start") + F.col("repeat.end") + min_bytes - 1)
     removals = (
         pieces.select("key", "start", "digest")
-        .join(repeats, "digest")
+        .join(repeats.where(F.size("repeats") > 0), "digest")
         .select("key", "start", F.explode("repeats").alias("repeat"))
         .groupBy("key")
         .agg(merge_spans(F.collect_set(in_text)).alias("removed_spans"))
@@ -79,16 +77,15 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_byte
     )
 
 
-def _segment(texts: DataFrame, kept_columns: list[str], min_bytes: int, reach: int) -> DataFrame:
-    """The kept columns, and the ``segments`` of ``text``."""
+def _segment(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Each text's ``key`` and ``segments``."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(min_bytes, reach)
+        segmenter = Segmenter(min_bytes, reach=min(2 * min_bytes // 3, MAX_REACH))
         for chunk in chunks(batches, BATCH_BYTES):
-            yield chunk.select(kept_columns).append_column("segments", segmenter.segments(chunk["text"]))
+            yield pa.record_batch({"key": chunk["key"], "segments": segmenter.segments(chunk["text"])})
 
-    schema = StructType([*texts.select(kept_columns).schema, *StructType.fromDDL(f"segments {SEGMENTS}")])
-    return texts.mapInArrow(segment, schema)
+    return texts.mapInArrow(segment, keyed_schema(texts, f"segments {SEGMENTS}"))
 
 
 def _suspect_runs(segmented: DataFrame) -> DataFrame:
@@ -107,7 +104,7 @@ def _suspect_runs(segmented: DataFrame) -> DataFrame:
         .where(F.col("all_sightings") > 1)
     )
     return (
-        segments.join(shared, "anchor")
+        segments.join(lookup_side(shared), "anchor")
         .repartition("key")
         .groupBy("key", "group", "is_common", F.when(F.col("is_common"), F.col("start")))
         .agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("merged"))
@@ -118,79 +115,93 @@ def _suspect_runs(segmented: DataFrame) -> DataFrame:
 
 
 def _cut(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
-    """One stored piece per run of a ``text`` that begins at ``start`` in its document, and their total bytes."""
+    """One stored piece for each of the ``runs`` of a ``text``, and their total bytes."""
 
     def piece(text: Column, run: Column) -> Column:
-        return F.struct(
-            (F.col("start") + run["start"]).alias("start"),
-            F.substring(text, run["start"] + 1, run["end"] - run["start"] + min_bytes - 1).alias("text"),
-            run["group"].alias("group"),
-            run["is_common"].alias("is_common"),
-        )
+        return run.withField("text", F.substring(text, run["start"] + 1, run["end"] - run["start"] + min_bytes - 1))
 
     pieces = let(F.col("text"), lambda text: F.transform("runs", lambda run: piece(text, run)))
     rows = texts.select("key", F.inline(pieces)).withColumn("digest", F.unhex(F.sha2("text", 256)))
     return materialize_measured(rows, F.sum(F.length("text")))
 
 
-def _split_crowded_groups(pieces: DataFrame, min_bytes: int, reach: int, shard_bytes: int) -> DataFrame:
-    """The same windows, in groups whose distinct pieces fit into a shard."""
-
-    def as_run(segment: Column) -> Column:
-        return segment.withField("group", segment["anchor"]).withField("is_common", F.lit(True))
+def _in_shards(pieces: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
+    """The distinct pieces with their number of ``copies``, their ``shard``, and whether their group ``is_spread``."""
+    crowded = (
+        pieces.where("is_common")
+        .select("group", "digest", F.length("text").alias("size"))
+        .distinct()
+        .groupBy("group")
+        .agg(F.ceil(F.sum("size") / shard_bytes).alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+    )
+    part = F.pmod(F.xxhash64("digest"), F.coalesce("n_parts", F.lit(1)))
+    shard = (F.pmod(F.xxhash64("group"), F.lit(n_shards)) + part) % n_shards
+    return (
+        pieces.join(lookup_side(crowded), "group", "left")
+        .groupBy(shard.alias("shard"), F.col("n_parts").isNotNull().alias("is_spread"), "digest", "text")
+        .agg(F.count("*").alias("copies"))
+    )
 
-    settled = []
-    while reach > 1:
-        distinct = pieces.where("is_common").select("group", "digest", F.length("text").alias("size")).distinct()
-        sizes = distinct.groupBy("group").agg(F.sum("size").alias("size"))
-        crowded = Sized(sizes.where(F.col("size") > shard_bytes).select("group"))
-        if crowded.rows.isEmpty():
-            break
-        settled.append(pieces.join(crowded.join_side(), "group", "left_anti"))
-        reach = max(reach // 4, 1)
-        coarse = pieces.join(crowded.join_side(), "group", "left_semi").select("key", "start", "text")
-        finer = _segment(coarse, coarse.columns, min_bytes, reach)
-        pieces, _ = _cut(finer.withColumn("runs", F.transform("segments", as_run)), min_bytes)
-    return reduce(DataFrame.unionByName, settled, pieces)
 
+def _search_shards(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """Per piece, the runs of window starts that its shard has again, as ``repeats``.
 
-def _repeats_in_shards(pieces: DataFrame, min_bytes: int, n_shards: int) -> DataFrame:
-    """Per ``digest``, the spans of the piece that its repeated windows cover, as ``repeats``."""
+    In a spread group, one occurrence of each distinct window is also listed as ``undecided``, with the ``text``.
+    """
 
     def search(shard: pa.Table) -> pa.Table:
         data, offsets = flatten(shard["text"])
         piece = rows_of(offsets)
+
+        def runs(flags: np.ndarray) -> pa.Array:
+            bounds = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
+            starts, ends = (bounds - offsets[piece[bounds[0]]]).astype(np.int32)
+            return struct_lists(piece[bounds[0]], len(shard), start=starts, end=ends)
+
         starts_window = np.arange(len(data)) + min_bytes <= offsets[piece + 1]
-        repeated = _repeated_windows(data, shard["copies"].to_numpy()[piece] * starts_window, min_bytes)
-        starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-        origins = offsets[piece[starts]]
-        repeats = struct_lists(
-            piece[starts],
-            len(shard),
-            start=(starts - origins).astype(np.int32),
-            end=(ends - origins + min_bytes - 1).astype(np.int32),
-        )
-        return pa.table({"digest": shard["digest"], "repeats": repeats})
+        repeated, chosen = _equal_windows(data, shard["copies"].to_numpy()[piece] * starts_window, min_bytes)
+        return pa.table({
+            "digest": shard["digest"],
+            "repeats": runs(repeated),
+            "undecided": runs(chosen & shard["is_spread"].to_numpy()[piece]),
+            "text": pc.if_else(shard["is_spread"], shard["text"], None),
+        })
 
-    return (
-        pieces.groupBy(F.pmod(F.xxhash64("group"), F.lit(n_shards)).alias("shard"), "digest", "text")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("shard")
-        .applyInArrow(search, f"digest binary, repeats {SPANS}")
-    )
+    return pieces.groupBy("shard").applyInArrow(search, _SEARCHED)
 
 
-def _repeated_windows(data: np.ndarray, occurrences: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Whether a repeated window starts at each position, given how many windows of the corpus start there.
+def _equal_windows(data: np.ndarray, occurrences: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where repeated windows start, and one start of each distinct window, given how many windows each start is.
 
     Suffixes that share ``min_bytes`` are neighbours in the suffix array. Those that reach into the next piece stand
     for no window, so the pieces need no separator.
     """
     suffixes = suffix_array(data)
-    equal_run = np.cumsum((permuted_lcp(data, suffixes) < min_bytes)[suffixes])
-    repeated = np.empty(len(data), bool)
-    repeated[suffixes] = (np.bincount(equal_run, occurrences[suffixes]) > 1)[equal_run]
-    return repeated & (occurrences > 0)
+    window = np.cumsum((permuted_lcp(data, suffixes) < min_bytes)[suffixes])
+    real = occurrences[suffixes] > 0
+    starts, window = suffixes[real], window[real]
+    repeated, chosen = np.zeros((2, len(data)), bool)
+    repeated[starts] = (np.bincount(window, occurrences[starts]) > 1)[window]
+    chosen[starts] = run_starts(window)
+    return repeated, chosen
+
+
+def _repeats_across_shards(searched: DataFrame, min_bytes: int) -> DataFrame:
+    """Per ``digest``, the ``repeats`` among its undecided windows: those that another shard has too."""
+
+    def window(text: Column, start: Column) -> Column:
+        return F.struct(start.alias("start"), wide_hash(F.substring(text, start + 1, min_bytes)).alias("hash"))
+
+    starts = F.flatten(F.transform("undecided", lambda run: F.sequence(run["start"], run["end"] - 1)))
+    hashed = let(F.col("text"), lambda text: F.transform(starts, lambda start: window(text, start)))
+    windows = searched.select("digest", F.inline(hashed)).select("digest", "start", "hash.*")
+    shared = windows.groupBy(*WIDE_HASH).count().where(F.col("count") > 1)
+    return (
+        windows.join(lookup_side(shared), WIDE_HASH, "left_semi")
+        .groupBy("digest")
+        .agg(merge_spans(F.collect_list(span(F.col("start"), F.col("start") + 1))).alias("repeats"))
+    )
 
 
 def _without(text: Column, runs: Column) -> Column:

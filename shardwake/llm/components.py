@@ -34,7 +34,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _lowest_roots(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("key").alias(name)).agg(F.min("root").alias("lowest"))
+    """Stored, so that its join gets a shuffle of its own, in which adaptive execution can split a hot key."""
+    return materialize(links.groupBy(F.col("key").alias(name)).agg(F.min("root").alias("lowest")))
 
 
 def _skip_upwards(links: DataFrame) -> DataFrame:

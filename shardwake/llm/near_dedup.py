@@ -24,7 +24,7 @@ from shardwake.llm.components import connected_components
 from shardwake.llm.corpus import document_key, join_by_key, keyed_schema, keyed_texts, spare_name
 from shardwake.llm.shingle_weights import weigh_shingles
 from shardwake.llm.weighted_minhash import WeightedSampler
-from shardwake.session import materialize, materialize_measured
+from shardwake.session import lookup_side, materialize, materialize_measured
 
 # Weights are stored in single precision. A similarity that is exactly the threshold must not fall below it.
 _ROUNDING = 1e-6
@@ -98,7 +98,7 @@ def _classes(
     vectors = materialize(weigh_shingles(distinct, n_texts, n_buckets, shingle_words, threshold - _ROUNDING))
     crowds = _crowds(materialize(_sketch(vectors, bands, band_samples)))
     roots = _link_crowds(crowds, vectors, threshold - _ROUNDING, block_bytes // 4)
-    joined = rows.join(roots.withColumnRenamed("key", "original"), "original", "left")
+    joined = rows.join(lookup_side(roots.withColumnRenamed("key", "original")), "original", "left")
     return joined.select("key", F.coalesce("root", "original").alias("root"))
 
 
@@ -106,8 +106,9 @@ def _with_originals(texts: DataFrame) -> DataFrame:
     """Per row its ``key``, ``size``, and as ``original`` the lowest key with the same text."""
     size = F.octet_length("text") + 32
     rows = materialize(texts.select("key", size.alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")))
-    originals = rows.groupBy("digest").agg(F.min("key").alias("original"))
-    return materialize(rows.join(originals, "digest").drop("digest"))
+    copied = rows.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    joined = rows.join(lookup_side(copied), "digest", "left")
+    return materialize(joined.select("key", "size", F.coalesce("first", "key").alias("original")))
 
 
 def _in_blocks(texts: DataFrame, copies: DataFrame, n_blocks: int) -> DataFrame:
@@ -152,7 +153,7 @@ def _crowds(sketches: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("own_share", "key"))["key"].alias("pivot"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return materialize(banded.join(pivots, "band").select("pivot", "key", "size").distinct())
+    return materialize(banded.join(materialize(pivots), "band").select("pivot", "key", "size").distinct())
 
 
 def _link_crowds(crowds: DataFrame, vectors: DataFrame, threshold: float, part_bytes: int) -> DataFrame:
@@ -192,7 +193,7 @@ def _remaining_tiles(crowds: DataFrame, part_bytes: int) -> DataFrame:
     own = F.when(is_inner, n_outer + _part_of("n_inner")).otherwise(_part_of("n_outer"))
     partners = _below(F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner")))
     tiles = F.transform(partners, lambda other: F.greatest(own, other) * n_outer + F.least(own, other))
-    return crowds.join(layout, "pivot").select("pivot", F.explode(tiles).alias("tile"), "key", "root")
+    return crowds.join(lookup_side(layout), "pivot").select("pivot", F.explode(tiles).alias("tile"), "key", "root")
 
 
 def _part_of(n_parts: str) -> Column:

@@ -22,11 +22,11 @@ class WeightedSampler:
 
     def __init__(self, bands: int, band_samples: int) -> None:
         self._bands = bands
-        shape = (1 << _TABLE_BITS, bands * band_samples)
 
-        def uniform(stream: int) -> np.ndarray:
-            counters = np.arange(shape[0] * shape[1], dtype=np.uint64) + np.uint64(stream << 48)
-            return (((mix(counters * ODD_MULTIPLIER) >> 41).astype(np.float32) + 0.5) / (1 << 23)).reshape(shape)
+        def uniform(seed: int) -> np.ndarray:
+            # A bit generator's raw output is the same in every NumPy version, and so on every executor.
+            bits = np.random.PCG64(seed).random_raw((1 << _TABLE_BITS - 1, bands * band_samples)).view(np.uint32)
+            return ((bits.reshape(1 << _TABLE_BITS, -1) >> 9).astype(np.float32) + 0.5) / (1 << 23)
 
         self._rate = -np.log(uniform(1) * uniform(2))
         self._log_scale = np.log(-np.log(uniform(3) * uniform(4)))

@@ -4,8 +4,8 @@
 2. The texts' vectors are sketched and banded. Texts that agree in a band are candidates.
 3. The candidates of a band gather around its most typical text, the *pivot*. Each pivot's *crowd* is verified in
    *tiles* of bounded size, which give a spanning forest of their similar pairs and never the pairs themselves.
-4. A crowd too large for one tile is split, with the pivot in every part. That usually links all of it. Whatever is
-   left outside its largest class is then compared with the whole crowd, so no candidate pair is lost.
+4. A crowd too large for one tile is split, with the pivot in every part. That usually links most of it. Of the
+   rest, a bound on the weights rules out most, and the others meet the whole crowd, so no candidate pair is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from shardwake.session import lookup_side, materialize, materialize_measured
 
 # Weights are stored in single precision. A similarity that is exactly the threshold must not fall below it.
 _ROUNDING = 1e-6
-_MEMBER_BYTES = 1024
+# What a row counts for beside its content, so that blocks and tiles of tiny texts have a bounded number of rows too.
+_ROW_BYTES = 512
 _CORPUS_BYTES_PER_BUCKET = 6 << 20
 
 
@@ -67,7 +68,7 @@ def drop_near_duplicates(
     band_samples: int = 5,
     block_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """The representative of each of the ``near_duplicate_classes``, with all its columns; if repeated, one row of it."""
+    """The representative of each of the ``near_duplicate_classes`` with all its columns, as a single row."""
     classes = _classes(docs, shingle_words, threshold, bands, band_samples, block_bytes)
     stays = F.col("key") == F.col("root")
     surplus = materialize(classes.groupBy("key", "root").count().where(~stays | (F.col("count") > 1)))
@@ -104,7 +105,7 @@ def _classes(
 
 def _with_originals(texts: DataFrame) -> DataFrame:
     """Per row its ``key``, ``size``, and as ``original`` the lowest key with the same text."""
-    size = F.octet_length("text") + 32
+    size = F.octet_length("text") + _ROW_BYTES
     rows = materialize(texts.select("key", size.alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")))
     copied = rows.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     joined = rows.join(lookup_side(copied), "digest", "left")
@@ -116,11 +117,12 @@ def _in_blocks(texts: DataFrame, copies: DataFrame, n_blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")
     unwanted = copies.groupBy(block).agg(F.collect_set("key").alias("copies"))
     is_copy = F.coalesce(F.array_contains("copies", F.col("key")), F.lit(False))
-    return texts.select(block, "key", "text").join(unwanted.hint("merge"), "block", "left").where(~is_copy).drop("copies")
+    dealt = texts.select(block, "key", "text").join(unwanted.hint("merge"), "block", "left")
+    return dealt.where(~is_copy).drop("copies")
 
 
 def _sketch(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame:
-    """Per vector its ``key``, ``size`` in bytes, ``own_share`` of the weight, and the hashes of its ``bands``."""
+    """Per vector its ``key``, ``size`` in bytes, ``rarity`` of its shingles, and the hashes of its ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = None
@@ -134,23 +136,23 @@ def _sketch(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame:
             for (start, end), (element, weight) in zip(pairwise(offsets), own, strict=True):
                 elements, masses = np.append(shingles[start:end], element), np.append(weights[start:end], weight)
                 hashes.append(sampler.band_hashes(elements[masses > 0], masses[masses > 0]))
-            kept = batch.select(["key", "size", "own_share"])
+            kept = batch.select(["key", "size", "rarity"])
             yield kept.append_column("bands", pa.array(hashes, pa.list_(pa.int64())))
 
     described = vectors.withColumns({
-        "size": (F.length("shingles") + F.length("weights") + _MEMBER_BYTES).cast("long"),
-        "own_share": F.col("own_weight") / F.col("total_weight"),
+        "size": (F.length("shingles") + F.length("weights") + _ROW_BYTES).cast("long"),
+        "rarity": F.col("total_weight") / F.length("shingles"),
         "own_element": F.xxhash64("key"),
     })
-    return described.mapInArrow(sketch, keyed_schema(vectors, "size long, own_share double, bands array<long>"))
+    return described.mapInArrow(sketch, keyed_schema(vectors, "size long, rarity double, bands array<long>"))
 
 
 def _crowds(sketches: DataFrame) -> DataFrame:
     """Each ``pivot`` with the ``key`` and ``size`` of every text in one of its bands, itself included."""
-    banded = sketches.select("key", "size", "own_share", F.explode("bands").alias("band"))
+    banded = sketches.select("key", "size", "rarity", F.explode("bands").alias("band"))
     pivots = (
         banded.groupBy("band")
-        .agg(F.min(F.struct("own_share", "key"))["key"].alias("pivot"), F.count("*").alias("members"))
+        .agg(F.min(F.struct("rarity", "key"))["key"].alias("pivot"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
     return materialize(banded.join(materialize(pivots), "band").select("pivot", "key", "size").distinct())
@@ -160,40 +162,54 @@ def _link_crowds(crowds: DataFrame, vectors: DataFrame, threshold: float, part_b
     """The ``root`` of each linked ``key``."""
     n_parts = F.ceil(F.sum("size") / part_bytes).alias("n_parts")
     sizes, most_parts = materialize_measured(crowds.groupBy("pivot").agg(n_parts), F.max("n_parts"))
-    parts = F.when(F.col("key") == F.col("pivot"), _below(F.col("n_parts"))).otherwise(F.array(_part_of("n_parts")))
-    tiles = crowds.join(sizes, "pivot").select("pivot", F.explode(parts).alias("tile"), "key", F.col("key").alias("root"))
+    parts = F.when(_is_pivot(), _below(F.col("n_parts"))).otherwise(F.array(_part_of("n_parts")))
+    tiles = crowds.join(sizes, "pivot").withColumn("tile", F.explode(parts)).withColumn("root", F.col("key"))
     roots = connected_components(_link_tiles(tiles, vectors, threshold))
     if most_parts <= 1:
         return roots
 
     split = crowds.join(sizes.where(F.col("n_parts") > 1), "pivot", "left_semi")
-    classed = split.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    # Even with all of its shared weight in common, a text is similar to none that weighs more than its reach.
+    weight = F.col("total_weight")
+    reach = (weight - F.col("own_weight")) * (1 + 1 / threshold) - weight
+    weighed = split.join(vectors.select("key", weight, reach.alias("reach")), "key")
+    classed = weighed.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     tiles, n_placed = materialize_measured(_remaining_tiles(materialize(classed), part_bytes), F.count("*"))
     return connected_components(roots.unionByName(_link_tiles(tiles, vectors, threshold))) if n_placed else roots
 
 
 def _remaining_tiles(crowds: DataFrame, part_bytes: int) -> DataFrame:
-    """Tiles in which each text outside its crowd's largest class meets every other text of the crowd.
+    """Tiles in which every pair of a crowd meets that could still join two classes.
 
-    The outsiders are dealt into the first parts and the largest class into the rest. A tile is a pair of parts, of
-    which at least one holds outsiders.
+    Each such pair has a text outside the largest class. It also has a text that is lighter than the pivot, or one
+    outside that class whose reach includes the pivot's weight. Whichever of these two sets is smaller is dealt into
+    the first, *outer* parts, and the other texts into the rest. A tile is an outer part with any other part.
     """
-    layout = (
+    facts = (
         crowds.groupBy("pivot", "root")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("size"), F.max(F.when(_is_pivot(), F.col("total_weight"))).alias("pivot_weight"))
         .groupBy("pivot")
-        .agg(
-            F.max(F.struct("size", "root"))["root"].alias("largest"),
-            F.ceil(F.max("size") / part_bytes).alias("n_inner"),
-            F.ceil((F.sum("size") - F.max("size")) / part_bytes).alias("n_outer"),
-        )
-        .where(F.col("n_outer") > 0)
+        .agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.max("pivot_weight").alias("pivot_weight"))
     )
-    is_inner, n_outer = F.col("root") == F.col("largest"), F.col("n_outer")
-    own = F.when(is_inner, n_outer + _part_of("n_inner")).otherwise(_part_of("n_outer"))
-    partners = _below(F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner")))
+    members, pivot_weight = crowds.join(lookup_side(facts), "pivot"), F.col("pivot_weight")
+    is_outside = F.col("root") != F.col("largest")
+    is_in_doubt = (F.col("total_weight") < pivot_weight) | (is_outside & (F.col("reach") >= pivot_weight))
+    outside, in_doubt = (F.sum(F.col("size") * chosen.cast("int")) for chosen in (is_outside, is_in_doubt))
+    layout = members.groupBy("pivot").agg(
+        (in_doubt < outside).alias("by_weight"),
+        F.ceil(F.least(outside, in_doubt) / part_bytes).alias("n_outer"),
+        F.ceil((F.sum("size") - F.least(outside, in_doubt)) / part_bytes).alias("n_inner"),
+    )
+    is_outer, n_outer = F.when(F.col("by_weight"), is_in_doubt).otherwise(is_outside), F.col("n_outer")
+    own = F.when(is_outer, _part_of("n_outer")).otherwise(n_outer + _part_of("n_inner"))
+    partners = _below(F.when(is_outer, n_outer + F.col("n_inner")).otherwise(n_outer))
     tiles = F.transform(partners, lambda other: F.greatest(own, other) * n_outer + F.least(own, other))
-    return crowds.join(lookup_side(layout), "pivot").select("pivot", F.explode(tiles).alias("tile"), "key", "root")
+    placed = members.join(lookup_side(layout.where(n_outer > 0)), "pivot")
+    return placed.select("pivot", F.explode(tiles).alias("tile"), "key", "root")
+
+
+def _is_pivot() -> Column:
+    return F.col("key") == F.col("pivot")
 
 
 def _part_of(n_parts: str) -> Column:

@@ -7,6 +7,8 @@ text, so they travel as packed arrays:
    every text is sent once per block.
 2. Each bucket adds up the counts, and tells each block only about the shingles that several texts have.
 3. Each block weighs its texts.
+
+The shares shrink as buckets become more. From some terabytes on each is one shingle, and the shuffle an ordinary one.
 """
 
 from __future__ import annotations

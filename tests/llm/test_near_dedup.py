@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shardwake.llm import drop_near_duplicates, near_duplicate_classes
+from shardwake.llm import drop_near_duplicates, near_dedup, near_duplicate_classes
 from shardwake.llm.components import connected_components
 from shardwake.llm.queries import near_duplicates
 from shardwake.llm.weighted_minhash import WeightedSampler
@@ -74,6 +74,21 @@ def test_drifting_copies_around_the_threshold_match_brute_force(spark, block_byt
     assert 70 < len({class_id for _, class_id, _ in found}) < len(set(texts)) - 30
 
 
+def test_copies_with_too_many_edits_of_their_own_are_not_compared_with_a_large_family(spark, monkeypatch):
+    def measure(*arguments):
+        tiles = remaining_tiles(*arguments)
+        n_placed.append(tiles.count())
+        return tiles
+
+    n_placed, remaining_tiles = [], near_dedup._remaining_tiles
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", measure)
+    chance, original = random.Random(4), prose("original", 260)
+    family = [edited(original, chance, chance.choice([1, 2, 3])) for _ in range(200)]
+    rows = list(enumerate([original, *family, *(prose(n, 9) for n in range(1500))]))
+    assert tuples(near_duplicate_classes(table(spark, rows), block_bytes=120_000)) == brute_force(rows)
+    assert n_placed[0] < 2 * len(family)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(strained_session):
     long, other = prose(1, 150_000), prose(2, 90)
     rows = [(5, long), (4, f"{long} the end"), (None, other), (3, other), (7, "twice"), (7, "twice"), (7, "same id")]

@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_byte
     suspects = _suspect_runs(materialize(_segment(texts, min_bytes)))
     pieces, size = _cut(texts.join(lookup_side(suspects), "key"), min_bytes)
     n_shards = max(size // shard_bytes, fixed_parallelism(docs.sparkSession))
-    searched = materialize(_search_shards(_in_shards(pieces, n_shards, shard_bytes), min_bytes))
+    searched = materialize(_search_shards(_in_shards(pieces, n_shards, size // n_shards + 1), min_bytes))
     repeats = searched.select("digest", "repeats").unionByName(_repeats_across_shards(searched, min_bytes))
 
     in_text = span(F.col("start") + F.col("repeat.start"), F.col("start") + F.col("repeat.end") + min_bytes - 1)

@@ -5,11 +5,11 @@ Only built-in functions are used. Texts are read once, and only their legal pass
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
-from shardwake.llm.corpus import text_or_empty
+from shardwake.llm.corpus import text_or_empty, wide_hash
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from shardwake.llm.spans import merge_spans, span
 from shardwake.session import lookup_side, materialize, materialize_measured
@@ -57,8 +57,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
             let(text_or_empty(), lambda text: _passages(text, is_license_file)).alias("passages"),
         )
     )
-    passages = rows.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
-    matches = _best_templates(materialize(passages.select("passage", "text").distinct()), templates, min_cosine)
+    passages = rows.select("row", F.explode("passages").alias("text")).withColumn("passage", wide_hash(F.col("text")))
+    matches = _best_templates(passages.select("passage", "text").distinct(), templates, min_cosine)
     strength = F.struct(F.col("license") != ALL_RIGHTS_RESERVED, "n_terms", "cosine", "license")
     matched = passages.drop("text").join(lookup_side(matches), "passage")
     found = matched.groupBy("row").agg(F.max(strength).alias("best"))
@@ -117,7 +117,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.array_distinct(F.array_compact(F.array_append(legal, F.when(is_license_file, text))))
 
 
-def _term_frequencies(texts: DataFrame, *owner: str) -> DataFrame:
+def _term_frequencies(texts: DataFrame, owner: str) -> DataFrame:
     """Per owner and ``term``, a word or pair of words, its damped count ``tf``. A version number is one word."""
 
     def terms(words: Column) -> Column:
@@ -126,8 +126,8 @@ def _term_frequencies(texts: DataFrame, *owner: str) -> DataFrame:
 
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
-    occurrences = texts.select(*owner, F.explode(let(words, terms)).alias("term"))
-    return occurrences.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    occurrences = texts.select(owner, F.explode(let(words, terms)).alias("term"))
+    return occurrences.groupBy(owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
@@ -136,26 +136,33 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     Inverse frequencies are those among the templates, so a file's result does not depend on the other files. Terms
     that no template has still count towards a passage's length.
     """
-    named = templates.select("license", "text").dropna().distinct().withColumn("template", F.sha2("text", 256))
+    named = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("*"))
     named, n_templates = materialize_measured(named, F.count("*"))
-    template_terms = materialize(_term_frequencies(named, "license", "template"))
+    template_terms = materialize(_term_frequencies(named, "template"))
     spread = lookup_side(template_terms.groupBy("term").agg(F.count("*").alias("n_having")))
 
-    def unit_vectors(frequencies: DataFrame, *owner: str) -> DataFrame:
+    def weighted(frequencies: DataFrame) -> DataFrame:
         idf = 1 + F.log((1 + n_templates) / (1 + F.coalesce("n_having", F.lit(0))))
-        weighted = frequencies.join(spread, "term", "left").withColumn("weight", F.col("tf") * idf)
-        length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*owner)))
-        return weighted.select(*owner, "term", (F.col("weight") / length).alias("weight"))
-
-    postings = unit_vectors(template_terms, "license", "template").withColumnRenamed("weight", "template_weight")
-    cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
+        return frequencies.join(spread, "term", "left").withColumn("weight", F.col("tf") * idf)
+
+    def lengths(vectors: DataFrame, owner: str) -> DataFrame:
+        return vectors.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{owner}_length"))
+
+    # The products are summed by two plain numbers, and names and lengths join the few sums afterwards.
+    numbered = materialize(passages.withColumn("number", F.monotonically_increasing_id()))
+    vectors, postings = weighted(_term_frequencies(numbered.repartition("number"), "number")), weighted(template_terms)
+    products = (
+        vectors.join(lookup_side(postings.select("term", "template", F.col("weight").alias("other"))), "term")
+        .groupBy("number", "template")
+        .agg(F.sum(F.col("weight") * F.col("other")).alias("product"), F.count("*").alias("n_terms"))
+    )
+    cosine = F.round(F.col("product") / F.col("number_length") / F.col("template_length"), 6)
     return (
-        unit_vectors(_term_frequencies(passages.repartition("passage"), "passage"), "passage")
-        .join(lookup_side(postings), "term")
-        .groupBy("passage", "license", "template")
-        .agg(cosine.alias("cosine"), F.count("*").alias("n_terms"))
-        .where(F.col("cosine") >= min_cosine)
-        .groupBy("passage")
-        .agg(F.max(F.struct("cosine", "license", "n_terms")).alias("best"))
+        products.join(lengths(vectors, "number"), "number")
+        .join(lookup_side(lengths(postings, "template").join(named.drop("text"), "template")), "template")
+        .where(cosine >= min_cosine)
+        .groupBy("number")
+        .agg(F.max(F.struct(cosine.alias("cosine"), "license", "n_terms")).alias("best"))
+        .join(numbered, "number")
         .select("passage", "best.*")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def catch_up(
     known = saves.select(SAVE).unionByName(positions.read()) if run_no else saves.select(SAVE)
 
     cursors = unread_cursors(deliveries, readers, known).select(*CURSOR, F.col("saved_key").alias("resumed_from"))
-    unread = number_records(fetch(deliveries, cursors, parser), READER_SHARD, ["seq_key"], "shard_pos")
+    number = partial(number_records, group=READER_SHARD, order=["seq_key"], name="shard_pos")
+    unread = fetch(deliveries, cursors, parser, number)
     records = Journal(spark, f"{destination}/records").write(unread, run_no)
     reached = records.select(*READER_SHARD, F.col("seq_key").alias("sequence_number"))
     positions.write(_highest(known.unionByName(reached)), run_no)

@@ -50,7 +50,7 @@ def with_subtrees(shards: DataFrame) -> DataFrame:
     """
     shards = materialize(shards)
     tree, tours = concurrently(shards.sparkSession, lambda: with_depth(shards), lambda: _tours(shards))
-    return readable(tree).join(tours, SHARD)
+    return materialize(readable(tree).join(tours, SHARD))
 
 
 def with_marked_ancestor(shards: DataFrame, group: list[str], is_marked: Column, name: str) -> DataFrame:
@@ -113,7 +113,8 @@ def _tours(shards: DataFrame) -> DataFrame:
     """
 
     def step(kind: str, shard: str | Column) -> Column:
-        return F.concat(F.lit(kind), shard)
+        # A shard's two steps sort together, so most links stay within one block of ``climb``.
+        return F.concat(shard, F.lit(kind))
 
     def link(shard: str, kind: str, before: Column) -> Column:
         return F.struct(F.col(shard).alias("shard_id"), step(kind, shard).alias("step"), before.alias("before"))

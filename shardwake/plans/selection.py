@@ -14,6 +14,8 @@ The functions take the result of ``valid_readers`` and of ``listed_shards``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from shardwake.operators.descriptions import LISTING_ORDER, POLL, listed_shards
 from shardwake.operators.lineage import SUBTREE, number_parents_first, readable, with_depth, with_subtrees
 from shardwake.operators.records import last_per_key
 from shardwake.plans.checkpoints import LATEST, NUMBERED_KINDS, is_kind
-from shardwake.session import materialize
+from shardwake.session import concurrently, materialize
 
 LINEAGE, STREAM = SCOPES = ("lineage", "stream")
 READER_SHARD = ["reader_id", "shard_id"]
@@ -48,7 +50,7 @@ def locate_checkpoints(readers: DataFrame, shards: DataFrame) -> DataFrame:
 
 def scope_membership(readers: DataFrame, shards: DataFrame) -> DataFrame:
     """For located readers: every readable shard of their stream, with ``in_lineage`` and ``in_stream``."""
-    tree = with_subtrees(shards)
+    readers, tree = concurrently(shards.sparkSession, partial(materialize, readers), partial(with_subtrees, shards))
     anchors = tree.select("stream_arn", F.col("shard_id").alias("anchor_shard_id"), F.struct(*SUBTREE).alias("anchor"))
     pairs = readers.join(anchors, ["stream_arn", "anchor_shard_id"], "left").join(tree, "stream_arn")
     from_anchor_down = F.col("entered").between(F.col("anchor.entered"), F.col("anchor.left")).eqNullSafe(True)

@@ -65,7 +65,8 @@ def pull_shards(service: StreamService, pulls: DataFrame, destination: str) -> D
 
 def identity_of(*columns: str) -> Column:
     """A number that rows share if they agree in these columns. Requests that share it need only one pull."""
-    return F.xxhash64(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+    # The hash passes over nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
 def open_and_follow(

@@ -40,6 +40,7 @@ def near_duplicate_classes(
     bands: int = 32,
     band_samples: int = 5,
     block_bytes: int = 4 << 20,
+    smoothing: float = 0.1,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id`` and ``is_representative``.
 
@@ -47,12 +48,13 @@ def near_duplicate_classes(
     (see ``weigh_shingles``) is at least ``threshold``. A class is all that links connect. It is represented and named
     by its lowest id, null first. Every link is verified. A pair of similarity ``s`` is missed with probability
     ``(1 - s ** band_samples) ** bands``, which by default is 3 in a million at 0.8. ``block_bytes`` is how much a task
-    handles at once.
+    handles at once. With the default ``smoothing`` (see ``inverse_frequency``), texts that have nine in ten of their
+    shingles in common are linked at any size of corpus, even if their family is a third of it.
 
     Null counts as the empty text, and a text without words is linked only to its exact copies. Repeated rows get the
     same result, and different texts under one id are different documents. Other columns are ignored.
     """
-    classes = _classes(docs, shingle_words, threshold, bands, band_samples, block_bytes)
+    classes = _classes(docs, shingle_words, threshold, bands, band_samples, block_bytes, smoothing)
     return classes.select(
         "key.doc_id",
         F.col("root.doc_id").alias("class_id"),
@@ -67,9 +69,10 @@ def drop_near_duplicates(
     bands: int = 32,
     band_samples: int = 5,
     block_bytes: int = 4 << 20,
+    smoothing: float = 0.1,
 ) -> DataFrame:
     """The representative of each of the ``near_duplicate_classes`` with all its columns, as a single row."""
-    classes = _classes(docs, shingle_words, threshold, bands, band_samples, block_bytes)
+    classes = _classes(docs, shingle_words, threshold, bands, band_samples, block_bytes, smoothing)
     stays = F.col("key") == F.col("root")
     surplus = materialize(classes.groupBy("key", "root").count().where(~stays | (F.col("count") > 1)))
     single = join_by_key(docs, surplus.select("key"), "left_anti")
@@ -82,11 +85,19 @@ def drop_near_duplicates(
 
 
 def _classes(
-    docs: DataFrame, shingle_words: int, threshold: float, bands: int, band_samples: int, block_bytes: int
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    bands: int,
+    band_samples: int,
+    block_bytes: int,
+    smoothing: float,
 ) -> DataFrame:
     """Per input row, its ``key`` and as ``root`` the lowest key of its class."""
     if min(shingle_words, bands, band_samples) < 1 or not 0 < threshold <= 1:
         raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
+    if smoothing < 0:
+        raise ValueError("smoothing must not be negative")
     bound_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     rows = _with_originals(texts)
@@ -96,7 +107,7 @@ def _classes(
     n_buckets = max((n_bytes or 0) // _CORPUS_BYTES_PER_BUCKET, 16)
 
     distinct = _in_blocks(texts, rows.where(~is_original), n_blocks)
-    vectors = materialize(weigh_shingles(distinct, n_texts, n_buckets, shingle_words, threshold - _ROUNDING))
+    vectors = materialize(weigh_shingles(distinct, n_texts, n_buckets, shingle_words, smoothing, threshold - _ROUNDING))
     crowds = _crowds(materialize(_sketch(vectors, bands, band_samples)))
     roots = _link_crowds(crowds, vectors, threshold - _ROUNDING, block_bytes // 4)
     joined = rows.join(lookup_side(roots.withColumnRenamed("key", "original")), "original", "left")

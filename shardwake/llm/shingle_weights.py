@@ -28,10 +28,23 @@ _CODE_BYTES = 5
 _CODE_BITS = 8 * _CODE_BYTES
 
 
-def weigh_shingles(texts: DataFrame, n_texts: int, n_buckets: int, shingle_words: int, min_shared: float) -> DataFrame:
+def inverse_frequency(frequencies: np.ndarray, n_texts: int, smoothing: float) -> np.ndarray:
+    """``1 + ln((n_texts + k) / (frequency + k))``, as if ``k = 1 + smoothing * n_texts`` more texts had every shingle.
+
+    Near copies make their own shingles frequent. Without ``smoothing`` their few differences therefore weigh ever
+    more as the corpus grows, until the largest families fall apart. With it, a weight depends on the share of the
+    texts that have the shingle, whatever their number, and lies between 1 and ``1 + ln(1 + 1 / smoothing)``.
+    """
+    extra = 1 + smoothing * n_texts
+    return 1 + np.log((n_texts + extra) / (frequencies + extra))
+
+
+def weigh_shingles(
+    texts: DataFrame, n_texts: int, n_buckets: int, shingle_words: int, smoothing: float, min_shared: float
+) -> DataFrame:
     """The vectors of the distinct ``texts`` (``block``, ``key``, ``text``) that could be similar to another.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + n_texts) / (1 + texts that have it))``. A text with
+    A shingle weighs its count in the text times its ``inverse_frequency`` among all ``n_texts`` texts. A text with
     fewer words than a shingle, but not none, is one shingle. The result has ``key``, the packed ``shingles`` (uint64)
     that other texts have too, their packed ``weights`` (float32), and the ``own_weight`` and ``total_weight`` of the
     other and of all shingles. No weighted Jaccard similarity exceeds the shared part of the weight, so texts in which
@@ -46,7 +59,7 @@ def weigh_shingles(texts: DataFrame, n_texts: int, n_buckets: int, shingle_words
         block = _without_repeats(block)
         rows, codes, counts = _term_counts(block["text"], shingle_words, n_buckets)
         frequencies = _frequencies(codes, replies)
-        weights = (counts * (1 + np.log((1 + n_texts) / (1 + frequencies)))).astype(np.float32)
+        weights = (counts * inverse_frequency(frequencies, n_texts, smoothing)).astype(np.float32)
         return _pack_vectors(block["key"], rows, codes, weights, frequencies > 1, min_shared)
 
     counts = texts.groupBy("block").applyInArrow(count, "bucket long, sender long, codes binary, counts binary")

@@ -9,12 +9,13 @@ import pytest
 from shardwake.llm import drop_near_duplicates, near_dedup, near_duplicate_classes
 from shardwake.llm.components import connected_components
 from shardwake.llm.queries import near_duplicates
+from shardwake.llm.shingle_weights import inverse_frequency
 from shardwake.llm.weighted_minhash import WeightedSampler
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, corpus, plain_words, prose, table, tuples
 
 
-def brute_force(rows):
+def brute_force(rows, smoothing=0.1):
     """Compares all pairs of texts that have a shingle in common."""
     classes = {}
     for doc_id, text in sorted(rows):
@@ -27,7 +28,8 @@ def brute_force(rows):
             having[shingle].append(text)
 
     def weight(shingles):
-        return sum(n * (1 + math.log((1 + len(classes)) / (1 + len(having[s])))) for s, n in shingles.items())
+        extra = 1 + smoothing * len(classes)
+        return sum(n * (1 + math.log((extra + len(classes)) / (extra + len(having[s])))) for s, n in shingles.items())
 
     for one, other in {pair for texts in having.values() for pair in combinations(texts, 2)}:
         common = counts[one] & counts[other]
@@ -57,8 +59,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     assert abs(np.mean(errors)) < 0.025 and np.abs(errors).max() < 0.09
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 60_000])
-def test_drifting_copies_around_the_threshold_match_brute_force(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "smoothing"), [(4 << 20, 0), (60_000, 0), (60_000, 0.1)])
+def test_drifting_copies_around_the_threshold_match_brute_force(spark, block_bytes, smoothing):
     """With the small blocks the large family is split, and links outside its main class cross the parts."""
     chance = random.Random(2)
     texts = [prose(n, 100) for n in range(60)]
@@ -69,12 +71,26 @@ def test_drifting_copies_around_the_threshold_match_brute_force(spark, block_byt
         texts += family
     chance.shuffle(texts)
     rows = list(enumerate([*texts, *ODD_TEXTS, "A!", "one two", "two one"]))
-    found = tuples(near_duplicate_classes(table(spark, rows), block_bytes=block_bytes))
-    assert found == brute_force(rows)
+    found = tuples(near_duplicate_classes(table(spark, rows), block_bytes=block_bytes, smoothing=smoothing))
+    assert found == brute_force(rows, smoothing)
     assert 70 < len({class_id for _, class_id, _ in found}) < len(set(texts)) - 30
 
 
-def test_copies_with_too_many_edits_of_their_own_are_not_compared_with_a_large_family(spark, monkeypatch):
+@pytest.mark.parametrize("n_texts", [30, 30_000, 3 * 10**10])
+def test_copies_that_agree_in_nine_of_ten_shingles_reach_the_threshold_at_any_size(n_texts):
+    own, shared = inverse_frequency(np.array([1, n_texts / 3]), n_texts, 0.1)
+    assert own > shared and 9 * shared / (9 * shared + own) >= 0.8
+
+
+def test_a_family_that_is_a_third_of_the_corpus_is_one_class(spark):
+    original = prose("original", 104)
+    family = [f"{original} {prose(f'signature {n}', 5)}" for n in range(150)]
+    classes = near_duplicate_classes(corpus(spark, [*family, *(prose(n, 100) for n in range(300))]))
+    assert tuples(classes, "class_id") == Counter({(0,): 150} | {(n,): 1 for n in range(150, 450)})
+
+
+@pytest.mark.parametrize(("smoothing", "edits"), [(0, [1, 2, 3]), (0.1, [1, 2, 7])])
+def test_copies_with_too_many_edits_are_not_compared_with_a_large_family(spark, monkeypatch, smoothing, edits):
     def measure(*arguments):
         tiles = remaining_tiles(*arguments)
         n_placed.append(tiles.count())
@@ -83,9 +99,10 @@ def test_copies_with_too_many_edits_of_their_own_are_not_compared_with_a_large_f
     n_placed, remaining_tiles = [], near_dedup._remaining_tiles
     monkeypatch.setattr(near_dedup, "_remaining_tiles", measure)
     chance, original = random.Random(4), prose("original", 260)
-    family = [edited(original, chance, chance.choice([1, 2, 3])) for _ in range(200)]
+    family = [edited(original, chance, chance.choice(edits)) for _ in range(200)]
     rows = list(enumerate([original, *family, *(prose(n, 9) for n in range(1500))]))
-    assert tuples(near_duplicate_classes(table(spark, rows), block_bytes=120_000)) == brute_force(rows)
+    found = near_duplicate_classes(table(spark, rows), block_bytes=120_000, smoothing=smoothing)
+    assert tuples(found) == brute_force(rows, smoothing)
     assert n_placed[0] < 2 * len(family)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shardwake.session import lookup_side
+from shardwake.session import Sized, lookup_side
 from shardwake.sinks.files import stored_bytes
 
 WIDE_HASH = ["hash_high", "hash_low"]
@@ -63,6 +63,18 @@ def join_by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return docs.withColumn(key, document_key()).join(side, key, how).drop(key)
 
 
+def one_row_per_key(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keyed`` with each repeated row once. ``keys`` is a table that is cheap to read and has each ``key`` as often.
+
+    Rows with one key would all meet in one task. Here each task first reduces its own, and only they are shuffled.
+    """
+    repeated = Sized(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if repeated.rows.isEmpty():
+        return keyed
+    single, several = (keyed.join(repeated.join_side(), "key", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(several.dropDuplicates(["key"]))
+
+
 def wide_hash(*content: Column) -> Column:
     """A 128-bit hash as a struct with the fields ``WIDE_HASH``. Among 10^12 values, 64 bits would collide."""
     return F.struct(*(F.xxhash64(F.lit(name), *content).alias(name) for name in WIDE_HASH))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shardwake.llm.arrays import bound_batches, flatten, offsets_of, ranges
 from shardwake.llm.components import connected_components
-from shardwake.llm.corpus import document_key, join_by_key, keyed_schema, keyed_texts, spare_name
+from shardwake.llm.corpus import document_key, join_by_key, keyed_schema, keyed_texts, one_row_per_key, spare_name
 from shardwake.llm.shingle_weights import weigh_shingles
 from shardwake.llm.weighted_minhash import WeightedSampler
 from shardwake.session import lookup_side, materialize, materialize_measured
@@ -106,7 +106,7 @@ def _classes(
     n_blocks = max((n_bytes or 0) // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     n_buckets = max((n_bytes or 0) // _CORPUS_BYTES_PER_BUCKET, 16)
 
-    distinct = _in_blocks(texts, rows.where(~is_original), n_blocks)
+    distinct = _in_blocks(one_row_per_key(texts, rows), rows.where(~is_original), n_blocks)
     vectors = materialize(weigh_shingles(distinct, n_texts, n_buckets, shingle_words, smoothing, threshold - _ROUNDING))
     crowds = _crowds(materialize(_sketch(vectors, bands, band_samples)))
     roots = _link_crowds(crowds, vectors, threshold - _ROUNDING, block_bytes // 4)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shardwake.llm.arrays import binary_array, flatten, offsets_of, run_starts, text_slices
@@ -52,11 +51,10 @@ def weigh_shingles(
     """
 
     def count(block: pa.Table) -> pa.Table:
-        _, codes, _ = _term_counts(_without_repeats(block)["text"], shingle_words, n_buckets)
+        _, codes, _ = _term_counts(block["text"], shingle_words, n_buckets)
         return _pack_counts(block["block"][0], codes)
 
     def weigh(block: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _without_repeats(block)
         rows, codes, counts = _term_counts(block["text"], shingle_words, n_buckets)
         frequencies = _frequencies(codes, replies)
         weights = (counts * inverse_frequency(frequencies, n_texts, smoothing)).astype(np.float32)
@@ -146,13 +144,6 @@ def _pack_vectors(
     return vectors.filter(wanted)
 
 
-def _without_repeats(block: pa.Table) -> pa.Table:
-    """One row per text. Only rows that repeat both id and text get this far, and the fingerprints reveal them."""
-    if len(pc.unique(pc.struct_field(block["key"], "fingerprint"))) == len(block):
-        return block
-    return block.take(pc.index_in(pc.unique(block["text"]), block["text"]))
-
-
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of sorted values, and the offsets of their runs."""
     starts = np.flatnonzero(run_starts(values))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shardwake.functions.binding import let
 from shardwake.llm.anchors import MAX_REACH, SEGMENTS, Segmenter
 from shardwake.llm.arrays import BATCH_BYTES, bound_batches, chunks, flatten, rows_of, run_starts, struct_lists
-from shardwake.llm.corpus import WIDE_HASH, keyed_schema, keyed_texts, wide_hash
+from shardwake.llm.corpus import WIDE_HASH, keyed_schema, keyed_texts, one_row_per_key, wide_hash
 from shardwake.llm.spans import SPANS, gaps, merge_spans, or_no_spans, span
 from shardwake.llm.suffix_array import permuted_lcp, suffix_array
 from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_measured
@@ -104,7 +104,9 @@ def _suspect_runs(segmented: DataFrame) -> DataFrame:
         .where(F.col("all_sightings") > 1)
     )
     return (
-        segments.join(lookup_side(shared), "anchor")
+        one_row_per_key(segmented, segmented)
+        .select("key", F.inline("segments"))
+        .join(lookup_side(shared), "anchor")
         .repartition("key")
         .groupBy("key", "group", "is_common", F.when(F.col("is_common"), F.col("start")))
         .agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("merged"))

@@ -9,7 +9,7 @@ import pytest
 from shardwake.llm import drop_near_duplicates, near_dedup, near_duplicate_classes
 from shardwake.llm.components import connected_components
 from shardwake.llm.queries import near_duplicates
-from shardwake.llm.shingle_weights import inverse_frequency
+from shardwake.llm.shingle_weights import inverse_frequency, weigh_shingles
 from shardwake.llm.weighted_minhash import WeightedSampler
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, corpus, plain_words, prose, table, tuples
@@ -116,6 +116,18 @@ def test_one_row_of_each_class_stays_whatever_its_id(strained_session):
     support.assert_clashing_columns_kept(kept)
 
 
+def test_a_row_that_is_repeated_any_number_of_times_enters_its_block_once(spark, monkeypatch):
+    def measure(texts, *options):
+        assert tuples(texts, "key.doc_id") == Counter([(None,), (1,), (2,)])
+        return weigh_shingles(texts, *options)
+
+    monkeypatch.setattr(near_dedup, "weigh_shingles", measure)
+    text = prose(1, 100)
+    rows = [(None, text)] * 900 + [(3, text)] * 50 + [(1, f"{text} again"), (2, prose(2, 100))]
+    found = tuples(near_duplicate_classes(table(spark, rows)), "doc_id", "class_id")
+    assert found == Counter({(None, None): 900, (3, None): 50, (1, None): 1, (2, 2): 1})
+
+
 def test_a_long_chain_becomes_one_star(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in [*zip(chain, chain[1:]), (70, 71), (70, 71)]]

@@ -96,6 +96,12 @@ def test_a_passage_that_all_texts_share_overfills_no_shard(spark, monkeypatch):
     assert max(sizes) <= 20_000
 
 
+def test_a_row_that_is_repeated_any_number_of_times_loses_its_text_every_time(spark):
+    text = prose(1, 100)
+    rows = [(None, text)] * 900 + [(3, prose(3, 100))] * 2 + [(1, f"{text} again"), (2, prose(2, 100))]
+    assert tuples(remove_repeated_substrings(table(spark, rows)), *COLUMNS) == Counter(brute_force(rows, 400))
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     found = remove_repeated_substrings(corpus(spark, ["1abcé", "2abcü"]), 4)
     assert sorted(tuples(found, "kept_bytes", "text")) == [(b"1\xa9", "1\ufffd"), (b"2\xbc", "2\ufffd")]

@@ -1,25 +1,24 @@
 """The licence of every file in a tree: its own notice, or that of the nearest licence file above it.
 
-Only built-in functions are used. Texts are read once, and only their legal passages are shuffled.
+Only built-in functions are used. Texts are read once, and only the passages that may match a template are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
-from shardwake.llm.corpus import text_or_empty, wide_hash
+from shardwake.llm.corpus import once, text_or_empty, wide_hash
+from shardwake.llm.license_passages import PassageFinder, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from shardwake.llm.spans import merge_spans, span
 from shardwake.session import lookup_side, materialize, materialize_measured
 
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?\z"
-_LEGAL_WORDS = ["licen", "copyright", "rights", "permission", "warrant", "distribut", "liab", "public domain"]
-# Legal lines belong to one header if they are at most this many lines apart.
-_HEADER_GAP = 4
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -31,8 +30,8 @@ def default_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.7) -> DataFrame:
     """Per row of ``files`` (``doc_id``, ``path``, ``text``): those two, ``license``, ``cosine`` and ``license_path``.
 
-    A file's passages are its headers (runs of lines with legal words, wherever they stand), their sentences, and for
-    a licence file such as ``LICENSE`` or ``COPYING.txt`` the whole text. A passage takes the licence of the template
+    A file's passages are its whole text, its paragraphs, comment blocks, headers (runs of lines in the templates'
+    wording, wherever they stand) and lines, and the sentences of all these. A passage takes the licence of the template
     with the highest TF-IDF cosine over words and word pairs, if that reaches ``min_cosine``. Of a file's passages a
     grant wins over "all rights reserved", and then the one with the most terms of its template.
 
@@ -45,20 +44,24 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     """
     if templates is None:
         templates = default_templates(files.sparkSession)
+    postings, unknown_idf = _postings(templates)
+    finder = PassageFinder(postings.collect(), unknown_idf, min_cosine)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    # Directly over local rows Spark would evaluate the finder before it folds its tables into constants.
+    texts = files.select("doc_id", "path", once(text_or_empty()).alias("text"))
     # The number is stored with its row, so it stays the same if a later task is repeated.
     rows = materialize(
-        files.select(
+        texts.select(
             "doc_id",
             F.col("path").cast("string"),
             F.monotonically_increasing_id().alias("row"),
             _directory(F.col("path")).alias("directory"),
             is_license_file.alias("is_license_file"),
-            let(text_or_empty(), lambda text: _passages(text, is_license_file)).alias("passages"),
+            finder.passages(F.col("text")).alias("passages"),
         )
     )
     passages = rows.select("row", F.explode("passages").alias("text")).withColumn("passage", wide_hash(F.col("text")))
-    matches = _best_templates(passages.select("passage", "text").distinct(), templates, min_cosine)
+    matches = _best_templates(passages.select("passage", "text").distinct(), postings, unknown_idf, min_cosine)
     strength = F.struct(F.col("license") != ALL_RIGHTS_RESERVED, "n_terms", "cosine", "license")
     matched = passages.drop("text").join(lookup_side(matches), "passage")
     found = matched.groupBy("row").agg(F.max(strength).alias("best"))
@@ -96,61 +99,42 @@ def _inherited(judged: DataFrame) -> DataFrame:
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct passages of a text that may state a licence."""
-
-    def is_legal(part: Column) -> Column:
-        return let(F.lower(part), lambda lower: F.exists(F.lit(_LEGAL_WORDS), lambda word: lower.contains(word)))
-
-    def legal_passages(lines: Column) -> Column:
-        reaches = F.transform(lines, lambda line, number: F.when(is_legal(line), span(number, number + _HEADER_GAP)))
-        headers = F.transform(
-            merge_spans(F.array_compact(reaches)),
-            lambda run: F.concat_ws(
-                "\n", F.slice(lines, run["start"] + 1, run["end"] - run["start"] - _HEADER_GAP + 1)
-            ),
-        )
-        sentences = F.flatten(F.transform(F.filter(lines, is_legal), lambda line: F.split(line, r"(?<=\.)\s+")))
-        return F.concat(headers, F.filter(sentences, is_legal))
-
-    legal = F.when(is_legal(text), let(F.split(text, "\n"), legal_passages)).otherwise(F.array())
-    return F.array_distinct(F.array_compact(F.array_append(legal, F.when(is_license_file, text))))
-
-
 def _term_frequencies(texts: DataFrame, owner: str) -> DataFrame:
-    """Per owner and ``term``, a word or pair of words, its damped count ``tf``. A version number is one word."""
-
-    def terms(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.concat(words, F.array_compact(pairs))
-
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
-    occurrences = texts.select(owner, F.explode(let(words, terms)).alias("term"))
+    """Per owner and ``term``, a word or pair of words, its damped count ``tf``."""
+    occurrences = texts.select(owner, F.explode(terms_of(F.col("text"))).alias("term"))
     return occurrences.groupBy(owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """Per ``passage`` that is close enough to a template: the ``license``, ``cosine`` and ``n_terms`` in common.
+def _postings(templates: DataFrame) -> tuple[DataFrame, float]:
+    """Per ``template`` and ``term`` the ``license``, ``idf`` and ``weight``, and the IDF of a term that none has.
 
-    Inverse frequencies are those among the templates, so a file's result does not depend on the other files. Terms
-    that no template has still count towards a passage's length.
+    Inverse frequencies are those among the templates, so a file's result does not depend on the other files.
     """
     named = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("*"))
     named, n_templates = materialize_measured(named, F.count("*"))
-    template_terms = materialize(_term_frequencies(named, "template"))
-    spread = lookup_side(template_terms.groupBy("term").agg(F.count("*").alias("n_having")))
+    frequencies = materialize(_term_frequencies(named, "template"))
+    spread = frequencies.groupBy("term").agg((1 + F.log((1 + n_templates) / (1 + F.count("*")))).alias("idf"))
+    postings = frequencies.join(spread, "term").join(named.drop("text"), "template")
+    return materialize(postings.withColumn("weight", F.col("tf") * F.col("idf"))), 1 + math.log(1 + n_templates)
 
-    def weighted(frequencies: DataFrame) -> DataFrame:
-        idf = 1 + F.log((1 + n_templates) / (1 + F.coalesce("n_having", F.lit(0))))
-        return frequencies.join(spread, "term", "left").withColumn("weight", F.col("tf") * idf)
 
-    def lengths(vectors: DataFrame, owner: str) -> DataFrame:
-        return vectors.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{owner}_length"))
+def _best_templates(passages: DataFrame, postings: DataFrame, unknown_idf: float, min_cosine: float) -> DataFrame:
+    """Per ``passage`` that is close enough to a template: the ``license``, ``cosine`` and ``n_terms`` in common.
+
+    Terms that no template has still count towards a passage's length.
+    """
+    spread = lookup_side(postings.select("term", "idf").distinct())
+
+    def lengths(vectors: DataFrame, owner: str, *kept: str) -> DataFrame:
+        return vectors.groupBy(owner, *kept).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{owner}_length"))
 
     # The products are summed by two plain numbers, and names and lengths join the few sums afterwards.
     numbered = materialize(passages.withColumn("number", F.monotonically_increasing_id()))
-    vectors, postings = weighted(_term_frequencies(numbered.repartition("number"), "number")), weighted(template_terms)
+    vectors = (
+        _term_frequencies(numbered.repartition("number"), "number")
+        .join(spread, "term", "left")
+        .withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(unknown_idf)))
+    )
     products = (
         vectors.join(lookup_side(postings.select("term", "template", F.col("weight").alias("other"))), "term")
         .groupBy("number", "template")
@@ -159,7 +143,7 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     cosine = F.round(F.col("product") / F.col("number_length") / F.col("template_length"), 6)
     return (
         products.join(lengths(vectors, "number"), "number")
-        .join(lookup_side(lengths(postings, "template").join(named.drop("text"), "template")), "template")
+        .join(lookup_side(lengths(postings, "template", "license")), "template")
         .where(cosine >= min_cosine)
         .groupBy("number")
         .agg(F.max(F.struct(cosine.alias("cosine"), "license", "n_terms")).alias("best"))

@@ -1,14 +1,17 @@
 """The files, their owners and their house terms are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardwake.llm import scan_licenses
-from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS
+from shardwake.llm.license_passages import PassageFinder
+from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, TEMPLATES
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, prose, tuples
 from tests.support.rows import frame, plan_of
@@ -39,6 +42,42 @@ def test_notices_and_rewrapped_headers_are_told_apart(spark):
     assert sorted(tuples(found, "doc_id", "license")) == [(n, name) for n, (_, name) in enumerate(cases)]
 
 
+def test_every_template_is_found_in_an_ordinary_file_on_one_line_and_wrapped(spark):
+    code = "\n".join(f"int x{n} = y{n};" for n in range(40))
+
+    def layouts(text):
+        lines = textwrap.wrap(text, min(72, len(text) * 4 // 5))
+        wrapped, marked = "\n".join(lines), "\r\n".join(f"// {line}" for line in lines)
+        return [" ".join(text.split()), wrapped, f"{code}\n{wrapped}\n{code}", f"{code}\n{marked}\n{code}"]
+
+    cases = [(laid_out, name) for name, text in TEMPLATES for laid_out in layouts(text)] + [
+        ("Licensed under the GNU General Public License,\nversion 2.", "GPL-2.0"),
+        (f"{code}\nLicensed under the GNU General Public License,\nversion 2. Ask Nobody Ltd for help.", "GPL-2.0"),
+    ]
+    rows = [(n, f"f{n}.c", text) for n, (text, _) in enumerate(cases)]
+    found = scan_licenses(tree(spark, [*rows, (-1, "LICENSE", STANDARD_TEXTS["MIT"])])).where("doc_id >= 0")
+    expected = [(n, name, f"f{n}.c") for n, (_, name) in enumerate(cases)]
+    assert sorted(tuples(found, "doc_id", "license", "license_path")) == expected
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.7])
+def test_no_passage_that_reaches_a_template_of_the_caller_is_skipped(spark, monkeypatch, min_cosine):
+    templates = {"A": "frei für alle und frei für immer", "B": "nur für uns", "C": "auf eigene Gefahr"}
+    own = spark.createDataFrame(list(templates.items()), "license string, text string")
+    draw = random.Random(1)
+
+    def garbled(text):
+        return " ".join(draw.choice([*[word] * 3, f"{word} {word}", f"{word}.", "x", "\n"]) for word in text.split())
+
+    texts = [*templates.values(), *(garbled(text) for text in templates.values() for _ in range(100))]
+    files = tree(spark, [(n, f"f{n}", text) for n, text in enumerate(texts)])
+    found = tuples(scan_licenses(files, own, min_cosine), "doc_id", "license", "cosine")
+    assert {(0, "A", 1.0), (1, "B", 1.0), (2, "C", 1.0)} <= set(found)
+    for gate in ("_has_key_term", "_may_match"):
+        monkeypatch.setattr(PassageFinder, gate, lambda self, value: F.lit(True))
+    assert found == tuples(scan_licenses(files, own, min_cosine), "doc_id", "license", "cosine")
+
+
 def test_files_inherit_from_the_nearest_licence_file(strained_session, capsys):
     cases = [
         ("LICENSE", STANDARD_TEXTS["MIT"], "MIT", "LICENSE"),

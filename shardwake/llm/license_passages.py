@@ -61,7 +61,9 @@ class PassageFinder:
                 let(F.split(text, "\n"), lambda lines: F.concat(lines, self._headers(lines))),
             )
             cut = F.transform(F.array_distinct(parts), lambda part: F.array_append(F.split(part, _SENTENCE_END), part))
-            return F.filter(F.array_distinct(F.flatten(cut)), lambda passage: self._may_match(passage))
+            every = F.array_distinct(F.flatten(cut))
+            # Of a text that is itself in the templates' wording, hardly a passage could be ruled out.
+            return F.when(self._may_match(text), every).otherwise(F.filter(every, self._may_match))
 
         found = let(F.regexp_replace(text, r"\r\n?", "\n"), candidates)
         return F.when(let(_words(text), self._has_key_term), found).otherwise(F.array())

@@ -1,5 +1,9 @@
 """The wordings that a licence scan knows by default, under their SPDX identifiers."""
 
+import re
+
+from shardwake.llm.license_texts import FULL_TEXTS
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names by which one-line notices call each licence.
@@ -107,8 +111,19 @@ STANDARD_TEXTS = {
     "Unlicense": _UNLICENSE,
 }
 
+# The AGPL repeats nearly all of the GPL and would pass for it. The GPL with the two names exchanged stands in for it.
+_AFFERO = re.sub(
+    r"(?i)GNU\s+(Affero\s+)?General",
+    lambda name: "GNU General" if name[1] else "GNU Affero General",
+    FULL_TEXTS["GPL-3.0"],
+)
+
 TEMPLATES = [
     *STANDARD_TEXTS.items(),
+    *FULL_TEXTS.items(),
+    # This LGPL only adds to the GPL, so the two often share a file.
+    ("LGPL-3.0", f"{FULL_TEXTS['LGPL-3.0']}\n{FULL_TEXTS['GPL-3.0']}"),
+    ("AGPL-3.0", _AFFERO),
     *((spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     ("Unlicense", _UNLICENSE.splitlines()[0]),

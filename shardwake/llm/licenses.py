@@ -14,7 +14,7 @@ from shardwake.functions.binding import let
 from shardwake.llm.corpus import once, text_or_empty, wide_hash
 from shardwake.llm.license_passages import PassageFinder, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from shardwake.session import lookup_side, materialize, materialize_measured
+from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_as_table, materialize_measured
 
 UNRECOGNIZED = "NOASSERTION"
 
@@ -50,7 +50,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     # Directly over local rows Spark would evaluate the finder before it folds its tables into constants.
     texts = files.select("doc_id", "path", once(text_or_empty()).alias("text"))
     # The number is stored with its row, so it stays the same if a later task is repeated.
-    rows = materialize(
+    rows = materialize_as_table(
         texts.select(
             "doc_id",
             F.col("path").cast("string"),
@@ -131,7 +131,7 @@ def _best_templates(passages: DataFrame, postings: DataFrame, unknown_idf: float
     # The products are summed by two plain numbers, and names and lengths join the few sums afterwards.
     numbered = materialize(passages.withColumn("number", F.monotonically_increasing_id()))
     vectors = (
-        _term_frequencies(numbered.repartition("number"), "number")
+        _term_frequencies(numbered.repartition(fixed_parallelism(numbered.sparkSession), "number"), "number")
         .join(spread, "term", "left")
         .withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(unknown_idf)))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shardwake.llm import scan_licenses
 from shardwake.llm.license_passages import PassageFinder
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, TEMPLATES
+from shardwake.llm.license_texts import FULL_TEXTS
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, prose, tuples
 from tests.support.rows import frame, plan_of
@@ -104,6 +105,21 @@ def test_files_inherit_from_the_nearest_licence_file(strained_session, capsys):
     assert tuples(found, "path", "license", "license_path") == Counter((path, *result) for path, _, *result in cases)
 
 
+def test_full_length_licence_files_are_recognised_and_inherited(spark):
+    def without_appendix(name):
+        return FULL_TEXTS[name].partition("END OF TERMS AND CONDITIONS")[0]
+
+    usual = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    cases = [
+        *FULL_TEXTS.items(),
+        *((name, f"Copyright 2024 Nobody Ltd.\n\n{textwrap.fill(without_appendix(name), 100)}") for name in usual),
+        ("LGPL-3.0", FULL_TEXTS["GPL-3.0"] + FULL_TEXTS["LGPL-3.0"]),
+    ]
+    rows = [(n, f"p{n}/COPYING", text) for n, (_, text) in enumerate(cases)]
+    found = scan_licenses(tree(spark, [*rows, *((n, f"p{n}/src/a.c", "int x;") for n in range(len(cases)))]))
+    assert tuples(found, "doc_id", "license") == {(n, name): 2 for n, (name, _) in enumerate(cases)}
+
+
 def test_the_cosine_is_that_of_dense_tf_idf_vectors(spark):
     templates = {"A": "free to use and free to share", "B": "not to share at all", "C": "use at own risk"}
     text = "free to use and to share at will"

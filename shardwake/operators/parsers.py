@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardwake.functions import nested, tagged, typed
-from shardwake.operators.records import INSERT, MODIFY, RECORD, is_removal, with_item_key, with_required
+from shardwake.operators.records import INSERT, MODIFY, RECORD, is_removal, with_item_key
+from shardwake.session import lookup_side
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -29,28 +30,33 @@ def apply_parser(records: DataFrame, parser: Parser) -> DataFrame:
     return parsed
 
 
-def refused_records(records: DataFrame, parser: Parser, most: int = 16) -> DataFrame:
-    """The records on which a parser raises, with its ``error_text``. They are found by halving.
+def refused_records(records: DataFrame, parser: Parser) -> DataFrame:
+    """All records on which a parser raises, with its ``error_text``. They are found by halving.
 
-    If it raises on more than ``most``, or on no records at all, the fault is the parser's, and its error is raised.
+    If it raises even on no records at all, the fault is the parser's, and its error is raised.
     """
+
+    def parse(part: DataFrame) -> None:
+        apply_parser(part, parser).write.format("noop").mode("append").save()
+
+    parse(records.limit(0))
     place = F.xxhash64(*RECORD)
     errors, suspects = {}, [records]
     while suspects:
         part = suspects.pop()
         try:
-            apply_parser(part, parser).write.format("noop").mode("append").save()
+            parse(part)
         except (PySparkException, Py4JJavaError) as error:
             first, last = part.agg(F.min(place), F.max(place)).first()
-            if first is None or len(errors) == most:
+            if first is None:
                 raise
             if first == last:
                 errors[first] = str(error)
             else:
                 middle = (first + last) // 2
                 suspects += [records.where(place.between(*half)) for half in ((first, middle), (middle + 1, last))]
-    texts = [F.when(place == refused, text) for refused, text in errors.items()]
-    return with_required(records, "error_text", F.coalesce(*texts, F.lit(None).cast("string")))
+    texts = records.sparkSession.createDataFrame(list(errors.items()), "_place long, error_text string")
+    return records.join(lookup_side(texts), place == F.col("_place")).drop("_place")
 
 
 def raw_parser(records: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class ContinuousReader(RecordJob):
 
     The read carries on past bad input. Deliveries without a valid number go to ``errors``. So do records whose keys or
     images are not sound, which are delivered as well. A record on which the parser raises is delivered unparsed and
-    listed in ``parser_errors``.
+    listed in ``parser_errors``, however many a batch has. Finding each takes several jobs over the batch, so a parser
+    that expects many should give null instead. Only a parser that raises even without records ends the read.
     """
 
     def __init__(

@@ -4,10 +4,10 @@ from datetime import timedelta
 from unittest.mock import ANY
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from shardwake.operators.parsers import raw_parser
+from shardwake.operators.parsers import raw_parser, refused_records
 from shardwake.queries.continuous import stream_parents_first
 from shardwake.queries.item_schemas import STATUS_AND_AMOUNT
 from shardwake.session import BATCH_ROWS, settings
@@ -243,6 +243,23 @@ def test_records_that_cannot_be_decoded_or_parsed_are_delivered_and_reported(spa
     assert refused == 4 and "DIVIDE_BY_ZERO" in error
 
 
+def test_a_read_carries_on_however_many_records_of_a_batch_are_refused(spark, feed):
+    def picky(records):
+        return records.withColumn("share", 6 / F.greatest(F.col("delivery_id") - 18, F.lit(0)))
+
+    part = log(spark, *(delivery(n, "a", n) for n in range(1, 22)))
+    job = feed(ContinuousReader, [part], readers(spark, ("trim-horizon", None)), log(spark), picky)
+    unparsed = [(n, None) for n in range(1, 19)]
+    assert values(job.records.read(), "delivery_id", "share") == [*unparsed, (19, 6), (20, 3), (21, 2)]
+    errors = values(job.parser_errors.read(), "delivery_id", "error_text")
+    assert [n for n, _ in errors] == list(range(1, 19)) and all("DIVIDE_BY_ZERO" in error for _, error in errors)
+
+
+def test_records_are_not_blamed_for_a_parser_that_raises_without_any(spark):
+    with pytest.raises(AnalysisException, match="no_such_column"):
+        refused_records(log(spark, delivery(1, "a", 1)), lambda records: records.select("no_such_column"))
+
+
 def test_a_shard_is_queued_once_and_gives_every_record_once_however_late(spark, feed, tmp_path):
     polls = [poll(0, ("a", None, 1, None)), poll(5, ("a", None, 1, 9), ("b", "a", 10, None))]
     first = with_pages(log(spark, delivery(1, "a", 5), delivery(2, "b", 11)), descriptions(spark, polls[0]))

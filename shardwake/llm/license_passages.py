@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, Row
@@ -34,20 +36,28 @@ def terms_of(text: Column) -> Column:
     return let(_words(text), lambda words: F.concat(words, _pairs(words)))
 
 
-class PassageFinder:
-    """Cuts texts into passages, and leaves out only those that provably stay below ``min_cosine`` for every template.
+def candidate_passages(text: Column, postings: list[Row], unknown_idf: float, min_cosine: float) -> Column:
+    """The passages of a text, without only those that provably stay below ``min_cosine`` for every template.
 
     ``postings`` has a row per ``template`` and ``term``, with its ``idf`` and ``weight``. ``unknown_idf`` is that of
     a term which no template has.
     """
+    min_share = max(min_cosine - _ROUNDING, 0) ** 2
+    idfs = _hash_table({posting.term: posting.idf for posting in postings}, "double")
+    keys = _term_pattern(_key_terms(postings, min_share))
+    # Whenever Spark describes a plan, it copies a constant once per use and per expression around it. The table is
+    # large, so it stands in the plan only once, and outermost.
+    return let(idfs, lambda table: PassageFinder(partial(_look_up, table), keys, unknown_idf, min_share).passages(text))
+
+
+class PassageFinder:
+    """The expressions behind ``candidate_passages``, given a lookup of each term's IDF and a pattern of key terms."""
 
-    def __init__(self, postings: list[Row], unknown_idf: float, min_cosine: float) -> None:
+    def __init__(self, idf: Callable[[Column], Column], key_pattern: str, unknown_idf: float, min_share: float) -> None:
+        self._idf = idf
+        self._key_pattern = key_pattern
         self._unknown_idf = unknown_idf
-        self._min_share = max(min_cosine - _ROUNDING, 0) ** 2
-        self._idf = _lookup({posting.term: posting.idf for posting in postings}, "double")
-        keys = _key_terms(postings, self._min_share)
-        # False for a word that only begins a key pair, so that no other word's pair has to be built.
-        self._is_key = _lookup({term.split(" ")[0]: False for term in keys} | dict.fromkeys(keys, True), "boolean")
+        self._min_share = min_share
 
     def passages(self, text: Column) -> Column:
         """The distinct passages that may match: the text, its blocks, headers and lines, and their sentences."""
@@ -62,18 +72,15 @@ class PassageFinder:
             )
             cut = F.transform(F.array_distinct(parts), lambda part: F.array_append(F.split(part, _SENTENCE_END), part))
             every = F.array_distinct(F.flatten(cut))
+            likely = F.filter(F.filter(F.array_remove(every, text), self._has_key_term), self._may_match)
             # Of a text that is itself in the templates' wording, hardly a passage could be ruled out.
-            return F.when(self._may_match(text), every).otherwise(F.filter(every, self._may_match))
+            return F.when(self._may_match(text), every).otherwise(likely)
 
         found = let(F.regexp_replace(text, r"\r\n?", "\n"), candidates)
-        return F.when(let(_words(text), self._has_key_term), found).otherwise(F.array())
+        return F.when(self._has_key_term(text), found).otherwise(F.array())
 
-    def _has_key_term(self, words: Column) -> Column:
-        def begins_one(word: Column, i: Column) -> Column:
-            pair = F.concat(word, F.lit(" "), F.get(words, i + 1))
-            return F.when(self._is_key(word).isNotNull(), self._is_key(word) | self._is_key(pair))
-
-        return F.array_contains(F.transform(words, begins_one), True)
+    def _has_key_term(self, text: Column) -> Column:
+        return _spelled_alike(text).rlike(self._key_pattern)
 
     def _headers(self, lines: Column) -> Column:
         """The runs of lines whose word pairs are mostly in the templates, for notices that no layout sets apart.
@@ -122,21 +129,51 @@ def _key_terms(postings: list[Row], min_share: float) -> set[str]:
         passed[posting.template] += posting.weight**2
         if passed[posting.template] >= min_share * totals[posting.template]:
             chosen.add(posting.term)
-    return chosen
+    # A pair adds nothing if one of its words is a key already.
+    return {term for term in chosen if " " not in term or chosen.isdisjoint(term.split(" "))}
+
+
+def _term_pattern(terms: Iterable[str]) -> str:
+    """A pattern found in every text that has one of the terms, and in few others, without cutting it into words.
+
+    Terms that begin alike share a branch, so the search takes hardly longer for thousands of them than for a few.
+    """
+
+    def branches(rests: list[str], last: str) -> str:
+        if len(rests) == 1:
+            # Letters may follow a version number directly, but no other word.
+            return spelled(rests[0]) + ("" if (last + rests[0])[-1].isdigit() else "(?![a-z])")
+        found = [
+            spelled(first) + branches([rest[1:] for rest in alike], first or last)
+            for first, alike in groupby(rests, key=lambda rest: rest[:1])
+        ]
+        return found[0] if len(found) == 1 else f"(?:{'|'.join(found) or '(?!)'})"
+
+    def spelled(part: str) -> str:
+        return r"[\W_]*".join(map(re.escape, part.split(" ")))
+
+    return "(?<![a-z])" + branches(sorted(terms), "")
 
 
-def _lookup(values: Mapping[str, Any], kind: str) -> Callable[[Column], Column]:
-    """A key's value, or null. Spark searches a map from its start, so the keys are hashed into many small ones."""
+def _hash_table(values: Mapping[str, Any], kind: str) -> Column:
+    """A constant for ``_look_up``. Spark searches a map from its start, so keys are hashed into many small ones."""
     buckets = [{} for _ in range(len(values) // _KEYS_PER_BUCKET + 1)]
     for key, value in values.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {kind}>>")
-    return lambda key: F.try_element_at(F.get(table, (F.crc32(key) % len(buckets)).cast("int")), key)
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), f"array<map<string, {kind}>>")
+
+
+def _look_up(table: Column, key: Column) -> Column:
+    """A key's value, or null."""
+    return F.try_element_at(F.get(table, (F.crc32(key) % F.size(table)).cast("int")), key)
+
+
+def _spelled_alike(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(_spelled_alike(text), F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
 
 
 def _pairs(words: Column) -> Column:

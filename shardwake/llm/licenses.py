@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
 from shardwake.llm.corpus import once, text_or_empty, wide_hash
-from shardwake.llm.license_passages import PassageFinder, terms_of
+from shardwake.llm.license_passages import candidate_passages, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_as_table, materialize_measured
 
@@ -45,7 +45,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     if templates is None:
         templates = default_templates(files.sparkSession)
     postings, unknown_idf = _postings(templates)
-    finder = PassageFinder(postings.collect(), unknown_idf, min_cosine)
+    weights = postings.select("template", "term", "idf", "weight")
+    candidates = candidate_passages(F.col("text"), weights.collect(), unknown_idf, min_cosine)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     # Directly over local rows Spark would evaluate the finder before it folds its tables into constants.
     texts = files.select("doc_id", "path", once(text_or_empty()).alias("text"))
@@ -57,7 +58,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
             F.monotonically_increasing_id().alias("row"),
             _directory(F.col("path")).alias("directory"),
             is_license_file.alias("is_license_file"),
-            finder.passages(F.col("text")).alias("passages"),
+            candidates.alias("passages"),
         )
     )
     passages = rows.select("row", F.explode("passages").alias("text")).withColumn("passage", wide_hash(F.col("text")))

@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shardwake.llm import scan_licenses
-from shardwake.llm.license_passages import PassageFinder
+from shardwake.llm import licenses, scan_licenses
+from shardwake.llm.license_passages import PassageFinder, _term_pattern, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, TEMPLATES
 from shardwake.llm.license_texts import FULL_TEXTS
 from tests.llm import support
@@ -141,3 +141,21 @@ def test_the_cosine_is_that_of_dense_tf_idf_vectors(spark):
 
 def test_an_empty_tree_has_no_licences(spark):
     assert scan_licenses(tree(spark, [])).isEmpty()
+
+
+def test_the_table_of_terms_stands_in_the_plan_once(spark, monkeypatch, capsys):
+    plans, store = [], licenses.materialize_as_table
+    monkeypatch.setattr(licenses, "materialize_as_table", lambda df: plans.append(plan_of(df, capsys)) or store(df))
+    own = spark.createDataFrame([("A", "quux corge grault")], "license string, text string")
+    assert scan_licenses(tree(spark, [(1, "f", "Quux, corge: grault")]), own).first().license == "A"
+    assert [plan.count("quux corge") for plan in plans] == [1]
+
+
+def test_the_pattern_of_terms_misses_no_text_that_has_one(spark):
+    terms, draw = ["a", "ab", "b 2.0", "2.0 c", "c ü", "c üb", "3"], random.Random(2)
+    pieces = ["a", "b", "c", "ü", "2.0", "3", ".", " ", "_", "\n", "x"]
+    texts = tree(spark, [(n, "f", "".join(draw.choices(pieces, k=5))) for n in range(5000)])
+    is_found = F.col("text").rlike(_term_pattern(terms))
+    has_term = F.arrays_overlap(terms_of(F.col("text")), F.lit(terms))
+    assert set(map(tuple, texts.select(has_term, is_found).collect())) == {(True, True), (False, True), (False, False)}
+    assert texts.where(F.col("text").rlike(_term_pattern([]))).isEmpty()

@@ -16,6 +16,7 @@ from shardwake.operators.records import (
     first_per_key,
     invalid_deliveries,
     record_fault,
+    records_in_place,
     shard_positions,
     valid_deliveries,
 )
@@ -40,7 +41,7 @@ def archive_log(
     archives = {name: ShardArchive(spark, f"{destination}/{name}", name) for name in file_formats}
     concurrently(
         spark,
-        lambda: write_archives(distinct_records(deliveries), list(archives.values()), buckets),
+        lambda: write_archives(records_in_place(deliveries), list(archives.values()), buckets),
         lambda: publish(invalid_deliveries(deliveries), f"{destination}/quarantine"),
     )
     return archives

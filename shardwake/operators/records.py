@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shardwake.functions.sequence import is_sequence_number, seq_key
 from shardwake.functions.tagged import item_key
+from shardwake.session import Sized
 
 SHARD = ["stream_arn", "shard_id"]
 RECORD = [*SHARD, "seq_key"]
@@ -34,6 +35,21 @@ def first_per_key(
     return _reduce(rows, key, picked, totals, partitioned_by_key)
 
 
+def drop_repeats(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+    """``first_per_key`` for wide rows that are cheap to read again, and of which most have a key of their own.
+
+    A pass over the keys alone finds the hashes that repeat, and only their rows are shuffled. The others stay in
+    place and in order. If those hashes are too many to broadcast, all rows are shuffled once.
+    """
+    own_hash = F.xxhash64(*key)
+    repeated = Sized(rows.groupBy(own_hash.alias("_repeated")).count().where(F.col("count") > 1).drop("count"))
+    if not repeated.is_small:
+        return first_per_key(rows, key, order)
+    is_listed = own_hash == F.col("_repeated")
+    single, several = (rows.join(repeated.join_side(), is_listed, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(first_per_key(several, key, order))
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, **totals: Column) -> DataFrame:
     """The row with the highest ``order`` of each key, with optional aggregates over all of the key's rows."""
     picked = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
@@ -92,6 +108,11 @@ def distinct_records(deliveries: DataFrame) -> DataFrame:
     return first_per_key(valid_deliveries(deliveries), RECORD, "delivery_id")
 
 
+def records_in_place(deliveries: DataFrame) -> DataFrame:
+    """``distinct_records`` for jobs that carry the images of a stored log on: only redelivered records are shuffled."""
+    return drop_repeats(valid_deliveries(deliveries), RECORD, "delivery_id")
+
+
 def counted_records(deliveries: DataFrame) -> DataFrame:
     """``distinct_records`` with the number of distinct deliveries and of rows behind each."""
     valid = valid_deliveries(deliveries)

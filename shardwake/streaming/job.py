@@ -210,9 +210,13 @@ class FirstSeenJob(StreamJob):
         rows = self._identified(batch)
         seen = self.seen.recall(rows.groupBy("_scope").agg(F.min("_key").alias("first_key")), batch_id)
         unseen = rows if seen is None else rows.join(lookup_side(seen), IDENTITY, "left_anti")
-        firsts = first_per_key(unseen, IDENTITY, self.row_id).select(batch.columns)
+        firsts = self._firsts(unseen).select(batch.columns)
         return firsts.unionByName(batch.where(F.isnull(self.row_id))) if self.takes_other_rows else firsts
 
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        """The first row of each identity, spread evenly over the cluster for the work that follows."""
+        return first_per_key(rows, IDENTITY, self.row_id)
+
 
 class RecordJob(FirstSeenJob):
     """A job over deliveries that gets each record once, and once each delivery whose ``seq_key`` is null."""

@@ -12,10 +12,10 @@ from shardwake.functions.times import EPOCH, from_epoch_seconds, moment
 from shardwake.operators.delivery import number_records
 from shardwake.operators.descriptions import current_polls, newest_entries
 from shardwake.operators.lineage import with_depth
-from shardwake.operators.records import RECORD, SHARD
-from shardwake.session import concurrently, lookup_side
+from shardwake.operators.records import RECORD, SHARD, drop_repeats
+from shardwake.session import Sized, concurrently, lookup_side
 from shardwake.sinks.tables import Journal, KeyedTable, Table
-from shardwake.streaming.job import RecordJob, records_in, rejects_in
+from shardwake.streaming.job import IDENTITY, RecordJob, records_in, rejects_in
 
 LOT = [*SHARD, "batch_id"]
 GATE = ["open_to_key", "ancestors_key", "depth", "parent_shard_id"]
@@ -97,6 +97,10 @@ class ParentsFirstReader(RecordJob):
         """The released records, with ``release_no`` counting each stream's from 1 in the order of release."""
         return number_records(self._released.read(), ["stream_arn"], RELEASE_ORDER, "release_no")
 
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        # Records are only stored here, so they need no spreading, and they compress best in the order of landing.
+        return drop_repeats(rows, IDENTITY, self.row_id)
+
     def _late_records(self, records: DataFrame, batch_id: int) -> DataFrame:
         is_overtaken = F.lit(False)
         if batch_id > 0:
@@ -133,10 +137,12 @@ class ParentsFirstReader(RecordJob):
 
     def _release(self, lots: DataFrame, step: int) -> None:
         floor, gate, key = F.col("floor_key"), F.col("open_to_key"), F.col("seq_key")
-        passing = _passing(lots)
-        batch_ids = {row.batch_id for row in passing.select("batch_id").distinct().collect()} or {step // 2}
+        passing = Sized(_passing(lots).select(*LOT, floor, gate, "ancestors_key", "depth"))
+        batch_ids = {row.batch_id for row in passing.rows.select("batch_id").distinct().collect()} or {step // 2}
         waiting = self._inbox.read(batch_ids)
-        released = waiting.join(passing, LOT).where((key > floor) & (key <= gate))
+        if not passing.is_small:
+            waiting = _narrow_to_lots(waiting, passing.rows)
+        released = waiting.join(passing.join_side(), LOT).where((key > floor) & (key <= gate))
         order = ["depth", F.lit(step).alias("release_step"), F.greatest(key, "ancestors_key").alias("release_key")]
         self._released.write(released.select(*waiting.columns, *order), step)
 
@@ -159,6 +165,13 @@ def _passing(lots: DataFrame) -> DataFrame:
     return lots.where((gate > F.col("floor_key")) & (gate >= F.col("first_key")))
 
 
+def _narrow_to_lots(records: DataFrame, lots: DataFrame) -> DataFrame:
+    """Drop the records of other lots at the scan, by hash, so that one straggler does not shuffle its whole batch."""
+    lot_hash = F.xxhash64(*SHARD, F.col("batch_id").cast("bigint"))
+    hashes = Sized(lots.select(lot_hash.alias("_lot")))
+    return records.join(hashes.join_side(), lot_hash == F.col("_lot"), "left_semi") if hashes.is_small else records
+
+
 def _furthest(passed: DataFrame) -> DataFrame:
     return passed.groupBy(SHARD).agg(F.max("passed_key").alias("passed_key"))
 

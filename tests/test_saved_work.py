@@ -1,12 +1,15 @@
 """Work that jobs leave out without changing their results. All rows, and the broken images, are made up."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from shardwake.jobs.archiving import archive_log
 from shardwake.operators import records
 from shardwake.session import BROADCAST_BYTES
-from tests.support.rows import delivery, log, numbers, values
+from shardwake.streaming.parents_first import ParentsFirstReader
+from tests.support.rows import delivery, descriptions, log, numbers, poll, values
 
 
 @pytest.fixture
@@ -47,3 +50,13 @@ def test_an_archive_compares_only_redelivered_records(redelivered, compared, tmp
     archived = archive_log(redelivered, str(tmp_path))["parquet"].read()
     assert numbers(archived) == values(archived, "delivery_id") == list(range(1, 21))
     assert compared == [2]
+
+
+def test_held_records_are_compared_only_if_redelivered(session, redelivered, compared, tmp_path):
+    # Enough for the hashes of the lots, but not for the lots themselves.
+    session.conf.set(BROADCAST_BYTES[0], "64")
+    pages = descriptions(session, poll(0, ("a", None, 1, None)))
+    job = ParentsFirstReader(session, str(tmp_path), lambda: pages, timedelta(0))
+    job.replay(redelivered, "delivery_id", n_batches=1)
+    assert numbers(job.released(), "release_no") == list(range(1, 21))
+    assert compared == [2]

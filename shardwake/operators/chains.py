@@ -20,6 +20,8 @@ from shardwake.session import BLOCK_ROWS, Sized, materialize_as_table, materiali
 
 HOPS_PER_PASS = 3
 PASSES_PER_TABLE = 4
+# Each pass of a walk sends its links out twice, and sixteen passes cover as many steps as an int can count.
+BROADCASTS_PER_WALK = 32
 
 
 def climb(nodes: DataFrame, group: str, node: str, parent: str, inherit: Column | None = None) -> DataFrame:
@@ -60,8 +62,10 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
     visited = starts.select("origin", "node", F.lit(0).alias("step"))
     leaps, stride = links.select("node", "next").dropna(), 1
     for pass_no in count(1):
-        sized = Sized(leaps)
-        leaps, onward = sized.rows, sized.join_side().toDF("here", "there")
+        sized = Sized(leaps, BROADCASTS_PER_WALK)
+        # Without a hint Spark would go by the size of the compressed input, and broadcast large links after all.
+        side = sized.join_side() if sized.is_small else sized.rows.hint("merge")
+        leaps, onward = sized.rows, side.toDF("here", "there")
         frontier = visited
         for _ in range(HOPS_PER_PASS):
             frontier = _leap(frontier, "node", onward).withColumn("step", F.col("step") + stride)

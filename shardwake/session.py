@@ -126,11 +126,14 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
 
 
 class Sized:
-    """Materialized ``rows`` that know whether their measured size is within the broadcast limit."""
+    """Materialized ``rows`` that know whether their measured size is within the broadcast limit.
 
-    def __init__(self, rows: DataFrame) -> None:
+    Every broadcast passes through the Spark driver, so the ``n_broadcasts`` of one loop share the limit.
+    """
+
+    def __init__(self, rows: DataFrame, n_broadcasts: int = 1) -> None:
         self.rows, size = materialize_measured(rows, F.sum(sum(map(_field_bytes, rows.schema), F.lit(8))))
-        self.is_small = size <= size_limit(rows.sparkSession, BROADCAST_BYTES)
+        self.is_small = size * n_broadcasts <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
     def join_side(self) -> DataFrame:
         """The rows as the smaller side of a join.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shardwake.jobs.archiving import archive_log
 from shardwake.operators import records
-from shardwake.session import BROADCAST_BYTES
+from shardwake.operators.chains import walk
+from shardwake.session import BROADCAST_BYTES, Sized
 from shardwake.streaming.parents_first import ParentsFirstReader
 from tests.support.rows import delivery, descriptions, log, numbers, poll, values
 
@@ -60,3 +61,18 @@ def test_held_records_are_compared_only_if_redelivered(session, redelivered, com
     job.replay(redelivered, "delivery_id", n_batches=1)
     assert numbers(job.released(), "release_no") == list(range(1, 21))
     assert compared == [2]
+
+
+def test_the_passes_of_a_walk_share_the_broadcast_limit(session, monkeypatch):
+    session.conf.set(BROADCAST_BYTES[0], "1000")
+    broadcast, join_side = [], Sized.join_side
+
+    def watching(sized):
+        broadcast.append(sized.is_small and sized.rows.sparkSession is session)
+        return join_side(sized)
+
+    monkeypatch.setattr(Sized, "join_side", watching)
+    links = session.range(30).selectExpr("id AS node", "id + 1 AS next")
+    reached = walk(session.range(1).selectExpr("id AS origin", "id AS node"), links)
+    assert values(reached, "node", "step") == [(n, n) for n in range(31)]
+    assert not any(broadcast)

@@ -90,6 +90,24 @@ def is_good(tag: Column, payload: Column, among: tuple[str, ...] = ()) -> Column
     return good.eqNullSafe(True)
 
 
+def is_plainly_sound(image: Column, levels: int = 2) -> Column:
+    """Whether one pattern proves all values of an image good. False says nothing: such an image has to be parsed.
+
+    The pattern covers images as the service writes them, without escapes and with up to ``levels`` of lists and maps.
+    """
+
+    def many(member: str) -> str:
+        return rf"(?:{member}(?:, ?+(?![\]}}])|(?=[\]}}])))*+"
+
+    texts = {"S": f'"{_PLAIN_TEXT}"', "N": f'"{numbers.NUMBER_PATTERN}"', "B": f'"{BASE64_PATTERN}"'}
+    sets = {tag: rf"\[{many(texts[member])}\]" for tag, member in SET_TAGS.items()}
+    payloads = texts | {"BOOL": "(?:true|false)", "NULL": "true"} | sets
+    for _ in range(levels + 1):
+        value = r'\{"(?:' + "|".join(f'{tag}": ?+{payload}' for tag, payload in payloads.items()) + r")\}"
+        payloads |= {"M": r"\{" + many(f"{texts['S']}: ?+{value}") + r"\}", "L": rf"\[{many(value)}\]"}
+    return image.rlike(rf"\A{payloads['M']}\z")
+
+
 def good_text(tag: str, payload: Column) -> Column:
     """The string in a payload that fits ``S``, ``N`` or ``B``, else null."""
     return F.when(payload_fits(tag, payload), strict_json.unmarked(payload))
@@ -115,7 +133,10 @@ def key_values(key_attrs: Column) -> Column:
 
     Null unless there is an attribute and all of them are good ``S``, ``N`` or ``B`` values.
     """
+    return F.coalesce(F.when(key_attrs.rlike(_PLAIN_KEYS), _plain_key_values(key_attrs)), _parsed_key_values(key_attrs))
 
+
+def _parsed_key_values(key_attrs: Column) -> Column:
     def decode(entry: Column) -> Column:
         tag, payload = tag_of(entry["value"]), payload_of(entry["value"])
         text = F.when(is_good(tag, payload, among=STRING_TAGS), strict_json.unmarked(payload))
@@ -128,6 +149,20 @@ def key_values(key_attrs: Column) -> Column:
     return let(F.transform(F.map_entries(image_values(key_attrs)), decode), usable)
 
 
+def _plain_key_values(key_attrs: Column) -> Column:
+    """``key_values`` for plain keys, which are cut at their quotes. Null if a name comes twice."""
+
+    def as_map(pieces: Column) -> Column:
+        first, second = ((F.get(pieces, n), F.get(pieces, n + 4)) for n in (1, 7))
+        return (
+            F.when(second[0].isNull(), F.create_map(*first))
+            .when(first[0] < second[0], F.create_map(*first, *second))
+            .when(second[0] < first[0], F.create_map(*second, *first))
+        )
+
+    return let(F.split(key_attrs, '"'), as_map)
+
+
 def join_key_values(keys: Column) -> Column:
     """The result of ``key_values`` as one text: ``name=payload`` joined by ``|``."""
     pairs = F.transform(F.map_entries(keys), lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
@@ -136,7 +171,7 @@ def join_key_values(keys: Column) -> Column:
 
 def item_key(key_attrs: Column) -> Column:
     """The name of an item within its stream, whatever the order, spacing or tag case of its keys."""
-    general = join_key_values(key_values(key_attrs))
+    general = join_key_values(_parsed_key_values(key_attrs))
     return F.when(key_attrs.rlike(_PLAIN_KEYS), _plain_item_key(key_attrs)).otherwise(general)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardwake.defaults import DEFAULT_PAGE_SIZE
-from shardwake.functions import nested
+from shardwake.functions import nested, tagged
 from shardwake.operators.descriptions import listed_shards
 from shardwake.operators.lineage import READ_ORDER, number_parents_first, readable, with_depth
 from shardwake.operators.ordered import number_rows
@@ -122,9 +122,10 @@ def batch_deliveries(numbered: DataFrame, size: int, columns: list[str]) -> Data
 
 
 def undecodable_records(records: DataFrame) -> DataFrame:
-    """The records with keys or an image that is not sound."""
+    """The records with keys or an image that is not sound. Only those that are not plainly sound go to Python."""
     texts = [F.col(name) for name in ("key_attrs", "new_image", "old_image")]
-    return records.where(F.greatest(*(text.isNotNull() & ~nested.is_sound(text) for text in texts)))
+    doubtful = records.where(F.greatest(*(~tagged.is_plainly_sound(text) for text in texts)))
+    return doubtful.where(F.greatest(*(text.isNotNull() & ~nested.is_sound(text) for text in texts)))
 
 
 def first_undecodable(records: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """Work that jobs leave out without changing their results. All rows, and the broken images, are made up."""
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from shardwake.functions import nested
+from shardwake.functions import nested, tagged
 from shardwake.jobs.archiving import archive_log
 from shardwake.operators import records
 from shardwake.operators.chains import walk
 from shardwake.session import BROADCAST_BYTES, Sized
 from shardwake.streaming.parents_first import ParentsFirstReader
-from tests.support.rows import delivery, descriptions, log, numbers, poll, values
+from tests.support.rows import delivery, descriptions, frame, log, numbers, poll, values
 
 
 @pytest.fixture
@@ -86,3 +87,27 @@ def test_plain_strings_and_numbers_are_copied_as_the_general_writer_spells_them(
         item = {"b": value, "a": {"BOOL": True}}
         assert nested._plain_item(item) == nested._write({"M": item}, by_meaning=False)
     assert json.loads(nested._plain_item({"s": {"S": "x"}, "n": {"N": "-1.5"}})) == {"n": -1.5, "s": "x"}
+
+
+def test_shortcuts_for_plain_images_and_keys_agree_with_parsing(session):
+    keys = [{"b": {"S": "x y"}, "a": {"N": "07"}}, {"a": {"B": "AA=="}, "é": {"S": ""}}, {"": {"S": "x"}}]
+    item = {"n": {"NS": ["1", "-2e3"]}, "l": {"L": [{"M": {"t": {"BOOL": True}}}, {"NULL": True}]}, "e": {"M": {}}}
+    sound = [json.dumps(one, separators=(",", ":"), ensure_ascii=False) for one in [*keys, item]] + [json.dumps(item)]
+    draw = random.Random(1)
+
+    def damaged(text):
+        place = draw.randrange(len(text) + 1)
+        return text[:place] + draw.choice(["", *'{}[],:" \\\n1x']) + text[place + draw.randrange(2) :]
+
+    texts = [*sound, *(damaged(text) for text in sound for _ in range(600))]
+    text = F.col("text")
+    answers = frame(session, "text string", ({"text": one} for one in texts)).select(
+        text,
+        tagged.is_plainly_sound(text),
+        nested.is_sound(text),
+        F.map_entries(tagged.key_values(text)),
+        F.map_entries(tagged._parsed_key_values(text)),
+    )
+    for one, is_plain, is_sound, quick_keys, parsed_keys in answers.collect():
+        assert (one in sound) <= is_plain <= is_sound
+        assert quick_keys == parsed_keys

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from shardwake.functions.tagged import item_key
 from shardwake.functions.times import EPOCH, moment
 from shardwake.operators import items
-from shardwake.operators.records import change_fault, distinct_records, item_changes, log_changes, with_required
+from shardwake.operators.records import (
+    change_fault,
+    distinct_records,
+    item_changes,
+    log_changes,
+    records_in_place,
+    with_required,
+)
 from shardwake.plans.checkpoints import NUMBERED_KINDS, valid_readers
 from shardwake.sinks.tables import PartitionedTable, Table, publish_all
 
@@ -55,12 +62,14 @@ def back_up(deliveries: DataFrame, destination: str, periods: Sequence[datetime]
     """
     if any((start - EPOCH) % timedelta(hours=hours) for start in periods):
         raise ValueError(f"periods start every {hours} hours from midnight")
-    records = distinct_records(deliveries)
     if periods:
         # Only the periods' own rows are read whole; the rest of the log just tells which of them came first.
         landed = F.col("landed_at")
         spans = ((landed >= moment(start)) & (landed < moment(start + timedelta(hours=hours))) for start in periods)
-        records = distinct_records(deliveries.where(reduce(or_, spans))).join(records, "delivery_id", "left_semi")
+        firsts = distinct_records(deliveries)
+        records = distinct_records(deliveries.where(reduce(or_, spans))).join(firsts, "delivery_id", "left_semi")
+    else:
+        records = records_in_place(deliveries)
     backups = items.period_backups(item_changes(records), hours)
     period = F.translate(F.col("period_start").cast("string"), " :-", "T")
     _backup_table(deliveries.sparkSession, destination).write(backups.withColumn("period", period))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardwake.functions import nested, tagged
 from shardwake.jobs.archiving import archive_log
+from shardwake.jobs.replication import back_up
 from shardwake.operators import records
 from shardwake.operators.chains import walk
 from shardwake.session import BROADCAST_BYTES, Sized
@@ -111,3 +112,9 @@ def test_shortcuts_for_plain_images_and_keys_agree_with_parsing(session):
     for one, is_plain, is_sound, quick_keys, parsed_keys in answers.collect():
         assert (one in sound) <= is_plain <= is_sound
         assert quick_keys == parsed_keys
+
+
+def test_a_backup_compares_only_redelivered_records(redelivered, compared, tmp_path):
+    backup = back_up(redelivered, str(tmp_path))
+    assert (numbers(backup), values(backup, "n_changes")) == ([20], [20])
+    assert compared == [2]

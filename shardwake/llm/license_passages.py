@@ -6,8 +6,8 @@ import json
 import math
 import re
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import groupby
 from typing import Any
@@ -29,6 +29,9 @@ _SQUARE_PER_OCCURRENCE = 4 / math.e
 # Cosines are rounded to six places before they are compared.
 _ROUNDING = 1e-6
 _KEYS_PER_BUCKET = 2
+# A share is counted in these parts, on top of its template's number times the stride, so shares sort by template.
+_WHOLE_SHARE = 1_000_000
+_TEMPLATE_STRIDE = 100 * _WHOLE_SHARE
 
 
 def terms_of(text: Column) -> Column:
@@ -36,25 +39,33 @@ def terms_of(text: Column) -> Column:
     return let(_words(text), lambda words: F.concat(words, _pairs(words)))
 
 
+def least_share(min_cosine: float) -> float:
+    """The share of either squared length that the terms in common hold at least, if a cosine reaches ``min_cosine``."""
+    return max(min_cosine - _ROUNDING, 0) ** 2
+
+
 def candidate_passages(text: Column, postings: list[Row], unknown_idf: float, min_cosine: float) -> Column:
     """The passages of a text, without only those that provably stay below ``min_cosine`` for every template.
 
     ``postings`` has a row per ``template`` and ``term``, with its ``idf`` and ``weight``. ``unknown_idf`` is that of
     a term which no template has.
     """
-    min_share = max(min_cosine - _ROUNDING, 0) ** 2
+    min_share = least_share(min_cosine)
     idfs = _hash_table({posting.term: posting.idf for posting in postings}, "double")
+    shares = _hash_table(_word_shares(postings), "array<long>")
     keys = _term_pattern(_key_terms(postings, min_share))
-    # Whenever Spark describes a plan, it copies a constant once per use and per expression around it. The table is
-    # large, so it stands in the plan only once, and outermost.
-    return let(idfs, lambda table: PassageFinder(partial(_look_up, table), keys, unknown_idf, min_share).passages(text))
+    # Whenever Spark describes a plan, it copies a constant once per use and per expression around it. The tables are
+    # large, so they stand in the plan only once, and outermost.
+    tables = F.struct(idfs.alias("idfs"), shares.alias("shares"))
+    return let(tables, lambda tables: PassageFinder(tables, keys, unknown_idf, min_share).passages(text))
 
 
 class PassageFinder:
-    """The expressions behind ``candidate_passages``, given a lookup of each term's IDF and a pattern of key terms."""
+    """The expressions behind ``candidate_passages``, given its tables of ``idfs`` and ``shares`` and its key terms."""
 
-    def __init__(self, idf: Callable[[Column], Column], key_pattern: str, unknown_idf: float, min_share: float) -> None:
-        self._idf = idf
+    def __init__(self, tables: Column, key_pattern: str, unknown_idf: float, min_share: float) -> None:
+        self._idf = partial(_look_up, tables["idfs"])
+        self._shares = partial(_look_up, tables["shares"])
         self._key_pattern = key_pattern
         self._unknown_idf = unknown_idf
         self._min_share = min_share
@@ -77,11 +88,26 @@ class PassageFinder:
             return F.when(self._may_match(text), every).otherwise(likely)
 
         found = let(F.regexp_replace(text, r"\r\n?", "\n"), candidates)
-        return F.when(self._has_key_term(text), found).otherwise(F.array())
+        return F.when(self._covers_a_template(text), found).otherwise(F.array())
 
     def _has_key_term(self, text: Column) -> Column:
         return _spelled_alike(text).rlike(self._key_pattern)
 
+    def _covers_a_template(self, text: Column) -> Column:
+        """Whether the text's words hold ``min_share`` of one template. If not, neither do those of any passage."""
+        needed = math.floor(self._min_share * _WHOLE_SHARE)
+
+        def is_enough(total: Column) -> Column:
+            return total % _TEMPLATE_STRIDE >= needed
+
+        def add(total: Column, share: Column) -> Column:
+            part = share % _TEMPLATE_STRIDE
+            is_same_template = total >= share - part
+            return F.when(is_same_template, total + part).when(is_enough(total), total).otherwise(share)
+
+        shares = F.flatten(F.array_compact(F.transform(F.array_distinct(_words(text)), self._shares)))
+        return F.aggregate(F.sort_array(shares), F.lit(0).cast("long"), add, is_enough)
+
     def _headers(self, lines: Column) -> Column:
         """The runs of lines whose word pairs are mostly in the templates, for notices that no layout sets apart.
 
@@ -133,6 +159,22 @@ def _key_terms(postings: list[Row], min_share: float) -> set[str]:
     return {term for term in chosen if " " not in term or chosen.isdisjoint(term.split(" "))}
 
 
+def _word_shares(postings: list[Row]) -> dict[str, list[int]]:
+    """Per word, the share of each template's squared length that no text has without it, rounded up.
+
+    A pair counts for its longer word, as the rarer one in other text.
+    """
+    squares = defaultdict(Counter)
+    for posting in postings:
+        squares[posting.template][max(posting.term.split(" "), key=len)] += posting.weight**2
+    shares = defaultdict(list)
+    for number, words in enumerate(squares.values()):
+        total = words.total()
+        for word, square in words.items():
+            shares[word].append(number * _TEMPLATE_STRIDE + math.ceil(square / total * _WHOLE_SHARE))
+    return shares
+
+
 def _term_pattern(terms: Iterable[str]) -> str:
     """A pattern found in every text that has one of the terms, and in few others, without cutting it into words.
 

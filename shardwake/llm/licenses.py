@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
 from shardwake.llm.corpus import once, text_or_empty, wide_hash
-from shardwake.llm.license_passages import candidate_passages, terms_of
+from shardwake.llm.license_passages import candidate_passages, least_share, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_as_table, materialize_measured
 
@@ -124,30 +124,35 @@ def _best_templates(passages: DataFrame, postings: DataFrame, unknown_idf: float
 
     Terms that no template has still count towards a passage's length.
     """
-    spread = lookup_side(postings.select("term", "idf").distinct())
-
-    def lengths(vectors: DataFrame, owner: str, *kept: str) -> DataFrame:
-        return vectors.groupBy(owner, *kept).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{owner}_length"))
+    partner = F.struct("template", F.col("weight").alias("other"))
+    known = postings.groupBy("term", "idf").agg(F.collect_list(partner).alias("partners"))
+    templates = postings.groupBy("template", "license").agg(F.sum(F.col("weight") ** 2).alias("template_square"))
+    itself = F.array(F.struct(F.lit(None).cast("long").alias("template"), F.col("weight").alias("other")))
+    is_itself = F.col("template").isNull()
 
     # The products are summed by two plain numbers, and names and lengths join the few sums afterwards.
+    # A passage is also multiplied with itself, so that one pass over its terms gives its length as well.
     numbered = materialize(passages.withColumn("number", F.monotonically_increasing_id()))
-    vectors = (
+    products = (
         _term_frequencies(numbered.repartition(fixed_parallelism(numbered.sparkSession), "number"), "number")
-        .join(spread, "term", "left")
+        .join(lookup_side(known), "term", "left")
         .withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(unknown_idf)))
-    )
-    products = (
-        vectors.join(lookup_side(postings.select("term", "template", F.col("weight").alias("other"))), "term")
+        .select("number", "weight", F.inline(F.coalesce(F.concat("partners", itself), itself)))
         .groupBy("number", "template")
-        .agg(F.sum(F.col("weight") * F.col("other")).alias("product"), F.count("*").alias("n_terms"))
+        .agg(
+            F.sum(F.col("weight") * F.col("other")).alias("product"),
+            F.sum(F.col("other") * F.col("other")).alias("shared_square"),
+            F.count("*").alias("n_terms"),
+        )
     )
-    cosine = F.round(F.col("product") / F.col("number_length") / F.col("template_length"), 6)
+    own_square = F.max(F.when(is_itself, F.col("product"))).over(Window.partitionBy("number"))
     return (
-        products.join(lengths(vectors, "number"), "number")
-        .join(lookup_side(lengths(postings, "template", "license")), "template")
-        .where(cosine >= min_cosine)
+        products.join(lookup_side(templates), "template", "left")
+        .where(is_itself | (F.col("shared_square") >= least_share(min_cosine) * F.col("template_square")))
+        .withColumn("cosine", F.round(F.col("product") / F.sqrt(own_square) / F.sqrt("template_square"), 6))
+        .where(F.col("cosine") >= min_cosine)
         .groupBy("number")
-        .agg(F.max(F.struct(cosine.alias("cosine"), "license", "n_terms")).alias("best"))
+        .agg(F.max(F.struct("cosine", "license", "n_terms")).alias("best"))
         .join(numbered, "number")
         .select("passage", "best.*")
     )

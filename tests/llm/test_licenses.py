@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardwake.llm import licenses, scan_licenses
-from shardwake.llm.license_passages import PassageFinder, _term_pattern, terms_of
+from shardwake.llm.license_passages import PassageFinder, _term_pattern, candidate_passages, terms_of
 from shardwake.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, TEMPLATES
 from shardwake.llm.license_texts import FULL_TEXTS
 from tests.llm import support
@@ -74,7 +74,7 @@ def test_no_passage_that_reaches_a_template_of_the_caller_is_skipped(spark, monk
     files = tree(spark, [(n, f"f{n}", text) for n, text in enumerate(texts)])
     found = tuples(scan_licenses(files, own, min_cosine), "doc_id", "license", "cosine")
     assert {(0, "A", 1.0), (1, "B", 1.0), (2, "C", 1.0)} <= set(found)
-    for gate in ("_has_key_term", "_may_match"):
+    for gate in ("_has_key_term", "_may_match", "_covers_a_template"):
         monkeypatch.setattr(PassageFinder, gate, lambda self, value: F.lit(True))
     assert found == tuples(scan_licenses(files, own, min_cosine), "doc_id", "license", "cosine")
 
@@ -159,3 +159,35 @@ def test_the_pattern_of_terms_misses_no_text_that_has_one(spark):
     has_term = F.arrays_overlap(terms_of(F.col("text")), F.lit(terms))
     assert set(map(tuple, texts.select(has_term, is_found).collect())) == {(True, True), (False, True), (False, False)}
     assert texts.where(F.col("text").rlike(_term_pattern([]))).isEmpty()
+
+
+def test_a_text_is_cut_into_passages_only_if_it_has_enough_words_of_one_template(spark):
+    templates = {"A": "one two three four five six seven eight", "B": "red green blue black white brown grey pink"}
+    own = spark.createDataFrame(list(templates.items()), "license string, text string")
+    postings, unknown_idf = licenses._postings(own)
+    texts = ["Seven eight.\nHello.", "Seven eight.\nWhite brown.", "Seven eight. " * 9, f"Hello.\n{templates['B']}"]
+    passages = candidate_passages(F.col("text"), postings.collect(), unknown_idf, 0.7)
+    files = tree(spark, [(n, "f", text) for n, text in enumerate(texts)])
+    assert sorted(tuples(files.where(F.size(passages) > 0), "doc_id")) == [(3,)]
+
+
+def test_a_passage_is_cut_into_words_once_for_its_products_and_its_length(spark, capsys):
+    own = spark.createDataFrame([("A", "quux corge grault")], "license string, text string")
+    passages = spark.createDataFrame([(1, "Quux, corge: grault")], "passage long, text string")
+    best = licenses._best_templates(passages, *licenses._postings(own), 0.7)
+    assert plan_of(best, capsys).count("regexp_extract_all") == 1
+    assert tuples(best, "passage", "license", "cosine", "n_terms") == {(1, "A", 1.0, 5): 1}
+
+
+@pytest.mark.parametrize("min_cosine", [0.5, 0.7, 1.0])
+def test_the_bounds_change_no_result_for_parts_of_the_built_in_notices(spark, monkeypatch, min_cosine):
+    draw = random.Random(3)
+    notices = [text.split() for _, text in TEMPLATES if len(text) < 2000]
+    texts = [" ".join(word for word in words if draw.random() < kept) for words in notices for kept in (0.5, 0.8, 1)]
+    files = tree(spark, [(n, f"f{n}", text) for n, text in enumerate(texts)])
+    found = tuples(scan_licenses(files, min_cosine=min_cosine), "doc_id", "license", "cosine")
+    assert len(notices) <= sum(name is not None for _, name, _ in found) < len(texts)
+    for gate in ("_has_key_term", "_may_match", "_covers_a_template"):
+        monkeypatch.setattr(PassageFinder, gate, lambda self, value: F.lit(True))
+    monkeypatch.setattr(licenses, "least_share", lambda _: 0.0)
+    assert found == tuples(scan_licenses(files, min_cosine=min_cosine), "doc_id", "license", "cosine")

@@ -27,6 +27,7 @@ from shardwake.session import new_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+PASSAGE_WORDS = 51
 
 SITE_RULES = site_rules([
     (ALLOW, "com/"),
@@ -84,13 +85,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, and a digest of the rest."""
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that occur again, and a digest of the rest.
+
+    Also how many of its words lie in passages of over 50 words that another document has, whether or not they are cut.
+    """
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered(F.col("shared_passages")).alias("n_shared_words"),
+        (F.size("shared_passages") > 0).alias("shares_passage"),
     )
 
 

@@ -8,11 +8,13 @@ A suffix array sees only its own shard, so the shards are chosen by content: all
 3. Equal pieces are sorted once, with a count. Each shard's suffix array and common prefixes tell which windows repeat.
 4. A group that would crowd its shard is spread over several, so no shard grows with the number of texts that have a
    passage. Each of them reduces its part to the distinct windows, and those are compared by 128-bit hashes.
+
+Passages that documents share are found by the same steps, with each word written as a code of fixed width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,34 @@ from pyspark.sql import functions as F
 
 from shardwake.functions.binding import let
 from shardwake.llm.anchors import MAX_REACH, SEGMENTS, Segmenter
-from shardwake.llm.arrays import BATCH_BYTES, bound_batches, chunks, flatten, rows_of, run_starts, struct_lists
+from shardwake.llm.arrays import (
+    BATCH_BYTES,
+    binary_array,
+    bound_batches,
+    chunks,
+    draining,
+    flatten,
+    rows_of,
+    run_starts,
+    struct_lists,
+)
 from shardwake.llm.corpus import WIDE_HASH, keyed_schema, keyed_texts, one_row_per_key, wide_hash
 from shardwake.llm.spans import SPANS, gaps, merge_spans, or_no_spans, span
 from shardwake.llm.suffix_array import permuted_lcp, suffix_array
+from shardwake.llm.words import Words
 from shardwake.session import fixed_parallelism, lookup_side, materialize, materialize_measured
 
 # An anchor of more segments than this is common. With the size of a stretch, that bounds the groups of the others.
 _COMMON_SEGMENTS = 32
 _STRETCH_BITS = 14
-_SEARCHED = f"digest binary, repeats {SPANS}, undecided {SPANS}, text binary"
+_SEARCHED = f"digest binary, owner long, repeats {SPANS}, undecided {SPANS}, text binary"
+# Two words with one code are confused only where all the other words of a window agree too.
+_CODE_BYTES = 6
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19, passage_words: int | None = None
+) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     Texts count as UTF-8 bytes, and null as empty. All occurrences go, also the first, and also those within one
@@ -44,46 +61,95 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, shard_byte
     Per input row: ``doc_id``, ``n_bytes``, ``removed_spans`` (the maximal runs of removed bytes), ``kept_bytes``, and
     ``text``, which is ``kept_bytes`` with U+FFFD where a cut went through a character. Ids play no part: they may
     be null, and a repeated row repeats its text like any other copy. Other columns are ignored.
+
+    A passage of many short words can have too few bytes to be cut. With ``passage_words``, a second search adds
+    ``shared_passages``: the maximal runs of word positions covered by that many consecutive words which another
+    document has too. Case and punctuation are ignored (see ``words``), words are compared by 48-bit hashes, and
+    repeated rows are one document. That search changes nothing about what is cut.
     """
     if min_bytes < 2:
         raise ValueError("a repeated string needs at least two bytes")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage needs at least one word")
     bound_batches(docs.sparkSession)
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    suspects = _suspect_runs(materialize(_segment(texts, min_bytes)))
-    pieces, size = _cut(texts.join(lookup_side(suspects), "key"), min_bytes)
-    n_shards = max(size // shard_bytes, fixed_parallelism(docs.sparkSession))
-    searched = materialize(_search_shards(_in_shards(pieces, n_shards, size // n_shards + 1), min_bytes))
-    repeats = searched.select("digest", "repeats").unionByName(_repeats_across_shards(searched, min_bytes))
-
-    in_text = span(F.col("start") + F.col("repeat.start"), F.col("start") + F.col("repeat.end") + min_bytes - 1)
-    removals = (
-        pieces.select("key", "start", "digest")
-        .join(repeats.where(F.size("repeats") > 0), "digest")
-        .select("key", "start", F.explode("repeats").alias("repeat"))
-        .groupBy("key")
-        .agg(merge_spans(F.collect_set(in_text)).alias("removed_spans"))
-    )
+    found = texts.join(lookup_side(_repeated_strings(texts, min_bytes, shard_bytes)), "key", "left")
+    reported = []
+    if passage_words is not None:
+        found = found.join(lookup_side(_shared_passages(texts, passage_words, shard_bytes)), "key", "left")
+        reported = [or_no_spans(F.col("shared_passages")).alias("shared_passages")]
     runs = F.col("removed_spans")
     kept = F.when(runs.isNull(), F.col("text")).otherwise(let(F.col("text"), lambda text: _without(text, runs)))
+    return found.select(
+        "key.doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        or_no_spans(runs).alias("removed_spans"),
+        kept.alias("kept_bytes"),
+        *reported,
+    ).withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+
+
+def _repeated_strings(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """The ``removed_spans`` of each ``key`` that has any."""
+    suspects = texts.join(lookup_side(_suspect_runs(materialize(_segment(texts, min_bytes)))), "key")
+    windows = _repeated_windows(suspects, min_bytes, shard_bytes, across_documents=False)
+    return windows.groupBy("key").agg(_covered_by_windows(min_bytes).alias("removed_spans"))
+
+
+def _shared_passages(texts: DataFrame, n_words: int, shard_bytes: int) -> DataFrame:
+    """The ``shared_passages`` of each ``key`` that has any."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(draining(batches), BATCH_BYTES):
+            yield pa.record_batch({"key": chunk["key"], "text": _word_codes(chunk["text"]), "runs": chunk["runs"]})
+
+    size = n_words * _CODE_BYTES
+    suspects = texts.join(lookup_side(_suspect_runs(materialize(_segment(texts, size, _word_codes)))), "key")
+    windows = _repeated_windows(suspects.mapInArrow(encode, suspects.schema), size, shard_bytes, across_documents=True)
+    # Only a window that starts with a whole code stands for words.
+    in_words = windows.withColumns({bound: F.ceil(F.col(bound) / _CODE_BYTES) for bound in ("start", "end")})
     return (
-        texts.join(lookup_side(removals), "key", "left")
-        .select(
-            "key.doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            or_no_spans(runs).alias("removed_spans"),
-            kept.alias("kept_bytes"),
-        )
-        .withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+        in_words.where(F.col("start") < F.col("end"))
+        .groupBy("key")
+        .agg(_covered_by_windows(n_words).alias("shared_passages"))
+    )
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as the codes of its words, end to end."""
+    words = Words(texts)
+    codes = words.shingles(1).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    return binary_array(codes.ravel(), words.offsets * _CODE_BYTES)
+
+
+def _repeated_windows(suspects: DataFrame, min_bytes: int, shard_bytes: int, across_documents: bool) -> DataFrame:
+    """Within the ``runs`` of each ``text``, the runs of window starts that do repeat: ``key``, ``start``, ``end``."""
+    pieces, size = _cut(suspects, min_bytes)
+    n_shards = max(size // shard_bytes, fixed_parallelism(suspects.sparkSession))
+    shards = _in_shards(pieces, n_shards, size // n_shards + 1)
+    searched = materialize(_search_shards(shards, min_bytes, across_documents))
+    elsewhere = _repeats_across_shards(searched, min_bytes, across_documents)
+    repeats = searched.select("digest", "repeats").unionByName(elsewhere)
+    return (
+        pieces.select("key", "start", "digest")
+        .join(repeats.where(F.size("repeats") > 0), "digest")
+        .select("key", "start", F.explode("repeats").alias("repeat"))
+        .select("key", *((F.col("start") + F.col("repeat")[bound]).alias(bound) for bound in ("start", "end")))
     )
 
 
-def _segment(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Each text's ``key`` and ``segments``."""
+def _covered_by_windows(size: int) -> Column:
+    """An aggregate over runs of window starts: the maximal runs that their windows cover."""
+    return merge_spans(F.collect_set(span(F.col("start"), F.col("end") + size - 1)))
+
+
+def _segment(texts: DataFrame, min_bytes: int, encode: Callable[[pa.Array], pa.Array] = lambda text: text) -> DataFrame:
+    """Each text's ``key``, and the ``segments`` of what ``encode`` makes of it."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(min_bytes, reach=min(2 * min_bytes // 3, MAX_REACH))
         for chunk in chunks(batches, BATCH_BYTES):
-            yield pa.record_batch({"key": chunk["key"], "segments": segmenter.segments(chunk["text"])})
+            yield pa.record_batch({"key": chunk["key"], "segments": segmenter.segments(encode(chunk["text"]))})
 
     return texts.mapInArrow(segment, keyed_schema(texts, f"segments {SEGMENTS}"))
 
@@ -128,7 +194,10 @@ def _cut(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _in_shards(pieces: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
-    """The distinct pieces with their number of ``copies``, their ``shard``, and whether their group ``is_spread``."""
+    """The distinct pieces with their number of ``copies``, their ``shard``, and whether their group ``is_spread``.
+
+    ``owner`` and ``last_owner`` are the lowest and the highest hash of the documents that have the piece.
+    """
     crowded = (
         pieces.where("is_common")
         .select("group", "digest", F.length("text").alias("size"))
@@ -139,17 +208,19 @@ def _in_shards(pieces: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("digest"), F.coalesce("n_parts", F.lit(1)))
     shard = (F.pmod(F.xxhash64("group"), F.lit(n_shards)) + part) % n_shards
+    owner = F.xxhash64("key")
     return (
         pieces.join(lookup_side(crowded), "group", "left")
         .groupBy(shard.alias("shard"), F.col("n_parts").isNotNull().alias("is_spread"), "digest", "text")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.min(owner).alias("owner"), F.max(owner).alias("last_owner"))
     )
 
 
-def _search_shards(pieces: DataFrame, min_bytes: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, min_bytes: int, across_documents: bool) -> DataFrame:
     """Per piece, the runs of window starts that its shard has again, as ``repeats``.
 
     In a spread group, one occurrence of each distinct window is also listed as ``undecided``, with the ``text``.
+    If only repeats ``across_documents`` count, so are all occurrences of a window that a single document has here.
     """
 
     def search(shard: pa.Table) -> pa.Table:
@@ -162,9 +233,13 @@ def _search_shards(pieces: DataFrame, min_bytes: int) -> DataFrame:
             return struct_lists(piece[bounds[0]], len(shard), start=starts, end=ends)
 
         starts_window = np.arange(len(data)) + min_bytes <= offsets[piece + 1]
-        repeated, chosen = _equal_windows(data, shard["copies"].to_numpy()[piece] * starts_window, min_bytes)
+        places, window = _equal_windows(data, starts_window, min_bytes)
+        repeated, chosen = np.zeros((2, len(data)), bool)
+        repeated[places] = _is_repeated(shard, piece[places], window, across_documents)
+        chosen[places] = run_starts(window) | ~repeated[places]
         return pa.table({
             "digest": shard["digest"],
+            "owner": shard["owner"],
             "repeats": runs(repeated),
             "undecided": runs(chosen & shard["is_spread"].to_numpy()[piece]),
             "text": pc.if_else(shard["is_spread"], shard["text"], None),
@@ -173,23 +248,29 @@ def _search_shards(pieces: DataFrame, min_bytes: int) -> DataFrame:
     return pieces.groupBy("shard").applyInArrow(search, _SEARCHED)
 
 
-def _equal_windows(data: np.ndarray, occurrences: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where repeated windows start, and one start of each distinct window, given how many windows each start is.
+def _equal_windows(data: np.ndarray, starts_window: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all windows in the order of their bytes, and for each a number that equal windows share.
 
     Suffixes that share ``min_bytes`` are neighbours in the suffix array. Those that reach into the next piece stand
     for no window, so the pieces need no separator.
     """
     suffixes = suffix_array(data)
     window = np.cumsum((permuted_lcp(data, suffixes) < min_bytes)[suffixes])
-    real = occurrences[suffixes] > 0
-    starts, window = suffixes[real], window[real]
-    repeated, chosen = np.zeros((2, len(data)), bool)
-    repeated[starts] = (np.bincount(window, occurrences[starts]) > 1)[window]
-    chosen[starts] = run_starts(window)
-    return repeated, chosen
+    real = starts_window[suffixes]
+    return suffixes[real], window[real]
+
+
+def _is_repeated(shard: pa.Table, piece: np.ndarray, window: np.ndarray, across_documents: bool) -> np.ndarray:
+    """For each of the sorted windows and its piece, whether the shard has it again, or has it in another document."""
+    if not across_documents:
+        return (np.bincount(window, shard["copies"].to_numpy()[piece]) > 1)[window]
+    heads = np.flatnonzero(run_starts(window))
+    lowest = np.minimum.reduceat(shard["owner"].to_numpy()[piece], heads)
+    highest = np.maximum.reduceat(shard["last_owner"].to_numpy()[piece], heads)
+    return np.repeat(lowest < highest, np.diff(heads, append=len(window)))
 
 
-def _repeats_across_shards(searched: DataFrame, min_bytes: int) -> DataFrame:
+def _repeats_across_shards(searched: DataFrame, min_bytes: int, across_documents: bool) -> DataFrame:
     """Per ``digest``, the ``repeats`` among its undecided windows: those that another shard has too."""
 
     def window(text: Column, start: Column) -> Column:
@@ -197,8 +278,12 @@ def _repeats_across_shards(searched: DataFrame, min_bytes: int) -> DataFrame:
 
     starts = F.flatten(F.transform("undecided", lambda run: F.sequence(run["start"], run["end"] - 1)))
     hashed = let(F.col("text"), lambda text: F.transform(starts, lambda start: window(text, start)))
-    windows = searched.select("digest", F.inline(hashed)).select("digest", "start", "hash.*")
-    shared = windows.groupBy(*WIDE_HASH).count().where(F.col("count") > 1)
+    windows = searched.select("digest", "owner", "repeats", F.inline(hashed)).select("*", "hash.*")
+    is_repeated = F.count("*") > 1
+    if across_documents:
+        shared_in_shard = F.exists("repeats", lambda run: F.col("start").between(run["start"], run["end"] - 1))
+        is_repeated &= F.bool_or(shared_in_shard) | (F.min("owner") < F.max("owner"))
+    shared = windows.groupBy(*WIDE_HASH).agg(is_repeated.alias("is_repeated")).where("is_repeated")
     return (
         windows.join(lookup_side(shared), WIDE_HASH, "left_semi")
         .groupBy("digest")

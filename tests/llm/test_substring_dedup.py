@@ -1,7 +1,7 @@
 import hashlib
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from shardwake.llm import queries, remove_repeated_substrings, substring_dedup
 from shardwake.llm.anchors import Segmenter
 from shardwake.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm import support
-from tests.llm.support import ODD_TEXTS, corpus, prose, runs_of, table, tuples
+from tests.llm.support import ODD_TEXTS, corpus, plain_words, prose, runs_of, table, tuples
 
 COLUMNS = ["doc_id", "n_bytes", "removed_spans", "kept_bytes"]
 
@@ -31,6 +31,20 @@ def brute_force(rows, size):
         yield doc_id, len(data), runs_of(set(np.flatnonzero(removed).tolist())), kept
 
 
+def shared_passages(rows, size):
+    def windows(text):
+        words = plain_words(text)
+        return [hash(tuple(words[start : start + size])) for start in range(len(words) - size + 1)]
+
+    holders = defaultdict(set)
+    for row in rows:
+        for window in windows(row[1]):
+            holders[window].add(row)
+    for doc_id, text in rows:
+        starts = [start for start, window in enumerate(windows(text)) if len(holders[window]) > 1]
+        yield doc_id, runs_of({start + ahead for start in starts for ahead in range(size)})
+
+
 @settings(deadline=None, max_examples=150, derandomize=True)
 @given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 9]), max_size=60).map(b"".join))
 @example(b"\0" * 3000)
@@ -111,9 +125,48 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(corpus(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("size", [1, 7])
+def test_shared_passages_of_random_and_odd_rows_match_brute_force(strained_session, size):
+    chance = random.Random(size)
+    texts = ["".join(chance.choices(["a ", "A, ", "b\n", "é ", "c "], k=chance.randint(0, 40))) for _ in range(200)]
+    rows = [*enumerate(texts + ODD_TEXTS), (None, prose(1, 9)), (None, prose(1, 12)), *[(1, prose(3, 9))] * 2]
+    docs = support.with_clashing_columns(table(strained_session(), rows))
+    found = remove_repeated_substrings(docs, shard_bytes=300, passage_words=size)
+    assert tuples(found, "doc_id", "shared_passages") == Counter(shared_passages(rows, size))
+
+
+def test_a_passage_spread_over_shards_is_shared_only_if_another_document_has_it(spark):
+    def refrains(seed):
+        return " ".join(f"{prose(seed, 60)} {prose(f'{seed}{n}', 40)}" for n in range(60))
+
+    texts = [refrains("alone"), refrains("quoted"), prose("quoted", 55)]
+    texts += [f"{prose(n, 40)} {prose('everywhere', 51)} {prose(-n - 0.5, 40)}" for n in range(60)]
+    found = remove_repeated_substrings(corpus(spark, texts), shard_bytes=1000, passage_words=51)
+    passages = tuples(found, "doc_id", "shared_passages")
+    assert passages == Counter(shared_passages(list(enumerate(texts)), 51))
+    assert [doc_id for doc_id, runs in passages if not runs] == [0]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "?!"]])
+def test_a_table_without_words_shares_no_passage(spark, texts):
+    found = remove_repeated_substrings(corpus(spark, texts), passage_words=51)
+    assert [row.shared_passages for row in found.collect()] == [[]] * len(texts)
+
+
+def test_the_query_reports_a_shared_passage_that_is_too_short_to_cut(spark, tmp_path):
+    long, short, own = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in [("a", 51), ("b", 50), ("c", 60)])
+    texts = [f"one {long} two", f"three {long}", f"four {short}", f"{short} five", f"{own} six {own}", prose(1, 300)]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.substring_dedup(spark, str(tmp_path))
+    expected = [(0, 0, 51, True), (1, 0, 51, True), *((doc_id, 0, 0, False) for doc_id in range(2, 6))]
+    assert tuples(found, "doc_id", "n_removed", "n_shared_words", "shares_passage") == Counter(expected)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
+    rows = support.stored_texts(sample_dir)
+    n_shared = [sum(end - start for start, end in runs) for _, runs in shared_passages(rows, 51)]
     expected = Counter(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(support.stored_texts(sample_dir), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words, n_words > 0)
+        for (doc_id, size, spans, kept), n_words in zip(brute_force(rows, 400), n_shared, strict=True)
     )
     assert tuples(queries.substring_dedup(spark, sample_dir)) == expected
